@@ -1,0 +1,59 @@
+"""Refresh each table only as often as its freshness target demands."""
+
+from datetime import date, datetime, timedelta
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from foyer.functions.dates import moment
+from foyer.functions.text import quoted
+from foyer.operators.frames import project
+from foyer.plans.raw import REFRESHES, first_change_since
+from foyer.plans.refresh import Refresh, refresh_tables, staleness
+from foyer.plans.tables import TABLES
+from foyer.sources.warehouse import Snapshot, Transaction
+
+REFRESH_LOG = "refresh_log"
+CHECK_INTERVAL = timedelta(minutes=5)
+
+
+def refresh_due(
+    transaction: Transaction, now: datetime, as_of: date | None = None, next_check_in: timedelta = CHECK_INTERVAL
+) -> list[Refresh]:
+    """Refresh the tables that would exceed their target lag by the next check, and log each refresh.
+
+    A table's lag is the age of the oldest change that it has not taken in. Its stale inputs are refreshed with it
+    even if their own targets would let them wait. Call this from a scheduler or a stream, at UTC time `now`.
+    """
+    as_of = as_of or now.date()
+    behind_since = {name: _behind_since(transaction, name) or now for name in TABLES}
+    due = []
+    for name, table in TABLES.items():
+        stale = staleness(transaction, name, as_of)
+        cannot_wait = now + next_check_in - behind_since[name] > timedelta(minutes=table.lag_minutes)
+        if stale.needs_rebuild or stale.date_changed or (stale.rows_changed and cannot_wait):
+            due.append(name)
+
+    refreshes = refresh_tables(transaction, as_of, due)
+    entries = [
+        project(
+            refresh.written,
+            checked_at=moment(now),
+            step=str(step),
+            table_name=quoted(refresh.table),
+            reason="'DUE'" if refresh.table in due else "'NEEDED_DOWNSTREAM'",
+            refresh_mode=quoted(refresh.mode),
+            lag_minutes=f"{(now - behind_since[refresh.table]) / timedelta(minutes=1)!r}D",
+            target_lag_minutes=str(TABLES[refresh.table].lag_minutes),
+            rows_written="count(*)",
+        )
+        for step, refresh in enumerate(refreshes, start=1)
+    ]
+    if entries:
+        transaction.append(REFRESH_LOG, reduce(DataFrame.union, entries).coalesce(1))
+    return refreshes
+
+
+def _behind_since(snapshot: Snapshot, name: str) -> datetime | None:
+    last = snapshot.marks.get(REFRESHES, {}).get(name)
+    return first_change_since(snapshot, last["version"]) if last else None

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from foyer.functions.conditions import first_label
-from foyer.functions.numbers import TOTAL, plain_number
+from foyer.functions.numbers import TOTAL, is_plain_number
 
 # Tier: (lifetime value, bookings). Reaching either is enough.
 LOYALTY_TIERS = {"Platinum": (50000, 20), "Gold": (25000, 10), "Silver": (10000, 5)}
@@ -26,7 +26,8 @@ def loyalty_tier(lifetime_value: str, bookings: str) -> str:
 
 def age_in_years(age_text: str) -> str:
     """An age as partners send it ('31', ' 25.6') in whole years; null for anything that is no plain number."""
-    return plain_number(f"trim({age_text})", "decimal(38,0)")
+    age = f"trim({age_text})"
+    return f"if({is_plain_number(age)}, try_cast({age} AS decimal(38,0)), NULL)"
 
 
 def age_group(years: str) -> str:

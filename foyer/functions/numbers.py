@@ -13,9 +13,9 @@ FINE_RATING = "decimal(4,2)"
 PLAIN_NUMBER = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)\z"
 
 
-def plain_number(text: str, result: str) -> str:
-    """The text as a decimal of type `result`; null if it is no plain number or does not fit once rounded."""
-    return f"if({text} RLIKE r'{PLAIN_NUMBER}', try_cast({text} AS {result}), NULL)"
+def is_plain_number(text: str) -> str:
+    """Whether the text is a plain number. A cast alone would also take '1e3' or a padded one."""
+    return f"({text} RLIKE r'{PLAIN_NUMBER}')"
 
 
 def quotient(numerator: str, denominator: str) -> str:

@@ -8,6 +8,11 @@ def quoted(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(values: Iterable[str]) -> str:
+    """`values` as a SQL array literal."""
+    return f"array({', '.join(map(quoted, values))})"
+
+
 def one_of(text: str, values: Iterable[str]) -> str:
     """Whether the text equals one of `values` exactly."""
     return f"{text} IN ({', '.join(map(quoted, values))})"

@@ -7,10 +7,10 @@ from foyer.functions.numbers import add_amounts
 from foyer.functions.text import is_filled, quoted
 from foyer.operators.frames import aggregate, assign, project
 from foyer.operators.ordering import first_row
-from foyer.sources.schemas import BOOKING_FIELDS
+from foyer.sources.schemas import BOOKING_FIELDS, RAW_COLUMNS
 
 # An update arrives as the DELETE of the old image followed by the INSERT of the new one.
-IS_INSERT = "change_action = 'INSERT'"
+IS_INSERT = "(change_action = 'INSERT')"
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def net_delta(bookings: DataFrame, changes: DataFrame) -> DataFrame:
         amount_delta=add_amounts(f"if({IS_INSERT}, new.total_amount, 0)", "-old.total_amount"),
     )
     effective = compared.where("net_action IS NOT NULL AND changed_columns IS DISTINCT FROM ''")
-    return project(effective.join(counts, "row_id"), "row_id", "net_action", "changed_columns", "change_count", "amount_delta")
+    counted = effective.join(counts, "row_id")
+    return counted.select("row_id", "net_action", "changed_columns", "change_count", "amount_delta")
 
 
 def booking_versions(bookings: DataFrame) -> DataFrame:
@@ -43,5 +44,5 @@ def booking_versions(bookings: DataFrame) -> DataFrame:
 
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Keep the last loaded row of each booking and add up `versions`. Its own results can be fed in again."""
-    latest = first_row(versions.drop("versions"), ["booking_id"], "loaded_at DESC, row_id DESC")
-    return latest.join(aggregate(versions, ["booking_id"], versions="sum(versions)").hint("merge"), "booking_id")
+    latest = f"max_by(struct({', '.join(RAW_COLUMNS)}), struct(loaded_at, row_id))"
+    return aggregate(versions, ["booking_id"], latest=latest, versions="sum(versions)").select("latest.*", "versions")

@@ -1,0 +1,30 @@
+"""Select facts by booking date, so that the partitions and row groups of all other days are skipped."""
+
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from foyer.functions.dates import among_days
+
+
+class Days(NamedTuple):
+    """Some booking dates. They are bounded by the calendar, not by the data, and so can be stated as literals."""
+
+    dates: Sequence[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Days":
+        """Fetch the distinct booking dates of `rows`."""
+        return cls(sorted(row.booking_date for row in rows.select("booking_date").distinct().collect()))
+
+    def pick(self, facts: DataFrame) -> DataFrame:
+        """The facts on these days."""
+        months = sorted({value.replace(day=1) for value in self.dates})
+        return facts.where(f"{among_days('booking_month', months)} AND {among_days('booking_date', self.dates)}")
+
+    def overwrite(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """A table of one row per day, with the `fresh` rows in the place of those `stored` for these days."""
+        kept = stored.where(f"NOT {among_days('booking_date', self.dates)}")
+        return fresh.unionByName(kept).repartition(1)

@@ -30,9 +30,14 @@ BY_DATE = over(["customer_id"], "booking_date")
 BY_BATCH = over(["customer_id"], "batch_no")
 
 
+def statements(bookings: DataFrame, tracked: Mapping[str, str] = HOME_CITY) -> DataFrame:
+    """What each raw row says about the tracked attributes of its customer on its day."""
+    return customer_rows(bookings).select(*CUSTOMER_DAY, *tracked, "loaded_at", "row_id")
+
+
 def customer_days(bookings: DataFrame, tracked: Mapping[str, str] = HOME_CITY) -> DataFrame:
     """The tracked attributes of each customer on each day that they booked."""
-    return settle_days(customer_rows(bookings).selectExpr(*CUSTOMER_DAY, *tracked, "loaded_at", "row_id"))
+    return settle_days(statements(bookings, tracked))
 
 
 def settle_days(days: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ COPIED_COLUMNS = """
 """.split()
 
 
-def clean_bookings(bookings: DataFrame) -> DataFrame:
+def clean_bookings(bookings: DataFrame, *kept: str) -> DataFrame:
     """The fact rows without their dimension keys: one per raw row that has a booking id, repeats included.
 
     This takes no join or shuffle, and wherever an operator asks for `facts` it serves as well as the stored table.
@@ -30,6 +30,7 @@ def clean_bookings(bookings: DataFrame) -> DataFrame:
     return project(
         bookings.where(is_filled("booking_id")),
         *COPIED_COLUMNS,
+        *kept,
         booking_id="trim(booking_id)",
         customer_id=clean_id("user_id"),
         booked_venue_id=clean_id("venue_id"),

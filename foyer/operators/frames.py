@@ -55,9 +55,10 @@ def distinct_counts(rows: DataFrame, keys: Sequence[str], column: str, /, **cond
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str | Distinct) -> DataFrame:
     """Like `aggregate`, for never-null keys and a mix of plain measures with many exact distinct counts.
 
-    In one aggregation Spark would copy every row once per distinct count and shuffle each copy with all the other
-    measures' buffers. Here each counted column takes one narrow pass, and the passes, partitioned alike, join
-    without a shuffle. `rows` is read once per pass, so it should be a scan rather than the result of a large join.
+    In one aggregation Spark would shuffle each counted value along with the buffers of all other measures, and sort
+    them all if one of those is text. Here each counted column takes one narrow pass, and the passes, partitioned
+    alike, join without a shuffle. Each pass reads its own columns of `rows`, which should therefore be a scan
+    rather than the result of a large join.
     """
     conditions: dict[str, dict[str, str]] = defaultdict(dict)
     for name, measure in measures.items():

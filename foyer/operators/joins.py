@@ -7,43 +7,69 @@ partitioning of its own, so that a hot key, null included, can be split. Whether
 to broadcast instead is left to Spark's size check.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foyer.sources.scratch import cached
+from foyer.operators.frames import aggregate
 
 # Ids have at most 200 characters and usually about ten, so this many make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# More keys are folded into at most this many 64-bit words. With ten million keys, about 1% of other rows pass.
+SIEVE_WORDS = 2**21
+SIEVE_BITS_PER_KEY = 3
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join the other columns of `table` to `rows`; null keys match each other."""
-    return _join(rows, table, dict(zip(keys, keys)), how).drop(*map(_other, keys))
+    return _join(rows, table, {key: key for key in keys}, how).drop(*map(_other, keys))
 
 
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str] | Mapping[str, str]) -> DataFrame:
-    """The rows whose key is in `wanted`. A mapping gives, per key column, its expression over `rows`."""
-    return _join(rows, wanted, keys if isinstance(keys, Mapping) else dict(zip(keys, keys)), "left_semi")
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in `wanted`."""
+    return _join(rows, wanted, {key: key for key in keys}, "left_semi")
 
 
 def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in `unwanted`."""
-    return _join(rows, unwanted, dict(zip(keys, keys)), "left_anti")
+    return _join(rows, unwanted, {key: key for key in keys}, "left_anti")
+
+
+class KeySet(NamedTuple):
+    """Keys whose rows are wanted from tables too large to shuffle. `keys` has `at_most` rows, repeats included."""
+
+    keys: DataFrame
+    at_most: int
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeySet":
+        """Count the keys."""
+        return cls(keys, keys.count())
+
+    def pick(self, rows: DataFrame, /, **expressions: str) -> DataFrame:
+        """The rows with one of the keys. `expressions` give the key columns that `rows` have in another form.
 
+        Few keys are broadcast. Of many, only a Bloom filter of fixed size is, and just the rows that pass it are
+        shuffled for the exact join.
+        """
+        key = {column: expressions.get(column, column) for column in self.keys.columns}
+        if self.at_most <= MAX_BROADCAST_KEYS:
+            return _join(rows, F.broadcast(self.keys), key, "left_semi")
+        word, bits = _fingerprint(list(key))
+        sieve = aggregate(self.keys, [f"{word} AS _word"], _bits=f"bit_or({bits})")
+        word, bits = _fingerprint(list(key.values()))
+        likely = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+        return _join(likely, self.keys.distinct(), key, "left_semi")
 
-@contextmanager
-def key_set(keys: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Give the distinct `keys`, computed once for the length of the block, and their number.
 
-    If the count shows them to be few they are marked for broadcast, so that picking their rows out of a large table
-    does not shuffle that table. Otherwise they join by shuffle.
-    """
-    with cached(keys.distinct()) as distinct:
-        count = distinct.count()
-        yield (F.broadcast(distinct) if count <= MAX_BROADCAST_KEYS else distinct), count
+def _fingerprint(key: Sequence[str]) -> tuple[str, str]:
+    """The word of the Bloom filter that a key belongs to, and the bits that it sets there."""
+    values = ", ".join(key)
+    bits = " | ".join(f"shiftleft(1L, hash({seed}, {values}) & 63)" for seed in range(SIEVE_BITS_PER_KEY))
+    return f"pmod(xxhash64({values}), {SIEVE_WORDS})", bits
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:

@@ -12,6 +12,9 @@ from foyer.operators.marts import measures
 # Tickets for a named film; snack orders are left out.
 IS_SCREENING = f"{IS_MOVIE} AND movie_title IS NOT NULL"
 
+AUDIENCE = ("customer_gender", "age_group", "customer_city")
+DESCRIPTION = ("movie_key", "movie_id", "movie_title", "event_language", "genre", "certification", "duration_minutes")
+
 BOOKING_COUNTS = {
     "total_bookings": measures.BOOKINGS.where,
     "male_bookings": "customer_gender = 'Male'",
@@ -27,7 +30,7 @@ BOOKING_COUNTS = {
 def movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per title with ticket sales: revenue, ratings, and the audience by their current profiles."""
     title, tickets = ["movie_title"], facts.where(IS_SCREENING)
-    profiles = current_customers(customers, "customer_gender", "age_group", "customer_city")
+    profiles = current_customers(customers, *AUDIENCE)
     sales = aggregate(
         tickets,
         title,
@@ -43,8 +46,7 @@ def movie_analytics(movies: DataFrame, facts: DataFrame, customers: DataFrame) -
     reach = aggregate(
         viewers, title, unique_customers="count(customer_id)", cities_with_bookings="count(DISTINCT customer_city)"
     )
-    described = movies.selectExpr("movie_key", "movie_id", *title, "event_language", "genre", "certification", "duration_minutes")
-    for part in (described, bookings, reach):
+    for part in (movies.select(*DESCRIPTION), bookings, reach):
         sales = sales.join(part.hint("merge"), title, "left")
     return project(
         sales,

@@ -8,7 +8,7 @@ from foyer.functions.conditions import first_label
 from foyer.functions.dates import day
 from foyer.functions.numbers import FINE_RATING, SHARE, as_total, capped_percent, mean, percent, ratio
 from foyer.operators.frames import Distinct, assign, project, summarize
-from foyer.operators.joins import matching, without
+from foyer.operators.joins import without
 from foyer.operators.marts import measures
 from foyer.operators.ordering import over
 
@@ -82,18 +82,13 @@ def venue_daily_metrics(facts: DataFrame) -> DataFrame:
     return project(_venue_days(facts), "*", **_across_days())
 
 
-def touched_venue_days(facts: DataFrame) -> DataFrame:
-    """The (venue_id, booking_date) pairs that these rows count towards."""
-    return _at_venues(facts).selectExpr(*VENUE_DAY).distinct()
-
-
 def changed_venue_days(stored: DataFrame, facts: DataFrame, touched: DataFrame) -> DataFrame:
     """The rows to upsert into the time series after the facts of the `touched` venue days have changed.
 
-    Only those days are aggregated again. Of the venues' other days in `stored`, just the ones come back whose
-    weekly revenue or capacity use has moved with them.
+    `facts` holds all rows of those venue days and no others. Of the venues' other days in `stored`, just the ones
+    come back whose weekly revenue or capacity use has moved with them.
     """
-    fresh = _venue_days(matching(facts, touched, {"venue_id": "booked_venue_id", "booking_date": "booking_date"}))
+    fresh = _venue_days(facts)
     across_days = _across_days()
     outcome = f"struct({', '.join(across_days)})"
     others = project(without(stored, touched, VENUE_DAY), *fresh.columns, stored_outcome=outcome)

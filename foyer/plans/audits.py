@@ -12,44 +12,38 @@ from foyer.functions.numbers import as_total, sum_or_zero
 from foyer.functions.text import quoted
 from foyer.operators.frames import aggregate, project
 from foyer.operators.marts.movies import IS_SCREENING
-from foyer.plans.context import FACTS
-from foyer.plans.loading import QUARANTINE
-from foyer.plans.lookups import CALENDAR
-from foyer.plans.raw import RAW
-from foyer.plans.tables import TABLES
+from foyer.plans import names
+from foyer.plans.tables import SERVED_TABLES, TABLES
 from foyer.sources.warehouse import Snapshot
 
-# The derived tables that users read; day totals are only a step on the way to their marts.
-SERVED_TABLES = tuple(name for name in TABLES if not name.endswith("_day_totals"))
-
 # A table is totalled by the first of these columns that it has.
 CONTROL_COLUMNS = ("total_amount", "total_revenue", "lifetime_revenue", "total_discounts_given", "discount_amount")
 
 
 def control_totals(snapshot: Snapshot) -> DataFrame:
     """The row count and the sum of the main amount of every table."""
-    return _stack(_totals(snapshot, name) for name in (RAW, QUARANTINE, CALENDAR, *SERVED_TABLES))
+    return _stack(_totals(snapshot, name) for name in (names.RAW, names.QUARANTINE, names.CALENDAR, *SERVED_TABLES))
 
 
 def reconciliation(snapshot: Snapshot, as_of: date) -> DataFrame:
     """Per revenue mart, whether its revenue and that of the facts it leaves out by design add up to all revenue."""
     reported_day = f"booking_date_key IS NOT NULL AND booking_date <= {day(as_of)}"
     covered = {
-        "customer_metrics": "customer_id IS NOT NULL",
-        "revenue_daily": reported_day,
-        "venue_performance": "venue_id IS NOT NULL",
-        "venue_daily_metrics": "booked_venue_id IS NOT NULL",
-        "movie_analytics": holds(IS_SCREENING),
-        "booking_trends": "customer_id IS NOT NULL AND booking_date_key IS NOT NULL",
-        "customer_cohorts": "customer_id IS NOT NULL",
-        "pass_daily_kpis": reported_day,
+        names.CUSTOMER_METRICS: "customer_id IS NOT NULL",
+        names.REVENUE_DAILY: reported_day,
+        names.VENUE_PERFORMANCE: "venue_id IS NOT NULL",
+        names.VENUE_DAYS: "booked_venue_id IS NOT NULL",
+        names.MOVIE_ANALYTICS: holds(IS_SCREENING),
+        names.BOOKING_TRENDS: "customer_id IS NOT NULL AND booking_date_key IS NOT NULL",
+        names.COHORTS: "customer_id IS NOT NULL",
+        names.PASS_DAILY: reported_day,
     }
     left_out = ", ".join(
         f"struct({quoted(name)} AS mart_name, count_if(NOT ({rows})) AS excluded_rows, "
         f"{sum_or_zero(f'if({rows}, NULL, total_amount)')} AS excluded_revenue)"
         for name, rows in covered.items()
     )
-    facts = aggregate(snapshot.read(FACTS), [], fact_revenue=sum_or_zero("total_amount"), marts=f"array({left_out})")
+    facts = project(snapshot.read(names.FACTS), fact_revenue=sum_or_zero("total_amount"), marts=f"array({left_out})")
     marts = _stack(_totals(snapshot, name) for name in covered)
     marts = project(marts, "row_count", mart_name="table_name", mart_revenue="coalesce(control_total, 0)")
     return project(

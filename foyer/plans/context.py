@@ -8,14 +8,12 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from foyer.functions.dates import day
 from foyer.operators.facts.bookings import clean_bookings
-from foyer.operators.joins import key_set, matching
-from foyer.plans.raw import RAW, changes_since
-from foyer.sources.warehouse import REFRESHED_AT, RowFilter, Snapshot, all_rows
-
-CUSTOMERS, MOVIES, VENUES = "dim_customer", "dim_movie", "dim_venue"
-FACTS, SUBSCRIPTIONS, REDEMPTIONS = "fact_bookings", "fact_pass_subscription", "fact_benefit_redemption"
+from foyer.operators.joins import KeySet
+from foyer.plans.names import FACTS, RAW
+from foyer.plans.raw import changes_since, images_since
+from foyer.sources.scratch import cached
+from foyer.sources.warehouse import REFRESHED_AT, WRITE_NO, RowFilter, Snapshot, all_rows
 
 # Facts without dimension keys: the stored fact table where the warehouse keeps one, else the cleaned raw rows.
 # So a warehouse that serves a single mart need not maintain the whole star schema.
@@ -33,13 +31,17 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         only = self.filters.get(name, all_rows)
         if name == BOOKING_ROWS and FACTS not in self.snapshot.tables:
-            return only(clean_bookings(self.snapshot.read(RAW)))
+            return self.snapshot.read(RAW, only=lambda rows: only(clean_bookings(rows, WRITE_NO)))
         return self.snapshot.read(FACTS if name == BOOKING_ROWS else name, only).drop(REFRESHED_AT)
 
-    def narrowed(self, keys: DataFrame, key_in_table: Mapping[str, str]) -> "Inputs":
-        """Narrow each named table to the rows for which the given expression is one of `keys`, a single column."""
-        (key,) = keys.columns
-        filters = {name: partial(matching, wanted=keys, keys={key: sql}) for name, sql in key_in_table.items()}
+    def filtered(self, name: str, only: RowFilter) -> "Inputs":
+        """Narrow one table."""
+        return replace(self, filters={**self.filters, name: only})
+
+    def narrowed(self, wanted: KeySet, key_in_table: Mapping[str, str]) -> "Inputs":
+        """Narrow each named table to the rows for which the given expression is among `wanted`, a single column."""
+        (key,) = wanted.keys.columns
+        filters = {name: partial(wanted.pick, **{key: sql}) for name, sql in key_in_table.items()}
         return replace(self, filters={**self.filters, **filters})
 
 
@@ -55,34 +57,26 @@ class Changes:
     @cached_property
     def images(self) -> DataFrame:
         """The old and new images of all changed rows."""
-        return changes_since(self.now.snapshot, self.since)
+        return images_since(self.now.snapshot, self.since)
+
+    @cached_property
+    def most_images(self) -> int:
+        """A bound on their number, which the log knows without counting."""
+        return 2 * sum(change.rows for change in changes_since(self.now.snapshot, self.since))
 
     @cached_property
     def before(self) -> Inputs:
         """The inputs as they were at the last refresh."""
         return Inputs(self.now.snapshot.earlier(self.since), self.now.as_of)
 
-    def counted_keys(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """The distinct rows without nulls, kept until the table is written, and their number."""
-        return self.resources.enter_context(key_set(rows.dropna()))
-
-    def keys(self, rows: DataFrame) -> DataFrame:
-        """Like `counted_keys`, without the number."""
-        return self.counted_keys(rows)[0]
-
-
-def on_days_of(rows: DataFrame) -> RowFilter:
-    """A filter for the facts on the booking dates of `rows`.
-
-    The dates, a few thousand at most, are fetched and stated as literals so that partitions and row groups are skipped.
-    """
-    days = sorted(row.booking_date for row in rows.select("booking_date").distinct().collect())
-    months = sorted({value.replace(day=1) for value in days})
+    def touched(self, *key: str) -> KeySet:
+        """The values of a key that the changed rows had or have."""
+        return KeySet(self.images.selectExpr(*key).dropna(), self.most_images)
 
-    def only(facts: DataFrame) -> DataFrame:
-        if not days:
-            return facts.where("false")
-        facts = facts.where(f"booking_date IN ({', '.join(map(day, days))})")
-        return facts.where(f"booking_month IN ({', '.join(map(day, months))})")
+    def counted(self, keys: DataFrame) -> KeySet:
+        """Keys that were found in other tables, so that their number has to be counted."""
+        return KeySet.of(self.kept(keys.dropna().distinct()))
 
-    return only
+    def kept(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once, and keep them until the table is written."""
+        return self.resources.enter_context(cached(rows))

@@ -10,13 +10,11 @@ from foyer.operators.dimensions.customers import dim_customer
 from foyer.operators.dimensions.history import HOME_CITY, customer_history
 from foyer.operators.frames import assign
 from foyer.operators.quality import current_version_violations, require_none
+from foyer.plans.names import CUSTOMER_HISTORY, CUSTOMER_VERSIONS
 from foyer.sources.warehouse import Warehouse, stamped
 
 logger = logging.getLogger(__name__)
 
-CUSTOMER_VERSIONS = "dim_customer_versions"
-CUSTOMER_HISTORY = "customer_history"
-
 
 def audited(versions: DataFrame) -> DataFrame:
     """Stamp rows that are about to be written with `updated_at`, and new ones with `created_at` too."""

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame
 from foyer.functions.dates import moment
 from foyer.functions.text import quoted
 from foyer.operators.frames import project
-from foyer.plans.raw import REFRESHES, first_change_since
-from foyer.plans.refresh import Refresh, refresh_tables, staleness
+from foyer.plans.names import REFRESH_LOG
+from foyer.plans.refresh import Refresh, Staleness, refresh_tables, staleness
 from foyer.plans.tables import TABLES
-from foyer.sources.warehouse import Snapshot, Transaction
+from foyer.sources.warehouse import Transaction
 
-REFRESH_LOG = "refresh_log"
 CHECK_INTERVAL = timedelta(minutes=5)
 
 
@@ -23,17 +22,17 @@ def refresh_due(
     """Refresh the tables that would exceed their target lag by the next check, and log each refresh.
 
     A table's lag is the age of the oldest change that it has not taken in. Its stale inputs are refreshed with it
-    even if their own targets would let them wait. Call this from a scheduler or a stream, at UTC time `now`.
+    even if their own targets would let them wait. Call this from cron or a workflow tool, at UTC time `now`.
     """
     as_of = as_of or now.date()
-    behind_since = {name: _behind_since(transaction, name) or now for name in TABLES}
-    due = []
-    for name, table in TABLES.items():
-        stale = staleness(transaction, name, as_of)
-        cannot_wait = now + next_check_in - behind_since[name] > timedelta(minutes=table.lag_minutes)
-        if stale.needs_rebuild or stale.date_changed or (stale.rows_changed and cannot_wait):
-            due.append(name)
-
+    stale = {name: staleness(transaction, name, as_of) for name in TABLES}
+    due = [
+        name
+        for name, table in TABLES.items()
+        if stale[name].needs_rebuild
+        or stale[name].date_changed
+        or _lag_minutes(stale[name], now + next_check_in) > table.lag_minutes
+    ]
     refreshes = refresh_tables(transaction, as_of, due)
     entries = [
         project(
@@ -41,9 +40,9 @@ def refresh_due(
             checked_at=moment(now),
             step=str(step),
             table_name=quoted(refresh.table),
-            reason="'DUE'" if refresh.table in due else "'NEEDED_DOWNSTREAM'",
+            reason=quoted("DUE" if refresh.table in due else "NEEDED_DOWNSTREAM"),
             refresh_mode=quoted(refresh.mode),
-            lag_minutes=f"{(now - behind_since[refresh.table]) / timedelta(minutes=1)!r}D",
+            lag_minutes=f"double({_lag_minutes(stale[refresh.table], now)})",
             target_lag_minutes=str(TABLES[refresh.table].lag_minutes),
             rows_written="count(*)",
         )
@@ -54,6 +53,7 @@ def refresh_due(
     return refreshes
 
 
-def _behind_since(snapshot: Snapshot, name: str) -> datetime | None:
-    last = snapshot.marks.get(REFRESHES, {}).get(name)
-    return first_change_since(snapshot, last["version"]) if last else None
+def _lag_minutes(stale: Staleness, at: datetime) -> float:
+    if not stale.changes:
+        return 0.0
+    return (at - datetime.fromisoformat(stale.changes[0].changed_at)) / timedelta(minutes=1)

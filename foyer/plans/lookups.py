@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from foyer.operators.dimensions.calendar import CALENDAR_END, CALENDAR_START, dim_date
 from foyer.operators.dimensions.passes import correct_prices, correct_usage_limit
 from foyer.operators.quality import key_violations, require_none
+from foyer.plans.names import BENEFIT_TYPES, CALENDAR, PLANS
 from foyer.sources.inputs import read_input
 from foyer.sources.warehouse import Transaction, stamped
 
-CALENDAR, PLANS, BENEFIT_TYPES = "dim_date", "dim_pass_plan", "dim_benefit_type"
 LOOKUPS = frozenset({CALENDAR, PLANS, BENEFIT_TYPES})
 
 

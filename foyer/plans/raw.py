@@ -4,23 +4,23 @@ Once derived tables exist, each change also leaves the old and new images of its
 a change log. Derived tables read the log from where they left off, each at its own pace.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from foyer.functions.dates import month_start
+from foyer.functions.dates import month_start, utc_now
 from foyer.functions.text import clean_id
 from foyer.operators.changes import IS_INSERT, last_changes
 from foyer.operators.frames import project
-from foyer.operators.joins import key_set, matching
+from foyer.operators.joins import KeySet
+from foyer.plans.names import CHANGE_LOG, RAW
 from foyer.sources.schemas import BOOKINGS, RAW_COLUMNS
 from foyer.sources.warehouse import Snapshot, Transaction
 
-RAW = "bookings"
-CHANGE_LOG = "booking_change_log"
-
-# Marks: when each commit still in the log changed the raw table, and per derived table its last refresh.
-CHANGE_TIMES, REFRESHES = "change_times", "refreshes"
+# Marks: the changes that are still in the log, each derived table's last refresh, and the rows loaded so far.
+CHANGES, REFRESHES, ROWS_LOADED = "changes", "refreshes", "rows_loaded"
 
 # What the log keeps of a row, in the form that the facts have it.
 IMAGE = {
@@ -39,23 +39,27 @@ IMAGE = {
 }
 
 
-def utc_now() -> datetime:
-    """The current UTC time without a zone, like all times in the warehouse."""
-    return datetime.now(UTC).replace(tzinfo=None)
+class LoggedChange(NamedTuple):
+    """A change to at most `rows` rows of the raw table, with its commit and its time in ISO form."""
+
+    version: int
+    changed_at: str
+    rows: int
 
 
-def adopt_bookings(transaction: Transaction, path: str) -> DataFrame:
+def adopt_bookings(transaction: Transaction, path: str, partition_by: Sequence[str] = ()) -> None:
     """Start the raw table from existing Parquet data. Derived tables are rebuilt at their next refresh."""
-    transaction.marks.pop(REFRESHES, None)
-    transaction.marks.pop(CHANGE_TIMES, None)
-    return transaction.adopt(RAW, path, BOOKINGS)
+    adopted = transaction.adopt(RAW, path, BOOKINGS, partition_by)
+    transaction.marks.update({CHANGES: [], REFRESHES: {}, ROWS_LOADED: adopted.count()})
 
 
-def append_bookings(transaction: Transaction, rows: DataFrame, changed_at: datetime | None = None) -> DataFrame:
-    """Add rows with new row ids, and return them as stored."""
+def append_bookings(transaction: Transaction, rows: DataFrame, changed_at: datetime | None = None) -> int:
+    """Add rows whose row ids are new, and return their number."""
     appended = transaction.append(RAW, rows.selectExpr(*RAW_COLUMNS))
-    _log(transaction, _images(appended, is_new=True), changed_at)
-    return appended
+    count = appended.count()
+    transaction.marks[ROWS_LOADED] = transaction.marks.get(ROWS_LOADED, 0) + count
+    _log(transaction, _images(appended, is_new=True), count, changed_at)
+    return count
 
 
 def apply_changes(transaction: Transaction, changes: DataFrame, changed_at: datetime | None = None) -> None:
@@ -63,36 +67,41 @@ def apply_changes(transaction: Transaction, changes: DataFrame, changed_at: date
 
     Old images are taken from the table rather than from the feed, which need not have the ones that were stored.
     """
-    with key_set(changes.select("row_id")) as (changed, _):
-        old = transaction.read(RAW, only=lambda rows: matching(rows, changed, ["row_id"]))
-        remaining = last_changes(changes).where(IS_INSERT).selectExpr(*RAW_COLUMNS)
-        new = transaction.merge(RAW, remaining, ["row_id"], clear=changed)
-        _log(transaction, _images(old, is_new=False).union(_images(new, is_new=True)), changed_at)
+    count, oldest = changes.selectExpr("count(*)", "min(row_id)").first()
+    if not count:
+        return
+    changed = KeySet(changes.select("row_id"), count)
+    # Row ids rise with time, so the bound lets the scan skip all files that are older than every changed row.
+    old = transaction.read(RAW, only=lambda rows: changed.pick(rows.where(f"row_id >= {oldest}")))
+    remaining = last_changes(changes).where(IS_INSERT).selectExpr(*RAW_COLUMNS)
+    new = transaction.merge(RAW, remaining, ["row_id"], clear=changes.where(f"NOT {IS_INSERT}"))
+    _log(transaction, _images(old, is_new=False).union(_images(new, is_new=True)), count, changed_at)
 
 
-def changes_since(snapshot: Snapshot, version: int) -> DataFrame:
-    """The images that commits after `version` have logged, told apart by `is_new`."""
-    return snapshot.read(CHANGE_LOG, since=version).where(f"commit_no > {version}")
+def changes_since(snapshot: Snapshot, version: int) -> list[LoggedChange]:
+    """The changes of the commits after `version`, oldest first."""
+    logged = map(LoggedChange._make, snapshot.marks.get(CHANGES, []))
+    return [change for change in logged if change.version > version]
 
 
-def first_change_since(snapshot: Snapshot, version: int) -> datetime | None:
-    """When the raw table first changed after the commit `version`, if it has."""
-    times = [time for commit, time in snapshot.marks.get(CHANGE_TIMES, []) if commit > version]
-    return datetime.fromisoformat(times[0]) if times else None
+def images_since(snapshot: Snapshot, version: int) -> DataFrame:
+    """The images that the commits after `version` have logged, told apart by `is_new`."""
+    return snapshot.read(CHANGE_LOG, since=version).where(f"commit_no > {version}")
 
 
 def _images(rows: DataFrame, is_new: bool) -> DataFrame:
     return project(rows, **IMAGE, is_new=str(is_new))
 
 
-def _log(transaction: Transaction, images: DataFrame, changed_at: datetime | None) -> None:
+def _log(transaction: Transaction, images: DataFrame, rows: int, changed_at: datetime | None) -> None:
     positions = [refresh["version"] for refresh in transaction.marks.get(REFRESHES, {}).values()]
-    if not positions:
+    if not positions or not rows:
         return
     if max(positions) == transaction.version:
         raise ValueError("Change the raw table before refreshing derived tables in the same transaction")
-    unread = [entry for entry in transaction.marks.get(CHANGE_TIMES, []) if entry[0] > min(positions)]
+    unread = changes_since(transaction, min(positions))
     # A log that every table has read is started afresh.
     write = transaction.append if unread else transaction.replace
     write(CHANGE_LOG, project(images, "*", commit_no=str(transaction.version)))
-    transaction.marks[CHANGE_TIMES] = [*unread, [transaction.version, (changed_at or utc_now()).isoformat()]]
+    change = LoggedChange(transaction.version, (changed_at or utc_now()).isoformat(), rows)
+    transaction.marks[CHANGES] = [*unread, change]

@@ -5,28 +5,39 @@ from collections.abc import Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 from datetime import date
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from foyer.operators.frames import assign
-from foyer.plans.context import BOOKING_ROWS, FACTS, Changes, Inputs
+from foyer.plans.context import BOOKING_ROWS, Changes, Inputs
 from foyer.plans.lookups import LOOKUPS
-from foyer.plans.raw import REFRESHES, first_change_since
+from foyer.plans.names import FACTS
+from foyer.plans.raw import REFRESHES, ROWS_LOADED, LoggedChange, changes_since
 from foyer.plans.tables import AS_OF, TABLES
 from foyer.sources.warehouse import Snapshot, Transaction, stamped
 
 logger = logging.getLogger(__name__)
 
-FULL, INCREMENTAL = "FULL", "INCREMENTAL"
+# Changes to this share of the raw rows touch nearly every customer, venue and day, so that a rebuild costs less.
+REBUILD_SHARE = 0.25
+
+
+class Mode(StrEnum):
+    """How to refresh a table: always anew, from the changes wherever possible, or by the size of the changes."""
+
+    FULL = "FULL"
+    INCREMENTAL = "INCREMENTAL"
+    AUTO = "AUTO"
 
 
 class Staleness(NamedTuple):
     """Why a table is out of date."""
 
     needs_rebuild: bool
-    rows_changed: bool
+    changes: list[LoggedChange]
     date_changed: bool
 
 
@@ -34,14 +45,14 @@ class Refresh(NamedTuple):
     """A refresh that took place, with the rows it wrote."""
 
     table: str
-    mode: str
+    mode: Mode
     written: DataFrame
 
 
 def refresh_tables(
-    transaction: Transaction, as_of: date, names: Iterable[str] = TABLES, rebuild: bool = False
+    transaction: Transaction, as_of: date, names: Iterable[str] = TABLES, mode: Mode = Mode.AUTO
 ) -> list[Refresh]:
-    """Refresh the named tables and those they are made from. Tables that are up to date are skipped.
+    """Refresh the named tables and those they are made from. Unless `mode` is FULL, current ones are skipped.
 
     A table starts as soon as its inputs are written, so independent ones share the cluster.
     """
@@ -51,7 +62,7 @@ def refresh_tables(
     def refresh_in_turn(name: str) -> Refresh | None:
         for source in _derived_inputs(name, wanted):
             started[source].result()
-        return _refresh(transaction, name, as_of, rebuild)
+        return _refresh(transaction, name, as_of, mode)
 
     with ThreadPoolExecutor(len(TABLES)) as pool:
         for name in wanted:
@@ -81,13 +92,16 @@ def lookups_of(names: Iterable[str]) -> set[str]:
 
 
 def staleness(snapshot: Snapshot, name: str, as_of: date) -> Staleness:
-    """What has changed for a table since its last refresh."""
+    """What has changed for a table since its last refresh.
+
+    It needs a rebuild if it has had no refresh, or if another job has since written it or one of its lookup tables.
+    """
     last = snapshot.marks.get(REFRESHES, {}).get(name)
     if last is None:
-        return Staleness(needs_rebuild=True, rows_changed=False, date_changed=False)
+        return Staleness(needs_rebuild=True, changes=[], date_changed=False)
     return Staleness(
-        needs_rebuild=any(snapshot.tables[lookup].version > last["version"] for lookup in lookups_of([name])),
-        rows_changed=first_change_since(snapshot, last["version"]) is not None,
+        needs_rebuild=any(snapshot.tables[table].version > last["version"] for table in {name, *lookups_of([name])}),
+        changes=changes_since(snapshot, last["version"]),
         date_changed=AS_OF in TABLES[name].arguments and last["as_of"] != as_of.isoformat(),
     )
 
@@ -97,22 +111,28 @@ def _derived_inputs(name: str, kept: Collection[str]) -> list[str]:
     return [source for source in sources if source in TABLES]
 
 
-def _refresh(transaction: Transaction, name: str, as_of: date, rebuild: bool) -> Refresh | None:
+def _refresh(transaction: Transaction, name: str, as_of: date, mode: Mode) -> Refresh | None:
     table, inputs, stale = TABLES[name], Inputs(transaction, as_of), staleness(transaction, name, as_of)
-    if not (rebuild or any(stale)):
+    if mode is not Mode.FULL and not any(stale):
         return None
-    if rebuild or stale.needs_rebuild or table.update is None:
-        refresh = Refresh(name, FULL, transaction.replace(name, stamped(table.build(inputs)), table.partition_by))
+    if stale.needs_rebuild or table.update is None:
+        mode = Mode.FULL
+    elif mode is Mode.AUTO:
+        changed_rows = sum(change.rows for change in stale.changes)
+        mode = Mode.FULL if changed_rows > REBUILD_SHARE * transaction.marks[ROWS_LOADED] else Mode.INCREMENTAL
+
+    if mode is Mode.FULL:
+        written = transaction.replace(name, stamped(table.build(inputs)), table.partition_by)
     else:
-        refresh = Refresh(name, INCREMENTAL, _catch_up(transaction, name, inputs, stale))
+        written = _catch_up(transaction, name, inputs, stale)
     transaction.marks.setdefault(REFRESHES, {})[name] = {"version": transaction.version, "as_of": as_of.isoformat()}
-    logger.info("Refreshed %s (%s)", name, refresh.mode.lower())
-    return refresh
+    logger.info("Refreshed %s (%s)", name, mode.lower())
+    return Refresh(name, mode, written)
 
 
 def _catch_up(transaction: Transaction, name: str, inputs: Inputs, stale: Staleness) -> DataFrame:
     table = TABLES[name]
-    if stale.rows_changed:
+    if stale.changes:
         with ExitStack() as resources:
             changes = Changes(name, inputs, transaction.marks[REFRESHES][name]["version"], resources)
             update = table.update(changes, table.build)

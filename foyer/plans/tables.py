@@ -13,10 +13,8 @@ from foyer.operators.facts.bookings import PARTITION_COLUMNS, fact_bookings
 from foyer.operators.facts.redemptions import fact_benefit_redemption
 from foyer.operators.facts.subscriptions import HOLDING, fact_pass_subscription, status_columns
 from foyer.operators.marts import cohorts, customers, daily, movies, passes, trends, venues
-from foyer.plans import updates
-from foyer.plans.context import BOOKING_ROWS, CUSTOMERS, FACTS, MOVIES, REDEMPTIONS, SUBSCRIPTIONS, VENUES, Changes, Inputs
-from foyer.plans.lookups import BENEFIT_TYPES, CALENDAR, PLANS
-from foyer.plans.raw import RAW
+from foyer.plans import names, updates
+from foyer.plans.context import BOOKING_ROWS, Changes, Inputs
 
 # Stands for the reporting date among the arguments of an operator.
 AS_OF = "as_of"
@@ -43,82 +41,91 @@ class Table:
         return self.operator(*[inputs.as_of if name == AS_OF else inputs[name] for name in self.arguments])
 
 
-DAY = ["booking_date"]
-
 # Every table comes after those it is made from.
 TABLES = {
-    CUSTOMERS: Table(dim_customer, [RAW], key=["customer_id"], lag_minutes=5, update=updates.by_customer),
-    MOVIES: Table(dim_movie, [RAW], key=["movie_id"], lag_minutes=5, update=updates.by_title),
-    VENUES: Table(dim_venue, [RAW], key=["venue_id"], lag_minutes=5, update=updates.by_venue),
-    FACTS: Table(
+    names.CUSTOMERS: Table(dim_customer, [names.RAW], key=["customer_id"], lag_minutes=5, update=updates.by_customer),
+    names.MOVIES: Table(dim_movie, [names.RAW], key=["movie_id"], lag_minutes=5, update=updates.by_title),
+    names.VENUES: Table(dim_venue, [names.RAW], key=["venue_id"], lag_minutes=5, update=updates.by_stored_venue),
+    names.FACTS: Table(
         fact_bookings,
-        [RAW, CUSTOMERS, VENUES, CALENDAR],
+        [names.RAW, names.CUSTOMERS, names.VENUES, names.CALENDAR],
         key=["row_id"],
         lag_minutes=5,
         update=updates.booking_facts,
         partition_by=PARTITION_COLUMNS,
     ),
-    SUBSCRIPTIONS: Table(
+    names.SUBSCRIPTIONS: Table(
         fact_pass_subscription,
-        [BOOKING_ROWS, PLANS, CALENDAR, AS_OF],
+        [BOOKING_ROWS, names.PLANS, names.CALENDAR, AS_OF],
         key=HOLDING,
         lag_minutes=5,
         update=updates.by_pass,
         dated_columns=status_columns,
     ),
-    REDEMPTIONS: Table(
+    names.REDEMPTIONS: Table(
         fact_benefit_redemption,
-        [FACTS, SUBSCRIPTIONS, BENEFIT_TYPES],
+        [names.FACTS, names.SUBSCRIPTIONS, names.BENEFIT_TYPES],
         key=["row_id", "holder_id"],
         lag_minutes=10,
         update=updates.by_redeemed_pass,
     ),
-    "customer_metrics": Table(
+    names.CUSTOMER_METRICS: Table(
         customers.customer_metrics,
-        [CUSTOMERS, BOOKING_ROWS, AS_OF],
+        [names.CUSTOMERS, BOOKING_ROWS, AS_OF],
         key=["customer_id"],
         lag_minutes=25,
         update=updates.by_customer,
         dated_columns=customers.recency_columns,
     ),
-    "revenue_day_totals": Table(daily.revenue_day_totals, [BOOKING_ROWS], key=DAY, lag_minutes=25, update=updates.by_day),
-    "revenue_daily": Table(daily.revenue_daily, ["revenue_day_totals", CALENDAR, AS_OF], key=DAY, lag_minutes=25),
-    "venue_performance": Table(
+    names.REVENUE_DAY_TOTALS: Table(
+        daily.revenue_day_totals, [BOOKING_ROWS], key=["booking_date"], lag_minutes=25, update=updates.by_day
+    ),
+    names.REVENUE_DAILY: Table(
+        daily.revenue_daily, [names.REVENUE_DAY_TOTALS, names.CALENDAR, AS_OF], key=["booking_date"], lag_minutes=25
+    ),
+    names.VENUE_PERFORMANCE: Table(
         venues.venue_performance,
-        [VENUES, BOOKING_ROWS, AS_OF],
+        [names.VENUES, BOOKING_ROWS, AS_OF],
         key=["venue_id"],
         lag_minutes=25,
         update=updates.by_venue,
         dated_columns=venues.recency_columns,
     ),
-    "venue_daily_metrics": Table(
+    names.VENUE_DAYS: Table(
         venues.venue_daily_metrics, [BOOKING_ROWS], key=venues.VENUE_DAY, lag_minutes=25, update=updates.venue_days
     ),
-    "movie_analytics": Table(
+    names.MOVIE_ANALYTICS: Table(
         movies.movie_analytics,
-        [MOVIES, BOOKING_ROWS, CUSTOMERS],
+        [names.MOVIES, BOOKING_ROWS, names.CUSTOMERS],
         key=["movie_title"],
         lag_minutes=25,
         update=updates.by_title_and_audience,
     ),
-    "customer_cohorts": Table(
+    names.COHORTS: Table(
         cohorts.customer_cohorts, [BOOKING_ROWS], key=cohorts.CELL, lag_minutes=25, update=updates.cohort_cells
     ),
-    "pass_performance": Table(
+    names.PASS_PERFORMANCE: Table(
         passes.pass_performance,
-        [SUBSCRIPTIONS, BOOKING_ROWS, CUSTOMERS, BENEFIT_TYPES, AS_OF],
+        [names.SUBSCRIPTIONS, BOOKING_ROWS, names.CUSTOMERS, names.BENEFIT_TYPES, AS_OF],
         key=HOLDING,
         lag_minutes=30,
         update=updates.by_subscriber,
         dated_columns=passes.reporting_date_columns,
     ),
-    "pass_day_totals": Table(daily.pass_day_totals, [BOOKING_ROWS], key=DAY, lag_minutes=30, update=updates.by_day),
-    "pass_daily_kpis": Table(daily.pass_daily_kpis, ["pass_day_totals", CALENDAR, AS_OF], key=DAY, lag_minutes=30),
-    "booking_trends": Table(
+    names.PASS_DAY_TOTALS: Table(
+        daily.pass_day_totals, [BOOKING_ROWS], key=["booking_date"], lag_minutes=30, update=updates.by_day
+    ),
+    names.PASS_DAILY: Table(
+        daily.pass_daily_kpis, [names.PASS_DAY_TOTALS, names.CALENDAR, AS_OF], key=["booking_date"], lag_minutes=30
+    ),
+    names.BOOKING_TRENDS: Table(
         trends.booking_trends,
-        [BOOKING_ROWS, CUSTOMERS, CALENDAR],
+        [BOOKING_ROWS, names.CUSTOMERS, names.CALENDAR],
         key=trends.TOTALS.key,
         lag_minutes=60,
         update=updates.trend_cells,
     ),
 }
+
+# The derived tables that users read; day totals are only a step on the way to their marts.
+SERVED_TABLES = tuple(name for name in TABLES if name not in (names.REVENUE_DAY_TOTALS, names.PASS_DAY_TOTALS))

@@ -5,21 +5,21 @@ That keeps maxima, lists and distinct counts exact when rows go away. The inputs
 and nothing else is shuffled or written.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from foyer.operators.days import Days
 from foyer.operators.facts.bookings import fact_bookings, with_venue_key
 from foyer.operators.frames import aggregate, project
-from foyer.operators.joins import matching, without
-from foyer.operators.marts import cohorts, trends
+from foyer.operators.joins import KeySet, without
+from foyer.operators.marts import cohorts, movies, trends
 from foyer.operators.marts.corrections import corrected, difference
-from foyer.operators.marts.venues import VENUE_DAY, changed_venue_days, touched_venue_days
-from foyer.plans.context import BOOKING_ROWS, CUSTOMERS, FACTS, MOVIES, SUBSCRIPTIONS, VENUES, Changes, Inputs, on_days_of
-from foyer.plans.lookups import CALENDAR
-from foyer.plans.raw import RAW
-from foyer.sources.scratch import cached
+from foyer.operators.marts.venues import VENUE_DAY, changed_venue_days
+from foyer.plans.context import BOOKING_ROWS, Changes, Inputs
+from foyer.plans.names import CALENDAR, CUSTOMERS, FACTS, MOVIES, RAW, SUBSCRIPTIONS, VENUES
 
 Build = Callable[[Inputs], DataFrame]
 
@@ -37,121 +37,135 @@ class Update(NamedTuple):
 
 def by_customer(changes: Changes, build: Build) -> Update:
     """Recompute the customers that a changed row belonged or belongs to."""
-    keys = changes.keys(changes.images.select("customer_id"))
-    inputs = changes.now.narrowed(keys, {RAW: "trim(user_id)", BOOKING_ROWS: "customer_id", CUSTOMERS: "customer_id"})
-    return Update(build(inputs), keys.columns, keys)
+    key_in_table = {RAW: "trim(user_id)", BOOKING_ROWS: "customer_id", CUSTOMERS: "customer_id"}
+    return _recompute(changes, build, changes.touched("customer_id"), key_in_table)
+
+
+def by_stored_venue(changes: Changes, build: Build) -> Update:
+    """Recompute the venues of the changed rows."""
+    return _recompute(changes, build, changes.touched("stored_venue_id AS venue_id"), {RAW: "venue_id"})
 
 
 def by_venue(changes: Changes, build: Build) -> Update:
-    """Recompute the venues of the changed rows, under both their stored and their trimmed ids."""
-    keys = changes.keys(project(changes.images, venue_id="explode(array(stored_venue_id, booked_venue_id))"))
-    inputs = changes.now.narrowed(keys, {RAW: "venue_id", BOOKING_ROWS: "booked_venue_id", VENUES: "venue_id"})
-    return Update(build(inputs), keys.columns, keys)
+    """Recompute the venues that the changed rows describe, by their stored ids, or count for, by their trimmed ones."""
+    ids = project(changes.images, venue_id="explode(array(stored_venue_id, booked_venue_id))")
+    wanted = KeySet(ids.dropna(), 2 * changes.most_images)
+    return _recompute(changes, build, wanted, {BOOKING_ROWS: "booked_venue_id", VENUES: "venue_id"})
 
 
 def by_title(changes: Changes, build: Build) -> Update:
     """Recompute the titles of the changed rows."""
-    keys = changes.keys(changes.images.select("movie_title"))
-    return Update(build(changes.now.narrowed(keys, {RAW: "trim(event_name)"})), keys.columns, keys)
+    return _recompute(changes, build, changes.touched("movie_title"), {RAW: "trim(event_name)"})
 
 
 def by_title_and_audience(changes: Changes, build: Build) -> Update:
     """Recompute the titles of the changed rows, and those seen by customers whose gender, age group or city changed."""
-    touched = changes.keys(changes.images.select("customer_id"))
-    then, now = (inputs.narrowed(touched, {CUSTOMERS: "customer_id"})[CUSTOMERS] for inputs in (changes.before, changes.now))
-    reprofiled = _in_only_one(then, now, ["customer_id", "customer_gender", "age_group", "customer_city"])
-    seen = changes.now.narrowed(changes.keys(reprofiled.select("customer_id")), {BOOKING_ROWS: "customer_id"})[BOOKING_ROWS]
-    keys = changes.keys(changes.images.select("movie_title").union(seen.select("movie_title")))
-    inputs = changes.now.narrowed(keys, {BOOKING_ROWS: "movie_title", MOVIES: "movie_title"})
-    return Update(build(inputs), keys.columns, keys)
+    profiles = _in_only_one(*_profiles(changes, changes.touched("customer_id")), ["customer_id", *movies.AUDIENCE])
+    seen = _facts_of(changes, KeySet(profiles.select("customer_id"), 2 * changes.most_images))
+    titles = changes.counted(changes.images.select("movie_title").union(seen.select("movie_title")))
+    return _recompute(changes, build, titles, {BOOKING_ROWS: "movie_title", MOVIES: "movie_title"})
 
 
 def by_pass(changes: Changes, build: Build) -> Update:
     """Recompute the passes that a changed row showed or shows."""
-    keys = changes.keys(changes.images.select("subscription_id"))
-    return Update(build(changes.now.narrowed(keys, {BOOKING_ROWS: "pass_subscription_id"})), keys.columns, keys)
+    return _recompute(changes, build, changes.touched("subscription_id"), {BOOKING_ROWS: "pass_subscription_id"})
 
 
 def by_redeemed_pass(changes: Changes, build: Build) -> Update:
     """Recompute all passes of the changed customers. Their purchases are counted over all subscriptions."""
-    keys = _passes_of_changed_customers(changes)
-    return Update(build(changes.now.narrowed(keys, {FACTS: "pass_subscription_id"})), keys.columns, keys)
+    return _recompute(changes, build, _passes_of_changed_customers(changes), {FACTS: "pass_subscription_id"})
 
 
 def by_subscriber(changes: Changes, build: Build) -> Update:
     """Recompute all passes of the changed customers, whose name or city may be new."""
-    keys = _passes_of_changed_customers(changes)
-    inputs = changes.now.narrowed(keys, {BOOKING_ROWS: "pass_subscription_id", SUBSCRIPTIONS: "subscription_id"})
-    return Update(build(inputs), keys.columns, keys)
+    key_in_table = {BOOKING_ROWS: "pass_subscription_id", SUBSCRIPTIONS: "subscription_id"}
+    return _recompute(changes, build, _passes_of_changed_customers(changes), key_in_table)
 
 
 def by_day(changes: Changes, build: Build) -> Update:
     """Recompute the days of the changed rows. The table has one row per day, and so is written whole."""
-    inputs = Inputs(changes.now.snapshot, changes.now.as_of, {BOOKING_ROWS: on_days_of(changes.images)})
-    kept = without(changes.now[changes.table], changes.images.select("booking_date").distinct(), ["booking_date"])
-    return Update(build(inputs).unionByName(kept).repartition(1))
+    days = Days.of(changes.images)
+    return Update(days.overwrite(changes.now[changes.table], build(changes.now.filtered(BOOKING_ROWS, days.pick))))
 
 
 def booking_facts(changes: Changes, _: Build) -> Update:
-    """Replace the changed rows, and resolve the venue anew for rows whose venue has appeared or vanished."""
-    changed = changes.keys(changes.images.select("row_id"))
-    now = changes.now.narrowed(changes.keys(changes.images.select("customer_id")), {CUSTOMERS: "customer_id"})
-    written = now.snapshot.read(RAW, only=lambda rows: matching(rows, changed, ["row_id"]), since=changes.since)
-    rows = fact_bookings(written, now[CUSTOMERS], now[VENUES], now[CALENDAR])
+    """Replace the changed rows, and resolve the venue anew for other rows whose venue has appeared or vanished."""
+    changed = changes.touched("row_id")
+    now = changes.now.narrowed(changes.touched("customer_id"), {CUSTOMERS: "customer_id"})
+    written, venues = now.snapshot.read(RAW, only=changed.pick, since=changes.since), now[VENUES]
+    rows = fact_bookings(written, now[CUSTOMERS], venues, now[CALENDAR])
 
-    flipped, count = changes.counted_keys(_in_only_one(changes.before[VENUES], now[VENUES], ["venue_id"]))
-    if count:
-        stranded = without(now.narrowed(flipped, {FACTS: "booked_venue_id"})[FACTS], changed, ["row_id"])
-        rows = rows.union(with_venue_key(stranded.drop("venue_id", "venue_key"), now[VENUES]).selectExpr(*rows.columns))
-    return Update(rows, changed.columns, changed)
+    flipped = KeySet(_in_only_one(changes.before[VENUES], venues, ["venue_id"]), changes.most_images)
+    stranded = without(now.narrowed(flipped, {FACTS: "booked_venue_id"})[FACTS], changed.keys, ["row_id"])
+    # Such rows are rare. A pass over three columns finds their days, and only those are read in full.
+    days = Days.of(stranded)
+    if days.dates:
+        rows = rows.unionByName(with_venue_key(days.pick(stranded).drop("venue_id", "venue_key"), venues))
+    return Update(rows, ["row_id"], changed.keys)
 
 
 def venue_days(changes: Changes, _: Build) -> Update:
     """Recompute the venue days of the changed rows, and the weekly revenue and capacity use that follow from them."""
-    touched = changes.keys(touched_venue_days(changes.images))
-    stored = changes.now.narrowed(touched.select("venue_id"), {changes.table: "venue_id"})[changes.table]
-    return Update(changed_venue_days(stored, changes.now[BOOKING_ROWS], touched), VENUE_DAY, touched)
+    venues = changes.touched("booked_venue_id AS venue_id")
+    touched = changes.touched("booked_venue_id AS venue_id", "booking_date")
+    inputs = changes.now.filtered(changes.table, venues.pick)
+    facts = inputs.filtered(BOOKING_ROWS, partial(touched.pick, venue_id="booked_venue_id"))[BOOKING_ROWS]
+    rows = changed_venue_days(inputs[changes.table], Days.of(changes.images).pick(facts), touched.keys)
+    return Update(rows, VENUE_DAY, touched.keys)
 
 
 def cohort_cells(changes: Changes, _: Build) -> Update:
     """Correct the retention mart by the difference that the affected customers make. It is small, and written whole."""
-    _, before, after = _affected_rows(changes)
+    before, after = _facts_before_and_after(changes, _affected_customers(changes))
     moved = difference(cohorts.cell_totals(before), cohorts.cell_totals(after), cohorts.TOTALS)
     return Update(cohorts.with_rates(corrected(changes.now[changes.table], moved, cohorts.TOTALS)))
 
 
 def trend_cells(changes: Changes, _: Build) -> Update:
     """Correct the cells of the marketing mart to which the affected customers make a difference."""
-    affected, before, after = _affected_rows(changes)
-    then, now = (inputs.narrowed(affected, {CUSTOMERS: "customer_id"})[CUSTOMERS] for inputs in (changes.before, changes.now))
-    moved = difference(trends.trend_totals(before, then), trends.trend_totals(after, now), trends.TOTALS)
-    moved = changes.resources.enter_context(cached(moved))
-    stored = changes.now.snapshot.read(changes.table, only=lambda cells: matching(cells, moved, trends.TOTALS.key))
-    return Update(trends.with_periods(corrected(stored, moved, trends.TOTALS), changes.now[CALENDAR]), trends.TOTALS.key, moved)
+    affected = _affected_customers(changes)
+    before, after = map(trends.trend_totals, _facts_before_and_after(changes, affected), _profiles(changes, affected))
+    moved = changes.kept(difference(before, after, trends.TOTALS))
+    cells = KeySet.of(moved.select(*trends.TOTALS.key))
+    totals = corrected(changes.now.filtered(changes.table, cells.pick)[changes.table], moved, trends.TOTALS)
+    return Update(trends.with_periods(totals, changes.now[CALENDAR]), trends.TOTALS.key, cells.keys)
 
 
-def _affected_rows(changes: Changes) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The changed customers and all who share a booking id with one, with their facts before and after the changes."""
-    images = changes.images.where("booking_id IS NOT NULL AND customer_id IS NOT NULL")
+def _recompute(changes: Changes, build: Build, wanted: KeySet, key_in_table: Mapping[str, str]) -> Update:
+    return Update(build(changes.now.narrowed(wanted, key_in_table)), wanted.keys.columns, wanted.keys)
+
+
+def _facts_of(changes: Changes, wanted: KeySet) -> DataFrame:
+    return changes.now.filtered(BOOKING_ROWS, wanted.pick)[BOOKING_ROWS]
 
-    def rows_of(keys: DataFrame) -> DataFrame:
-        return changes.now.narrowed(keys, {BOOKING_ROWS: keys.columns[0]})[BOOKING_ROWS]
 
-    changed = changes.keys(images.select("customer_id"))
-    booking_ids = changes.keys(rows_of(changed).select("booking_id").union(images.select("booking_id")))
-    affected = changes.keys(rows_of(booking_ids).select("customer_id").union(images.select("customer_id")))
-    after = changes.resources.enter_context(cached(rows_of(affected).selectExpr(*CORRECTION_INPUTS)))
-    removed, added = (images.where(side).selectExpr(*CORRECTION_INPUTS) for side in ("NOT is_new", "is_new"))
-    return affected, changes.resources.enter_context(cached(after.union(removed).exceptAll(added))), after
+def _profiles(changes: Changes, customers: KeySet) -> list[DataFrame]:
+    """The dimension rows of some customers before and after the changes."""
+    return [inputs.filtered(CUSTOMERS, customers.pick)[CUSTOMERS] for inputs in (changes.before, changes.now)]
+
+
+def _affected_customers(changes: Changes) -> KeySet:
+    """The changed customers and all who share a booking id with one."""
+    booked = _facts_of(changes, changes.touched("customer_id"))
+    booking_ids = changes.counted(booked.select("booking_id").union(changes.images.select("booking_id")))
+    sharing = _facts_of(changes, booking_ids)
+    return changes.counted(sharing.select("customer_id").union(changes.images.select("customer_id")))
+
+
+def _facts_before_and_after(changes: Changes, customers: KeySet) -> tuple[DataFrame, DataFrame]:
+    """The facts of `customers`, who must include the changed ones. The earlier state comes from undoing the log."""
+    after = changes.kept(_facts_of(changes, customers).select(*CORRECTION_INPUTS))
+    images = changes.images.where("booking_id IS NOT NULL AND customer_id IS NOT NULL")
+    removed, added = (images.where(side).select(*CORRECTION_INPUTS) for side in ("NOT is_new", "is_new"))
+    return changes.kept(after.union(removed).exceptAll(added)), after
 
 
-def _passes_of_changed_customers(changes: Changes) -> DataFrame:
-    customers = changes.keys(changes.images.select("customer_id"))
-    held = changes.now.narrowed(customers, {SUBSCRIPTIONS: "customer_id"})[SUBSCRIPTIONS]
-    return changes.keys(changes.images.select("subscription_id").union(held.select("subscription_id")))
+def _passes_of_changed_customers(changes: Changes) -> KeySet:
+    held = changes.now.filtered(SUBSCRIPTIONS, changes.touched("customer_id").pick)[SUBSCRIPTIONS]
+    return changes.counted(changes.images.select("subscription_id").union(held.select("subscription_id")))
 
 
 def _in_only_one(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of `columns`, unique on either side, that only one side has."""
-    both = first.selectExpr(*columns).union(second.selectExpr(*columns))
+    both = first.select(*columns).union(second.select(*columns))
     return aggregate(both, columns, sides="count(*)").where("sides = 1").drop("sides")

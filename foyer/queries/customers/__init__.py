@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.dimensions import history
 from foyer.operators.dimensions.customers import label_bookings, stage_customers
-from foyer.plans.customers import CUSTOMER_VERSIONS, backfill_history, load_customers
+from foyer.plans.customers import backfill_history, load_customers
+from foyer.plans.names import CUSTOMER_VERSIONS
 from foyer.queries.base import Star, open_warehouse, pick
 from foyer.sources.inputs import read_input
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.dimensions.passes import NOMINAL_SNACK_LIMIT, SNACK_BENEFIT_ID
-from foyer.plans.context import MOVIES, VENUES
-from foyer.plans.lookups import CALENDAR, store_benefit_types, store_plans, update_plan_prices, update_usage_limit
+from foyer.plans.lookups import store_benefit_types, store_plans, update_plan_prices, update_usage_limit
+from foyer.plans.names import CALENDAR, MOVIES, VENUES
 from foyer.queries.base import Star, open_warehouse, pick
 from foyer.sources.inputs import read_input
+from foyer.sources.warehouse import REFRESHED_AT
 
 MOVIE_COLUMNS = """
     movie_key movie_id movie_title genre event_language duration_minutes certification primary_venue_id
@@ -23,7 +24,7 @@ VENUE_COLUMNS = """
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the calendar with its fiscal periods and holidays."""
-    return open_warehouse(spark, warehouse_dir).publish(CALENDAR, Star(spark, data_dir).calendar).drop("refreshed_at")
+    return open_warehouse(spark, warehouse_dir).publish(CALENDAR, Star(spark, data_dir).calendar).drop(REFRESHED_AT)
 
 
 def dim_movie(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

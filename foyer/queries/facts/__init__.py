@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.facts import redemptions, subscriptions
 from foyer.operators.facts.bookings import PARTITION_COLUMNS
-from foyer.plans.context import FACTS, REDEMPTIONS, SUBSCRIPTIONS
+from foyer.plans.names import FACTS, REDEMPTIONS, SUBSCRIPTIONS
 from foyer.queries.base import REPORTING_DATE, Star, open_warehouse, pick
 
 BOOKING_COLUMNS = """

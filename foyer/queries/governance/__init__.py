@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from foyer.functions.text import quoted
 from foyer.operators.dimensions.customers import current_customers
 from foyer.operators.governance import ROLES, analyst_bookings, register_masked_view
+from foyer.plans.names import ANALYST_BOOKINGS
 from foyer.queries.base import Star, open_warehouse
+from foyer.sources.warehouse import REFRESHED_AT
 
 SERVED_COLUMNS = ("customer_name", "customer_email", "customer_phone", "customer_city", "loyalty_tier")
 
@@ -22,4 +24,4 @@ def masked_customers(spark: SparkSession, data_dir: str, roles: Sequence[str] =
 def masked_bookings_export(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the raw rows for analysts, with personal data masked and amounts hidden."""
     export = analyst_bookings(Star(spark, data_dir).bookings)
-    return open_warehouse(spark, warehouse_dir).publish("analyst_bookings", export).drop("refreshed_at")
+    return open_warehouse(spark, warehouse_dir).publish(ANALYST_BOOKINGS, export).drop(REFRESHED_AT)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from foyer.operators import quarantine
 from foyer.operators.frames import aggregate, project
 from foyer.operators.records import list_errors
-from foyer.plans.loading import LOAD_HISTORY, QUARANTINE, load_lines, remediate
-from foyer.plans.raw import RAW, adopt_bookings
-from foyer.queries.base import REPORTING_DATE, open_warehouse, pick
+from foyer.plans.loading import load_lines, remediate
+from foyer.plans.names import LOAD_HISTORY, QUARANTINE, RAW
+from foyer.plans.raw import adopt_bookings
+from foyer.queries.base import REPORTING_DATE, open_warehouse
 from foyer.sources.inputs import input_path, read_input
 from foyer.sources.schemas import QUARANTINED_ROWS
 from foyer.sources.warehouse import Snapshot

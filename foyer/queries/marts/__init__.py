@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.facts.subscriptions import subscriptions
 from foyer.operators.marts import cohorts, customers, daily, movies, passes, trends, venues
+from foyer.plans import names
 from foyer.queries.base import REPORTING_DATE, Star, open_warehouse, pick
 
 CUSTOMER_COLUMNS = """
@@ -90,7 +91,7 @@ def customer_metrics(
     """Build the customer mart: bookings, lifetime revenue, discounts, recency and status per customer."""
     star = Star(spark, data_dir)
     mart = customers.customer_metrics(star.customers, star.facts, as_of)
-    return pick(open_warehouse(spark, warehouse_dir).publish("customer_metrics", mart), CUSTOMER_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.CUSTOMER_METRICS, mart), CUSTOMER_COLUMNS)
 
 
 def revenue_daily(
@@ -99,7 +100,7 @@ def revenue_daily(
     """Build the finance mart: gap-free daily revenue by category, with payments and moving averages."""
     star = Star(spark, data_dir)
     mart = daily.revenue_daily(daily.revenue_day_totals(star.facts), star.calendar, as_of)
-    return pick(open_warehouse(spark, warehouse_dir).publish("revenue_daily", mart), REVENUE_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.REVENUE_DAILY, mart), REVENUE_COLUMNS)
 
 
 def venue_performance(
@@ -108,7 +109,7 @@ def venue_performance(
     """Build the venue mart, and return volume, revenue, capacity use and status per venue."""
     star = Star(spark, data_dir)
     mart = venues.venue_performance(star.venues, star.facts, as_of)
-    return pick(open_warehouse(spark, warehouse_dir).publish("venue_performance", mart), VENUE_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.VENUE_PERFORMANCE, mart), VENUE_COLUMNS)
 
 
 def venue_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,27 +121,27 @@ def venue_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def venue_daily_metrics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the venue time series: bookings, revenue, ratings and capacity use per venue and day."""
     mart = venues.venue_daily_metrics(Star(spark, data_dir).facts)
-    return pick(open_warehouse(spark, warehouse_dir).publish("venue_daily_metrics", mart), VENUE_DAY_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.VENUE_DAYS, mart), VENUE_DAY_COLUMNS)
 
 
 def movie_analytics(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the movie mart: tickets, revenue, audience and ratings per title."""
     star = Star(spark, data_dir)
     mart = movies.movie_analytics(star.movies, star.facts, star.customers)
-    return pick(open_warehouse(spark, warehouse_dir).publish("movie_analytics", mart), MOVIE_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.MOVIE_ANALYTICS, mart), MOVIE_COLUMNS)
 
 
 def booking_trends(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the marketing mart: bookings by calendar, category, gender, age group, loyalty tier and city."""
     star = Star(spark, data_dir)
     mart = trends.booking_trends(star.facts, star.customers, star.days)
-    return pick(open_warehouse(spark, warehouse_dir).publish("booking_trends", mart), TREND_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.BOOKING_TRENDS, mart), TREND_COLUMNS)
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the retention mart: what each month's new customers did in later months."""
     mart = cohorts.customer_cohorts(Star(spark, data_dir).facts)
-    return pick(open_warehouse(spark, warehouse_dir).publish("customer_cohorts", mart), COHORT_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.COHORTS, mart), COHORT_COLUMNS)
 
 
 def pass_performance(
@@ -150,7 +151,7 @@ def pass_performance(
     star = Star(spark, data_dir)
     holdings = subscriptions(star.facts, star.plans, as_of)
     mart = passes.pass_performance(holdings, star.facts, star.customers, star.benefit_types, as_of)
-    return pick(open_warehouse(spark, warehouse_dir).publish("pass_performance", mart), PASS_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.PASS_PERFORMANCE, mart), PASS_COLUMNS)
 
 
 def pass_performance_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def pass_daily_kpis(
     """Build the daily pass mart, and return pass against non-pass volume and revenue with moving averages."""
     star = Star(spark, data_dir)
     mart = daily.pass_daily_kpis(daily.pass_day_totals(star.facts), star.calendar, as_of)
-    return pick(open_warehouse(spark, warehouse_dir).publish("pass_daily_kpis", mart), PASS_DAY_COLUMNS)
+    return pick(open_warehouse(spark, warehouse_dir).publish(names.PASS_DAILY, mart), PASS_DAY_COLUMNS)
 
 
 def pass_daily_discounts(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:

@@ -14,6 +14,10 @@ class Folder:
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._files.makeQualified(location)
 
+    def uri(self) -> str:
+        """The folder's full name, with scheme and authority."""
+        return self._root.toString()
+
     def absolute_path(self) -> str:
         """The folder's path without scheme and authority."""
         return self._root.toUri().getPath()

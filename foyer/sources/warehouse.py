@@ -14,7 +14,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from foyer.functions.dates import in_utc
 from foyer.operators.frames import aggregate, project
@@ -26,7 +25,7 @@ MAX_PATCHES = 100
 REFRESHED_AT = "refreshed_at"
 
 # Rows outside the base folder say which write they came with, and whether they only stand for a removed key.
-BOOKKEEPING = ", _write int, _removed boolean"
+WRITE_NO, REMOVED = "_write_no", "_removed"
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
@@ -36,8 +35,13 @@ def all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
+    """Add the UTC time at which the rows are written."""
+    return project(rows, "*", **{column: in_utc("current_timestamp()")})
+
+
 class Write(NamedTuple):
-    """A folder of a table and the commit that added it. A patch's rows and keys outdate earlier rows."""
+    """A folder of a table and the commit that added it. A patch's keys outdate the earlier rows with those keys."""
 
     folder: str
     version: int
@@ -48,7 +52,7 @@ class Write(NamedTuple):
 class StoredTable:
     """A table: its base folder followed by those appended or patched in since, and the key that patches go by."""
 
-    schema: str
+    columns: dict[str, str]
     writes: list[Write]
     partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
@@ -75,37 +79,39 @@ class Snapshot:
     def read(self, name: str, only: RowFilter = all_rows, since: int = 0) -> DataFrame:
         """The rows of a table, or just those in folders written after the commit `since`.
 
-        `only` filters the rows before patches are applied, which keeps that join small.
+        `only` filters the rows before patches are applied, which keeps that join small. It must keep the table's
+        key and the column `WRITE_NO`.
         """
         table = self.tables[name]
-        base, later = ([write for write in writes if write.version > since] for writes in (table.writes[:1], table.writes[1:]))
-        patches = [write for write in later if write.is_patch]
-        rows = self._scan(table, base)
-        if not patches:
-            return only(rows.unionByName(self._scan(table, later)) if later else rows)
-
-        added = self._scan(table, later, BOOKKEEPING).where("NOT _removed")
-        rows = only(project(rows, "*", _write="0", _removed="false").unionByName(added))
-        patched = aggregate(self._scan(table, patches, BOOKKEEPING), table.key, _write="max(_write)")
-        outdated = [*(f"stored.{column} <=> patched.{column}" for column in table.key), "stored._write < patched._write"]
-        current = rows.alias("stored").join(patched.alias("patched"), F.expr(" AND ".join(outdated)), "left_anti")
-        return current.drop("_write", "_removed")
+        writes = [write for write in table.writes if write.version > since]
+        rows = only(self._scan(table, writes).where(f"{REMOVED} IS NOT TRUE"))
+        if patches := [write for write in writes if write.is_patch]:
+            patched = aggregate(self._scan(table, patches), table.key, last_patch=f"max({WRITE_NO})")
+            same_key = " AND ".join(f"stored.{column} <=> patched.{column}" for column in table.key)
+            outdated = F.expr(f"{same_key} AND coalesce({WRITE_NO}, 0) < last_patch")
+            rows = rows.alias("stored").join(patched.alias("patched"), outdated, "left_anti")
+        return rows.drop(WRITE_NO, REMOVED)
 
     def earlier(self, version: int) -> "Snapshot":
         """The tables as of an earlier commit."""
         return Warehouse(self.spark, self.root).snapshot(version)
 
     def folders(self) -> set[str]:
-        """Every folder that this snapshot reads, for whoever expires old files."""
+        """Every folder that this snapshot reads."""
         return {self._location(write.folder) for table in self.tables.values() for write in table.writes}
 
     def _location(self, folder: str) -> str:
-        # Only an adopted folder lies outside the warehouse.
-        return folder if folder.startswith("/") or ":" in folder else f"{self.root}/{folder}"
+        # An adopted folder is given by its URI, all others relative to the warehouse, so that it can be copied.
+        return folder if ":" in folder else f"{self.root}/{folder}"
 
-    def _scan(self, table: StoredTable, writes: Sequence[Write], more_columns: str = "") -> DataFrame:
+    def _scan(self, table: StoredTable, writes: Sequence[Write]) -> DataFrame:
+        columns = {**table.columns, WRITE_NO: "int", REMOVED: "boolean"}
+        reader = self.spark.read.schema(", ".join(f"{column} {sql_type}" for column, sql_type in columns.items()))
         folders = [self._location(write.folder) for write in writes]
-        return self.spark.read.schema(table.schema + more_columns).parquet(*folders)
+        if table.partition_by and len(folders) > 1:
+            # Only the base folder has partitions, and one scan cannot mix the two layouts.
+            return reader.parquet(folders[0]).unionByName(reader.parquet(*folders[1:]))
+        return reader.parquet(*folders)
 
 
 class Transaction(Snapshot):
@@ -114,14 +120,14 @@ class Transaction(Snapshot):
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create the table or replace all of its rows."""
         base = Write(self._write(name, rows, partition_by), self.version)
-        schema = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
-        self.tables[name] = StoredTable(schema, [base], list(partition_by))
+        self.tables[name] = StoredTable(dict(rows.dtypes), [base], list(partition_by))
         return self.read(name)
 
-    def adopt(self, name: str, path: str, schema: str) -> DataFrame:
+    def adopt(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Start a table as a copy of existing Parquet data without copying the files, which stay untouched."""
-        location = path if ":" in path else Folder(self.spark, path).absolute_path()
-        self.tables[name] = StoredTable(schema, [Write(location, self.version)])
+        columns = dict(self.spark.read.schema(schema).parquet(path).dtypes)
+        base = Write(Folder(self.spark, path).uri(), self.version)
+        self.tables[name] = StoredTable(columns, [base], list(partition_by))
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -131,7 +137,7 @@ class Transaction(Snapshot):
         return self._add(name, rows, is_patch=False)
 
     def merge(self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
-        """Let `rows` take the place of all stored rows with their keys, and drop those with a key in `clear`.
+        """Let `rows` take the place of all stored rows with their keys, and drop the stored rows with a key in `clear`.
 
         Only the change is written, so the cost does not depend on the size of the table.
         """
@@ -141,35 +147,33 @@ class Transaction(Snapshot):
         if patches >= MAX_PATCHES or (patches and self.tables[name].key != list(key)):
             self.compact(name)
         self.tables[name].key = list(key)
-        return self._add(name, rows, is_patch=True, removed=None if clear is None else clear.selectExpr(*key))
+        return self._add(name, rows, is_patch=True, removed=None if clear is None else clear.select(*key).distinct())
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one folder of evenly sized files."""
         partition_by = self.tables[name].partition_by
         self.replace(name, self.read(name).hint("rebalance", *partition_by), partition_by)
 
+    def serialize(self) -> str:
+        """The content of the commit file."""
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        return json.dumps({"tables": tables, "marks": self.marks})
+
     def _add(self, name: str, rows: DataFrame, is_patch: bool, removed: DataFrame | None = None) -> DataFrame:
         table = self.tables[name]
-        declared = {(column.name, column.dataType.simpleString()) for column in StructType.fromDDL(table.schema)}
-        if declared != set(rows.dtypes):
-            raise ValueError(f"The rows do not match the columns of {name}: {sorted(declared ^ set(rows.dtypes))}")
-        change = project(rows, "*", _removed="false")
+        if mismatch := table.columns.items() ^ set(rows.dtypes):
+            raise ValueError(f"The rows do not match the columns of {name}: {sorted(mismatch)}")
         if removed is not None:
-            change = change.unionByName(project(removed, "*", _removed="true"), allowMissingColumns=True)
-        folder = self._write(name, project(change, "*", _write=str(len(table.writes))))
+            rows = rows.unionByName(removed.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
+        folder = self._write(name, rows.withColumn(WRITE_NO, F.lit(len(table.writes))))
         table.writes.append(Write(folder, self.version, is_patch))
-        return self._scan(table, table.writes[-1:], BOOKKEEPING).where("NOT _removed").drop("_write", "_removed")
+        return self._scan(table, table.writes[-1:]).where(f"{REMOVED} IS NOT TRUE").drop(WRITE_NO, REMOVED)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{self.version:010d}-{uuid4().hex[:12]}"
         rows.write.parquet(self._location(folder), partitionBy=list(partition_by) or None)
         return folder
 
-    def serialize(self) -> str:
-        """The content of the commit file."""
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"tables": tables, "marks": self.marks}, indent=1, sort_keys=True)
-
 
 class Warehouse:
     """A folder of tables, on storage that all executors share."""
@@ -182,14 +186,14 @@ class Warehouse:
 
     def latest_version(self) -> int:
         """The number of the last commit, 0 for an empty warehouse. Found by probing, not by listing them all."""
-        step = 1
+        version, step = self._last_seen, 1
         while step:
-            if self._commits.has(_commit_file(self._last_seen + step)):
-                self._last_seen += step
-                step *= 2
+            if self._commits.has(_commit_file(version + step)):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        return self._last_seen
+        self._last_seen = version
+        return version
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a commit, by default the last."""
@@ -224,8 +228,3 @@ class Warehouse:
 
 def _commit_file(version: int) -> str:
     return f"{version:010d}.json"
-
-
-def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
-    """Add the UTC time at which the rows are written."""
-    return project(rows, "*", **{column: in_utc("current_timestamp()")})

@@ -5,30 +5,29 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from foyer.functions.dates import utc_now
 from foyer.operators.changes import booking_versions, latest_versions
+from foyer.operators.days import Days
 from foyer.operators.facts.bookings import clean_bookings
-from foyer.operators.joins import key_set, matching, without
+from foyer.operators.frames import project
+from foyer.operators.joins import KeySet
 from foyer.operators.marts import daily, venues
-from foyer.plans.context import on_days_of
-from foyer.plans.raw import utc_now
+from foyer.plans.names import LATEST_BOOKINGS, LIVE_REVENUE_DAILY, LIVE_VENUE_DAYS
 from foyer.sources.inputs import stream_input
 from foyer.sources.warehouse import Transaction, Warehouse, stamped
 from foyer.streaming.runner import start_stream
 
-LATEST_BOOKINGS = "latest_bookings"
-LIVE_REVENUE = "live_revenue_daily"
-LIVE_VENUE_DAYS = "live_venue_daily_metrics"
-
 
 def keep_latest_bookings(warehouse: Warehouse, bookings_dir: str, every: str | None = None) -> StreamingQuery:
     """Enforce the booking key: keep the last loaded row of each booking, in whatever order rows arrive."""
 
     def upsert(transaction: Transaction, versions: DataFrame) -> None:
-        with key_set(versions.select("booking_id")) as (ids, _):
-            if LATEST_BOOKINGS in transaction.tables:
-                stored = transaction.read(LATEST_BOOKINGS, only=lambda rows: matching(rows, ids, ["booking_id"]))
-                versions = versions.unionByName(stored)
-            transaction.merge(LATEST_BOOKINGS, latest_versions(versions), ["booking_id"])
+        if LATEST_BOOKINGS in transaction.tables:
+            count, least = versions.selectExpr("count(*)", "min(booking_id)").first()
+            stored = transaction.read(LATEST_BOOKINGS, only=KeySet(versions.select("booking_id"), count).pick)
+            # Where ids rise with time, the bound lets the scan skip all files of older bookings.
+            versions = versions.unionByName(stored.where(stored["booking_id"] >= least))
+        transaction.merge(LATEST_BOOKINGS, latest_versions(versions), ["booking_id"])
 
     versions = booking_versions(stream_input(warehouse.spark, bookings_dir, "bookings"))
     return start_stream(versions, warehouse, LATEST_BOOKINGS, upsert, every)
@@ -41,19 +40,21 @@ def keep_revenue_daily(
 
     The days of a delivery are totalled again from all their rows so far, which keeps distinct counts exact.
     """
-    rows_table, totals_table = f"{LIVE_REVENUE}_rows", f"{LIVE_REVENUE}_totals"
+    rows_table, totals_table = f"{LIVE_REVENUE_DAILY}_rows", f"{LIVE_REVENUE_DAILY}_totals"
 
     def update(transaction: Transaction, facts: DataFrame) -> None:
         arrived = transaction.append(rows_table, facts.sortWithinPartitions("booking_date"))
-        totals = daily.revenue_day_totals(transaction.read(rows_table, only=on_days_of(arrived)))
         if totals_table in transaction.tables:
-            days = arrived.select("booking_date").distinct()
-            totals = totals.unionByName(without(transaction.read(totals_table), days, ["booking_date"]))
-        totals = transaction.replace(totals_table, totals.repartition(1))
-        transaction.replace(LIVE_REVENUE, stamped(daily.revenue_daily(totals, calendar, as_of or utc_now().date())))
+            days = Days.of(arrived)
+            fresh = daily.revenue_day_totals(transaction.read(rows_table, only=days.pick))
+            totals = days.overwrite(transaction.read(totals_table), fresh)
+        else:
+            totals = daily.revenue_day_totals(arrived)
+        mart = daily.revenue_daily(transaction.replace(totals_table, totals), calendar, as_of or utc_now().date())
+        transaction.replace(LIVE_REVENUE_DAILY, stamped(mart))
 
-    facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings")).selectExpr(*daily.REVENUE_INPUTS)
-    return start_stream(facts, warehouse, LIVE_REVENUE, update, every)
+    facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings"))
+    return start_stream(facts.select(*daily.REVENUE_INPUTS), warehouse, LIVE_REVENUE_DAILY, update, every)
 
 
 def keep_venue_daily_metrics(warehouse: Warehouse, bookings_dir: str, every: str | None = None) -> StreamingQuery:
@@ -62,13 +63,17 @@ def keep_venue_daily_metrics(warehouse: Warehouse, bookings_dir: str, every: str
 
     def upsert(transaction: Transaction, facts: DataFrame) -> None:
         arrived = transaction.append(rows_table, facts.sortWithinPartitions("booking_date"))
-        if LIVE_VENUE_DAYS not in transaction.tables:
-            transaction.replace(LIVE_VENUE_DAYS, stamped(venues.venue_daily_metrics(arrived)))
-            return
-        with key_set(venues.touched_venue_days(arrived)) as (touched, _):
-            stored = transaction.read(LIVE_VENUE_DAYS, only=lambda days: matching(days, touched, ["venue_id"]))
-            changed = venues.changed_venue_days(stored, transaction.read(rows_table, only=on_days_of(touched)), touched)
-            transaction.merge(LIVE_VENUE_DAYS, stamped(changed), venues.VENUE_DAY)
-
-    facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings")).selectExpr(*venues.VENUE_DAY_INPUTS)
-    return start_stream(facts, warehouse, LIVE_VENUE_DAYS, upsert, every)
+        if LIVE_VENUE_DAYS in transaction.tables:
+            touched = KeySet.of(project(arrived, "booking_date", venue_id="booked_venue_id"))
+            their_venues = KeySet(touched.keys.select("venue_id"), touched.at_most)
+            changed = venues.changed_venue_days(
+                transaction.read(LIVE_VENUE_DAYS, only=their_venues.pick),
+                touched.pick(transaction.read(rows_table, only=Days.of(arrived).pick), venue_id="booked_venue_id"),
+                touched.keys,
+            )
+        else:
+            changed = venues.venue_daily_metrics(arrived)
+        transaction.merge(LIVE_VENUE_DAYS, stamped(changed), venues.VENUE_DAY)
+
+    facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings"))
+    return start_stream(facts.select(*venues.VENUE_DAY_INPUTS), warehouse, LIVE_VENUE_DAYS, upsert, every)

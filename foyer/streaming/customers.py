@@ -8,15 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from foyer.operators.dimensions import history
 from foyer.operators.dimensions.customers import SOURCE_COLUMNS, new_customers, stage_customers
 from foyer.operators.frames import project
-from foyer.operators.joins import key_set, matching
-from foyer.plans.customers import CUSTOMER_HISTORY, CUSTOMER_VERSIONS, audited
+from foyer.operators.joins import KeySet
+from foyer.plans.customers import audited
+from foyer.plans.names import CUSTOMER_DAYS, CUSTOMER_HISTORY, CUSTOMER_LOADS, CUSTOMER_VERSIONS
 from foyer.sources.inputs import stream_input
 from foyer.sources.warehouse import Transaction, Warehouse, stamped
 from foyer.streaming.runner import start_feed_stream, start_stream
 
-CUSTOMER_LOADS = "customer_loads"
-CUSTOMER_DAYS = "customer_days"
-
 
 def insert_new_customers(warehouse: Warehouse, feed_dir: str, every: str | None = None) -> StreamingQuery:
     """Add the customers of the change feed that `load_customers` or earlier batches have not brought.
@@ -25,9 +23,8 @@ def insert_new_customers(warehouse: Warehouse, feed_dir: str, every: str | None
     """
 
     def insert(transaction: Transaction, changes: DataFrame) -> None:
-        with key_set(project(changes, customer_id="trim(user_id)")) as (customers, _):
-            known = _versions_of(transaction, customers)
-            inserted = transaction.append(CUSTOMER_VERSIONS, audited(new_customers(known, stage_customers(changes))))
+        unseen = new_customers(_stored_versions(transaction, changes), stage_customers(changes))
+        inserted = transaction.append(CUSTOMER_VERSIONS, audited(unseen))
         run = project(inserted, commit_no=str(transaction.version), rows_inserted="count(*)")
         transaction.append(CUSTOMER_LOADS, stamped(run, "loaded_at"))
 
@@ -43,10 +40,9 @@ def merge_customer_versions(
     """
 
     def merge(transaction: Transaction, changes: DataFrame) -> None:
-        with key_set(project(changes, customer_id="trim(user_id)")) as (customers, _):
-            current = _versions_of(transaction, customers).where("is_current")
-            merged = history.merge_versions(current, stage_customers(changes), tracked)
-            transaction.merge(CUSTOMER_VERSIONS, audited(merged), history.VERSION_KEY)
+        current = _stored_versions(transaction, changes).where("is_current")
+        merged = history.merge_versions(current, stage_customers(changes), tracked)
+        transaction.merge(CUSTOMER_VERSIONS, audited(merged), history.VERSION_KEY)
 
     return start_feed_stream(_customer_changes(warehouse, feed_dir), warehouse, "customer_versions", merge, every)
 
@@ -56,25 +52,26 @@ def keep_customer_history(
 ) -> StreamingQuery:
     """Keep the table `customer_history` equal to a backfill over all raw rows that have arrived below `bookings_dir`.
 
-    A late row can split, merge and renumber versions, so the history of each customer in a delivery is derived anew from
-    their booking days, which are kept in a narrow table.
+    A late row can split, merge and renumber versions, so the history of each customer in a delivery is derived anew
+    from their booking days, which are kept in a narrow table.
     """
 
-    def repair(transaction: Transaction, bookings: DataFrame) -> None:
-        arrived = transaction.append(CUSTOMER_DAYS, history.customer_days(bookings, tracked))
-        with key_set(arrived.select("customer_id")) as (customers, _):
-            days = history.settle_days(matching(transaction.read(CUSTOMER_DAYS), customers, ["customer_id"]))
-            transaction.merge(CUSTOMER_HISTORY, stamped(history.version_history(days, tracked)), ["customer_id"])
+    def repair(transaction: Transaction, statements: DataFrame) -> None:
+        arrived = transaction.append(CUSTOMER_DAYS, history.settle_days(statements))
+        days = transaction.read(CUSTOMER_DAYS, only=KeySet.of(arrived.select("customer_id")).pick)
+        versions = history.version_history(history.settle_days(days), tracked)
+        transaction.merge(CUSTOMER_HISTORY, stamped(versions), ["customer_id"])
 
-    bookings = stream_input(warehouse.spark, bookings_dir, "bookings").selectExpr(*SOURCE_COLUMNS)
-    return start_stream(bookings, warehouse, CUSTOMER_HISTORY, repair, every)
+    statements = history.statements(stream_input(warehouse.spark, bookings_dir, "bookings"), tracked)
+    return start_stream(statements, warehouse, CUSTOMER_HISTORY, repair, every)
 
 
 def _customer_changes(warehouse: Warehouse, feed_dir: str) -> DataFrame:
     # Columns are chosen on the stream, as a micro-batch no longer passes its pruning down to the files.
     changes = stream_input(warehouse.spark, feed_dir, "booking_changes")
-    return changes.selectExpr("batch_no", "change_id", "change_action", *SOURCE_COLUMNS)
+    return changes.select("batch_no", "change_id", "change_action", *SOURCE_COLUMNS)
 
 
-def _versions_of(transaction: Transaction, customers: DataFrame) -> DataFrame:
-    return transaction.read(CUSTOMER_VERSIONS, only=lambda rows: matching(rows, customers, ["customer_id"]))
+def _stored_versions(transaction: Transaction, changes: DataFrame) -> DataFrame:
+    customers = KeySet.of(project(changes, customer_id="trim(user_id)"))
+    return transaction.read(CUSTOMER_VERSIONS, only=customers.pick)

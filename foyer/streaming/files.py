@@ -1,39 +1,45 @@
 """Watch the landing folder."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from foyer.functions.dates import utc_now
+from foyer.operators.records import CSV_SUFFIXES
 from foyer.plans.loading import load_uploads
-from foyer.plans.raw import utc_now
-from foyer.plans.refresh import refresh_tables
+from foyer.plans.refresh import Mode, refresh_tables
 from foyer.plans.tables import TABLES
 from foyer.sources.landing import stream_uploads
 from foyer.sources.warehouse import Transaction, Warehouse
 from foyer.streaming.runner import start_stream
 
 
-def ingest_files(warehouse: Warehouse, landing_dir: str, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    warehouse: Warehouse, landing_dir: str, suffixes: Sequence[str] = CSV_SUFFIXES, every: str | None = None
+) -> StreamingQuery:
     """Load every CSV file that arrives below `landing_dir` once, into the raw table and the quarantine."""
-    return files_to_marts(warehouse, landing_dir, tables=(), every=every)
+    return files_to_marts(warehouse, landing_dir, tables=(), suffixes=suffixes, every=every)
 
 
 def files_to_marts(
     warehouse: Warehouse,
     landing_dir: str,
     as_of: date | None = None,
-    tables: Iterable[str] = TABLES,
+    tables: Collection[str] = TABLES,
+    mode: Mode = Mode.AUTO,
+    suffixes: Sequence[str] = CSV_SUFFIXES,
     every: str | None = None,
 ) -> StreamingQuery:
     """Like `ingest_files`, and carry each delivery through dimensions and facts into the marts in the same commit.
 
-    The warehouse must hold the lookup tables. Without `as_of`, each delivery reports on the day it is processed.
+    New customers, venues and titles enter their dimensions before the facts look up their keys. The warehouse must
+    hold the lookup tables. Without `as_of`, each delivery reports on the day it is processed.
     """
 
     def load_and_refresh(transaction: Transaction, uploads: DataFrame) -> None:
-        if load_uploads(transaction, uploads):
-            refresh_tables(transaction, as_of or utc_now().date(), tables)
+        load_uploads(transaction, uploads, suffixes)
+        refresh_tables(transaction, as_of or utc_now().date(), tables, mode)
 
     return start_stream(stream_uploads(warehouse.spark, landing_dir), warehouse, "landing", load_and_refresh, every)

@@ -10,11 +10,13 @@ from foyer.sources.warehouse import Transaction, Warehouse
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
 
-def start_stream(source: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None) -> StreamingQuery:
+def start_stream(
+    source: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None
+) -> StreamingQuery:
     """Run `apply` on each micro-batch, in one transaction that also records the batch.
 
     After a crash Spark hands over the last batch again. If its transaction went through, the batch is skipped, and
-    otherwise none of its writes were visible. The checkpoint lies in the warehouse, as neither is of use without the other.
+    otherwise none of its writes were visible. The checkpoint lies in the warehouse, as each needs the other.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -32,11 +34,13 @@ def start_stream(source: DataFrame, warehouse: Warehouse, name: str, apply: Appl
     return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
 
 
-def start_feed_stream(changes: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None) -> StreamingQuery:
+def start_feed_stream(
+    changes: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None
+) -> StreamingQuery:
     """Like `start_stream` for the change feed, whose batches must appear whole and in ascending `batch_no`.
 
-    A micro-batch holds one or more of them. Batches that were applied before are dropped, even if they come again in new
-    files, and `apply` is not called when nothing is left.
+    A micro-batch holds one or more of them. Batches that were applied before are dropped, even if they come again in
+    new files, and `apply` is not called when nothing is left.
     """
 
     def apply_new_batches(transaction: Transaction, batch: DataFrame) -> None:

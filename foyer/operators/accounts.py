@@ -41,7 +41,6 @@ def _identifiers(bookings: DataFrame) -> DataFrame:
         'pass', {clean_id("pass_subscription_id")},
         'email', if(contains(user_email, '@'), {email}, NULL),
         'phone', if(length({phone}) >= {MIN_PHONE_DIGITS}, {phone}, NULL)"""
-    contacts = project(
-        bookings.where(is_filled("user_id")), "pass_subscription_id", "user_email", "user_phone", customer_id="trim(user_id)"
-    )
+    known = bookings.where(is_filled("user_id"))
+    contacts = project(known, "pass_subscription_id", "user_email", "user_phone", customer_id="trim(user_id)")
     return contacts.distinct().selectExpr("customer_id", f"stack(3, {kinds}) AS (kind, value)").distinct()

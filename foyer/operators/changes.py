@@ -6,6 +6,7 @@ from foyer.functions.conditions import first_label
 from foyer.functions.numbers import add_amounts
 from foyer.functions.text import is_filled, quoted
 from foyer.operators.frames import aggregate, assign, project
+from foyer.operators.joins import KeySet
 from foyer.operators.ordering import first_row
 from foyer.sources.schemas import BOOKING_FIELDS, RAW_COLUMNS
 
@@ -21,8 +22,8 @@ def last_changes(changes: DataFrame) -> DataFrame:
 def net_delta(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """What the feed comes down to: one INSERT, DELETE or UPDATE per row that ends up other than it began."""
     counts = aggregate(changes, ["row_id"], change_count="count(DISTINCT change_id)")
-    # The semi join keeps the unchanged bulk of the raw table out of the outer join's shuffle.
-    before = project(bookings.join(counts, "row_id", "left_semi"), "*", existed="true")
+    # Picking the changed rows first keeps the unchanged bulk of the raw table out of the outer join's shuffle.
+    before = project(KeySet.of(changes.select("row_id")).pick(bookings), "*", existed="true")
     pairs = last_changes(changes).alias("new").join(before.alias("old"), "row_id", "left")
     differing = ", ".join(f"if(new.{name} <=> old.{name}, NULL, {quoted(name)})" for name in BOOKING_FIELDS)
     compared = project(

@@ -71,11 +71,11 @@ def merge_versions(current: DataFrame, staged: DataFrame, tracked: Mapping[str,
     after the other. A staged row older than anything already seen of its customer is late and ignored, so that
     published history never changes; `customer_history` is the way to take such rows into account.
     """
-    # The stored version has no batch number and so sorts before all batches.
-    steps = current.unionByName(
-        project(staged, "batch_no", "customer_id", *ATTRIBUTES, last_booking_date="booking_date", effective_date="booking_date"),
-        allowMissingColumns=True,
+    proposed = project(
+        staged, "batch_no", "customer_id", *ATTRIBUTES, last_booking_date="booking_date", effective_date="booking_date"
     )
+    # The stored version has no batch number and so sorts before all batches.
+    steps = current.unionByName(proposed, allowMissingColumns=True)
     steps = project(steps, "*", seen=f"max(last_booking_date) {BY_BATCH}").where("last_booking_date = seen")
     steps = project(
         steps,

@@ -16,8 +16,10 @@ def correct_prices(plans: DataFrame, updates: DataFrame) -> DataFrame:
 
     Updates without a price or without a matching plan do nothing, and no new version is made.
     """
-    prices = aggregate(updates.where("plan_price IS NOT NULL"), ["pass_plan_id"], new_price="max_by(plan_price, update_id)")
-    corrected = update_where(plans.join(prices, "pass_plan_id", "left"), "new_price IS NOT NULL", plan_price="new_price")
+    priced = updates.where("plan_price IS NOT NULL")
+    prices = aggregate(priced, ["pass_plan_id"], new_price="max_by(plan_price, update_id)")
+    matched = plans.join(prices, "pass_plan_id", "left")
+    corrected = update_where(matched, "new_price IS NOT NULL", plan_price="new_price")
     kept = [column for column in plans.columns if column != "price_updated"]
     return project(corrected, *kept, price_updated="new_price IS NOT NULL")
 

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 
 from foyer.functions.categories import CINEMA_CATEGORIES
 from foyer.functions.dates import month_start
+from foyer.functions.keys import surrogate_key
 from foyer.functions.numbers import add_amounts
-from foyer.functions.text import clean_id, is_filled, one_of
+from foyer.functions.text import clean_id, is_filled, one_of, quoted
 from foyer.operators.dimensions.calendar import with_date_key
 from foyer.operators.dimensions.customers import current_customers
 from foyer.operators.frames import project
 from foyer.operators.joins import lookup
+from foyer.sources.scratch import materialize
 
 PARTITION_COLUMNS = ("booking_month",)
 
@@ -50,11 +52,33 @@ def clean_bookings(bookings: DataFrame, *kept: str) -> DataFrame:
 
 
 def fact_bookings(bookings: DataFrame, customers: DataFrame, venues: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The cleaned rows with the keys of their customer, venue and date. A key that no dimension knows is null.
+    """The whole fact table: the same rows as from `with_dimension_keys`, but without shuffling them.
+
+    Both dimensions grow with the data, so joining them would move every wide row across the cluster twice. But a
+    dimension's key is a hash of the id. So only the distinct ids are resolved against the dimensions, and only the
+    exceptions, such as ids that a dimension lacks, are joined to the rows. They are stored first, so that Spark
+    knows their size and broadcasts them unless they are many.
+    """
+    facts = with_date_key(clean_bookings(bookings), calendar, "booking_date")
+    ids = facts.selectExpr("stack(2, 'customer', customer_id, 'venue', booked_venue_id) AS (dimension, id)").distinct()
+    members = current_customers(customers, "customer_key").selectExpr("'customer'", "*")
+    members = members.union(venues.selectExpr("'venue'", "venue_id", "venue_key")).toDF("dimension", "id", "key")
+    resolved = ids.join(members, ["dimension", "id"], "left")
+    exceptions = materialize(resolved.where(f"key IS DISTINCT FROM {surrogate_key('id')}"))
+
+    for dimension, column in {"venue": "booked_venue_id", "customer": "customer_id"}.items():
+        listed = project(exceptions.where(f"dimension = {quoted(dimension)}"), f"id AS {column}", listed="struct(key)")
+        key = f"if(listed IS NULL, {surrogate_key(column)}, listed.key) AS {dimension}_key"
+        facts = lookup(facts, listed, [column]).selectExpr("* EXCEPT (listed)", key)
+    return project(facts, "*", venue_id="if(venue_key IS NULL, NULL, booked_venue_id)")
+
+
+def with_dimension_keys(facts: DataFrame, customers: DataFrame, venues: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Join the keys of customer, venue and date to few or narrow rows. A key that no dimension knows is null.
 
     `venue_id` is the id found in the dimension, `booked_venue_id` the one the booking gave.
     """
-    facts = with_venue_key(with_date_key(clean_bookings(bookings), calendar, "booking_date"), venues)
+    facts = with_venue_key(with_date_key(facts, calendar, "booking_date"), venues)
     return lookup(facts, current_customers(customers, "customer_key"), ["customer_id"])
 
 

@@ -35,7 +35,11 @@ BENEFITS = (
 
 # Category: the columns that only its redemptions fill, with their sources.
 CATEGORY_DETAILS = {
-    "Movie": {"ticket_category": "ticket_type", "tickets_in_booking": "quantity", "free_ticket_price": "discount_amount"},
+    "Movie": {
+        "ticket_category": "ticket_type",
+        "tickets_in_booking": "quantity",
+        "free_ticket_price": "discount_amount",
+    },
     "Dining Voucher": {"dining_voucher_value": "benefit_value"},
     "Restaurant Instant": {"restaurant_discount_pct": "benefit_value", "restaurant_discount_amt": "discount_amount"},
     "Snack": {"snack_subtotal": "snack_amount", "snack_discount_pct_applied": "benefit_value"},
@@ -109,8 +113,8 @@ def fact_benefit_redemption(facts: DataFrame, subscriptions: DataFrame, benefit_
     """
     numbered = number_by_date(redemptions(facts), ["subscription_id", "benefit_category"], "usage_sequence")
     purchases = aggregate(subscriptions.where("customer_id IS NOT NULL"), ["customer_id"], passes_bought="count(*)")
-    holders = project(
-        subscriptions, "subscription_id", "subscription_key", "pass_plan_key", "start_date", "end_date", holder_id="customer_id"
+    holders = subscriptions.selectExpr(
+        "subscription_id", "subscription_key", "pass_plan_key", "start_date", "end_date", "customer_id AS holder_id"
     )
     rows = lookup(with_benefit_details(numbered, benefit_types), purchases, ["customer_id"])
     rows = project(

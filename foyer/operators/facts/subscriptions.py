@@ -33,7 +33,9 @@ ALLOWANCES = {
     "dining": ("dining_benefits_used", "dining_benefit_limit"),
     "overall": ("(movie_benefits_used + dining_benefits_used)", "(bigint(movie_benefit_limit) + dining_benefit_limit)"),
 }
-REACHED_BOTH_LIMITS = holds("movie_benefits_used >= movie_benefit_limit AND dining_benefits_used >= dining_benefit_limit")
+REACHED_BOTH_LIMITS = holds(
+    "movie_benefits_used >= movie_benefit_limit AND dining_benefits_used >= dining_benefit_limit"
+)
 
 
 def subscription_activity(facts: DataFrame) -> DataFrame:

@@ -49,7 +49,5 @@ def analyst_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def _guarded(rows: DataFrame, role: str) -> dict[str, str]:
-    return {
-        column: f"if({role} = {quoted(ENGINEER)}, {column}, {POLICIES[column](column)})" if column in POLICIES else column
-        for column in rows.columns
-    }
+    masked = {name: f"if({role} = {quoted(ENGINEER)}, {name}, {mask(name)})" for name, mask in POLICIES.items()}
+    return {column: masked.get(column, column) for column in rows.columns}

@@ -21,7 +21,9 @@ def customer_cohorts(facts: DataFrame) -> DataFrame:
 def cell_totals(facts: DataFrame) -> DataFrame:
     """Customers, bookings and revenue per cohort and month of activity."""
     rows = project(facts.where("customer_id IS NOT NULL"), "*", activity_month="booking_month")
-    months = aggregate(rows, ["customer_id", "activity_month"], revenue="sum(total_amount)", priced="count(total_amount)")
+    months = aggregate(
+        rows, ["customer_id", "activity_month"], revenue="sum(total_amount)", priced="count(total_amount)"
+    )
     activity = aggregate(
         project(months, "*", cohort_month="min(activity_month) OVER (PARTITION BY customer_id)"),
         CELL,

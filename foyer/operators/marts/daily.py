@@ -99,7 +99,9 @@ def pass_daily_kpis(day_totals: DataFrame, calendar: DataFrame, as_of: date) ->
         pass_revenue_7day_ma=ratio(f"coalesce({_trailing('sum(pass_revenue)', 7)}, 0)", _trailing("count(*)", 7)),
         pass_revenue_30day_ma=ratio(_trailing("sum(pass_revenue)", 30), _trailing("count(pass_revenue)", 30)),
         pass_bookings_30day_ma=ratio(_trailing("sum(pass_bookings)", 30), _trailing("count(*)", 30)),
-        pass_penetration_7day_ma=percent(_trailing("sum(pass_bookings)", 7), _trailing("sum(total_bookings)", 7), SHARE),
+        pass_penetration_7day_ma=percent(
+            _trailing("sum(pass_bookings)", 7), _trailing("sum(total_bookings)", 7), SHARE
+        ),
     )
 
 

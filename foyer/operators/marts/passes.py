@@ -39,7 +39,9 @@ FROM_SUBSCRIPTION = """
 """.split()
 
 IS_LISTED = "benefit_type_key IS NOT NULL"
-CATEGORY_DISCOUNTS = {f"{name.lower()}_discounts_given": f"catalogue_category = {quoted(name)}" for name in PASS_BENEFITS}
+CATEGORY_DISCOUNTS = {
+    f"{name.lower()}_discounts_given": f"catalogue_category = {quoted(name)}" for name in PASS_BENEFITS
+}
 DISCOUNTS = {**CATEGORY_DISCOUNTS, "total_discounts_given": IS_LISTED}
 
 
@@ -101,9 +103,8 @@ def pass_performance(
     passes = bookings_per_pass(facts).join(redeemed.hint("merge"), "subscription_id", "left")
     per_holder = {name: as_total(f"coalesce({name} * int(holders), 0)") for name in DISCOUNTS}
     passes = project(passes, **{name: per_holder.get(name, name) for name in passes.columns if name != "holders"})
-    subscribers = lookup(
-        subscriber_segments(subscriptions), current_customers(customers, "customer_name", "customer_city"), ["customer_id"]
-    )
+    profiles = current_customers(customers, "customer_name", "customer_city")
+    subscribers = lookup(subscriber_segments(subscriptions), profiles, ["customer_id"])
     return project(
         lookup(subscribers, passes, ["subscription_id"]),
         "*",

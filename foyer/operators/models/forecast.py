@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from foyer.functions.categories import BUSINESS_LINE, BUSINESS_LINES
 from foyer.functions.dates import day
 from foyer.functions.numbers import float_ratio
-from foyer.functions.text import quoted
+from foyer.functions.text import text_array
 from foyer.operators.dimensions.calendar import calendar_days
-from foyer.operators.frames import aggregate, project
+from foyer.operators.frames import aggregate, assign, project
 
 # Whole weeks, so that every weekday has the same weight in the history.
 HISTORY_WEEKS = 52
@@ -28,28 +28,26 @@ def revenue_forecast(facts: DataFrame, cutoff: date, horizon_days: int = 28) ->
     """
     start, end = cutoff - timedelta(weeks=HISTORY_WEEKS, days=-1), cutoff + timedelta(days=horizon_days)
     key = ["booking_category", "booking_date"]
-    rows = facts.where(f"booking_date BETWEEN {day(start)} AND {day(end)}")
-    totals = aggregate(
-        project(rows, "booking_date", "total_amount", booking_category=BUSINESS_LINE), key, revenue="sum(total_amount)", size="count(*)"
-    )
+    rows = assign(facts.where(f"booking_date BETWEEN {day(start)} AND {day(end)}"), booking_category=BUSINESS_LINE)
+    totals = aggregate(rows, key, revenue="sum(total_amount)", size="count(*)")
     every_day = project(
         calendar_days(facts.sparkSession, start, end),
         "day_of_week",
         booking_date="full_date",
         age=f"datediff({day(cutoff)}, full_date)",
-        booking_category=f"explode(array({', '.join(map(quoted, BUSINESS_LINES))}))",
+        booking_category=f"explode({text_array(BUSINESS_LINES)})",
     )
     days = every_day.join(totals, key, "left").fillna(0, ["revenue", "size"])
 
-    weight = f"pow(0.5, (age div 7) / {HALF_LIFE_WEEKS})"
+    line, weight = "booking_category", f"pow(0.5, (age div 7) / {HALF_LIFE_WEEKS})"
     estimates = project(
         days,
         "*",
-        daily_level=float_ratio(_past(f"{weight} * revenue", "booking_category"), _past(weight, "booking_category")),
-        own_share=float_ratio(_past("revenue", "booking_category", "day_of_week"), _past("revenue", "booking_category")),
+        daily_level=float_ratio(_past(f"{weight} * revenue", line), _past(weight, line)),
+        own_share=float_ratio(_past("revenue", line, "day_of_week"), _past("revenue", line)),
         pooled_share=f"coalesce({float_ratio(_past('revenue', 'day_of_week'), _past('revenue'))}, 1 / 7)",
-        history_rows=_past("size", "booking_category"),
-        recent_revenue=_past(f"if(age < {BASELINE_DAYS}, revenue, 0)", "booking_category"),
+        history_rows=_past("size", line),
+        recent_revenue=_past(f"if(age < {BASELINE_DAYS}, revenue, 0)", line),
     )
     own_weight = f"history_rows / (history_rows + {POOLING_ROWS})"
     share = f"pooled_share + {own_weight} * coalesce(own_share - pooled_share, 0)"

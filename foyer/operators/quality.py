@@ -1,5 +1,6 @@
 """Data quality checks: keys that are declared but not enforced, orphaned facts, and broken pass rules."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,14 @@ from foyer.operators.dimensions.passes import with_current_plan
 from foyer.operators.facts.bookings import pass_rows
 from foyer.operators.facts.subscriptions import HOLDING, PASS_BENEFITS
 from foyer.operators.frames import Distinct, aggregate, project, summarize
-from foyer.operators.joins import lookup, matching
+from foyer.operators.joins import KeySet, lookup
 from foyer.operators.ordering import leading_rows, number_by_date
 from foyer.operators.records import SENT_FIELDS
+from foyer.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
+
+EXAMPLES_SHOWN = 3
 
 # Dimension: when a fact row fails to find its member there.
 ORPHANS = {
@@ -48,9 +54,14 @@ class DataQualityError(Exception):
 
 def require_none(violations: DataFrame, problem: str) -> None:
     """Raise DataQualityError, with a few examples, unless `violations` is empty."""
-    examples = violations.take(3)
-    if examples:
-        raise DataQualityError(f"{problem}, for example: {[example.asDict() for example in examples]}")
+    if examples := violations.take(EXAMPLES_SHOWN):
+        raise DataQualityError(f"{problem}, for example: {examples}")
+
+
+def warn_of_any(violations: DataFrame, problem: str) -> None:
+    """Log a warning, with a few examples, unless `violations` is empty."""
+    if examples := violations.take(EXAMPLES_SHOWN):
+        logger.warning("%s, for example: %s", problem, examples)
 
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -67,11 +78,11 @@ def current_version_violations(history: DataFrame) -> DataFrame:
 def booking_key_violations(bookings: DataFrame) -> DataFrame:
     """Blank and repeated booking ids, telling rows that were merely resent from rows that disagree.
 
-    Only the rows of such ids, which a narrow pass finds first, are compared across all their fields.
+    Only the rows of such ids, which a narrow pass finds first, are shuffled and compared across all their fields.
     """
     rows = project(bookings, "*", key="trim(booking_id)")
     suspects = aggregate(rows, ["key"], size="count(*)").where("size > 1 OR key = ''")
-    rows = matching(rows, suspects, ["key"])
+    rows = KeySet.of(materialize(suspects.select("key"))).pick(rows)
     content = ", ".join(name for name in SENT_FIELDS if name != "booking_id")
     keys = summarize(
         project(rows, "*", content=f"struct({content})"),

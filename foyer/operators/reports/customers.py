@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from foyer.functions.dates import day, months_apart
-from foyer.functions.numbers import as_total, float_ratio, sum_or_zero
+from foyer.functions.numbers import SHARE, as_total, float_ratio, percent, sum_or_zero
 from foyer.operators.frames import aggregate, project, summarize
 from foyer.operators.marts import measures
 from foyer.operators.ordering import Ranking, running_total, with_ranks
 from foyer.sources.scratch import materialize
 
 SCORE_LEVELS = 5
+DEMOGRAPHICS = ("customer_gender", "age_group", "loyalty_tier", "user_state")
 
 
 def recency_frequency_money(facts: DataFrame, as_of: date) -> DataFrame:
@@ -60,6 +61,22 @@ def lifetime_value_histogram(metrics: DataFrame, bucket_width: int = 5000) -> Da
     return project(buckets, "*", share_of_status=share)
 
 
+def demographics(metrics: DataFrame) -> DataFrame:
+    """How the customers of each gender, age group, loyalty tier and state divide among the activity statuses."""
+    described = metrics.unpivot(
+        ["customer_status", "total_bookings", "lifetime_revenue"], list(DEMOGRAPHICS), "attribute", "attribute_value"
+    )
+    groups = aggregate(
+        described,
+        ["attribute", "attribute_value", "customer_status"],
+        customers="count(*)",
+        total_bookings="sum(total_bookings)",
+        total_revenue=as_total("sum(lifetime_revenue)"),
+    )
+    alike = "sum(customers) OVER (PARTITION BY attribute, attribute_value)"
+    return project(groups, "*", status_share_pct=percent("customers", alike, SHARE))
+
+
 def retention_curve(cohorts: DataFrame) -> DataFrame:
     """All cohorts pooled by age. A cohort counts at every age it has lived to, whether or not it was active then."""
     age_reached = months_apart("cohort_month", "max(activity_month) OVER ()")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from foyer.functions.categories import BUSINESS_LINE
 from foyer.functions.dates import day
 from foyer.operators.dimensions.calendar import calendar_days
-from foyer.operators.frames import aggregate, named, project
+from foyer.operators.frames import aggregate, assign, named, project
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB; sketches of few customers are far smaller.
 SKETCH = {"booking_rows": "count(*)", "sketch": "hll_sketch_agg(customer_id, 14)"}
@@ -24,7 +24,8 @@ PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def customers_by_venue_and_month(facts: DataFrame) -> DataFrame:
     """Distinct customers per venue and month, per venue, per month and in all."""
-    cells = aggregate(facts.where("booked_venue_id IS NOT NULL"), ["booked_venue_id AS venue_id", "booking_month"], **SKETCH)
+    at_venues = facts.where("booked_venue_id IS NOT NULL")
+    cells = aggregate(at_venues, ["booked_venue_id AS venue_id", "booking_month"], **SKETCH)
     grain = "array('venue_month', 'venue', 'month', 'all')[int(grouping_id())]"
     totals = cells.cube("venue_id", "booking_month").agg(*map(F.expr, named({"grain": grain, **MERGED})))
     return totals.select("grain", "venue_id", "booking_month", *MERGED)
@@ -36,9 +37,8 @@ def active_customers(facts: DataFrame, start: date, end: date, windows: tuple[in
     each_window = f"explode(array({', '.join(map(str, windows))}))"
     days = project(aggregate(facts.where(reach), ["booking_date"], **SKETCH), "*", window_days=each_window)
     # A day's sketch goes to each window that covers the day.
-    covered = project(
-        days, *SKETCH, "window_days", last_day="explode(sequence(booking_date, date_add(booking_date, window_days - 1)))"
-    )
+    last_days = "sequence(booking_date, date_add(booking_date, window_days - 1))"
+    covered = project(days, *SKETCH, "window_days", last_day=f"explode({last_days})")
     totals = aggregate(covered, ["last_day AS booking_date", "window_days"], **MERGED)
     wanted = project(calendar_days(facts.sparkSession, start, end), booking_date="full_date", window_days=each_window)
     return wanted.join(totals, ["booking_date", "window_days"], "left").fillna(0, list(MERGED))
@@ -48,7 +48,7 @@ def booking_value_percentiles(facts: DataFrame) -> DataFrame:
     """The median and tail booking values per month and line of business."""
     fractions = ", ".join(map(str, PERCENTILES.values()))
     groups = aggregate(
-        project(facts.where("total_amount IS NOT NULL"), "booking_month", "total_amount", booking_category=BUSINESS_LINE),
+        assign(facts.where("total_amount IS NOT NULL"), booking_category=BUSINESS_LINE),
         ["booking_month", "booking_category"],
         booking_rows="count(*)",
         found=f"approx_percentile(total_amount, array({fractions}), {PERCENTILE_ACCURACY})",

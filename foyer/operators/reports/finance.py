@@ -21,5 +21,8 @@ def revenue_by_day_type(revenue_daily: DataFrame) -> DataFrame:
     per_day = float_ratio("total_revenue", "day_count")
     per_weekday = f"max(if(day_type = 'Weekday', {per_day}, NULL)) OVER (PARTITION BY fiscal_year, fiscal_quarter)"
     return project(
-        types, "*", avg_daily_revenue=ratio("total_revenue", "day_count"), lift_over_weekday=float_ratio(per_day, per_weekday)
+        types,
+        "*",
+        avg_daily_revenue=ratio("total_revenue", "day_count"),
+        lift_over_weekday=float_ratio(per_day, per_weekday),
     )

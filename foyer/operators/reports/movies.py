@@ -34,5 +34,6 @@ def genre_appeal(movies: DataFrame, facts: DataFrame, customers: DataFrame) -> D
         total_revenue="sum(total_amount)",
     )
     in_genre = float_ratio("total_bookings", "sum(total_bookings) OVER (PARTITION BY genre)")
-    overall = float_ratio("sum(total_bookings) OVER (PARTITION BY age_group, customer_gender)", "sum(total_bookings) OVER ()")
+    of_audience = "sum(total_bookings) OVER (PARTITION BY age_group, customer_gender)"
+    overall = float_ratio(of_audience, "sum(total_bookings) OVER ()")
     return project(cells, "*", share_of_genre=in_genre, appeal_index=f"{in_genre} / {overall}")

@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame
 
 from foyer.functions.dates import day, month_start
 from foyer.functions.numbers import FINE_RATING, SHARE, TOTAL, as_total, mean, percent, ratio, sum_or_zero
+from foyer.functions.text import quoted
 from foyer.operators.dimensions.customers import current_customers
 from foyer.operators.dimensions.passes import with_current_plan
 from foyer.operators.facts.bookings import pass_rows
-from foyer.operators.facts.redemptions import redemptions, with_benefit_type
+from foyer.operators.facts.redemptions import BENEFITS, redemptions, with_benefit_type
 from foyer.operators.facts.subscriptions import HOLDING
 from foyer.operators.frames import aggregate, project, summarize
 from foyer.operators.joins import lookup
 from foyer.operators.marts import measures
-from foyer.operators.ordering import Ranking, with_ranks
+from foyer.operators.ordering import Ranking, running_total, with_ranks
 from foyer.sources.scratch import materialize
 
 
 def revenue_and_subscribers(subscriptions: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: passes sold, their revenue, and the share of customers with one. A shared pass is paid for once."""
     passes = aggregate(subscriptions, ["subscription_id"], price="max(pass_revenue)", active="bool_or(is_active)")
-    totals = aggregate(
-        passes, [], subscriptions="count(*)", active_subscriptions="count_if(active)", pass_revenue=as_total(sum_or_zero("price"))
+    totals = project(
+        passes,
+        subscriptions="count(*)",
+        active_subscriptions="count_if(active)",
+        pass_revenue=as_total(sum_or_zero("price")),
     ).withColumns(
         {
             "subscribers": subscriptions.selectExpr("count(DISTINCT customer_id)").scalar(),
@@ -37,7 +41,10 @@ def adoption_by_city(customers: DataFrame, facts: DataFrame) -> DataFrame:
     homes = current_customers(customers, "customer_city")
     holdings = lookup(pass_rows(facts).select(*HOLDING).distinct(), homes, ["customer_id"], how="inner")
     held = aggregate(
-        holdings, ["customer_city"], subscribers="count(DISTINCT customer_id)", subscriptions="count(DISTINCT subscription_id)"
+        holdings,
+        ["customer_city"],
+        subscribers="count(DISTINCT customer_id)",
+        subscriptions="count(DISTINCT subscription_id)",
     )
     cities = lookup(aggregate(homes, ["customer_city"], customers="count(*)"), held, ["customer_city"]).fillna(0)
     cities = project(cities, "*", adoption_pct=percent("subscribers", "customers", SHARE))
@@ -86,6 +93,37 @@ def return_on_passes(facts: DataFrame, plans: DataFrame) -> DataFrame:
     ).drop("loss_making")
 
 
+def daily_subscriptions(facts: DataFrame, plans: DataFrame, calendar: DataFrame, as_of: date) -> DataFrame:
+    """Every calendar day through `as_of` with the passes sold, lapsed and running, and the benefits redeemed.
+
+    A pass, shared or not, makes one entry for its first day and one for the day after its last. The running passes
+    are the balance of those entries over one row per day, so passes are never joined to the days that they span.
+    """
+    passes = with_current_plan(aggregate(pass_rows(facts), ["subscription_id"], starts="min(booking_date)"), plans)
+    lapses = "date_add(starts, greatest(plan.validity_days + 1, 0))"
+    sales = passes.selectExpr(
+        f"stack(2, starts, 'sold', plan.plan_price, {lapses}, 'lapsed', NULL) AS (report_date, entry, price)"
+    )
+    uses = project(redemptions(facts), "discount_amount", report_date="booking_date", entry="benefit_category")
+    days = project(calendar, report_date="full_date", entry="'calendar'")
+    totals = aggregate(
+        sales.unionByName(uses, allowMissingColumns=True).unionByName(days, allowMissingColumns=True),
+        ["report_date"],
+        on_calendar="bool_or(entry = 'calendar')",
+        new_passes="count_if(entry = 'sold')",
+        lapsed_passes="count_if(entry = 'lapsed')",
+        pass_sales=sum_or_zero("price"),
+        redemptions="count(discount_amount)",
+        **{
+            f"{benefit.category.lower().replace(' ', '_')}_redemptions": f"count_if(entry = {quoted(benefit.category)})"
+            for benefit in BENEFITS
+        },
+        discounts_redeemed=sum_or_zero("discount_amount"),
+    )
+    balanced = project(totals, "*", active_passes=running_total("new_passes - lapsed_passes", [], "report_date"))
+    return balanced.where(f"on_calendar AND report_date <= {day(as_of)}").drop("on_calendar")
+
+
 def pass_against_non_pass(facts: DataFrame, start: date, end: date) -> DataFrame:
     """How bookings with and without a pass compare over a period."""
     sides = summarize(

@@ -42,8 +42,8 @@ def busiest(venues: DataFrame, count: int = 10) -> DataFrame:
 
 def busiest_multi_category(venues: DataFrame, count: int = 10) -> DataFrame:
     """The busiest of the venues that offer more than one category."""
-    mixed = venues.where("contains(venue_categories, ',')")
-    return top(mixed.select("venue_id", "venue_name", "venue_categories", "total_bookings"), "total_bookings", "venue_id", count)
+    listed = venues.select("venue_id", "venue_name", "venue_categories", "total_bookings")
+    return top(listed.where("contains(venue_categories, ',')"), "total_bookings", "venue_id", count)
 
 
 def revenue_ranks(performance: DataFrame) -> DataFrame:

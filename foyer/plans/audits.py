@@ -13,12 +13,24 @@ from foyer.functions.text import quoted
 from foyer.operators.frames import aggregate, project
 from foyer.operators.marts.movies import IS_SCREENING
 from foyer.plans import names
-from foyer.plans.tables import SERVED_TABLES, TABLES
+from foyer.plans.tables import SERVED_TABLES
 from foyer.sources.warehouse import Snapshot
 
 # A table is totalled by the first of these columns that it has.
 CONTROL_COLUMNS = ("total_amount", "total_revenue", "lifetime_revenue", "total_discounts_given", "discount_amount")
 
+# The columns that are each meant to identify a row, which Parquet cannot enforce. Resent bookings and shared passes
+# break those of the facts; only a hash collision could break a surrogate key of a dimension.
+DECLARED_KEYS = {
+    names.CALENDAR: ["date_key"],
+    names.CUSTOMERS: ["customer_key", "customer_id"],
+    names.MOVIES: ["movie_key", "movie_id"],
+    names.VENUES: ["venue_key", "venue_id"],
+    names.FACTS: ["booking_id"],
+    names.SUBSCRIPTIONS: ["subscription_key"],
+    names.REDEMPTIONS: ["redemption_key"],
+}
+
 
 def control_totals(snapshot: Snapshot) -> DataFrame:
     """The row count and the sum of the main amount of every table."""
@@ -54,17 +66,19 @@ def reconciliation(snapshot: Snapshot, as_of: date) -> DataFrame:
 
 
 def key_report(snapshot: Snapshot) -> DataFrame:
-    """Per stored derived table, how many values of its key, which Parquet cannot enforce, occur more than once."""
+    """Per declared key of the stored tables, how many of its values occur more than once, and in how many rows."""
     return _stack(
         project(
-            aggregate(snapshot.read(name), TABLES[name].key, size="count(*)"),
+            aggregate(snapshot.read(name), [column], size="count(*)"),
             table_name=quoted(name),
-            key_columns=quoted(", ".join(TABLES[name].key)),
+            key_column=quoted(column),
             row_count=sum_or_zero("size"),
             repeated_keys="count_if(size > 1)",
+            surplus_rows=sum_or_zero("size - 1"),
         )
-        for name in SERVED_TABLES
+        for name, columns in DECLARED_KEYS.items()
         if name in snapshot.tables
+        for column in columns
     )
 
 

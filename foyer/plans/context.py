@@ -34,6 +34,10 @@ class Inputs:
             return self.snapshot.read(RAW, only=lambda rows: only(clean_bookings(rows, WRITE_NO)))
         return self.snapshot.read(FACTS if name == BOOKING_ROWS else name, only).drop(REFRESHED_AT)
 
+    def rows_of(self, name: str, wanted: KeySet) -> DataFrame:
+        """The rows of a table that have one of the `wanted` keys."""
+        return self.filtered(name, wanted.pick)[name]
+
     def filtered(self, name: str, only: RowFilter) -> "Inputs":
         """Narrow one table."""
         return replace(self, filters={**self.filters, name: only})
@@ -64,10 +68,10 @@ class Changes:
         """A bound on their number, which the log knows without counting."""
         return 2 * sum(change.rows for change in changes_since(self.now.snapshot, self.since))
 
-    @cached_property
-    def before(self) -> Inputs:
-        """The inputs as they were at the last refresh."""
-        return Inputs(self.now.snapshot.earlier(self.since), self.now.as_of)
+    def before_and_after(self, name: str, wanted: KeySet) -> tuple[DataFrame, DataFrame]:
+        """The `wanted` rows of an input as they were at the last refresh, and as they are now."""
+        before = Inputs(self.now.snapshot.earlier(self.since), self.now.as_of)
+        return before.rows_of(name, wanted), self.now.rows_of(name, wanted)
 
     def touched(self, *key: str) -> KeySet:
         """The values of a key that the changed rows had or have."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from foyer.operators.dimensions.calendar import CALENDAR_END, CALENDAR_START, dim_date
 from foyer.operators.dimensions.passes import correct_prices, correct_usage_limit
-from foyer.operators.quality import key_violations, require_none
+from foyer.operators.quality import key_violations, require_none, warn_of_any
 from foyer.plans.names import BENEFIT_TYPES, CALENDAR, PLANS
 from foyer.sources.inputs import read_input
 from foyer.sources.warehouse import Transaction, stamped
@@ -30,9 +30,14 @@ def store_plans(transaction: Transaction, plans: DataFrame) -> DataFrame:
     return transaction.replace(PLANS, plans)
 
 
-def store_benefit_types(transaction: Transaction, benefit_types: DataFrame) -> DataFrame:
-    """Write the benefit catalogue. Raises DataQualityError if it lists a benefit twice."""
-    require_none(key_violations(benefit_types, ["benefit_type_id"]), "benefit_type_id is not unique")
+def store_benefit_types(transaction: Transaction, benefit_types: DataFrame, strict: bool = False) -> DataFrame:
+    """Check that the benefit catalogue lists no benefit twice, and write it.
+
+    Redemptions take the entry with the least key, so a repeat multiplies nothing and is only logged as a warning.
+    With `strict` it raises DataQualityError.
+    """
+    check = require_none if strict else warn_of_any
+    check(key_violations(benefit_types, ["benefit_type_id"]), "benefit_type_id is not unique")
     return transaction.replace(BENEFIT_TYPES, benefit_types)
 
 

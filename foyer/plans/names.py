@@ -4,6 +4,7 @@
 RAW = "bookings"
 QUARANTINE = "quarantine"
 LATEST_BOOKINGS = "latest_bookings"
+ANALYST_BOOKINGS = "analyst_bookings"
 
 # Dimensions.
 CALENDAR = "dim_date"
@@ -14,13 +15,14 @@ CUSTOMER_VERSIONS = "dim_customer_versions"
 CUSTOMER_HISTORY = "customer_history"
 MOVIES = "dim_movie"
 VENUES = "dim_venue"
+DIMENSIONS = (CALENDAR, PLANS, BENEFIT_TYPES, CUSTOMERS, CUSTOMER_VERSIONS, CUSTOMER_HISTORY, MOVIES, VENUES)
 
 # Facts.
 FACTS = "fact_bookings"
 SUBSCRIPTIONS = "fact_pass_subscription"
 REDEMPTIONS = "fact_benefit_redemption"
 
-# Marts.
+# Marts. The two live ones are kept by streams of their own, without the star schema.
 CUSTOMER_METRICS = "customer_metrics"
 REVENUE_DAILY = "revenue_daily"
 VENUE_PERFORMANCE = "venue_performance"
@@ -30,11 +32,21 @@ BOOKING_TRENDS = "booking_trends"
 COHORTS = "customer_cohorts"
 PASS_PERFORMANCE = "pass_performance"
 PASS_DAILY = "pass_daily_kpis"
-
-# Marts that a stream keeps on their own, and the export for analysts.
 LIVE_REVENUE_DAILY = "live_revenue_daily"
 LIVE_VENUE_DAYS = "live_venue_daily_metrics"
-ANALYST_BOOKINGS = "analyst_bookings"
+MARTS = (
+    CUSTOMER_METRICS,
+    REVENUE_DAILY,
+    VENUE_PERFORMANCE,
+    VENUE_DAYS,
+    MOVIE_ANALYTICS,
+    BOOKING_TRENDS,
+    COHORTS,
+    PASS_PERFORMANCE,
+    PASS_DAILY,
+    LIVE_REVENUE_DAILY,
+    LIVE_VENUE_DAYS,
+)
 
 # What the jobs have done.
 LOAD_HISTORY = "load_history"

@@ -1,8 +1,8 @@
 """How each derived table catches up with changes to the raw table, short of being rebuilt.
 
 Most tables recompute the keys that a changed row had before or has now, with the very function that builds them.
-That keeps maxima, lists and distinct counts exact when rows go away. The inputs are scanned for those keys' rows,
-and nothing else is shuffled or written.
+That keeps maxima, lists and distinct counts exact when rows go away. The raw and fact tables are scanned for those
+keys' rows, and only these are shuffled and written.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from foyer.operators.days import Days
-from foyer.operators.facts.bookings import fact_bookings, with_venue_key
+from foyer.operators.facts.bookings import clean_bookings, with_dimension_keys, with_venue_key
 from foyer.operators.frames import aggregate, project
 from foyer.operators.joins import KeySet, without
 from foyer.operators.marts import cohorts, movies, trends
@@ -48,9 +48,7 @@ def by_stored_venue(changes: Changes, build: Build) -> Update:
 
 def by_venue(changes: Changes, build: Build) -> Update:
     """Recompute the venues that the changed rows describe, by their stored ids, or count for, by their trimmed ones."""
-    ids = project(changes.images, venue_id="explode(array(stored_venue_id, booked_venue_id))")
-    wanted = KeySet(ids.dropna(), 2 * changes.most_images)
-    return _recompute(changes, build, wanted, {BOOKING_ROWS: "booked_venue_id", VENUES: "venue_id"})
+    return _recompute(changes, build, _touched_venues(changes), {BOOKING_ROWS: "booked_venue_id", VENUES: "venue_id"})
 
 
 def by_title(changes: Changes, build: Build) -> Update:
@@ -60,8 +58,9 @@ def by_title(changes: Changes, build: Build) -> Update:
 
 def by_title_and_audience(changes: Changes, build: Build) -> Update:
     """Recompute the titles of the changed rows, and those seen by customers whose gender, age group or city changed."""
-    profiles = _in_only_one(*_profiles(changes, changes.touched("customer_id")), ["customer_id", *movies.AUDIENCE])
-    seen = _facts_of(changes, KeySet(profiles.select("customer_id"), 2 * changes.most_images))
+    profiles = changes.before_and_after(CUSTOMERS, changes.touched("customer_id"))
+    reprofiled = _in_only_one(*profiles, ["customer_id", *movies.AUDIENCE]).select("customer_id")
+    seen = changes.now.rows_of(BOOKING_ROWS, KeySet(reprofiled, 2 * changes.most_images))
     titles = changes.counted(changes.images.select("movie_title").union(seen.select("movie_title")))
     return _recompute(changes, build, titles, {BOOKING_ROWS: "movie_title", MOVIES: "movie_title"})
 
@@ -91,12 +90,13 @@ def by_day(changes: Changes, build: Build) -> Update:
 def booking_facts(changes: Changes, _: Build) -> Update:
     """Replace the changed rows, and resolve the venue anew for other rows whose venue has appeared or vanished."""
     changed = changes.touched("row_id")
-    now = changes.now.narrowed(changes.touched("customer_id"), {CUSTOMERS: "customer_id"})
-    written, venues = now.snapshot.read(RAW, only=changed.pick, since=changes.since), now[VENUES]
-    rows = fact_bookings(written, now[CUSTOMERS], venues, now[CALENDAR])
+    customers = changes.now.rows_of(CUSTOMERS, changes.touched("customer_id"))
+    earlier_venues, venues = changes.before_and_after(VENUES, _touched_venues(changes))
+    written = changes.now.snapshot.read(RAW, only=changed.pick, since=changes.since)
+    rows = with_dimension_keys(clean_bookings(written), customers, venues, changes.now[CALENDAR])
 
-    flipped = KeySet(_in_only_one(changes.before[VENUES], venues, ["venue_id"]), changes.most_images)
-    stranded = without(now.narrowed(flipped, {FACTS: "booked_venue_id"})[FACTS], changed.keys, ["row_id"])
+    flipped = KeySet(_in_only_one(earlier_venues, venues, ["venue_id"]), changes.most_images)
+    stranded = without(changes.now.narrowed(flipped, {FACTS: "booked_venue_id"})[FACTS], changed.keys, ["row_id"])
     # Such rows are rare. A pass over three columns finds their days, and only those are read in full.
     days = Days.of(stranded)
     if days.dates:
@@ -106,11 +106,10 @@ def booking_facts(changes: Changes, _: Build) -> Update:
 
 def venue_days(changes: Changes, _: Build) -> Update:
     """Recompute the venue days of the changed rows, and the weekly revenue and capacity use that follow from them."""
-    venues = changes.touched("booked_venue_id AS venue_id")
+    stored = changes.now.rows_of(changes.table, changes.touched("booked_venue_id AS venue_id"))
     touched = changes.touched("booked_venue_id AS venue_id", "booking_date")
-    inputs = changes.now.filtered(changes.table, venues.pick)
-    facts = inputs.filtered(BOOKING_ROWS, partial(touched.pick, venue_id="booked_venue_id"))[BOOKING_ROWS]
-    rows = changed_venue_days(inputs[changes.table], Days.of(changes.images).pick(facts), touched.keys)
+    facts = changes.now.filtered(BOOKING_ROWS, partial(touched.pick, venue_id="booked_venue_id"))[BOOKING_ROWS]
+    rows = changed_venue_days(stored, Days.of(changes.images).pick(facts), touched.keys)
     return Update(rows, VENUE_DAY, touched.keys)
 
 
@@ -124,10 +123,11 @@ def cohort_cells(changes: Changes, _: Build) -> Update:
 def trend_cells(changes: Changes, _: Build) -> Update:
     """Correct the cells of the marketing mart to which the affected customers make a difference."""
     affected = _affected_customers(changes)
-    before, after = map(trends.trend_totals, _facts_before_and_after(changes, affected), _profiles(changes, affected))
+    facts, profiles = _facts_before_and_after(changes, affected), changes.before_and_after(CUSTOMERS, affected)
+    before, after = map(trends.trend_totals, facts, profiles)
     moved = changes.kept(difference(before, after, trends.TOTALS))
     cells = KeySet.of(moved.select(*trends.TOTALS.key))
-    totals = corrected(changes.now.filtered(changes.table, cells.pick)[changes.table], moved, trends.TOTALS)
+    totals = corrected(changes.now.rows_of(changes.table, cells), moved, trends.TOTALS)
     return Update(trends.with_periods(totals, changes.now[CALENDAR]), trends.TOTALS.key, cells.keys)
 
 
@@ -135,33 +135,29 @@ def _recompute(changes: Changes, build: Build, wanted: KeySet, key_in_table: Map
     return Update(build(changes.now.narrowed(wanted, key_in_table)), wanted.keys.columns, wanted.keys)
 
 
-def _facts_of(changes: Changes, wanted: KeySet) -> DataFrame:
-    return changes.now.filtered(BOOKING_ROWS, wanted.pick)[BOOKING_ROWS]
-
-
-def _profiles(changes: Changes, customers: KeySet) -> list[DataFrame]:
-    """The dimension rows of some customers before and after the changes."""
-    return [inputs.filtered(CUSTOMERS, customers.pick)[CUSTOMERS] for inputs in (changes.before, changes.now)]
+def _touched_venues(changes: Changes) -> KeySet:
+    ids = project(changes.images, venue_id="explode(array(stored_venue_id, booked_venue_id))")
+    return KeySet(ids.dropna(), 2 * changes.most_images)
 
 
 def _affected_customers(changes: Changes) -> KeySet:
     """The changed customers and all who share a booking id with one."""
-    booked = _facts_of(changes, changes.touched("customer_id"))
+    booked = changes.now.rows_of(BOOKING_ROWS, changes.touched("customer_id"))
     booking_ids = changes.counted(booked.select("booking_id").union(changes.images.select("booking_id")))
-    sharing = _facts_of(changes, booking_ids)
+    sharing = changes.now.rows_of(BOOKING_ROWS, booking_ids)
     return changes.counted(sharing.select("customer_id").union(changes.images.select("customer_id")))
 
 
 def _facts_before_and_after(changes: Changes, customers: KeySet) -> tuple[DataFrame, DataFrame]:
     """The facts of `customers`, who must include the changed ones. The earlier state comes from undoing the log."""
-    after = changes.kept(_facts_of(changes, customers).select(*CORRECTION_INPUTS))
+    after = changes.kept(changes.now.rows_of(BOOKING_ROWS, customers).select(*CORRECTION_INPUTS))
     images = changes.images.where("booking_id IS NOT NULL AND customer_id IS NOT NULL")
     removed, added = (images.where(side).select(*CORRECTION_INPUTS) for side in ("NOT is_new", "is_new"))
     return changes.kept(after.union(removed).exceptAll(added)), after
 
 
 def _passes_of_changed_customers(changes: Changes) -> KeySet:
-    held = changes.now.filtered(SUBSCRIPTIONS, changes.touched("customer_id").pick)[SUBSCRIPTIONS]
+    held = changes.now.rows_of(SUBSCRIPTIONS, changes.touched("customer_id"))
     return changes.counted(changes.images.select("subscription_id").union(held.select("subscription_id")))
 
 

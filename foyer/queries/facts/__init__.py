@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foyer.operators.facts import redemptions, subscriptions
-from foyer.operators.facts.bookings import PARTITION_COLUMNS
+from foyer.operators.facts import bookings, redemptions, subscriptions
 from foyer.plans.names import FACTS, REDEMPTIONS, SUBSCRIPTIONS
 from foyer.queries.base import REPORTING_DATE, Star, open_warehouse, pick
 
@@ -47,8 +46,9 @@ BENEFIT_DETAIL_COLUMNS = """
 
 def fact_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the booking facts, partitioned by month: cleaned rows with dimension keys and derived amounts."""
-    stored = open_warehouse(spark, warehouse_dir).publish(FACTS, Star(spark, data_dir).keyed_facts, PARTITION_COLUMNS)
-    return pick(stored, BOOKING_COLUMNS)
+    star = Star(spark, data_dir)
+    rows = bookings.fact_bookings(star.bookings, star.customers, star.venues, star.days)
+    return pick(open_warehouse(spark, warehouse_dir).publish(FACTS, rows, bookings.PARTITION_COLUMNS), BOOKING_COLUMNS)
 
 
 def fact_pass_subscription(

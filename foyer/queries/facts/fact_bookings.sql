@@ -1,7 +1,8 @@
 -- Without customer_key and venue_key, whose values are free.
 -- with: booking_rows
 SELECT row_id, booking_id, customer_id, if(venue IN (SELECT venue_id FROM bookings), venue, NULL) AS venue_id,
-       CASE WHEN category IN ('Movies', 'Movies - Snacks') THEN trim(ifnull(event_name, b.venue_id), ' ') END AS movie_id,
+       CASE WHEN category IN ('Movies', 'Movies - Snacks')
+            THEN trim(ifnull(event_name, b.venue_id), ' ') END AS movie_id,
        CASE WHEN year(booking_date) BETWEEN 2025 AND 2030
             THEN strftime(booking_date, '%Y%m%d')::INT END AS booking_date_key,
        category AS booking_category, b.booking_category AS raw_booking_category, booking_status, ticket_type,

@@ -5,7 +5,8 @@ SELECT *, discounts[kind] AS discount_amount, if(kind = 4, snack_amount, ticket_
            AS benefit_type_id,
        row_number() OVER (PARTITION BY subscription_id, kind ORDER BY booking_date, row_id) AS usage_sequence
 FROM (
-    SELECT *, [pass_ticket_discount, pass_dining_voucher, restaurant_instant_discount, pass_snack_discount] AS discounts,
+    SELECT *, [pass_ticket_discount, pass_dining_voucher, restaurant_instant_discount, pass_snack_discount]
+               AS discounts,
            list_position([amount > 0 FOR amount IN discounts], true) AS kind
     FROM booking_rows
     WHERE is_pass

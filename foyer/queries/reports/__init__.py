@@ -83,6 +83,12 @@ def pass_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.return_on_passes(star.facts, star.plans)
 
 
+def pass_daily_subscriptions(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Each day's new, lapsed and running passes, their sales, and the benefits redeemed."""
+    star = Star(spark, data_dir)
+    return passes.daily_subscriptions(star.facts, star.plans, star.days, as_of)
+
+
 def pass_vs_non_pass(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Bookings with and without a pass, compared over the whole reporting period."""
     return passes.pass_against_non_pass(Star(spark, data_dir).facts, CALENDAR_START, as_of)
@@ -99,6 +105,12 @@ def lifetime_value_histogram(spark: SparkSession, data_dir: str, as_of: date = R
     return customers.lifetime_value_histogram(customer_metrics(star.customers, star.facts, as_of))
 
 
+def customer_demographics(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Activity status by gender, age group, loyalty tier and state, to see who is drifting away."""
+    star = Star(spark, data_dir)
+    return customers.demographics(customer_metrics(star.customers, star.facts, as_of))
+
+
 def booking_trends_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subtotal by month, weekday, category, gender and age group, with exact distinct counts."""
     star = Star(spark, data_dir)

@@ -5,7 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.changes import net_delta
-from foyer.plans.builds import rebuild_and_reconcile
+from foyer.plans.audits import DECLARED_KEYS, key_report
+from foyer.plans.builds import build_from_bookings, rebuild_and_reconcile
+from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE, open_warehouse
 from foyer.sources.inputs import read_input
 
@@ -17,6 +19,15 @@ def warehouse_rebuild_and_reconcile(
     return rebuild_and_reconcile(open_warehouse(spark, warehouse_dir), data_dir, as_of)
 
 
+def star_schema_key_check(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Build the dimensions and facts, and count the repeats of each key that a BI tool would take to be unique."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    build_from_bookings(warehouse, data_dir, as_of, [name for name in DECLARED_KEYS if name in TABLES])
+    return key_report(warehouse.snapshot())
+
+
 def change_feed_net_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net difference that the change feed makes to the raw table."""
     return net_delta(read_input(spark, data_dir, "bookings"), read_input(spark, data_dir, "booking_changes"))

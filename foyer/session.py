@@ -1,4 +1,4 @@
-"""Create a Spark session with the settings that the jobs are tuned for."""
+"""Create a Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
 from collections.abc import Mapping
 
@@ -11,12 +11,15 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # One refresh of the warehouse compiles several hundred classes, and the next one needs the same again.
+    # One refresh of the warehouse compiles several hundred classes, and the next one needs the same again. They are
+    # only found again if a restarted stream gets no class loader of its own.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "foyer", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session; master, memory and shuffle width come from `settings` or from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    """The running session, or a new one; master, memory and shuffle width come from `settings` or from spark-submit."""
+    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()

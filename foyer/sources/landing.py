@@ -58,7 +58,8 @@ def numbered_lines(uploads: DataFrame) -> Iterator[DataFrame]:
     with cached(project(uploads, "*", position="monotonically_increasing_id()")) as text:
         sizes = aggregate(text, split, first_position="min(position)", line_count="count(*)")
         earlier_lines = total_before("line_count", ["source_file"], "part_name, split_start")
-        offsets = project(sizes, *split, shift=f"{earlier_lines} - first_position + 1")
-        yield lookup(text, offsets, split).selectExpr(
-            "source_file", "position + shift AS line_no", "arrived_at", "raw_line"
-        )
+        with cached(project(sizes, *split, shift=f"{earlier_lines} - first_position + 1")) as offsets:
+            # Once they are computed Spark knows their size, and need not shuffle the text to join them.
+            offsets.count()
+            lines = lookup(text, offsets, split)
+            yield lines.selectExpr("source_file", "position + shift AS line_no", "arrived_at", "raw_line")

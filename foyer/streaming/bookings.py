@@ -12,7 +12,7 @@ from foyer.operators.facts.bookings import clean_bookings
 from foyer.operators.frames import project
 from foyer.operators.joins import KeySet
 from foyer.operators.marts import daily, venues
-from foyer.plans.names import LATEST_BOOKINGS, LIVE_REVENUE_DAILY, LIVE_VENUE_DAYS
+from foyer.plans.names import CALENDAR, LATEST_BOOKINGS, LIVE_REVENUE_DAILY, LIVE_VENUE_DAYS
 from foyer.sources.inputs import stream_input
 from foyer.sources.warehouse import Transaction, Warehouse, stamped
 from foyer.streaming.runner import start_stream
@@ -34,11 +34,12 @@ def keep_latest_bookings(warehouse: Warehouse, bookings_dir: str, every: str | N
 
 
 def keep_revenue_daily(
-    warehouse: Warehouse, bookings_dir: str, calendar: DataFrame, as_of: date | None = None, every: str | None = None
+    warehouse: Warehouse, bookings_dir: str, as_of: date | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep a daily revenue mart current. Without `as_of` it runs through the day on which a delivery is processed.
 
-    The days of a delivery are totalled again from all their rows so far, which keeps distinct counts exact.
+    The days of a delivery are totalled again from all their rows so far, which keeps distinct counts exact. The
+    warehouse must hold the calendar.
     """
     rows_table, totals_table = f"{LIVE_REVENUE_DAILY}_rows", f"{LIVE_REVENUE_DAILY}_totals"
 
@@ -50,7 +51,8 @@ def keep_revenue_daily(
             totals = days.overwrite(transaction.read(totals_table), fresh)
         else:
             totals = daily.revenue_day_totals(arrived)
-        mart = daily.revenue_daily(transaction.replace(totals_table, totals), calendar, as_of or utc_now().date())
+        totals = transaction.replace(totals_table, totals)
+        mart = daily.revenue_daily(totals, transaction.read(CALENDAR), as_of or utc_now().date())
         transaction.replace(LIVE_REVENUE_DAILY, stamped(mart))
 
     facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings"))

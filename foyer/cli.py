@@ -15,7 +15,7 @@ from foyer.operators.records import CSV_SUFFIXES, list_errors
 from foyer.plans import builds, loading
 from foyer.plans.freshness import refresh_due
 from foyer.plans.lookups import store_lookups
-from foyer.plans.refresh import Mode
+from foyer.plans.refresh import Mode, refresh_tables
 from foyer.plans.tables import TABLES
 from foyer.plans.views import register_views
 from foyer.queries.catalog import JOBS
@@ -41,6 +41,8 @@ WAREHOUSE = {"dest": "warehouse_dir", "metavar": "DIR", "help": "the warehouse f
 INPUTS = {"required": True, "metavar": "DIR", "help": "the folder of input tables"}
 AS_OF = {"type": date.fromisoformat, "metavar": "DATE", "help": "the reporting date"}
 SUFFIXES = {"nargs": "+", "metavar": "ENDING", "help": "the endings of finished uploads, such as .csv .csv.gz"}
+SOME_TABLES = {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "refresh only these tables"}
+MODE = {"type": Mode, "choices": list(Mode), "help": "how to refresh them"}
 OUTPUT = {"metavar": "DIR", "help": "write the whole result to this new Parquet folder instead of showing its start"}
 
 
@@ -88,6 +90,12 @@ def stream(args: argparse.Namespace) -> None:
 
 
 def refresh(args: argparse.Namespace) -> None:
+    """Bring tables up to date now, together with those they are made from."""
+    with _warehouse(args).transaction() as transaction:
+        refresh_tables(transaction, args.as_of, args.tables, args.mode)
+
+
+def keep_fresh(args: argparse.Namespace) -> None:
     """Refresh the tables that would otherwise miss their freshness target. Meant to be run every five minutes."""
     with _warehouse(args).transaction() as transaction:
         refresh_due(transaction, utc_now(), args.as_of)
@@ -159,12 +167,17 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("stream", choices=STREAMS, metavar="STREAM", help="see the command 'jobs'")
     options.add_argument("source", help="the folder to watch")
     options.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '5 minutes'")
-    options.add_argument("--tables", nargs="+", choices=TABLES, metavar="TABLE", help="refresh only these tables")
-    options.add_argument("--mode", type=Mode, choices=list(Mode), help="how to refresh them")
+    options.add_argument("--tables", **SOME_TABLES)
+    options.add_argument("--mode", **MODE)
     options.add_argument("--as-of", **AS_OF)
     options.add_argument("--suffixes", **SUFFIXES)
 
-    command("refresh", refresh).add_argument("--as-of", **AS_OF)
+    options = command("refresh", refresh)
+    options.add_argument("--tables", default=TABLES, **SOME_TABLES)
+    options.add_argument("--mode", default=Mode.AUTO, **MODE)
+    options.add_argument("--as-of", default=utc_now().date(), **AS_OF)
+
+    command("keep-fresh", keep_fresh).add_argument("--as-of", **AS_OF)
     command("remediate", remediate).add_argument("--inputs", **INPUTS)
     command("compact", compact).add_argument("tables", nargs="*", metavar="TABLE")
 

@@ -18,9 +18,11 @@ COORDINATES = {f"log_{name}": f"log1p(greatest({name}, 0))" for name in ("recenc
 def customer_segments(facts: DataFrame, as_of: date, segments: int = 4, seed: int = 7) -> DataFrame:
     """Each customer's `segment`, found by k-means on their standardized coordinates. The numbering has no meaning."""
     customers = materialize(recency_frequency_money(facts, as_of))
-    if customers.isEmpty():
-        return project(customers, "*", segment="0")
     points = project(customers, "*", **COORDINATES)
+    (differ,) = points.selectExpr(" OR ".join(f"min({name}) < max({name})" for name in COORDINATES)).first()
+    if not differ:
+        # Spark's k-means fails without two distinct points.
+        return project(customers, "*", segment="0")
     steps = [
         VectorAssembler(inputCols=list(COORDINATES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for merged in reversed(merges):
         later = project(components, leader="node", final="leader")
         components = project(lookup(merged, later, ["leader"]), "node", leader="coalesce(final, leader)")
-    return project(components, "node", component="leader")
+    return materialize(project(components, "node", component="leader"))
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

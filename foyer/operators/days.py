@@ -19,10 +19,10 @@ class Days(NamedTuple):
         """Fetch the distinct booking dates of `rows`."""
         return cls(sorted(row.booking_date for row in rows.select("booking_date").distinct().collect()))
 
-    def pick(self, facts: DataFrame) -> DataFrame:
-        """The facts on these days."""
-        months = sorted({value.replace(day=1) for value in self.dates})
-        return facts.where(f"{among_days('booking_month', months)} AND {among_days('booking_date', self.dates)}")
+    def pick(self, rows: DataFrame, /, **expressions: str) -> DataFrame:
+        """The rows on these days. `expressions` give the columns that `rows` have in another form than the facts."""
+        wanted = {"booking_month": sorted({value.replace(day=1) for value in self.dates}), "booking_date": self.dates}
+        return rows.where(" AND ".join(among_days(expressions.get(name, name), days) for name, days in wanted.items()))
 
     def overwrite(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """A table of one row per day, with the `fresh` rows in the place of those `stored` for these days."""

@@ -68,6 +68,12 @@ def dim_customer(bookings: DataFrame) -> DataFrame:
     return first_versions(customers, "first_booking_date", INITIAL_LOAD)
 
 
+def customer_keys(bookings: DataFrame) -> DataFrame:
+    """Just the ids and keys of `dim_customer`."""
+    ids = customer_rows(bookings).select("customer_id").distinct()
+    return project(ids, "customer_id", customer_key=surrogate_key("customer_id"), is_current="true")
+
+
 def stage_customers(changes: DataFrame) -> DataFrame:
     """One row per batch and customer: the profile of their latest inserted booking in that batch.
 

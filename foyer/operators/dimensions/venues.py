@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from foyer.functions.keys import surrogate_key
 from foyer.functions.numbers import RATING, mean
 from foyer.functions.text import is_filled
-from foyer.operators.frames import Distinct, summarize
+from foyer.operators.frames import Distinct, project, summarize
 
 COORDINATE = "decimal(10,6)"
 
@@ -55,6 +55,12 @@ def dim_venue(bookings: DataFrame) -> DataFrame:
     return venues.selectExpr(f"{surrogate_key('venue_id')} AS venue_key", "*")
 
 
+def venue_keys(bookings: DataFrame) -> DataFrame:
+    """Just the ids and keys of `dim_venue`."""
+    ids = bookings.where(is_filled("venue_id")).select("venue_id").distinct()
+    return project(ids, "venue_id", venue_key=surrogate_key("venue_id"))
+
+
 def _vocabulary(column: str) -> str:
     """Aggregate: the distinct labels in order. The set is never larger than the text it becomes."""
     return f"array_join(sort_array(collect_set(trim({column}))), ', ')"

@@ -8,16 +8,34 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from foyer.operators.days import Days
+from foyer.operators.dimensions.customers import customer_keys
+from foyer.operators.dimensions.venues import venue_keys
 from foyer.operators.facts.bookings import clean_bookings
+from foyer.operators.frames import all_rows
 from foyer.operators.joins import KeySet
-from foyer.plans.names import FACTS, RAW
-from foyer.plans.raw import changes_since, images_since
+from foyer.plans.names import CUSTOMERS, FACTS, RAW, VENUE_DAYS, VENUES
+from foyer.plans.raw import IMAGE, changes_since, images_since
 from foyer.sources.scratch import cached
-from foyer.sources.warehouse import REFRESHED_AT, WRITE_NO, RowFilter, Snapshot, all_rows
+from foyer.sources.warehouse import REFRESHED_AT, Snapshot
 
-# Facts without dimension keys: the stored fact table where the warehouse keeps one, else the cleaned raw rows.
-# So a warehouse that serves a single mart need not maintain the whole star schema.
-BOOKING_ROWS = "booking_rows"
+BOOKING_ROWS, CUSTOMER_KEYS, VENUE_KEYS = "booking_rows", "customer_keys", "venue_keys"
+
+# Input: the table that it is read from where the warehouse keeps one, and otherwise how the raw rows give it.
+# So a warehouse that serves a single table need not maintain the whole star schema.
+OPTIONAL_INPUTS = {
+    BOOKING_ROWS: (FACTS, clean_bookings),
+    CUSTOMER_KEYS: (CUSTOMERS, customer_keys),
+    VENUE_KEYS: (VENUES, venue_keys),
+}
+
+# Keys are named as in the change log. These tables have some of them in another form.
+KEY_EXPRESSIONS = {
+    RAW: IMAGE,
+    FACTS: {"subscription_id": "pass_subscription_id"},
+    VENUES: {"booked_venue_id": "trim(venue_id)"},
+    VENUE_DAYS: {"booked_venue_id": "venue_id"},
+}
 
 
 @dataclass(frozen=True)
@@ -26,27 +44,25 @@ class Inputs:
 
     snapshot: Snapshot
     as_of: date
-    filters: Mapping[str, RowFilter] = field(default_factory=dict)
+    wanted: Mapping[str, KeySet | Days] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        only = self.filters.get(name, all_rows)
-        if name == BOOKING_ROWS and FACTS not in self.snapshot.tables:
-            return self.snapshot.read(RAW, only=lambda rows: only(clean_bookings(rows, WRITE_NO)))
-        return self.snapshot.read(FACTS if name == BOOKING_ROWS else name, only).drop(REFRESHED_AT)
+        table, from_raw = OPTIONAL_INPUTS.get(name, (name, None))
+        if from_raw and table not in self.snapshot.tables:
+            return from_raw(self._read(RAW, self.wanted.get(name)))
+        return self._read(table, self.wanted.get(name)).drop(REFRESHED_AT)
 
-    def rows_of(self, name: str, wanted: KeySet) -> DataFrame:
-        """The rows of a table that have one of the `wanted` keys."""
-        return self.filtered(name, wanted.pick)[name]
+    def narrowed(self, wanted: KeySet | Days, *names: str) -> "Inputs":
+        """Narrow the named inputs to the rows with one of the `wanted` keys."""
+        return replace(self, wanted={**self.wanted, **dict.fromkeys(names, wanted)})
 
-    def filtered(self, name: str, only: RowFilter) -> "Inputs":
-        """Narrow one table."""
-        return replace(self, filters={**self.filters, name: only})
+    def rows_of(self, name: str, wanted: KeySet) -> DataFrame:
+        """The rows of one input that have one of the `wanted` keys."""
+        return self.narrowed(wanted, name)[name]
 
-    def narrowed(self, wanted: KeySet, key_in_table: Mapping[str, str]) -> "Inputs":
-        """Narrow each named table to the rows for which the given expression is among `wanted`, a single column."""
-        (key,) = wanted.keys.columns
-        filters = {name: partial(wanted.pick, **{key: sql}) for name, sql in key_in_table.items()}
-        return replace(self, filters={**self.filters, **filters})
+    def _read(self, table: str, wanted: KeySet | Days | None) -> DataFrame:
+        only = all_rows if wanted is None else partial(wanted.pick, **KEY_EXPRESSIONS.get(table, {}))
+        return self.snapshot.read(table, only)
 
 
 @dataclass
@@ -75,7 +91,7 @@ class Changes:
 
     def touched(self, *key: str) -> KeySet:
         """The values of a key that the changed rows had or have."""
-        return KeySet(self.images.selectExpr(*key).dropna(), self.most_images)
+        return KeySet(self.images.select(*key).dropna(), self.most_images)
 
     def counted(self, keys: DataFrame) -> KeySet:
         """Keys that were found in other tables, so that their number has to be counted."""

@@ -12,9 +12,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from foyer.operators.frames import assign
-from foyer.plans.context import BOOKING_ROWS, Changes, Inputs
+from foyer.plans.context import OPTIONAL_INPUTS, Changes, Inputs
 from foyer.plans.lookups import LOOKUPS
-from foyer.plans.names import FACTS
 from foyer.plans.raw import REFRESHES, ROWS_LOADED, LoggedChange, changes_since
 from foyer.plans.tables import AS_OF, TABLES
 from foyer.sources.warehouse import Snapshot, Transaction, stamped
@@ -107,8 +106,10 @@ def staleness(snapshot: Snapshot, name: str, as_of: date) -> Staleness:
 
 
 def _derived_inputs(name: str, kept: Collection[str]) -> list[str]:
-    sources = [FACTS if source == BOOKING_ROWS and FACTS in kept else source for source in TABLES[name].arguments]
-    return [source for source in sources if source in TABLES]
+    """The derived tables that one is made from: those it needs, and those it prefers if they are `kept`."""
+    arguments = TABLES[name].arguments
+    preferred = [table for argument, (table, _) in OPTIONAL_INPUTS.items() if argument in arguments and table in kept]
+    return [*(argument for argument in arguments if argument in TABLES), *preferred]
 
 
 def _refresh(transaction: Transaction, name: str, as_of: date, mode: Mode) -> Refresh | None:

@@ -14,7 +14,7 @@ from foyer.operators.facts.redemptions import fact_benefit_redemption
 from foyer.operators.facts.subscriptions import HOLDING, fact_pass_subscription, status_columns
 from foyer.operators.marts import cohorts, customers, daily, movies, passes, trends, venues
 from foyer.plans import names, updates
-from foyer.plans.context import BOOKING_ROWS, Changes, Inputs
+from foyer.plans.context import BOOKING_ROWS, CUSTOMER_KEYS, VENUE_KEYS, Changes, Inputs
 
 # Stands for the reporting date among the arguments of an operator.
 AS_OF = "as_of"
@@ -45,10 +45,10 @@ class Table:
 TABLES = {
     names.CUSTOMERS: Table(dim_customer, [names.RAW], key=["customer_id"], lag_minutes=5, update=updates.by_customer),
     names.MOVIES: Table(dim_movie, [names.RAW], key=["movie_id"], lag_minutes=5, update=updates.by_title),
-    names.VENUES: Table(dim_venue, [names.RAW], key=["venue_id"], lag_minutes=5, update=updates.by_stored_venue),
+    names.VENUES: Table(dim_venue, [names.RAW], key=["venue_id"], lag_minutes=5, update=updates.by_venue),
     names.FACTS: Table(
         fact_bookings,
-        [names.RAW, names.CUSTOMERS, names.VENUES, names.CALENDAR],
+        [names.RAW, CUSTOMER_KEYS, VENUE_KEYS, names.CALENDAR],
         key=["row_id"],
         lag_minutes=5,
         update=updates.booking_facts,

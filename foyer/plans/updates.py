@@ -5,8 +5,7 @@ That keeps maxima, lists and distinct counts exact when rows go away. The raw an
 keys' rows, and only these are shuffled and written.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from foyer.operators.joins import KeySet, without
 from foyer.operators.marts import cohorts, movies, trends
 from foyer.operators.marts.corrections import corrected, difference
 from foyer.operators.marts.venues import VENUE_DAY, changed_venue_days
-from foyer.plans.context import BOOKING_ROWS, Changes, Inputs
+from foyer.plans.context import BOOKING_ROWS, CUSTOMER_KEYS, VENUE_KEYS, Changes, Inputs
 from foyer.plans.names import CALENDAR, CUSTOMERS, FACTS, MOVIES, RAW, SUBSCRIPTIONS, VENUES
 
 Build = Callable[[Inputs], DataFrame]
@@ -37,23 +36,18 @@ class Update(NamedTuple):
 
 def by_customer(changes: Changes, build: Build) -> Update:
     """Recompute the customers that a changed row belonged or belongs to."""
-    key_in_table = {RAW: "trim(user_id)", BOOKING_ROWS: "customer_id", CUSTOMERS: "customer_id"}
-    return _recompute(changes, build, changes.touched("customer_id"), key_in_table)
-
-
-def by_stored_venue(changes: Changes, build: Build) -> Update:
-    """Recompute the venues of the changed rows."""
-    return _recompute(changes, build, changes.touched("stored_venue_id AS venue_id"), {RAW: "venue_id"})
+    return _recompute(changes, build, changes.touched("customer_id"), [RAW, BOOKING_ROWS, CUSTOMERS])
 
 
 def by_venue(changes: Changes, build: Build) -> Update:
-    """Recompute the venues that the changed rows describe, by their stored ids, or count for, by their trimmed ones."""
-    return _recompute(changes, build, _touched_venues(changes), {BOOKING_ROWS: "booked_venue_id", VENUES: "venue_id"})
+    """Recompute the venues of the changed rows, however their ids are padded."""
+    inputs = changes.now.narrowed(changes.touched("booked_venue_id"), RAW, BOOKING_ROWS, VENUES)
+    return Update(build(inputs), ["venue_id"], project(changes.images, venue_id="stored_venue_id"))
 
 
 def by_title(changes: Changes, build: Build) -> Update:
     """Recompute the titles of the changed rows."""
-    return _recompute(changes, build, changes.touched("movie_title"), {RAW: "trim(event_name)"})
+    return _recompute(changes, build, changes.touched("movie_title"), [RAW])
 
 
 def by_title_and_audience(changes: Changes, build: Build) -> Update:
@@ -61,42 +55,40 @@ def by_title_and_audience(changes: Changes, build: Build) -> Update:
     profiles = changes.before_and_after(CUSTOMERS, changes.touched("customer_id"))
     reprofiled = _in_only_one(*profiles, ["customer_id", *movies.AUDIENCE]).select("customer_id")
     seen = changes.now.rows_of(BOOKING_ROWS, KeySet(reprofiled, 2 * changes.most_images))
-    titles = changes.counted(changes.images.select("movie_title").union(seen.select("movie_title")))
-    return _recompute(changes, build, titles, {BOOKING_ROWS: "movie_title", MOVIES: "movie_title"})
+    return _recompute(changes, build, _touched_or_in(changes, seen, "movie_title"), [BOOKING_ROWS, MOVIES])
 
 
 def by_pass(changes: Changes, build: Build) -> Update:
     """Recompute the passes that a changed row showed or shows."""
-    return _recompute(changes, build, changes.touched("subscription_id"), {BOOKING_ROWS: "pass_subscription_id"})
+    return _recompute(changes, build, changes.touched("subscription_id"), [BOOKING_ROWS])
 
 
 def by_redeemed_pass(changes: Changes, build: Build) -> Update:
     """Recompute all passes of the changed customers. Their purchases are counted over all subscriptions."""
-    return _recompute(changes, build, _passes_of_changed_customers(changes), {FACTS: "pass_subscription_id"})
+    return _recompute(changes, build, _passes_of_changed_customers(changes), [FACTS])
 
 
 def by_subscriber(changes: Changes, build: Build) -> Update:
     """Recompute all passes of the changed customers, whose name or city may be new."""
-    key_in_table = {BOOKING_ROWS: "pass_subscription_id", SUBSCRIPTIONS: "subscription_id"}
-    return _recompute(changes, build, _passes_of_changed_customers(changes), key_in_table)
+    return _recompute(changes, build, _passes_of_changed_customers(changes), [BOOKING_ROWS, SUBSCRIPTIONS])
 
 
 def by_day(changes: Changes, build: Build) -> Update:
     """Recompute the days of the changed rows. The table has one row per day, and so is written whole."""
     days = Days.of(changes.images)
-    return Update(days.overwrite(changes.now[changes.table], build(changes.now.filtered(BOOKING_ROWS, days.pick))))
+    return Update(days.overwrite(changes.now[changes.table], build(changes.now.narrowed(days, BOOKING_ROWS))))
 
 
 def booking_facts(changes: Changes, _: Build) -> Update:
     """Replace the changed rows, and resolve the venue anew for other rows whose venue has appeared or vanished."""
     changed = changes.touched("row_id")
-    customers = changes.now.rows_of(CUSTOMERS, changes.touched("customer_id"))
-    earlier_venues, venues = changes.before_and_after(VENUES, _touched_venues(changes))
+    customers = changes.now.rows_of(CUSTOMER_KEYS, changes.touched("customer_id"))
+    earlier_venues, venues = changes.before_and_after(VENUE_KEYS, changes.touched("booked_venue_id"))
     written = changes.now.snapshot.read(RAW, only=changed.pick, since=changes.since)
     rows = with_dimension_keys(clean_bookings(written), customers, venues, changes.now[CALENDAR])
 
-    flipped = KeySet(_in_only_one(earlier_venues, venues, ["venue_id"]), changes.most_images)
-    stranded = without(changes.now.narrowed(flipped, {FACTS: "booked_venue_id"})[FACTS], changed.keys, ["row_id"])
+    flipped = project(_in_only_one(earlier_venues, venues, ["venue_id"]), booked_venue_id="venue_id")
+    stranded = without(changes.now.rows_of(FACTS, KeySet(flipped, changes.most_images)), changed.keys, ["row_id"])
     # Such rows are rare. A pass over three columns finds their days, and only those are read in full.
     days = Days.of(stranded)
     if days.dates:
@@ -106,11 +98,11 @@ def booking_facts(changes: Changes, _: Build) -> Update:
 
 def venue_days(changes: Changes, _: Build) -> Update:
     """Recompute the venue days of the changed rows, and the weekly revenue and capacity use that follow from them."""
-    stored = changes.now.rows_of(changes.table, changes.touched("booked_venue_id AS venue_id"))
-    touched = changes.touched("booked_venue_id AS venue_id", "booking_date")
-    facts = changes.now.filtered(BOOKING_ROWS, partial(touched.pick, venue_id="booked_venue_id"))[BOOKING_ROWS]
-    rows = changed_venue_days(stored, Days.of(changes.images).pick(facts), touched.keys)
-    return Update(rows, VENUE_DAY, touched.keys)
+    stored = changes.now.rows_of(changes.table, changes.touched("booked_venue_id"))
+    touched = changes.touched("booked_venue_id", "booking_date")
+    facts = Days.of(changes.images).pick(changes.now.rows_of(BOOKING_ROWS, touched))
+    keys = touched.keys.toDF(*VENUE_DAY)
+    return Update(changed_venue_days(stored, facts, keys), VENUE_DAY, keys)
 
 
 def cohort_cells(changes: Changes, _: Build) -> Update:
@@ -131,21 +123,24 @@ def trend_cells(changes: Changes, _: Build) -> Update:
     return Update(trends.with_periods(totals, changes.now[CALENDAR]), trends.TOTALS.key, cells.keys)
 
 
-def _recompute(changes: Changes, build: Build, wanted: KeySet, key_in_table: Mapping[str, str]) -> Update:
-    return Update(build(changes.now.narrowed(wanted, key_in_table)), wanted.keys.columns, wanted.keys)
+def _recompute(changes: Changes, build: Build, wanted: KeySet, narrowed_inputs: Sequence[str]) -> Update:
+    return Update(build(changes.now.narrowed(wanted, *narrowed_inputs)), wanted.keys.columns, wanted.keys)
+
 
+def _touched_or_in(changes: Changes, rows: DataFrame, key: str) -> KeySet:
+    return changes.counted(changes.images.select(key).union(rows.select(key)))
 
-def _touched_venues(changes: Changes) -> KeySet:
-    ids = project(changes.images, venue_id="explode(array(stored_venue_id, booked_venue_id))")
-    return KeySet(ids.dropna(), 2 * changes.most_images)
+
+def _passes_of_changed_customers(changes: Changes) -> KeySet:
+    held = changes.now.rows_of(SUBSCRIPTIONS, changes.touched("customer_id"))
+    return _touched_or_in(changes, held, "subscription_id")
 
 
 def _affected_customers(changes: Changes) -> KeySet:
     """The changed customers and all who share a booking id with one."""
     booked = changes.now.rows_of(BOOKING_ROWS, changes.touched("customer_id"))
-    booking_ids = changes.counted(booked.select("booking_id").union(changes.images.select("booking_id")))
-    sharing = changes.now.rows_of(BOOKING_ROWS, booking_ids)
-    return changes.counted(sharing.select("customer_id").union(changes.images.select("customer_id")))
+    sharing = changes.now.rows_of(BOOKING_ROWS, _touched_or_in(changes, booked, "booking_id"))
+    return _touched_or_in(changes, sharing, "customer_id")
 
 
 def _facts_before_and_after(changes: Changes, customers: KeySet) -> tuple[DataFrame, DataFrame]:
@@ -156,11 +151,6 @@ def _facts_before_and_after(changes: Changes, customers: KeySet) -> tuple[DataFr
     return changes.kept(after.union(removed).exceptAll(added)), after
 
 
-def _passes_of_changed_customers(changes: Changes) -> KeySet:
-    held = changes.now.rows_of(SUBSCRIPTIONS, changes.touched("customer_id"))
-    return changes.counted(changes.images.select("subscription_id").union(held.select("subscription_id")))
-
-
 def _in_only_one(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The values of `columns`, unique on either side, that only one side has."""
     both = first.select(*columns).union(second.select(*columns))

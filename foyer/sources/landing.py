@@ -1,9 +1,10 @@
 """Read uploaded CSV files as numbered lines.
 
-Files are read as text rather than with Spark's CSV reader, because a refused line has to be kept verbatim with
-its line number, and because that reader cannot tell padding inside quotes from padding around them.
+Files are read as text rather than with Spark's CSV reader, because a refused line has to be kept verbatim with its
+line number and with every error in it.
 
-An upload is one file, or a folder of that name whose `part-*` files form the content in name order.
+An upload is one file, or a folder of that name whose `part-*` files form the content in name order. It must appear
+whole, for instance by being renamed from `.csv.tmp` once it is complete.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from foyer.functions.dates import in_utc
-from foyer.operators.frames import aggregate, project
+from foyer.operators.frames import RowFilter, aggregate, all_rows, project
 from foyer.operators.joins import lookup
 from foyer.operators.ordering import total_before
 from foyer.sources.folders import Folder
@@ -20,42 +21,42 @@ from foyer.sources.inputs import FILE_STREAM_OPTIONS
 from foyer.sources.scratch import cached
 
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+TEXT_COLUMNS = {
+    "part_name": "_metadata.file_name",
+    "split_start": "_metadata.file_block_start",
+    "raw_line": "if(endswith(value, '\\r'), left(value, length(value) - 1), value)",
+}
+
+
+def list_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The `source_file` and `arrived_at` of all files below `landing_dir`, none of which is opened."""
+    files = spark.read.load(landing_dir, format="binaryFile", recursiveFileLookup=True)
+    return project(files, **_origin(spark, landing_dir))
 
 
 def read_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The text of all files below `landing_dir`, to be passed to `numbered_lines`."""
-    return _with_origin(spark.read.options(**TEXT_OPTIONS).text(landing_dir), landing_dir)
+    return project(spark.read.options(**TEXT_OPTIONS).text(landing_dir), **_origin(spark, landing_dir), **TEXT_COLUMNS)
 
 
 def stream_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Like `read_uploads`, as a stream that delivers each file once."""
-    options = {**FILE_STREAM_OPTIONS, **TEXT_OPTIONS}
-    return _with_origin(spark.readStream.options(**options).text(landing_dir), landing_dir)
-
-
-def _with_origin(text: DataFrame, landing_dir: str) -> DataFrame:
-    root = Folder(text.sparkSession, landing_dir).absolute_path().rstrip("/")
-    path = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
-    return project(
-        text,
-        source_file=f"regexp_replace(substr({path}, {len(root) + 2}), r'(\\.csv[^/]*)/part-[^/]*$', '$1')",
-        arrived_at=in_utc("_metadata.file_modification_time"),
-        part_name="_metadata.file_name",
-        split_start="_metadata.file_block_start",
-        raw_line="if(endswith(value, '\\r'), left(value, length(value) - 1), value)",
-    )
+    text = spark.readStream.options(**FILE_STREAM_OPTIONS | TEXT_OPTIONS).text(landing_dir)
+    return project(text, **_origin(spark, landing_dir), **TEXT_COLUMNS)
 
 
 @contextmanager
-def numbered_lines(uploads: DataFrame) -> Iterator[DataFrame]:
+def numbered_lines(uploads: DataFrame, only: RowFilter = all_rows) -> Iterator[DataFrame]:
     """Give (source_file, line_no, arrived_at, raw_line) for use inside the block.
 
     A large file is read in splits by many tasks. Each task counts the lines of its own splits, and only those
     counts meet to give every split its first line number, so no file passes through a single task.
+
+    `uploads` must still be in the order they were read in. To choose among the files by a join, pass it as `only`.
     """
     split = ["source_file", "part_name", "split_start"]
     # The cache pins the assignment of splits to tasks, on which the positions depend.
-    with cached(project(uploads, "*", position="monotonically_increasing_id()")) as text:
+    with cached(only(project(uploads, "*", position="monotonically_increasing_id()"))) as text:
         sizes = aggregate(text, split, first_position="min(position)", line_count="count(*)")
         earlier_lines = total_before("line_count", ["source_file"], "part_name, split_start")
         with cached(project(sizes, *split, shift=f"{earlier_lines} - first_position + 1")) as offsets:
@@ -63,3 +64,13 @@ def numbered_lines(uploads: DataFrame) -> Iterator[DataFrame]:
             offsets.count()
             lines = lookup(text, offsets, split)
             yield lines.selectExpr("source_file", "position + shift AS line_no", "arrived_at", "raw_line")
+
+
+def _origin(spark: SparkSession, landing_dir: str) -> dict[str, str]:
+    """The upload's path relative to the landing folder, and its file time. Filters on these skip whole files."""
+    root = Folder(spark, landing_dir).absolute_path().rstrip("/")
+    path = "url_decode(replace(regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+    return {
+        "source_file": f"regexp_replace(substr({path}, {len(root) + 2}), r'(\\.csv[^/]*)/part-[^/]*$', '$1')",
+        "arrived_at": in_utc("_metadata.file_modification_time"),
+    }

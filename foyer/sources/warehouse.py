@@ -6,7 +6,7 @@ job that dies leaves nothing visible. Nothing is overwritten or deleted. One job
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foyer.functions.dates import in_utc
-from foyer.operators.frames import aggregate, project
+from foyer.operators.frames import RowFilter, aggregate, all_rows, project
 from foyer.sources.folders import Folder
 
 # Patches are applied when a table is read. Beyond this many, the table is rewritten as one folder.
@@ -27,13 +27,6 @@ REFRESHED_AT = "refreshed_at"
 # Rows outside the base folder say which write they came with, and whether they only stand for a removed key.
 WRITE_NO, REMOVED = "_write_no", "_removed"
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
-
-def all_rows(rows: DataFrame) -> DataFrame:
-    """The filter that keeps everything."""
-    return rows
-
 
 def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
     """Add the UTC time at which the rows are written."""
@@ -79,9 +72,10 @@ class Snapshot:
     def read(self, name: str, only: RowFilter = all_rows, since: int = 0) -> DataFrame:
         """The rows of a table, or just those in folders written after the commit `since`.
 
-        `only` filters the rows before patches are applied, which keeps that join small. It must keep the table's
-        key and the column `WRITE_NO`.
+        `only` filters the rows before patches are applied, which keeps that join small.
         """
+        if name not in self.tables:
+            raise KeyError(f"The warehouse in {self.root} has no table {name}")
         table = self.tables[name]
         writes = [write for write in table.writes if write.version > since]
         rows = only(self._scan(table, writes).where(f"{REMOVED} IS NOT TRUE"))

@@ -1,17 +1,19 @@
 """Loading, quarantining and reloading. The faulty lines are made up."""
 
+import os
+
 import pytest
 
 from foyer.operators.quality import DataQualityError
 from foyer.operators.quarantine import listing
-from foyer.plans.loading import file_report, load_lines, remediate
+from foyer.plans.loading import file_report, load_folder, load_lines, remediate
 from foyer.plans.lookups import store_benefit_types
 from foyer.plans.names import QUARANTINE, RAW
 from foyer.plans.raw import append_bookings
 from foyer.sources.schemas import LANDING_LINES, QUARANTINE_FIXES, RAW_COLUMNS
 from foyer.sources.warehouse import Warehouse
-from tests.support.checks import values
-from tests.support.rows import bookings, catalogue, file_lines, frame, line
+from tests.support.checks import settings, values
+from tests.support.rows import bookings, catalogue, file_lines, frame, line, upload
 
 GOOD, FIXABLE, BROKEN = line(total_amount="10"), line(user_id="", quantity="two", genre="Drama"), 'B1,"U1'
 
@@ -44,6 +46,26 @@ def test_every_record_of_a_new_file_is_loaded_or_quarantined_once(warehouse):
     ]
 
 
+def test_line_numbers_survive_a_load_history_too_large_to_broadcast(warehouse, tmp_path):
+    load(warehouse, {"a.csv": [GOOD]})
+    upload(tmp_path / "landing" / "b.csv", [f"line {number}" for number in range(2, 500)])
+    in_many_splits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "1000"}
+    with settings(in_many_splits), warehouse.transaction() as transaction:
+        load_folder(transaction, str(tmp_path / "landing"))
+    assert values(warehouse.read(QUARANTINE), "line_no", "raw_line") == [(n, f"line {n}") for n in range(2, 500)]
+
+
+def test_files_loaded_long_ago_are_not_opened_again(warehouse, tmp_path):
+    landing, suffixes = tmp_path / "landing", [".csv", ".csv.gz"]
+    upload(landing / "new.csv", [GOOD])
+    (landing / "old.csv.gz").write_text("Made up so that unpacking it would fail.")
+    os.utime(landing / "old.csv.gz", (0, 1000))
+    with warehouse.transaction() as transaction:
+        append_bookings(transaction, bookings({"source_file": "old.csv.gz"}))
+        assert load_folder(transaction, str(landing), suffixes) == 1
+        assert load_folder(transaction, str(landing), suffixes) == 0
+
+
 def test_a_line_is_reloaded_once_when_all_its_fields_are_fixed(warehouse):
     load(warehouse, {"a.csv": [FIXABLE, FIXABLE, BROKEN, GOOD]})
     submitted = [(2, "user_id", " U7 "), (2, "quantity", "2x"), (2, "quantity", "2"), (3, "quantity", "2")]

@@ -24,7 +24,7 @@ LATER = date(2026, 5, 31)
 
 @pytest.fixture(scope="module")
 def caught_up_and_rebuilt(spark, messy_dir, tmp_path_factory) -> tuple[Snapshot, Snapshot]:
-    """The facts follow the feed in three steps, and all other tables take in the same changes in one."""
+    """The facts and their dimensions follow the feed in three steps, and all other tables take it in at once."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
     build_from_bookings(warehouse, messy_dir, REPORTING_DATE)
     feed = read_input(spark, messy_dir, "booking_changes")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from foyer.functions.keys import surrogate_key
-from foyer.functions.numbers import RATING, mean
+from foyer.functions.numbers import MONEY, RATING, as_total, ratio
 from foyer.functions.text import is_filled
-from foyer.operators.frames import Distinct, project, summarize
+from foyer.operators.frames import Distinct, aggregate, project, with_distinct_counts
 
 COORDINATE = "decimal(10,6)"
 
@@ -19,6 +19,17 @@ TEXT_ATTRIBUTES = {
     "pricing_tier": "venue_pricing_tier",
 }
 
+# List: the raw column whose labels it names.
+LISTS = {"seating_sections": "seating_section", "venue_categories": "booking_category"}
+
+# Mean: its raw column and its type.
+MEANS = {
+    "latitude": ("latitude", COORDINATE),
+    "longitude": ("longitude", COORDINATE),
+    "venue_rating": ("rating", RATING),
+    "avg_booking_value": ("total_amount", MONEY),
+}
+
 # A venue supports a pass benefit once it has granted that discount.
 PASS_SUPPORT = {
     "supports_pass_dining": "pass_dining_voucher",
@@ -32,25 +43,31 @@ def dim_venue(bookings: DataFrame) -> DataFrame:
 
     Where a venue's rows disagree on an attribute, the greatest value wins.
     """
-    venues = summarize(
-        bookings.where(is_filled("venue_id")),
+    rows = bookings.where(is_filled("venue_id"))
+    described = aggregate(
+        _descriptions(rows),
         ["venue_id"],
-        **{name: f"max(trim({source}))" for name, source in TEXT_ATTRIBUTES.items()},
+        **{name: f"max(trim({column}))" for name, column in TEXT_ATTRIBUTES.items()},
+        # Each set is no larger than the text it becomes.
+        **{name: f"array_join(sort_array(collect_set(trim({column}))), ', ')" for name, column in LISTS.items()},
+        **{
+            name: ratio(f"cast(sum({column}_sum) AS decimal(24,6))", f"sum({column}_count)", result)
+            for name, (column, result) in MEANS.items()
+        },
+        **{name: f"bool_or({name})" for name in PASS_SUPPORT},
         venue_capacity="max(venue_capacity)",
+        first_booking_date="min(first_booking_date)",
+        last_booking_date="max(last_booking_date)",
+        total_revenue=as_total("sum(total_amount_sum)"),
+    )
+    venues = with_distinct_counts(
+        described,
+        rows,
+        ["venue_id"],
         total_screens=Distinct("screen_number"),
-        seating_sections=_vocabulary("seating_section"),
-        venue_categories=_vocabulary("booking_category"),
-        latitude=mean("latitude", COORDINATE),
-        longitude=mean("longitude", COORDINATE),
-        venue_rating=mean("rating", RATING),
         total_reviews=Distinct("booking_id", "rating IS NOT NULL"),
-        **{name: f"count_if({discount} > 0) > 0" for name, discount in PASS_SUPPORT.items()},
         total_bookings=Distinct("booking_id"),
         unique_customers=Distinct("user_id"),
-        first_booking_date="min(booking_date)",
-        last_booking_date="max(booking_date)",
-        total_revenue="sum(total_amount)",
-        avg_booking_value=mean("total_amount"),
     )
     return venues.selectExpr(f"{surrogate_key('venue_id')} AS venue_key", "*")
 
@@ -61,6 +78,14 @@ def venue_keys(bookings: DataFrame) -> DataFrame:
     return project(ids, "venue_id", venue_key=surrogate_key("venue_id"))
 
 
-def _vocabulary(column: str) -> str:
-    """Aggregate: the distinct labels in order. The set is never larger than the text it becomes."""
-    return f"array_join(sort_array(collect_set(trim({column}))), ', ')"
+def _descriptions(rows: DataFrame) -> DataFrame:
+    """Merge the rows that describe a venue in the same words, as Spark can aggregate text only by sorting."""
+    return aggregate(
+        rows,
+        ["venue_id", *TEXT_ATTRIBUTES.values(), *LISTS.values()],
+        **{f"{column}_{total}": f"{total}({column})" for column, _ in MEANS.values() for total in ("sum", "count")},
+        **{name: f"count_if({discount} > 0) > 0" for name, discount in PASS_SUPPORT.items()},
+        venue_capacity="max(venue_capacity)",
+        first_booking_date="min(booking_date)",
+        last_booking_date="max(booking_date)",
+    )

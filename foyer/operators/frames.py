@@ -59,6 +59,17 @@ def distinct_counts(rows: DataFrame, keys: Sequence[str], column: str, /, **cond
     return aggregate(values, keys, **{name: f"count_if({name})" for name in conditions})
 
 
+def with_distinct_counts(totals: DataFrame, rows: DataFrame, keys: Sequence[str], /, **counts: Distinct) -> DataFrame:
+    """Add exact distinct counts over `rows` to `totals`, which has one row per never-null key."""
+    conditions: dict[str, dict[str, str]] = defaultdict(dict)
+    for name, count in counts.items():
+        conditions[count.column][name] = count.where
+    joined = totals
+    for column, wanted in conditions.items():
+        joined = joined.join(distinct_counts(rows, keys, column, **wanted).hint("merge"), list(keys), "left")
+    return project(joined, *totals.columns, **{name: f"coalesce({name}, 0)" for name in counts})
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str | Distinct) -> DataFrame:
     """Like `aggregate`, for never-null keys and a mix of plain measures with many exact distinct counts.
 
@@ -67,13 +78,6 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str | Distinc
     alike, join without a shuffle. Each pass reads its own columns of `rows`, which should therefore be a scan
     rather than the result of a large join.
     """
-    conditions: dict[str, dict[str, str]] = defaultdict(dict)
-    for name, measure in measures.items():
-        if isinstance(measure, Distinct):
-            conditions[measure.column][name] = measure.where
-    plain = {name: measure for name, measure in measures.items() if not isinstance(measure, Distinct)}
-
-    result = aggregate(rows, keys, **plain)
-    for column, wanted in conditions.items():
-        result = result.join(distinct_counts(rows, keys, column, **wanted).hint("merge"), list(keys), "left")
-    return project(result, *keys, **{name: name if name in plain else f"coalesce({name}, 0)" for name in measures})
+    counts = {name: measure for name, measure in measures.items() if isinstance(measure, Distinct)}
+    totals = aggregate(rows, keys, **{name: measure for name, measure in measures.items() if name not in counts})
+    return with_distinct_counts(totals, rows, keys, **counts).selectExpr(*keys, *measures)

@@ -1,16 +1,21 @@
 -- Each surrogate key is stood in for by the business key that determines it.
 -- with: dim_date, dim_customer, dim_movie, dim_venue, fact_bookings, fact_benefit_redemption
-WITH keys(table_name, key_column, key) AS (
-    SELECT 'dim_date', 'date_key', full_date::VARCHAR FROM dim_date
-    UNION ALL SELECT 'dim_customer', unnest(['customer_key', 'customer_id']), customer_id FROM dim_customer
-    UNION ALL SELECT 'dim_movie', unnest(['movie_key', 'movie_id']), movie_id FROM dim_movie
-    UNION ALL SELECT 'dim_venue', unnest(['venue_key', 'venue_id']), venue_id FROM dim_venue
-    UNION ALL SELECT 'fact_bookings', 'booking_id', booking_id FROM fact_bookings
-    UNION ALL SELECT 'fact_pass_subscription', 'subscription_key', subscription_id FROM fact_pass_subscription
-    UNION ALL SELECT 'fact_benefit_redemption', 'redemption_key', booking_id || '|' || benefit_category
+WITH keys(table_name, key_columns, copies) AS (
+    SELECT 'dim_date', ['date_key'], map_values(histogram(full_date)) FROM dim_date
+    UNION ALL SELECT 'dim_customer', ['customer_key', 'customer_id'], map_values(histogram(customer_id))
+              FROM dim_customer
+    UNION ALL SELECT 'dim_movie', ['movie_key', 'movie_id'], map_values(histogram(movie_id)) FROM dim_movie
+    UNION ALL SELECT 'dim_venue', ['venue_key', 'venue_id'], map_values(histogram(venue_id)) FROM dim_venue
+    UNION ALL SELECT 'fact_bookings', ['booking_id'], map_values(histogram(booking_id)) FROM fact_bookings
+    UNION ALL SELECT 'fact_pass_subscription', ['subscription_key'], map_values(histogram(subscription_id))
+              FROM fact_pass_subscription
+    UNION ALL SELECT 'fact_benefit_redemption', ['redemption_key'],
+                     map_values(histogram(booking_id || '|' || benefit_category))
               FROM fact_benefit_redemption
 )
-SELECT table_name, key_column, count(*) AS row_count, count(DISTINCT key) FILTER (copies > 1) AS repeated_keys,
-       count(*) - count(DISTINCT key) AS surplus_rows
-FROM (SELECT *, count(*) OVER (PARTITION BY table_name, key_column, key) AS copies FROM keys)
-GROUP BY table_name, key_column
+SELECT table_name, unnest(key_columns) AS key_column, row_count, repeated_keys, row_count - key_count AS surplus_rows
+FROM (
+    SELECT *, ifnull(list_sum(copies), 0)::BIGINT AS row_count, ifnull(len(copies), 0) AS key_count,
+           ifnull(len([n FOR n IN copies IF n > 1]), 0) AS repeated_keys
+    FROM keys
+)

@@ -7,7 +7,7 @@ from foyer.sources.landing import numbered_lines, read_uploads
 from tests.support.checks import settings, values
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
+def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks_and_their_results_are_lost(spark, tmp_path):
     texts = [f"line {number}" * (number % 4) for number in range(1, 2001)]
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("\n".join(texts) + "\n")
@@ -16,6 +16,9 @@ def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_p
         uploads = read_uploads(spark, str(tmp_path))
         assert uploads.select("split_start").distinct().count() > 5
         with numbered_lines(uploads) as lines:
+            # As if every executor had been lost with what it had cached.
+            for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+                blocks.unpersist(True)
             assert values(lines, "source_file", "line_no", "raw_line") == [
                 (name, number, text) for name in ("a.csv", "b.csv") for number, text in enumerate(texts, start=1)
             ]

@@ -15,7 +15,7 @@ from foyer.operators.records import CSV_SUFFIXES, list_errors
 from foyer.plans import builds, loading
 from foyer.plans.freshness import refresh_due
 from foyer.plans.lookups import store_lookups
-from foyer.plans.refresh import Mode, refresh_tables
+from foyer.plans.refresh import Mode, folders_in_use, refresh_tables
 from foyer.plans.tables import TABLES
 from foyer.plans.views import register_views
 from foyer.queries.catalog import JOBS
@@ -113,7 +113,7 @@ def compact(args: argparse.Namespace) -> None:
     with _warehouse(args).transaction() as transaction:
         for table in args.tables:
             transaction.compact(table)
-    print(*sorted(transaction.folders()), sep="\n")
+    print(*sorted(folders_in_use(transaction)), sep="\n")
 
 
 def query(args: argparse.Namespace) -> None:

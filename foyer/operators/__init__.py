@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and change no table."""
+"""Transformations from DataFrames to DataFrames. They know no paths and change no table.
+
+Most only declare a plan. Those that need an intermediate result several times, or need to know its size, compute it
+when called and keep it in shared scratch storage.
+"""

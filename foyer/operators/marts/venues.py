@@ -36,7 +36,7 @@ COUNTED = {
 
 VENUE_DAY = ("venue_id", "booking_date")
 VENUE_DAY_INPUTS = """
-    booked_venue_id booking_date booking_month booking_id customer_id is_cancelled quantity total_amount rating
+    booking_date booking_month booked_venue_id booking_id customer_id is_cancelled quantity total_amount rating
     venue_capacity
 """.split()
 

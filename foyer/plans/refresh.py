@@ -20,8 +20,8 @@ from foyer.sources.warehouse import Snapshot, Transaction, stamped
 
 logger = logging.getLogger(__name__)
 
-# Changes to this share of the raw rows touch nearly every customer, venue and day, so that a rebuild costs less.
-REBUILD_SHARE = 0.25
+# Changes to this share of the raw rows touch the customers, venues and days of most others, so a rebuild costs less.
+REBUILD_SHARE = 0.05
 
 
 class Mode(StrEnum):
@@ -105,6 +105,12 @@ def staleness(snapshot: Snapshot, name: str, as_of: date) -> Staleness:
     )
 
 
+def folders_in_use(snapshot: Snapshot) -> set[str]:
+    """The folders that hold the tables now, and those that the next refreshes will compare them with."""
+    refreshed_in = {last["version"] for last in snapshot.marks.get(REFRESHES, {}).values()}
+    return snapshot.folders().union(*(snapshot.earlier(version).folders() for version in refreshed_in))
+
+
 def _derived_inputs(name: str, kept: Collection[str]) -> list[str]:
     """The derived tables that one is made from: those it needs, and those it prefers if they are `kept`."""
     arguments = TABLES[name].arguments

@@ -55,7 +55,7 @@ class StoredTable:
 
     @property
     def version(self) -> int:
-        """The commit that last wrote the table."""
+        """The commit that last changed the table."""
         return self.writes[-1].version
 
 
@@ -144,9 +144,14 @@ class Transaction(Snapshot):
         return self._add(name, rows, is_patch=True, removed=None if clear is None else clear.select(*key).distinct())
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as one folder of evenly sized files."""
-        partition_by = self.tables[name].partition_by
-        self.replace(name, self.read(name).hint("rebalance", *partition_by), partition_by)
+        """Rewrite a table as one folder. Its rows, and so its version, stay the same.
+
+        Each file holds a range of the key, or else of the first column, so that scans can go on skipping files.
+        """
+        table, rows = self.tables[name], self.read(name)
+        # The hash lets the range of a hot key be split.
+        ranges = rows.repartitionByRange(*table.partition_by, *(table.key or rows.columns[:1]), F.hash(*rows.columns))
+        table.writes = [Write(self._write(name, ranges, table.partition_by), table.version)]
 
     def serialize(self) -> str:
         """The content of the commit file."""

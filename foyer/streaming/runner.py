@@ -1,5 +1,6 @@
 """Apply every micro-batch of a stream to a warehouse exactly once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foyer.sources.warehouse import Transaction, Warehouse
 
+logger = logging.getLogger(__name__)
+
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
 
@@ -39,17 +42,18 @@ def start_feed_stream(
 ) -> StreamingQuery:
     """Like `start_stream` for the change feed, whose batches must appear whole and in ascending `batch_no`.
 
-    A micro-batch holds one or more of them. Batches that were applied before are dropped, even if they come again in
+    A micro-batch holds one or more of them. Batches that were applied before are skipped, even if they come again in
     new files, and `apply` is not called when nothing is left.
     """
 
     def apply_new_batches(transaction: Transaction, batch: DataFrame) -> None:
         consumed = transaction.marks.setdefault("feed_batches", {})
-        if name in consumed:
-            batch = batch.where(f"batch_no > {consumed[name]}")
-        newest = batch.selectExpr("max(batch_no)").first()[0]
+        is_new = f"batch_no > {consumed[name]}" if name in consumed else "true"
+        newest, repeated = batch.selectExpr(f"max(batch_no) FILTER (WHERE {is_new})", f"count_if(NOT {is_new})").first()
+        if repeated:
+            logger.warning("Skipped %d changes of batches up to %d, which were applied", repeated, consumed[name])
         if newest is not None:
-            apply(transaction, batch)
+            apply(transaction, batch.where(is_new))
             consumed[name] = newest
 
     return start_stream(changes, warehouse, name, apply_new_batches, every)

@@ -1,6 +1,8 @@
 """Tables that catch up with changes must equal tables built anew."""
 
+import shutil
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +11,7 @@ from foyer.plans import freshness, names
 from foyer.plans.builds import build_from_bookings
 from foyer.plans.lookups import store_calendar, store_plans, update_plan_prices
 from foyer.plans.raw import append_bookings, apply_changes
-from foyer.plans.refresh import Mode, refresh_tables
+from foyer.plans.refresh import Mode, folders_in_use, refresh_tables
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.queries.statements import expected_sql
@@ -75,9 +77,9 @@ def test_unchanged_facts_gain_and_lose_their_venue_even_when_keys_are_too_many_t
 
 
 def test_a_small_change_writes_only_its_keys_and_a_large_one_rebuilds(warehouse):
-    start(warehouse, [{"user_id": f"U{number}"} for number in range(8)], [names.CUSTOMERS])
+    start(warehouse, [{"user_id": f"U{number}"} for number in range(40)], [names.CUSTOMERS])
     assert refresh(warehouse, names.CUSTOMERS) == []
-    for new_ids, mode, written in (([20], Mode.INCREMENTAL, 1), (range(30, 40), Mode.FULL, 8)):
+    for new_ids, mode, written in (([50], Mode.INCREMENTAL, 1), (range(60, 70), Mode.FULL, 40)):
         with warehouse.transaction() as transaction:
             append_bookings(transaction, bookings(*[{"row_id": row_id} for row_id in new_ids]).coalesce(1))
             (done,) = refresh_tables(transaction, REPORTING_DATE, [names.CUSTOMERS])
@@ -96,6 +98,23 @@ def test_a_new_price_or_an_outside_write_leads_to_a_rebuild(warehouse):
     assert values(warehouse.read(names.SUBSCRIPTIONS), "pass_revenue") == ["150.00"]
 
 
+def test_a_refresh_stays_incremental_after_compaction_and_expiry(warehouse):
+    start(warehouse, [{"venue_id": " V2"}], [names.FACTS])
+    with warehouse.transaction() as transaction:
+        append_bookings(transaction, bookings({"row_id": 2, "venue_id": "V2"}))
+        transaction.compact(names.RAW)
+        transaction.compact(names.FACTS)
+    expired = set(map(str, Path(warehouse.root).glob("[!_]*/*"))) - folders_in_use(warehouse.snapshot())
+    assert expired
+    for folder in expired:
+        shutil.rmtree(folder)
+
+    with warehouse.transaction() as transaction:
+        (done,) = refresh_tables(transaction, REPORTING_DATE, [names.FACTS], Mode.INCREMENTAL)
+    assert done.mode is Mode.INCREMENTAL
+    assert values(warehouse.read(names.FACTS), "venue_id") == ["V2", "V2"]
+
+
 def test_an_unknown_table_is_named(warehouse):
     with pytest.raises(ValueError, match="dim_unicorn"):
         refresh(warehouse, "dim_unicorn")
@@ -104,10 +123,10 @@ def test_an_unknown_table_is_named(warehouse):
 def test_each_table_is_refreshed_as_late_as_its_target_lag_allows(warehouse, monkeypatch):
     tables = [names.MOVIES, names.REVENUE_DAY_TOTALS, names.REVENUE_DAILY]
     monkeypatch.setattr(freshness, "TABLES", {name: TABLES[name] for name in tables})
-    start(warehouse, [{}] * 8, tables)
+    start(warehouse, [{}] * 40, tables)
     noon = datetime(2026, 4, 15, 12)
     with warehouse.transaction() as transaction:
-        append_bookings(transaction, bookings({"row_id": 9}), changed_at=noon + timedelta(minutes=2))
+        append_bookings(transaction, bookings({"row_id": 50}), changed_at=noon + timedelta(minutes=2))
     for minute in range(5, 65, 5):
         with warehouse.transaction() as transaction:
             freshness.refresh_due(transaction, noon + timedelta(minutes=minute))

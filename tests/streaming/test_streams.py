@@ -104,13 +104,14 @@ def test_a_delivery_reaches_raw_table_and_marts_together_or_not_at_all(warehouse
     ]
 
 
-def test_a_feed_batch_that_comes_again_does_not_undo_later_ones(warehouse, deliver):
+def test_a_feed_batch_that_comes_again_does_not_undo_later_ones(warehouse, deliver, caplog):
     with warehouse.transaction() as transaction:
         append_bookings(transaction, bookings({"venue_capacity": 10}))
     larger = raw_row(2, venue_capacity=99)
     for batch_no, action, capacity in ((1, "INSERT", 99), (2, "DELETE", 10), (1, "INSERT", 10)):
         deliver(follow_changes, BOOKING_CHANGES, [change(batch_no, batch_no, action, larger)], tables=[names.VENUES])
         assert values(warehouse.read(names.VENUES), "venue_capacity") == [capacity]
+    assert "Skipped 1 changes" in caplog.text
 
 
 def test_the_first_batch_that_names_a_new_customer_decides(warehouse, deliver):

@@ -48,6 +48,10 @@ CATEGORY_DETAILS = {
 # The bill that a dining voucher needs if the catalogue names none.
 DEFAULT_MINIMUM_BILL = 250
 
+# An ordinary pass has one salt; every further hundred redemptions go to the next, starting over after the last.
+USES_PER_SALT, SALTS = 100, 4096
+
+HOLDER_COLUMNS = ("subscription_id", "subscription_key", "pass_plan_key", "start_date", "end_date")
 STORED_COLUMNS = """
     redemption_key redemption_id row_id booking_id subscription_key subscription_id holder_id customer_key customer_id
     venue_key pass_plan_key benefit_type_key redemption_date_key redemption_date redemption_time booking_category
@@ -111,14 +115,12 @@ def fact_benefit_redemption(facts: DataFrame, subscriptions: DataFrame, benefit_
     `facts` must carry the dimension keys. Repeating a shared pass's redemptions per holder is the grain of this
     table; no other job builds these pairs.
     """
-    numbered = number_by_date(redemptions(facts), ["subscription_id", "benefit_category"], "usage_sequence")
+    redeemed = redemptions(facts)
+    numbered = number_by_date(redeemed, ["subscription_id", "benefit_category"], "usage_sequence")
     purchases = aggregate(subscriptions.where("customer_id IS NOT NULL"), ["customer_id"], passes_bought="count(*)")
-    holders = subscriptions.selectExpr(
-        "subscription_id", "subscription_key", "pass_plan_key", "start_date", "end_date", "customer_id AS holder_id"
-    )
     rows = lookup(with_benefit_details(numbered, benefit_types), purchases, ["customer_id"])
     rows = project(
-        lookup(rows, holders, ["subscription_id"], how="inner"),
+        _per_holder(rows, subscriptions, aggregate(redeemed, ["subscription_id"], uses="count(*)")),
         "*",
         redemption_key=surrogate_key("booking_id", "benefit_category"),
         redemption_date="booking_date",
@@ -134,3 +136,19 @@ def fact_benefit_redemption(facts: DataFrame, subscriptions: DataFrame, benefit_
         is_repeat_pass_buyer=holds("passes_bought > 1"),
     )
     return rows.selectExpr(*STORED_COLUMNS)
+
+
+def _per_holder(numbered: DataFrame, subscriptions: DataFrame, uses: DataFrame) -> DataFrame:
+    """Join each redemption to the holders of its pass.
+
+    Adaptive execution judges skew by a join's input, but here it is the output that grows. So a busy pass is salted
+    by its sequence numbers, and its holders are copied to each salt that it reaches.
+    """
+    holders = project(
+        subscriptions.join(uses, "subscription_id"),
+        *HOLDER_COLUMNS,
+        holder_id="customer_id",
+        salt=f"explode(sequence(0, least(uses div {USES_PER_SALT}, {SALTS - 1})))",
+    )
+    salted = project(numbered, "*", salt=f"(usage_sequence div {USES_PER_SALT}) % {SALTS}")
+    return lookup(salted, holders, ["subscription_id", "salt"], how="inner")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from foyer.functions.conditions import first_label
-from foyer.functions.numbers import add_amounts
+from foyer.functions.numbers import add_amounts, as_total
 from foyer.functions.text import quoted
 from foyer.operators.dimensions.passes import with_current_plan
 from foyer.operators.facts.bookings import pass_rows
@@ -21,13 +21,8 @@ logger = logging.getLogger(__name__)
 
 EXAMPLES_SHOWN = 3
 
-# Dimension: when a fact row fails to find its member there.
-ORPHANS = {
-    "customer": "customer_key IS NULL",
-    "venue": "venue_key IS NULL",
-    "date": "booking_date_key IS NULL",
-    "movie": "movie_id IS NOT NULL AND movie_key IS NULL",
-}
+# Dimension: the column of the facts that holds its key. Titles have none, and are looked up by their id.
+DIMENSION_KEYS = {"customer": "customer_key", "venue": "venue_key", "date": "booking_date_key"}
 
 # Violation: for each benefit that it applies to, when a use commits it. Unknown values break no rule.
 PASS_RULES = {
@@ -119,13 +114,20 @@ def shared_passes(facts: DataFrame) -> DataFrame:
 
 def orphaned_facts(facts: DataFrame, movies: DataFrame) -> DataFrame:
     """Per dimension and month, the rows and revenue of the keyed `facts` that find no member."""
-    counted = {
-        name: f"struct({quoted(name)} AS dimension_name, count_if({orphaned}) AS orphan_rows, "
-        f"sum(total_amount) FILTER (WHERE {orphaned}) AS orphan_amount)"
-        for name, orphaned in ORPHANS.items()
-    }
-    rows = lookup(facts, movies.select("movie_id", "movie_key"), ["movie_id"])
-    months = aggregate(rows, ["booking_month"], fact_rows="count(*)", orphans=f"array({', '.join(counted.values())})")
+    lacking = [f"{key} IS NULL AS lacks_{name}" for name, key in DIMENSION_KEYS.items()]
+    groups = aggregate(facts, ["booking_month", "movie_id", *lacking], size="count(*)", amount="sum(total_amount)")
+    groups = lookup(groups, movies.select("movie_id", "movie_key"), ["movie_id"])
+    counted = ", ".join(
+        f"struct({quoted(name)} AS dimension_name, sum(size) FILTER (WHERE lacks_{name}) AS orphan_rows, "
+        f"{as_total(f'sum(amount) FILTER (WHERE lacks_{name})')} AS orphan_amount)"
+        for name in [*DIMENSION_KEYS, "movie"]
+    )
+    months = aggregate(
+        project(groups, "*", lacks_movie="movie_id IS NOT NULL AND movie_key IS NULL"),
+        ["booking_month"],
+        fact_rows="sum(size)",
+        orphans=f"array({counted})",
+    )
     found = months.selectExpr("*", "inline(orphans)").where("orphan_rows > 0")
     return found.select("dimension_name", "booking_month", "orphan_rows", "orphan_amount", "fact_rows")
 

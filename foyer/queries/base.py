@@ -10,7 +10,7 @@ from foyer.operators.dimensions.calendar import calendar_days, dim_date
 from foyer.operators.dimensions.customers import dim_customer
 from foyer.operators.dimensions.movies import dim_movie
 from foyer.operators.dimensions.venues import dim_venue
-from foyer.operators.facts.bookings import clean_bookings, with_dimension_keys
+from foyer.operators.facts.bookings import clean_bookings, fact_bookings
 from foyer.sources.inputs import read_input
 from foyer.sources.scratch import scratch_folder
 from foyer.sources.warehouse import Warehouse
@@ -73,8 +73,8 @@ class Star:
 
     @cached_property
     def keyed_facts(self) -> DataFrame:
-        """The booking facts with their dimension keys."""
-        return with_dimension_keys(self.facts, self.customers, self.venues, self.days)
+        """The booking facts with their dimension keys. Asking for them resolves the distinct ids at once."""
+        return fact_bookings(self.bookings, self.customers, self.venues, self.days)
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str | None) -> Warehouse:

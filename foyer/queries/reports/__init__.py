@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.dimensions.calendar import CALENDAR_START
+from foyer.operators.dimensions.customers import customer_keys
 from foyer.operators.facts.subscriptions import subscriptions
 from foyer.operators.marts.cohorts import customer_cohorts
 from foyer.operators.marts.customers import customer_metrics
@@ -62,7 +63,7 @@ def genre_audience_appeal(spark: SparkSession, data_dir: str) -> DataFrame:
 def pass_revenue_and_subscribers(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Total pass revenue, subscribers, and the share of customers with a pass."""
     star = Star(spark, data_dir)
-    return passes.revenue_and_subscribers(subscriptions(star.facts, star.plans, as_of), star.customers)
+    return passes.revenue_and_subscribers(subscriptions(star.facts, star.plans, as_of), customer_keys(star.bookings))
 
 
 def pass_adoption_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def with_pass(**more):
     return {"pass_subscription_id": "P1", **more}
 
 
+def redemption_facts(uses):
+    keyed = project(uses, "*", customer_key="0L", venue_key="0L", booking_date_key="0")
+    return fact_benefit_redemption(keyed, subscriptions(uses, plans(), TODAY), catalogue())
+
+
 def test_keys_come_from_the_current_dimension_rows_without_a_shuffle(spark):
     customers = spark.sql("""
         VALUES ('U1', xxhash64('U1'), true), ('U2', 6L, false), ('U2', 7L, true)
@@ -94,10 +99,8 @@ def test_a_shared_pass_repeats_each_redemption_for_each_holder():
         with_pass(pass_ticket_discount=90),
         {"pass_subscription_id": "P2"},
     )
-    keyed = project(uses, "*", customer_key="0L", venue_key="0L", booking_date_key="0")
-    redeemed = fact_benefit_redemption(keyed, subscriptions(uses, plans(), TODAY), catalogue())
     shown = ("usage_sequence", "holder_id", "days_into_pass", "redemption_within_validity", "is_repeat_pass_buyer")
-    assert values(redeemed, *shown) == [
+    assert values(redemption_facts(uses), *shown) == [
         (1, "U1", 0, True, True),
         (1, "U2", -10, False, True),
         (2, "U1", 10, True, False),
@@ -105,6 +108,16 @@ def test_a_shared_pass_repeats_each_redemption_for_each_holder():
     ]
 
 
+def test_salting_a_busy_pass_loses_and_doubles_nothing(monkeypatch):
+    monkeypatch.setattr("foyer.operators.facts.redemptions.USES_PER_SALT", 2)
+    monkeypatch.setattr("foyer.operators.facts.redemptions.SALTS", 3)
+    used = [(f"P{uses}", number) for uses in (2, 4, 9) for number in range(1, uses + 1)]
+    rows = [{"pass_subscription_id": name, "user_id": f"U{n % 2}", "pass_snack_discount": 5} for name, n in used]
+    assert values(redemption_facts(facts(*rows)), "subscription_id", "usage_sequence", "holder_id") == [
+        (name, number, holder) for name, number in used for holder in ("U0", "U1")
+    ]
+
+
 def test_resent_rows_are_told_from_conflicting_ones():
     raw = bookings(
         {"booking_id": "B1", "total_amount": 10},

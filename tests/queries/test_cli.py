@@ -46,7 +46,9 @@ def test_from_uploads_to_sql(foyer, warehouse, messy_dir, tmp_path):
     write_parquet(tmp_path / "quarantine_fixes.parquet", QUARANTINE_FIXES, [fix | {"submitted_at": "2025-04-01"}])
     foyer("remediate", "--inputs", tmp_path, *at)
     foyer("load-lookups", "--inputs", messy_dir, *at)
-    assert foyer("compact", names.RAW, *at).count(f"/{names.RAW}/") == 1
+    # Of three folders and the compacted one, that and the folder that the build read are still in use.
+    assert foyer("compact", names.RAW, *at).count(f"/{names.RAW}/") == 2
+    assert len(warehouse.snapshot().tables[names.RAW].writes) == 1
 
     statement = "SELECT concat_ws(' ', lifetime_revenue, total_bookings, loyalty_tier(0, 5)) FROM customer_metrics"
     # The mart may lag by 25 minutes, so only a refresh on demand takes in the new rows at once.

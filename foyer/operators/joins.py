@@ -45,9 +45,13 @@ class KeySet(NamedTuple):
     at_most: int
 
     @classmethod
-    def of(cls, keys: DataFrame) -> "KeySet":
-        """Count the keys."""
-        return cls(keys, keys.count())
+    def of(cls, keys: DataFrame, at_most: int | None = None) -> "KeySet":
+        """Count the keys unless a bound is known. If they seem too many to broadcast, count them without repeats."""
+        at_most = keys.count() if at_most is None else at_most
+        if at_most <= MAX_BROADCAST_KEYS:
+            return cls(keys, at_most)
+        distinct = keys.distinct()
+        return cls(distinct, distinct.count())
 
     def pick(self, rows: DataFrame, /, **expressions: str) -> DataFrame:
         """The rows with one of the keys. `expressions` give the key columns that `rows` have in another form.
@@ -58,11 +62,28 @@ class KeySet(NamedTuple):
         key = {column: expressions.get(column, column) for column in self.keys.columns}
         if self.at_most <= MAX_BROADCAST_KEYS:
             return _join(rows, F.broadcast(self.keys), key, "left_semi")
-        word, bits = _fingerprint(list(key))
-        sieve = aggregate(self.keys, [f"{word} AS _word"], _bits=f"bit_or({bits})")
-        word, bits = _fingerprint(list(key.values()))
-        likely = rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
-        return _join(likely, self.keys.distinct(), key, "left_semi")
+        return _join(_sift(rows, self.keys, key, "left_semi"), self.keys.distinct(), key, "left_semi")
+
+
+def drop_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], at_most: int, where: str) -> DataFrame:
+    """Drop from `rows`, which are too large to shuffle, those whose key is in a row of `table` that meets `where`.
+
+    `table` has `at_most` rows. If they are too many to broadcast, `rows` are read twice instead: those that a Bloom
+    filter rules out go straight to the result, and only the others are shuffled for the join.
+    """
+    key = {column: column for column in keys}
+    if at_most <= MAX_BROADCAST_KEYS:
+        return _join(rows, F.broadcast(table), key, "left_anti", where)
+    checked = _join(_sift(rows, table, key, "left_semi"), table, key, "left_anti", where)
+    return _sift(rows, table, key, "left_anti").union(checked)
+
+
+def _sift(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    """Semi or anti join `rows` with a Bloom filter of the table's keys."""
+    word, bits = _fingerprint(list(keys))
+    sieve = aggregate(table, [f"{word} AS _word"], _bits=f"bit_or({bits})")
+    word, bits = _fingerprint(list(keys.values()))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)
 
 
 def _fingerprint(key: Sequence[str]) -> tuple[str, str]:
@@ -72,10 +93,12 @@ def _fingerprint(key: Sequence[str]) -> tuple[str, str]:
     return f"pmod(xxhash64({values}), {SIEVE_WORDS})", bits
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
-    brought = [column for column in table.columns if column not in keys] if how in ("left", "inner") else []
-    other = table.selectExpr(*[f"{key} AS {_other(key)}" for key in keys], *brought)
-    return rows.join(other, F.expr(" AND ".join(f"{sql} <=> {_other(key)}" for key, sql in keys.items())), how)
+def _join(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str, *conditions: str) -> DataFrame:
+    needs_values = conditions or how in ("left", "inner")
+    values = [column for column in table.columns if column not in keys] if needs_values else []
+    other = table.selectExpr(*[f"{key} AS {_other(key)}" for key in keys], *values)
+    same_key = [f"{sql} <=> {_other(key)}" for key, sql in keys.items()]
+    return rows.join(other, F.expr(" AND ".join([*same_key, *conditions])), how)
 
 
 def _other(key: str) -> str:

@@ -91,7 +91,7 @@ class Changes:
 
     def touched(self, *key: str) -> KeySet:
         """The values of a key that the changed rows had or have."""
-        return KeySet(self.images.select(*key).dropna(), self.most_images)
+        return KeySet.of(self.images.select(*key).dropna(), self.most_images)
 
     def counted(self, keys: DataFrame) -> KeySet:
         """Keys that were found in other tables, so that their number has to be counted."""

@@ -54,7 +54,7 @@ def by_title_and_audience(changes: Changes, build: Build) -> Update:
     """Recompute the titles of the changed rows, and those seen by customers whose gender, age group or city changed."""
     profiles = changes.before_and_after(CUSTOMERS, changes.touched("customer_id"))
     reprofiled = _in_only_one(*profiles, ["customer_id", *movies.AUDIENCE]).select("customer_id")
-    seen = changes.now.rows_of(BOOKING_ROWS, KeySet(reprofiled, 2 * changes.most_images))
+    seen = changes.now.rows_of(BOOKING_ROWS, KeySet.of(reprofiled, 2 * changes.most_images))
     return _recompute(changes, build, _touched_or_in(changes, seen, "movie_title"), [BOOKING_ROWS, MOVIES])
 
 
@@ -88,7 +88,7 @@ def booking_facts(changes: Changes, _: Build) -> Update:
     rows = with_dimension_keys(clean_bookings(written), customers, venues, changes.now[CALENDAR])
 
     flipped = project(_in_only_one(earlier_venues, venues, ["venue_id"]), booked_venue_id="venue_id")
-    stranded = without(changes.now.rows_of(FACTS, KeySet(flipped, changes.most_images)), changed.keys, ["row_id"])
+    stranded = without(changes.now.rows_of(FACTS, KeySet.of(flipped, changes.most_images)), changed.keys, ["row_id"])
     # Such rows are rare. A pass over three columns finds their days, and only those are read in full.
     days = Days.of(stranded)
     if days.dates:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foyer.functions.dates import in_utc
 from foyer.operators.frames import RowFilter, aggregate, all_rows, project
+from foyer.operators.joins import drop_matches
 from foyer.sources.folders import Folder
 
 # Patches are applied when a table is read. Beyond this many, the table is rewritten as one folder.
@@ -34,11 +35,14 @@ def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
 
 
 class Write(NamedTuple):
-    """A folder of a table and the commit that added it. A patch's keys outdate the earlier rows with those keys."""
+    """A folder of a table and the commit that added it.
+
+    `patch_rows` is the size of a patch, whose keys outdate the earlier rows with those keys, and 0 for other folders.
+    """
 
     folder: str
     version: int
-    is_patch: bool = False
+    patch_rows: int = 0
 
 
 @dataclass
@@ -79,11 +83,10 @@ class Snapshot:
         table = self.tables[name]
         writes = [write for write in table.writes if write.version > since]
         rows = only(self._scan(table, writes).where(f"{REMOVED} IS NOT TRUE"))
-        if patches := [write for write in writes if write.is_patch]:
+        if patches := [write for write in writes if write.patch_rows]:
             patched = aggregate(self._scan(table, patches), table.key, last_patch=f"max({WRITE_NO})")
-            same_key = " AND ".join(f"stored.{column} <=> patched.{column}" for column in table.key)
-            outdated = F.expr(f"{same_key} AND coalesce({WRITE_NO}, 0) < last_patch")
-            rows = rows.alias("stored").join(patched.alias("patched"), outdated, "left_anti")
+            most_keys = sum(patch.patch_rows for patch in patches)
+            rows = drop_matches(rows, patched, table.key, most_keys, where=f"coalesce({WRITE_NO}, 0) < last_patch")
         return rows.drop(WRITE_NO, REMOVED)
 
     def earlier(self, version: int) -> "Snapshot":
@@ -137,7 +140,7 @@ class Transaction(Snapshot):
         """
         if name not in self.tables:
             return self.replace(name, rows)
-        patches = sum(write.is_patch for write in self.tables[name].writes)
+        patches = sum(write.patch_rows > 0 for write in self.tables[name].writes)
         if patches >= MAX_PATCHES or (patches and self.tables[name].key != list(key)):
             self.compact(name)
         self.tables[name].key = list(key)
@@ -164,9 +167,10 @@ class Transaction(Snapshot):
             raise ValueError(f"The rows do not match the columns of {name}: {sorted(mismatch)}")
         if removed is not None:
             rows = rows.unionByName(removed.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
-        folder = self._write(name, rows.withColumn(WRITE_NO, F.lit(len(table.writes))))
-        table.writes.append(Write(folder, self.version, is_patch))
-        return self._scan(table, table.writes[-1:]).where(f"{REMOVED} IS NOT TRUE").drop(WRITE_NO, REMOVED)
+        write = Write(self._write(name, rows.withColumn(WRITE_NO, F.lit(len(table.writes)))), self.version)
+        written = self._scan(table, [write])
+        table.writes.append(write._replace(patch_rows=written.count()) if is_patch else write)
+        return written.where(f"{REMOVED} IS NOT TRUE").drop(WRITE_NO, REMOVED)
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{self.version:010d}-{uuid4().hex[:12]}"

@@ -67,7 +67,7 @@ def keep_venue_daily_metrics(warehouse: Warehouse, bookings_dir: str, every: str
         arrived = transaction.append(rows_table, facts.sortWithinPartitions("booking_date"))
         if LIVE_VENUE_DAYS in transaction.tables:
             touched = KeySet.of(project(arrived, "booking_date", venue_id="booked_venue_id"))
-            their_venues = KeySet(touched.keys.select("venue_id"), touched.at_most)
+            their_venues = KeySet.of(touched.keys.select("venue_id"), touched.at_most)
             changed = venues.changed_venue_days(
                 transaction.read(LIVE_VENUE_DAYS, only=their_venues.pick),
                 touched.pick(transaction.read(rows_table, only=Days.of(arrived).pick), venue_id="booked_venue_id"),

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from foyer.sources import warehouse as warehouse_module
 from foyer.sources.scratch import materialize, shared_folder
 from foyer.sources.warehouse import Warehouse
 from tests.support.checks import values
@@ -57,8 +56,9 @@ def test_only_a_change_makes_a_commit(spark, warehouse):
         assert Warehouse(spark, warehouse.root).latest_version() == number
 
 
-@pytest.mark.parametrize("partition_by", [[], ["score"]])
-def test_merges_replace_and_remove_by_key(warehouse, partition_by):
+@pytest.mark.parametrize(("partition_by", "broadcast_limit"), [([], 100), (["score"], 100), ([], 0)])
+def test_merges_replace_and_remove_by_key(warehouse, monkeypatch, partition_by, broadcast_limit):
+    monkeypatch.setattr("foyer.operators.joins.MAX_BROADCAST_KEYS", broadcast_limit)
     with warehouse.transaction() as transaction:
         transaction.replace("scores", scores(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), partition_by)
         transaction.merge("scores", scores(("a", 3), (None, 3)), ["team"], clear=scores(("a", 0), ("b", 0)))
@@ -72,7 +72,7 @@ def test_merges_replace_and_remove_by_key(warehouse, partition_by):
 
 
 def test_many_patches_or_a_new_key_compact_the_table(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr("foyer.sources.warehouse.MAX_PATCHES", 2)
     with warehouse.transaction() as transaction:
         for score in range(4):
             transaction.merge("scores", scores(("a", score), (f"team {score}", score)), ["team"])

@@ -17,9 +17,10 @@ from foyer.streaming.runner import start_feed_stream, start_stream
 
 
 def insert_new_customers(warehouse: Warehouse, feed_dir: str, every: str | None = None) -> StreamingQuery:
-    """Add the customers of the change feed that `load_customers` or earlier batches have not brought.
+    """Insert the customers of the change feed that the versioned dimension does not have yet.
 
-    Stored rows never change. Each run notes how many it inserted in the table `customer_loads`.
+    The dimension must have had its initial load. Stored rows never change, and each run notes how many it inserted
+    in the table `customer_loads`.
     """
 
     def insert(transaction: Transaction, changes: DataFrame) -> None:
@@ -34,9 +35,10 @@ def insert_new_customers(warehouse: Warehouse, feed_dir: str, every: str | None
 def merge_customer_versions(
     warehouse: Warehouse, feed_dir: str, tracked: Mapping[str, str] = history.HOME_CITY, every: str | None = None
 ) -> StreamingQuery:
-    """Like `insert_new_customers`, and start a new version when a tracked attribute changes.
+    """Merge the change feed into the versioned dimension, starting a new version when a customer moves.
 
-    The old version expires in the same commit, so no reader sees two current ones.
+    The dimension must have had its initial load. The old version expires in the same commit, so no reader sees two
+    current ones. `tracked` can name other attributes than the city.
     """
 
     def merge(transaction: Transaction, changes: DataFrame) -> None:
@@ -50,7 +52,7 @@ def merge_customer_versions(
 def keep_customer_history(
     warehouse: Warehouse, bookings_dir: str, tracked: Mapping[str, str] = history.HOME_CITY, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table `customer_history` equal to a backfill over all raw rows that have arrived below `bookings_dir`.
+    """Keep the customer history equal to a backfill over all raw rows that have arrived, however late.
 
     A late row can split, merge and renumber versions, so the history of each customer in a delivery is derived anew
     from their booking days, which are kept in a narrow table.

@@ -19,7 +19,7 @@ from foyer.streaming.runner import start_stream
 def ingest_files(
     warehouse: Warehouse, landing_dir: str, suffixes: Sequence[str] = CSV_SUFFIXES, every: str | None = None
 ) -> StreamingQuery:
-    """Load every CSV file that arrives below `landing_dir` once, into the raw table and the quarantine."""
+    """Load every CSV file that arrives in the landing folder once, into the raw table and the quarantine."""
     return files_to_marts(warehouse, landing_dir, tables=(), suffixes=suffixes, every=every)
 
 
@@ -32,7 +32,7 @@ def files_to_marts(
     suffixes: Sequence[str] = CSV_SUFFIXES,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Like `ingest_files`, and carry each delivery through dimensions and facts into the marts in the same commit.
+    """Load every arriving CSV file once, and carry it through dimensions and facts into the marts in one commit.
 
     New customers, venues and titles enter their dimensions before the facts look up their keys. The warehouse must
     hold the lookup tables. Without `as_of`, each delivery reports on the day it is processed.

@@ -1,5 +1,7 @@
 """Open the warehouse to SQL."""
 
+from foyer.functions.dates import utc_now
+from foyer.operators import quarantine
 from foyer.operators.governance import ENGINEER, analyst_bookings, as_seen_by
 from foyer.plans import names
 from foyer.sources.warehouse import Snapshot
@@ -9,7 +11,8 @@ def register_views(snapshot: Snapshot, role: str) -> None:
     """Make the tables that `role` may read temporary views under their own names, masked for that role.
 
     Engineers get every table. Other roles get the dimensions, the marts, and `bookings` in the form of the export
-    for analysts; the facts would give single amounts away, and the quarantine whole lines.
+    for analysts; the facts would give single amounts away, and the quarantine whole lines. The four views that
+    monitor the quarantine hold no personal data, and are open to all.
     """
     for name in snapshot.tables:
         if role == ENGINEER or name in names.DIMENSIONS or name in names.MARTS:
@@ -18,3 +21,10 @@ def register_views(snapshot: Snapshot, role: str) -> None:
             analyst_bookings(snapshot.read(name)).createOrReplaceTempView(name)
         else:
             snapshot.spark.catalog.dropTempView(name)
+
+    if names.QUARANTINE in snapshot.tables:
+        entries = snapshot.read(names.QUARANTINE)
+        quarantine.summary(entries).createOrReplaceTempView("quarantine_summary")
+        quarantine.top_errors(entries).createOrReplaceTempView("quarantine_top_errors")
+        quarantine.by_file(entries).createOrReplaceTempView("quarantine_by_file")
+        quarantine.aging(entries, utc_now().date()).createOrReplaceTempView("quarantine_aging")

@@ -121,7 +121,10 @@ class Transaction(Snapshot):
         return self.read(name)
 
     def adopt(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Start a table as a copy of existing Parquet data without copying the files, which stay untouched."""
+        """Start a table as a copy of existing Parquet data without copying the files.
+
+        They are never written to, and nobody else may change them until `compact` has given the table its own.
+        """
         columns = dict(self.spark.read.schema(schema).parquet(path).dtypes)
         base = Write(Folder(self.spark, path).uri(), self.version)
         self.tables[name] = StoredTable(columns, [base], list(partition_by))

@@ -34,6 +34,42 @@ def test_stored_table_equals_its_statement(built, sample_dir, table):
     assert stored.groupBy(*TABLES[table].key).count().where("count > 1").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("table", "part"),
+    [
+        (names.SUBSCRIPTIONS, "pass_subscription_usage"),
+        (names.SUBSCRIPTIONS, "pass_subscription_engagement"),
+        (names.REDEMPTIONS, "redemption_benefit_details"),
+        (names.VENUE_PERFORMANCE, "venue_satisfaction"),
+        (names.PASS_PERFORMANCE, "pass_performance_segments"),
+        (names.PASS_PERFORMANCE, "pass_performance_timing"),
+        (names.PASS_PERFORMANCE, "pass_performance_bookings"),
+        (names.PASS_DAILY, "pass_daily_discounts"),
+        (names.PASS_DAILY, "pass_daily_comparison"),
+    ],
+)
+def test_stored_table_holds_the_parts_that_have_jobs_of_their_own(built, sample_dir, table, part):
+    expected = run_sql(expected_sql(part), sample_dir)
+    # The redemption facts repeat their details per holder.
+    assert_same_rows(built.read(table).select(*expected.column_names).distinct(), expected)
+
+
+@pytest.mark.parametrize(
+    ("table", "dimension", "key"),
+    [
+        (names.FACTS, names.CUSTOMERS, ["customer_key", "customer_id"]),
+        (names.FACTS, names.VENUES, ["venue_key", "venue_id"]),
+        (names.SUBSCRIPTIONS, names.CUSTOMERS, ["customer_key", "customer_id"]),
+        (names.REDEMPTIONS, names.SUBSCRIPTIONS, ["subscription_key", "subscription_id", "pass_plan_key"]),
+        (names.REDEMPTIONS, names.VENUES, ["venue_key"]),
+    ],
+)
+def test_stored_keys_lead_to_their_rows(built, table, dimension, key):
+    keys = built.read(table).select(*key).dropna("all")
+    assert not keys.isEmpty()
+    assert keys.join(built.read(dimension), key, "anti").isEmpty()
+
+
 @pytest.mark.parametrize("table", TABLES)
 def test_plan_stays_in_the_jvm_and_spread_over_the_cluster(built, table):
     plan = plan_of(TABLES[table].build(Inputs(built.snapshot(), REPORTING_DATE)))

@@ -39,6 +39,7 @@ def test_from_uploads_to_sql(foyer, warehouse, messy_dir, tmp_path):
     upload(landing / "2025/03/a.csv", [line(total_amount="100"), line(booking_id="B2", total_amount="twenty")])
     assert "BAD_NUMBER" in foyer("check-files", landing)
     assert "100.00" in foyer("build", landing, "--inputs", messy_dir, *at, *today)
+    assert "BAD_NUMBER" in foyer("sql", "SELECT * FROM quarantine_top_errors", *at)
 
     (landing / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{line(booking_id='B3', total_amount='3')}".encode()))
     foyer("stream", "files", landing, "--suffixes", ".csv", ".csv.gz", *at)

@@ -28,7 +28,7 @@ CHARACTER_CLASSES = (
 # Varied strings that are no secrets.
 ALLOW_LIST = (
     r"^[A-Z/_+-]++$",  # words in capitals
-    r"^(?:[A-Z]?[a-z]{2,}+|[/_+-][0-9]*+)++$",  # words, identifiers and paths
+    r"^(?:[A-Z]?[a-z]{2}(?:[a-z]++[0-9]{0,2})?|[/_+-][0-9]*+)++$",  # words, identifiers and paths
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^[0-9]++$",  # numbers
     r"^sha(?:1|256|384|512)-",  # published integrity hashes

@@ -27,7 +27,9 @@ def loyalty_tier(lifetime_value: str, bookings: str) -> str:
 def age_in_years(age_text: str) -> str:
     """An age as partners send it ('31', ' 25.6') in whole years; null for anything that is no plain number."""
     age = f"trim({age_text})"
-    return f"if({is_plain_number(age)}, try_cast({age} AS decimal(38,0)), NULL)"
+    # Of a number too long for a decimal, only the sign matters.
+    years = f"coalesce(try_cast({age} AS decimal(38,0)), if(startswith({age}, '-'), -1E37BD, 1E37BD))"
+    return f"if({is_plain_number(age)}, {years}, NULL)"
 
 
 def age_group(years: str) -> str:

@@ -11,8 +11,6 @@ from foyer.functions.text import text_array
 from foyer.operators.dimensions.calendar import calendar_days
 from foyer.operators.frames import aggregate, assign, project
 
-# Whole weeks, so that every weekday has the same weight in the history.
-HISTORY_WEEKS = 52
 # A week's weight in the current level halves with every four weeks of age.
 HALF_LIFE_WEEKS = 4
 # Until a line has about this many bookings, the weekly pattern of the whole business outweighs its own.
@@ -23,12 +21,13 @@ BASELINE_DAYS = 30
 def revenue_forecast(facts: DataFrame, cutoff: date, horizon_days: int = 28) -> DataFrame:
     """The days after `cutoff` with their forecast, their actual revenue and the 30-day average as a baseline.
 
-    The forecast is a smoothed weekly level times the weekday's share of a week, both estimated from the rows through
-    `cutoff`. The facts are reduced to one row per line and day first, so the windows hold about a thousand rows.
+    The forecast is a smoothed weekly level times the weekday's share of a week, both estimated from all rows through
+    `cutoff`. The facts are reduced to one row per line and day first, so the windows hold a thousand rows per year.
     """
-    start, end = cutoff - timedelta(weeks=HISTORY_WEEKS, days=-1), cutoff + timedelta(days=horizon_days)
+    (first_booking,) = facts.selectExpr("min(booking_date)").first()
+    start, end = min(first_booking or cutoff, cutoff - timedelta(days=6)), cutoff + timedelta(days=horizon_days)
     key = ["booking_category", "booking_date"]
-    rows = assign(facts.where(f"booking_date BETWEEN {day(start)} AND {day(end)}"), booking_category=BUSINESS_LINE)
+    rows = assign(facts.where(f"booking_date <= {day(end)}"), booking_category=BUSINESS_LINE)
     totals = aggregate(rows, key, revenue="sum(total_amount)", size="count(*)")
     every_day = project(
         calendar_days(facts.sparkSession, start, end),
@@ -44,8 +43,8 @@ def revenue_forecast(facts: DataFrame, cutoff: date, horizon_days: int = 28) ->
         days,
         "*",
         daily_level=float_ratio(_past(f"{weight} * revenue", line), _past(weight, line)),
-        own_share=float_ratio(_past("revenue", line, "day_of_week"), _past("revenue", line)),
-        pooled_share=f"coalesce({float_ratio(_past('revenue', 'day_of_week'), _past('revenue'))}, 1 / 7)",
+        own_share=_weekday_share(line),
+        pooled_share=f"coalesce({_weekday_share()}, 1 / 7)",
         history_rows=_past("size", line),
         recent_revenue=_past(f"if(age < {BASELINE_DAYS}, revenue, 0)", line),
     )
@@ -60,6 +59,12 @@ def revenue_forecast(facts: DataFrame, cutoff: date, horizon_days: int = 28) ->
     )
 
 
+def _weekday_share(*partition_by: str) -> str:
+    """Window expression: the weekday's mean revenue as a share of a mean week's."""
+    weekday = float_ratio(_past("revenue", *partition_by, "day_of_week"), _past("1", *partition_by, "day_of_week"))
+    return float_ratio(weekday, f"7 * {float_ratio(_past('revenue', *partition_by), _past('1', *partition_by))}")
+
+
 def _past(value: str, *partition_by: str) -> str:
     """Window expression: the sum of `value` over the days through the cutoff."""
     partition = f"PARTITION BY {', '.join(partition_by)}" if partition_by else ""

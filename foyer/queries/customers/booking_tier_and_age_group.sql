@@ -1,8 +1,9 @@
 -- with: raw_rows AS profile_source, customer_rows
 SELECT row_id, customer_id, booking_date, bookings_so_far,
-       ['Bronze', 'Silver', 'Gold', 'Platinum'][
-           greatest(tier_by_value, 1 + len([step FOR step IN [5, 10, 20] IF bookings_so_far >= step]))
-       ] AS loyalty_tier,
+       CASE WHEN user_lifetime_value >= 50000 OR bookings_so_far >= 20 THEN 'Platinum'
+            WHEN user_lifetime_value >= 25000 OR bookings_so_far >= 10 THEN 'Gold'
+            WHEN user_lifetime_value >= 10000 OR bookings_so_far >= 5 THEN 'Silver'
+            ELSE 'Bronze' END AS loyalty_tier,
        age_group
 FROM (
     SELECT *, count(DISTINCT booking_id) OVER (PARTITION BY customer_id ORDER BY booking_date) AS bookings_so_far

@@ -2,9 +2,10 @@
 SELECT source.batch_no, customer_id, customer_name, customer_email, customer_phone, customer_gender,
        try_cast(years AS INT) AS age, age_group, customer_city, user_state, user_country, user_signup_date,
        user_segment,
-       ['Bronze', 'Silver', 'Gold', 'Platinum'][
-           greatest(tier_by_value, 1 + len([step FOR step IN [5, 10, 20] IF batch_bookings >= step]))
-       ] AS loyalty_tier,
+       CASE WHEN user_lifetime_value >= 50000 OR batch_bookings >= 20 THEN 'Platinum'
+            WHEN user_lifetime_value >= 25000 OR batch_bookings >= 10 THEN 'Gold'
+            WHEN user_lifetime_value >= 10000 OR batch_bookings >= 5 THEN 'Silver'
+            ELSE 'Bronze' END AS loyalty_tier,
        user_lifetime_value, preferred_category, passes_shown > 0 AS has_pass_subscription, batch_bookings,
        booking_date, source_file
 FROM (

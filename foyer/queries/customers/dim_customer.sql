@@ -2,9 +2,10 @@
 -- with: raw_rows AS profile_source, customer_rows
 SELECT customer_id, customer_name, customer_email, customer_phone, customer_gender, try_cast(years AS INT) AS age,
        age_group, customer_city, user_state, user_country, user_signup_date, user_segment,
-       ['Bronze', 'Silver', 'Gold', 'Platinum'][
-           greatest(tier_by_value, 1 + len([step FOR step IN [5, 10, 20] IF booked >= step]))
-       ] AS loyalty_tier,
+       CASE WHEN user_lifetime_value >= 50000 OR booked >= 20 THEN 'Platinum'
+            WHEN user_lifetime_value >= 25000 OR booked >= 10 THEN 'Gold'
+            WHEN user_lifetime_value >= 10000 OR booked >= 5 THEN 'Silver'
+            ELSE 'Bronze' END AS loyalty_tier,
        user_lifetime_value, preferred_category, passes_shown > 0 AS has_pass_subscription, 1 AS version_number,
        first_day AS effective_date, DATE '9999-12-31' AS expiry_date, true AS is_current,
        'INITIAL_LOAD' AS change_reason, source_file

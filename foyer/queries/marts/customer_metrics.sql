@@ -23,9 +23,8 @@ JOIN (
                AS cancellation_rate_pct,
            avg(rating) AS avg_rating_given,
            count(DISTINCT booking_id) FILTER (rating IS NOT NULL) AS bookings_with_reviews,
-           ['Churned', 'Dormant', 'At Risk', 'Active'][
-               1 + len([days FOR days IN [180, 90, 30] IF days_since_last_booking <= days])
-           ] AS customer_status
+           CASE WHEN days_since_last_booking <= 30 THEN 'Active' WHEN days_since_last_booking <= 90 THEN 'At Risk'
+                WHEN days_since_last_booking <= 180 THEN 'Dormant' ELSE 'Churned' END AS customer_status
     FROM (SELECT customer_id FROM dim_customer) LEFT JOIN booking_rows USING (customer_id)
     GROUP BY customer_id
 ) m USING (customer_id)

@@ -53,6 +53,8 @@ def test_either_value_or_bookings_reach_a_tier(value, bookings, tier):
         ("+45", "36-45"),
         ("55", "46-55"),
         ("56", "56+"),
+        ("9" * 39, "56+"),
+        ("-" + "9" * 39, "Under 18"),
         ("n/a", "Unknown"),
         ("2e1", "Unknown"),
         ("30\t", "Unknown"),

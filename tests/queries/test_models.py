@@ -104,6 +104,11 @@ def test_forecast_knows_nothing_of_the_future(spark, made_up_dir):
     assert_same_rows(revenue_forecast(other_future, FORECAST_CUTOFF), predicted)
 
 
+def test_forecast_learns_from_bookings_of_any_age():
+    old = facts({"booking_date": FORECAST_CUTOFF - timedelta(weeks=100), "total_amount": 100})
+    assert values(revenue_forecast(old, FORECAST_CUTOFF), "count_if(forecast_revenue > 0)") == [4]
+
+
 def test_baseline_spreads_thirty_days_of_revenue_and_counts_empty_days():
     amounts = {"2026-02-16": 999, "2026-02-17": 40, "2026-03-18": 20, "2026-03-19": 7}
     rows = facts(*[{"booking_date": day, "total_amount": amount} for day, amount in amounts.items()])

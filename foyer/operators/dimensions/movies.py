@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from foyer.functions.categories import CINEMA_CATEGORIES
 from foyer.functions.keys import surrogate_key
-from foyer.functions.numbers import ratio
+from foyer.functions.numbers import as_total, ratio
 from foyer.functions.text import is_filled, one_of
-from foyer.operators.frames import Distinct, project, summarize
+from foyer.operators.frames import Distinct, aggregate, project, with_distinct_counts
 
 # Text attribute: the raw column it comes from.
 TEXT_ATTRIBUTES = {
@@ -23,16 +23,26 @@ TEXT_ATTRIBUTES = {
 def dim_movie(bookings: DataFrame) -> DataFrame:
     """One row per title sold at the cinema. Where a title's rows disagree on an attribute, the greatest value wins."""
     screenings = bookings.where(f"{one_of('trim(booking_category)', CINEMA_CATEGORIES)} AND {is_filled('event_name')}")
-    movies = summarize(
-        project(screenings, "*", movie_title="trim(event_name)"),
-        ["movie_title"],
-        **{name: f"max(trim({source}))" for name, source in TEXT_ATTRIBUTES.items()},
+    rows, title = project(screenings, "*", movie_title="trim(event_name)"), ["movie_title"]
+    # Spark can aggregate text only by sorting, so rows that describe a title in the same words are merged first.
+    descriptions = aggregate(
+        rows,
+        [*title, *TEXT_ATTRIBUTES.values()],
         duration_minutes="max(duration_minutes)",
-        total_bookings=Distinct("booking_id"),
         first_booking_date="min(booking_date)",
         last_booking_date="max(booking_date)",
-        total_revenue="sum(total_amount)",
+        revenue="sum(total_amount)",
+    )
+    described = aggregate(
+        descriptions,
+        title,
+        **{name: f"max(trim({source}))" for name, source in TEXT_ATTRIBUTES.items()},
+        duration_minutes="max(duration_minutes)",
+        first_booking_date="min(first_booking_date)",
+        last_booking_date="max(last_booking_date)",
+        total_revenue=as_total("sum(revenue)"),
     )
+    movies = with_distinct_counts(described, rows, title, total_bookings=Distinct("booking_id"))
     return project(
         movies,
         f"{surrogate_key('movie_title')} AS movie_key",

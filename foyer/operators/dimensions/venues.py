@@ -59,12 +59,12 @@ def dim_venue(bookings: DataFrame) -> DataFrame:
         first_booking_date="min(first_booking_date)",
         last_booking_date="max(last_booking_date)",
         total_revenue=as_total("sum(total_amount_sum)"),
+        total_screens="count(DISTINCT screen_number)",
     )
     venues = with_distinct_counts(
         described,
         rows,
         ["venue_id"],
-        total_screens=Distinct("screen_number"),
         total_reviews=Distinct("booking_id", "rating IS NOT NULL"),
         total_bookings=Distinct("booking_id"),
         unique_customers=Distinct("user_id"),
@@ -82,7 +82,7 @@ def _descriptions(rows: DataFrame) -> DataFrame:
     """Merge the rows that describe a venue in the same words, as Spark can aggregate text only by sorting."""
     return aggregate(
         rows,
-        ["venue_id", *TEXT_ATTRIBUTES.values(), *LISTS.values()],
+        ["venue_id", "screen_number", *TEXT_ATTRIBUTES.values(), *LISTS.values()],
         **{f"{column}_{total}": f"{total}({column})" for column, _ in MEANS.values() for total in ("sum", "count")},
         **{name: f"count_if({discount} > 0) > 0" for name, discount in PASS_SUPPORT.items()},
         venue_capacity="max(venue_capacity)",

@@ -13,9 +13,7 @@ from foyer.functions.dates import utc_now
 from foyer.operators.governance import ANALYST, ROLES
 from foyer.operators.records import CSV_SUFFIXES, list_errors
 from foyer.plans import builds, loading
-from foyer.plans.freshness import refresh_due
-from foyer.plans.lookups import store_lookups
-from foyer.plans.refresh import Mode, folders_in_use, refresh_tables
+from foyer.plans.refresh import maintain_tables
 from foyer.plans.tables import TABLES
 from foyer.plans.views import register_views
 from foyer.queries.catalog import JOBS
@@ -41,8 +39,7 @@ WAREHOUSE = {"dest": "warehouse_dir", "metavar": "DIR", "help": "the warehouse f
 INPUTS = {"required": True, "metavar": "DIR", "help": "the folder of input tables"}
 AS_OF = {"type": date.fromisoformat, "metavar": "DATE", "help": "the reporting date"}
 SUFFIXES = {"nargs": "+", "metavar": "ENDING", "help": "the endings of finished uploads, such as .csv .csv.gz"}
-SOME_TABLES = {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "refresh only these tables"}
-MODE = {"type": Mode, "choices": list(Mode), "help": "how to refresh them"}
+SOME_TABLES = {"nargs": "+", "choices": TABLES, "metavar": "TABLE", "help": "the derived tables to keep"}
 OUTPUT = {"metavar": "DIR", "help": "write the whole result to this new Parquet folder instead of showing its start"}
 
 
@@ -66,9 +63,8 @@ def check_files(args: argparse.Namespace) -> None:
 
 
 def load_lookups(args: argparse.Namespace) -> None:
-    """Store the calendar, the pass plans and the benefit catalogue anew."""
-    with _warehouse(args).transaction() as transaction:
-        store_lookups(transaction, args.inputs)
+    """Store the calendar, the pass plans and the benefit catalogue anew, and rebuild what depends on them."""
+    builds.reload_lookups(_warehouse(args), args.inputs, args.as_of)
 
 
 def build(args: argparse.Namespace) -> None:
@@ -85,20 +81,25 @@ def rebuild(args: argparse.Namespace) -> None:
 def stream(args: argparse.Namespace) -> None:
     """Take in what has arrived in a folder since the stream last ran."""
     start = STREAMS[args.stream]
-    options = _options_for(start, args, ["as_of", "tables", "mode", "suffixes", "every"])
+    options = _options_for(start, args, ["as_of", "tables", "versioned", "suffixes", "every"])
     start(_warehouse(args), args.source, **options).awaitTermination()
 
 
+def prepare_feed(args: argparse.Namespace) -> None:
+    """Build tables that are to follow the change feed, without keeping a copy of the raw table."""
+    builds.prepare_for_feed(_warehouse(args), args.inputs, args.as_of, args.tables)
+
+
 def refresh(args: argparse.Namespace) -> None:
-    """Bring tables up to date now, together with those they are made from."""
+    """Move all tables to a reporting date, and build any of the named ones that the warehouse lacks."""
     with _warehouse(args).transaction() as transaction:
-        refresh_tables(transaction, args.as_of, args.tables, args.mode)
+        maintain_tables(transaction, args.as_of, args.tables)
 
 
 def keep_fresh(args: argparse.Namespace) -> None:
-    """Refresh the tables that would otherwise miss their freshness target. Meant to be run every five minutes."""
-    with _warehouse(args).transaction() as transaction:
-        refresh_due(transaction, utc_now(), args.as_of)
+    """Follow the change feed until stopped, as often as the tables' freshness targets demand."""
+    warehouse = _warehouse(args)
+    feed.follow_within_targets(warehouse, args.source, every=feed.target_interval(warehouse)).awaitTermination()
 
 
 def remediate(args: argparse.Namespace) -> None:
@@ -108,12 +109,9 @@ def remediate(args: argparse.Namespace) -> None:
     outcome.groupBy("resolved").count().show()
 
 
-def compact(args: argparse.Namespace) -> None:
-    """Rewrite tables as single folders, and print the folders that the warehouse still reads."""
-    with _warehouse(args).transaction() as transaction:
-        for table in args.tables:
-            transaction.compact(table)
-    print(*sorted(folders_in_use(transaction)), sep="\n")
+def list_folders(args: argparse.Namespace) -> None:
+    """Print the folders that the warehouse reads. Its other table folders can be expired."""
+    print(*sorted(_warehouse(args).snapshot().folders()), sep="\n")
 
 
 def query(args: argparse.Namespace) -> None:
@@ -151,7 +149,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--suffixes", default=CSV_SUFFIXES, **SUFFIXES)
     options.add_argument("--output", **OUTPUT)
 
-    command("load-lookups", load_lookups).add_argument("--inputs", **INPUTS)
+    options = command("load-lookups", load_lookups)
+    options.add_argument("--inputs", **INPUTS)
+    options.add_argument("--as-of", default=utc_now().date(), **AS_OF)
 
     options = command("build", build)
     options.add_argument("landing", help="the folder that files are uploaded to")
@@ -168,18 +168,22 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("source", help="the folder to watch")
     options.add_argument("--every", metavar="INTERVAL", help="keep running at this interval, such as '5 minutes'")
     options.add_argument("--tables", **SOME_TABLES)
-    options.add_argument("--mode", **MODE)
+    options.add_argument("--versioned", action="store_true", default=None, help="keep a customer version per move")
     options.add_argument("--as-of", **AS_OF)
     options.add_argument("--suffixes", **SUFFIXES)
 
-    options = command("refresh", refresh)
+    options = command("prepare-feed", prepare_feed)
+    options.add_argument("--inputs", **INPUTS)
     options.add_argument("--tables", default=TABLES, **SOME_TABLES)
-    options.add_argument("--mode", default=Mode.AUTO, **MODE)
     options.add_argument("--as-of", default=utc_now().date(), **AS_OF)
 
-    command("keep-fresh", keep_fresh).add_argument("--as-of", **AS_OF)
+    options = command("refresh", refresh)
+    options.add_argument("--tables", default=(), **SOME_TABLES)
+    options.add_argument("--as-of", default=utc_now().date(), **AS_OF)
+
+    command("keep-fresh", keep_fresh).add_argument("source", help="the folder of the change feed")
     command("remediate", remediate).add_argument("--inputs", **INPUTS)
-    command("compact", compact).add_argument("tables", nargs="*", metavar="TABLE")
+    command("folders", list_folders)
 
     options = command("sql", query)
     options.add_argument("statement")

@@ -1,6 +1,5 @@
 """Calendar arithmetic."""
 
-from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
 # Expiry date of a version that has no successor.
@@ -12,11 +11,6 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
-def among_days(value: str, days: Sequence[date]) -> str:
-    """Whether the date is one of `days`."""
-    return f"({value} IN ({', '.join(map(day, days))}))" if days else "false"
-
-
 def utc_now() -> datetime:
     """The current UTC time without a zone, like all times in the warehouse."""
     return datetime.now(UTC).replace(tzinfo=None)

@@ -1,12 +1,14 @@
 """Read the change feed of the raw table, and settle which of a booking's rows counts."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from foyer.functions.conditions import first_label
+from foyer.functions.conditions import first_label, holds
 from foyer.functions.numbers import add_amounts
 from foyer.functions.text import is_filled, quoted
 from foyer.operators.frames import aggregate, assign, project
-from foyer.operators.joins import KeySet
+from foyer.operators.joins import lookup, matching, without
 from foyer.operators.ordering import first_row
 from foyer.sources.schemas import BOOKING_FIELDS, RAW_COLUMNS
 
@@ -14,16 +16,30 @@ from foyer.sources.schemas import BOOKING_FIELDS, RAW_COLUMNS
 IS_INSERT = "(change_action = 'INSERT')"
 
 
+class Delta(NamedTuple):
+    """A change to the raw table: the stored rows with one of `row_ids` give way to `rows`, whose ids are among them."""
+
+    row_ids: DataFrame
+    rows: DataFrame
+
+
 def last_changes(changes: DataFrame) -> DataFrame:
     """The change that decides each row's state. A change that was delivered twice counts once."""
     return first_row(changes, ["row_id"], "batch_no DESC, change_id DESC")
 
 
+def unseen_changes(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The changes that are not among the `applied` (row_id, batch_no, change_id), with `superseded` by one of these."""
+    latest = aggregate(applied, ["row_id"], latest="max(struct(batch_no, change_id))")
+    unseen = lookup(without(changes, applied, ["change_id"]), latest, ["row_id"])
+    return project(unseen, "* EXCEPT (latest)", superseded=holds("latest > struct(batch_no, change_id)"))
+
+
 def net_delta(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     """What the feed comes down to: one INSERT, DELETE or UPDATE per row that ends up other than it began."""
     counts = aggregate(changes, ["row_id"], change_count="count(DISTINCT change_id)")
     # Picking the changed rows first keeps the unchanged bulk of the raw table out of the outer join's shuffle.
-    before = project(KeySet.of(changes.select("row_id")).pick(bookings), "*", existed="true")
+    before = project(matching(bookings, changes, ["row_id"]), "*", existed="true")
     pairs = last_changes(changes).alias("new").join(before.alias("old"), "row_id", "left")
     differing = ", ".join(f"if(new.{name} <=> old.{name}, NULL, {quoted(name)})" for name in BOOKING_FIELDS)
     compared = project(

@@ -64,13 +64,13 @@ def dim_customer(bookings: DataFrame) -> DataFrame:
         has_pass_subscription="bool_or(shows_pass)",
         bookings=Distinct("booking_id"),
     )
-    customers = _classified(latest.join(history.hint("merge"), "customer_id", "left"), "bookings")
+    customers = classified(latest.join(history.hint("merge"), "customer_id", "left"), "bookings")
     return first_versions(customers, "first_booking_date", INITIAL_LOAD)
 
 
-def customer_keys(bookings: DataFrame) -> DataFrame:
-    """Just the ids and keys of `dim_customer`."""
-    ids = customer_rows(bookings).select("customer_id").distinct()
+def customer_keys(facts: DataFrame) -> DataFrame:
+    """Just the ids and keys that `dim_customer` has for the customers of these facts."""
+    ids = facts.select("customer_id").dropna().distinct()
     return project(ids, "customer_id", customer_key=surrogate_key("customer_id"), is_current="true")
 
 
@@ -86,7 +86,7 @@ def stage_customers(changes: DataFrame) -> DataFrame:
     )
     latest = first_row(profiles, keys, "booking_date DESC, change_id DESC")
     counts = aggregate(rows, keys, batch_bookings="count(DISTINCT booking_id)")
-    staged = _classified(latest.join(counts.hint("merge"), keys), "batch_bookings")
+    staged = classified(latest.join(counts.hint("merge"), keys), "batch_bookings")
     return staged.selectExpr(*keys, *ATTRIBUTES, "batch_bookings", "booking_date")
 
 
@@ -96,25 +96,23 @@ def new_customers(dimension: DataFrame, staged: DataFrame) -> DataFrame:
     return first_versions(unseen, "booking_date", NEW_CUSTOMER)
 
 
-def first_versions(customers: DataFrame, effective_date: str, reason: str) -> DataFrame:
-    """Shape profiles as open version 1 rows of the dimension.
+def first_versions(customers: DataFrame, effective_date: str, reason: str, /, **overrides: str) -> DataFrame:
+    """Shape profiles as rows of the dimension, which are open and of version 1 unless `overrides` say otherwise.
 
     `customer_key` stays with a customer for good and is what facts carry; `customer_version_key` identifies the row.
     `last_booking_date` is what a later change is compared with to tell whether it comes late.
     """
-    return project(
-        customers,
-        f"{surrogate_key('customer_id')} AS customer_key",
-        "customer_id",
-        *ATTRIBUTES,
-        last_booking_date="booking_date",
-        customer_version_key=surrogate_key("customer_id", "1"),
-        version_number="1",
-        effective_date=effective_date,
-        expiry_date=OPEN_END,
-        is_current="true",
-        change_reason=quoted(reason),
-    )
+    version = {
+        "last_booking_date": "booking_date",
+        "customer_version_key": surrogate_key("customer_id", "1"),
+        "version_number": "1",
+        "effective_date": effective_date,
+        "expiry_date": OPEN_END,
+        "is_current": "true",
+        "change_reason": quoted(reason),
+    }
+    key = f"{surrogate_key('customer_id')} AS customer_key"
+    return project(customers, key, "customer_id", *ATTRIBUTES, **version | overrides)
 
 
 def current_customers(dimension: DataFrame, *columns: str) -> DataFrame:
@@ -122,22 +120,30 @@ def current_customers(dimension: DataFrame, *columns: str) -> DataFrame:
     return dimension.where("is_current").selectExpr("customer_id", *columns)
 
 
-def label_bookings(bookings: DataFrame) -> DataFrame:
-    """Give every raw row the tier and age group of its customer as of its date.
+def standing(rows: DataFrame, step: str) -> DataFrame:
+    """Per customer and value of the column `step`: `bookings_so_far`, and whether they have shown a pass by then.
 
-    The running count of bookings is taken over one row per customer and day, never over a customer's raw rows.
+    The running totals are taken over one row per customer and step, never over a customer's raw rows.
     """
+    key = ["customer_id", step]
+    # A null step comes before all others.
+    earliest = f"if(bool_or({step} IS NULL), NULL, min({step}))"
+    first_seen = aggregate(rows, ["customer_id", "booking_id"], **{step: earliest})
+    arrivals = project(rows, *key, "shows_pass", is_new="false").union(first_seen.selectExpr(*key, "false", "true"))
+    return project(
+        aggregate(arrivals, key, new_bookings="count_if(is_new)", passes="count_if(shows_pass)"),
+        *key,
+        bookings_so_far=running_total("new_bookings", ["customer_id"], step),
+        has_pass_subscription=f"{running_total('passes', ['customer_id'], step)} > 0",
+    )
+
+
+def label_bookings(bookings: DataFrame) -> DataFrame:
+    """Give every raw row the tier and age group of its customer as of its date."""
     register_customer_rules(bookings.sparkSession)
     rows, day = customer_rows(bookings), ["customer_id", "booking_date"]
-    first_seen = aggregate(rows, ["customer_id", "booking_id"], booking_date="min(booking_date)")
-    arrivals = project(first_seen, *day, is_new="true").union(project(rows, *day, is_new="false"))
-    so_far = project(
-        aggregate(arrivals, day, new_bookings="count_if(is_new)"),
-        *day,
-        bookings_so_far=running_total("new_bookings", ["customer_id"], "booking_date"),
-    )
     return project(
-        lookup(rows, so_far, day),
+        lookup(rows, standing(rows, "booking_date"), day),
         "row_id",
         *day,
         "bookings_so_far",
@@ -146,7 +152,8 @@ def label_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
-def _classified(profiles: DataFrame, bookings: str) -> DataFrame:
+def classified(profiles: DataFrame, bookings: str) -> DataFrame:
+    """Add age, age group and the tier that goes with the given number of bookings."""
     return project(
         project(profiles, "*", years=age_in_years("age_text")),
         "*",

@@ -11,23 +11,44 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 
 from foyer.functions.conditions import first_label
+from foyer.functions.customers import loyalty_tier
 from foyer.functions.dates import OPEN_END, day
 from foyer.functions.keys import surrogate_key
 from foyer.functions.numbers import float_mean
-from foyer.functions.text import quoted
-from foyer.operators.dimensions.customers import ATTRIBUTES, INITIAL_LOAD, NEW_CUSTOMER, customer_rows
-from foyer.operators.frames import aggregate, project
+from foyer.functions.text import quoted, text_array
+from foyer.operators.dimensions.customers import (
+    ATTRIBUTES,
+    INITIAL_LOAD,
+    NEW_CUSTOMER,
+    classified,
+    customer_rows,
+    first_versions,
+    standing,
+)
+from foyer.operators.frames import aggregate, assign, project
 from foyer.operators.joins import lookup
 from foyer.operators.ordering import first_row, over, running_total
 
 # Tracked attribute: the reason given to a version that its change starts. The first changed attribute names it.
 HOME_CITY = MappingProxyType({"customer_city": "CITY_CHANGED"})
-CITY_AND_SEGMENT = MappingProxyType({**HOME_CITY, "user_segment": "SEGMENT_CHANGED"})
+
+# From the lowest to the highest.
+SEGMENTS = ("New", "Regular", "VIP")
 
 CUSTOMER_DAY = ("customer_id", "booking_date")
 VERSION_KEY = ("customer_id", "version_number")
 BY_DATE = over(["customer_id"], "booking_date")
 BY_BATCH = over(["customer_id"], "batch_no")
+BY_VERSION = over(["customer_id"], "version_number")
+
+# The columns of a version that follow from its `number`, its `reason` and the day on which it `ends`, if it does.
+_NUMBERED_VERSION = {
+    "customer_version_key": surrogate_key("customer_id", "number"),
+    "version_number": "number",
+    "expiry_date": f"coalesce(ends, {OPEN_END})",
+    "is_current": "ends IS NULL",
+    "change_reason": "reason",
+}
 
 
 def statements(bookings: DataFrame, tracked: Mapping[str, str] = HOME_CITY) -> DataFrame:
@@ -64,13 +85,59 @@ def customer_history(bookings: DataFrame, tracked: Mapping[str, str] = HOME_CITY
     return version_history(customer_days(bookings, tracked), tracked)
 
 
-def merge_versions(current: DataFrame, staged: DataFrame, tracked: Mapping[str, str] = HOME_CITY) -> DataFrame:
+def segment_history(bookings: DataFrame) -> DataFrame:
+    """The history in which a change of segment starts a version too, with the segment before and the direction.
+
+    A change from or to an unknown segment has no direction. On the day of a move the segment names the reason, and
+    `city_changed` tells of the move.
+    """
+    versions = project(
+        customer_history(bookings, {"user_segment": "SEGMENT_CHANGED", **HOME_CITY}),
+        "*",
+        previous_segment=f"lag(user_segment) {BY_VERSION}",
+        city_changed=f"version_number > 1 AND customer_city IS DISTINCT FROM lag(customer_city) {BY_VERSION}",
+    )
+    now, before = (f"nullif(array_position({text_array(SEGMENTS)}, {of}_segment), 0)" for of in ("user", "previous"))
+    direction = first_label({"SEGMENT_UPGRADED": f"{now} > {before}", "SEGMENT_DOWNGRADED": f"{now} < {before}"})
+    return assign(versions, change_reason=f"coalesce({direction}, change_reason)")
+
+
+def versioned_customers(bookings: DataFrame) -> DataFrame:
+    """The customer dimension with one row per stay in a city, in the columns of `dim_customer`.
+
+    A version describes the customer as of its last booking day, so tier and pass flag carry over a move. Rows that
+    were loaded at the same time are ordered by file name, as uploads need not arrive in that order.
+    """
+    rows = customer_rows(bookings, "source_file AS file_name")
+    settled = first_row(rows, CUSTOMER_DAY, "loaded_at DESC, file_name DESC, row_id DESC")
+    days = _with_change_reason(settled.join(standing(rows, "booking_date"), list(CUSTOMER_DAY)), HOME_CITY)
+    days = project(
+        days,
+        "*",
+        number=f"int(count(change_reason) {BY_DATE})",
+        begins=f"max(if(change_reason IS NULL, NULL, booking_date)) {BY_DATE}",
+        reason=f"last(change_reason, true) {BY_DATE}",
+        ends=f"lead(booking_date) {BY_DATE}",
+        moves_on=f"lead(change_reason) {BY_DATE} IS NOT NULL",
+    )
+    last_days = classified(days.where("moves_on OR ends IS NULL"), "bookings_so_far")
+    return first_versions(last_days, "begins", INITIAL_LOAD, **_NUMBERED_VERSION)
+
+
+def merge_versions(
+    current: DataFrame, staged: DataFrame, booked: DataFrame, tracked: Mapping[str, str] = HOME_CITY
+) -> DataFrame:
     """The dimension rows to upsert by (customer_id, version_number) for any number of staged batches.
 
-    `current` holds the current versions of the staged customers. The outcome is that of merging the batches one
-    after the other. A staged row older than anything already seen of its customer is late and ignored, so that
-    published history never changes; `customer_history` is the way to take such rows into account.
+    `current` holds the current versions of the staged customers, and `booked` all their `customer_rows` so far, with
+    a null `batch_no` for those before the staged batches. A new version takes its tier and pass flag from these.
+
+    The outcome is that of merging the batches one after the other. A staged row older than anything already seen of
+    its customer is late and ignored, so that published history never changes; `customer_history` is the way to take
+    such rows into account.
     """
+    staged = staged.drop("has_pass_subscription").join(standing(booked, "batch_no"), ["customer_id", "batch_no"])
+    staged = assign(staged, loyalty_tier=loyalty_tier("user_lifetime_value", "bookings_so_far"))
     proposed = project(
         staged, "batch_no", "customer_id", *ATTRIBUTES, last_booking_date="booking_date", effective_date="booking_date"
     )
@@ -94,11 +161,7 @@ def merge_versions(current: DataFrame, staged: DataFrame, tracked: Mapping[str,
     renewed = {
         "customer_key": surrogate_key("customer_id"),
         "last_booking_date": "coalesce(seen_until_end, last_seen)",
-        "customer_version_key": surrogate_key("customer_id", "number"),
-        "version_number": "number",
-        "expiry_date": f"coalesce(ends, {OPEN_END})",
-        "is_current": "ends IS NULL",
-        "change_reason": "reason",
+        **_NUMBERED_VERSION,
     }
     return project(versions, **{column: renewed.get(column, column) for column in current.columns})
 
@@ -136,14 +199,13 @@ def with_customer_version(facts: DataFrame, days: DataFrame) -> DataFrame:
 
 def city_moves(history: DataFrame) -> DataFrame:
     """How many customers moved between each pair of cities, after how long, and how many of them came back."""
-    in_order = over(["customer_id"], "version_number")
     moves = project(
         history,
         "customer_id",
         "effective_date",
-        from_city=f"lag(customer_city) {in_order}",
+        from_city=f"lag(customer_city) {BY_VERSION}",
         to_city="customer_city",
-        days_stayed=f"datediff(effective_date, lag(effective_date) {in_order})",
+        days_stayed=f"datediff(effective_date, lag(effective_date) {BY_VERSION})",
         is_return="version_number > min(version_number) OVER (PARTITION BY customer_id, customer_city)",
     )
     return aggregate(

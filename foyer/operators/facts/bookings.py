@@ -13,8 +13,6 @@ from foyer.operators.frames import project
 from foyer.operators.joins import lookup
 from foyer.sources.scratch import materialize
 
-PARTITION_COLUMNS = ("booking_month",)
-
 COPIED_COLUMNS = """
     row_id booking_date booking_time booking_status ticket_type quantity ticket_base_amount snack_amount promo_code
     promo_discount pass_ticket_discount pass_snack_discount pass_dining_voucher restaurant_instant_discount

@@ -17,8 +17,13 @@ POLICIES = {
     "customer_phone": mask_phone,
     "user_phone": mask_phone,
     "total_amount": mask_amount,
+    "max_booking_value": mask_amount,
+    "min_booking_value": mask_amount,
 }
 
+# In a table of one row per customer, these sums and means give away the amount of anyone's only booking.
+CUSTOMER_AMOUNTS = ("lifetime_revenue", "avg_booking_value", "discount_rate_pct", "total_spend_during_pass")
+
 # Columns are let into the export by name, as the other amounts of a booking would add up to the hidden total.
 EXPORT_COLUMNS = """
     row_id booking_id user_id customer_name user_email user_phone venue_id booking_date booking_category quantity
@@ -49,5 +54,6 @@ def analyst_bookings(bookings: DataFrame) -> DataFrame:
 
 
 def _guarded(rows: DataFrame, role: str) -> dict[str, str]:
-    masked = {name: f"if({role} = {quoted(ENGINEER)}, {name}, {mask(name)})" for name, mask in POLICIES.items()}
+    policies = POLICIES | dict.fromkeys(CUSTOMER_AMOUNTS if "customer_id" in rows.columns else (), mask_amount)
+    masked = {name: f"if({role} = {quoted(ENGINEER)}, {name}, {mask(name)})" for name, mask in policies.items()}
     return {column: masked.get(column, column) for column in rows.columns}

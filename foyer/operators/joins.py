@@ -8,97 +8,30 @@ to broadcast instead is left to Spark's size check.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foyer.operators.frames import aggregate
-
-# Ids have at most 200 characters and usually about ten, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_KEYS = 1_000_000
-
-# More keys are folded into at most this many 64-bit words. With ten million keys, about 1% of other rows pass.
-SIEVE_WORDS = 2**21
-SIEVE_BITS_PER_KEY = 3
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join the other columns of `table` to `rows`; null keys match each other."""
     return _join(rows, table, {key: key for key in keys}, how).drop(*map(_other, keys))
 
 
-def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is in `wanted`."""
-    return _join(rows, wanted, {key: key for key in keys}, "left_semi")
-
-
-def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in `unwanted`."""
-    return _join(rows, unwanted, {key: key for key in keys}, "left_anti")
-
-
-class KeySet(NamedTuple):
-    """Keys whose rows are wanted from tables too large to shuffle. `keys` has `at_most` rows, repeats included."""
-
-    keys: DataFrame
-    at_most: int
-
-    @classmethod
-    def of(cls, keys: DataFrame, at_most: int | None = None) -> "KeySet":
-        """Count the keys unless a bound is known. If they seem too many to broadcast, count them without repeats."""
-        at_most = keys.count() if at_most is None else at_most
-        if at_most <= MAX_BROADCAST_KEYS:
-            return cls(keys, at_most)
-        distinct = keys.distinct()
-        return cls(distinct, distinct.count())
-
-    def pick(self, rows: DataFrame, /, **expressions: str) -> DataFrame:
-        """The rows with one of the keys. `expressions` give the key columns that `rows` have in another form.
-
-        Few keys are broadcast. Of many, only a Bloom filter of fixed size is, and just the rows that pass it are
-        shuffled for the exact join.
-        """
-        key = {column: expressions.get(column, column) for column in self.keys.columns}
-        if self.at_most <= MAX_BROADCAST_KEYS:
-            return _join(rows, F.broadcast(self.keys), key, "left_semi")
-        return _join(_sift(rows, self.keys, key, "left_semi"), self.keys.distinct(), key, "left_semi")
-
-
-def drop_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], at_most: int, where: str) -> DataFrame:
-    """Drop from `rows`, which are too large to shuffle, those whose key is in a row of `table` that meets `where`.
-
-    `table` has `at_most` rows. If they are too many to broadcast, `rows` are read twice instead: those that a Bloom
-    filter rules out go straight to the result, and only the others are shuffled for the join.
-    """
-    key = {column: column for column in keys}
-    if at_most <= MAX_BROADCAST_KEYS:
-        return _join(rows, F.broadcast(table), key, "left_anti", where)
-    checked = _join(_sift(rows, table, key, "left_semi"), table, key, "left_anti", where)
-    return _sift(rows, table, key, "left_anti").union(checked)
-
-
-def _sift(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
-    """Semi or anti join `rows` with a Bloom filter of the table's keys."""
-    word, bits = _fingerprint(list(keys))
-    sieve = aggregate(table, [f"{word} AS _word"], _bits=f"bit_or({bits})")
-    word, bits = _fingerprint(list(keys.values()))
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), how)
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], /, **forms: str) -> DataFrame:
+    """The rows whose key is in `wanted`. `forms` give the key columns that `rows` have in another form."""
+    return _join(rows, wanted, {key: forms.get(key, key) for key in keys}, "left_semi")
 
 
-def _fingerprint(key: Sequence[str]) -> tuple[str, str]:
-    """The word of the Bloom filter that a key belongs to, and the bits that it sets there."""
-    values = ", ".join(key)
-    bits = " | ".join(f"shiftleft(1L, hash({seed}, {values}) & 63)" for seed in range(SIEVE_BITS_PER_KEY))
-    return f"pmod(xxhash64({values}), {SIEVE_WORDS})", bits
+def without(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], /, **forms: str) -> DataFrame:
+    """The rows whose key is not in `unwanted`, with `forms` as in `matching`."""
+    return _join(rows, unwanted, {key: forms.get(key, key) for key in keys}, "left_anti")
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str, *conditions: str) -> DataFrame:
-    needs_values = conditions or how in ("left", "inner")
-    values = [column for column in table.columns if column not in keys] if needs_values else []
+def _join(rows: DataFrame, table: DataFrame, keys: Mapping[str, str], how: str) -> DataFrame:
+    values = [column for column in table.columns if column not in keys] if how in ("left", "inner") else []
     other = table.selectExpr(*[f"{key} AS {_other(key)}" for key in keys], *values)
-    same_key = [f"{sql} <=> {_other(key)}" for key, sql in keys.items()]
-    return rows.join(other, F.expr(" AND ".join([*same_key, *conditions])), how)
+    return rows.join(other, F.expr(" AND ".join(f"{sql} <=> {_other(key)}" for key, sql in keys.items())), how)
 
 
 def _other(key: str) -> str:

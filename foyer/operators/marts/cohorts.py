@@ -34,7 +34,7 @@ def cell_totals(facts: DataFrame) -> DataFrame:
     # A restated booking can stand under two customers, so bookings do not add up over customers.
     cohorts = aggregate(rows, ["customer_id"], cohort_month="min(activity_month)")
     bookings = aggregate(lookup(rows, cohorts, ["customer_id"]), CELL, total_bookings="count(DISTINCT booking_id)")
-    return activity.join(bookings.hint("merge"), list(CELL), "left")
+    return activity.join(bookings.hint("merge"), list(CELL), "left").select(*CELL, *TOTALS.measures)
 
 
 def with_rates(cells: DataFrame) -> DataFrame:

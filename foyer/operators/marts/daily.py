@@ -48,7 +48,7 @@ REVENUE_MEASURES = {
     "failed_payments": Distinct("booking_id", "payment_status = 'FAILED'"),
 }
 REVENUE_INPUTS = """
-    booking_date booking_month booking_id customer_id booking_category booking_status payment_status is_cancelled
+    booking_date booking_id customer_id booking_category booking_status payment_status is_cancelled
     total_amount discount_applied convenience_fee
 """.split()
 

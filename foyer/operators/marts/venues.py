@@ -36,8 +36,7 @@ COUNTED = {
 
 VENUE_DAY = ("venue_id", "booking_date")
 VENUE_DAY_INPUTS = """
-    booking_date booking_month booked_venue_id booking_id customer_id is_cancelled quantity total_amount rating
-    venue_capacity
+    booking_date booked_venue_id booking_id customer_id is_cancelled quantity total_amount rating venue_capacity
 """.split()
 
 
@@ -82,18 +81,14 @@ def venue_daily_metrics(facts: DataFrame) -> DataFrame:
     return project(_venue_days(facts), "*", **_across_days())
 
 
-def changed_venue_days(stored: DataFrame, facts: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows to upsert into the time series after the facts of the `touched` venue days have changed.
+def revised_venue_days(stored: DataFrame, facts: DataFrame, touched: DataFrame) -> DataFrame:
+    """The time series of the venues in `stored` after the facts of the `touched` venue days have changed.
 
-    `facts` holds all rows of those venue days and no others. Of the venues' other days in `stored`, just the ones
-    come back whose weekly revenue or capacity use has moved with them.
+    `facts` holds all rows of those venue days and no others. The other days keep their totals, and only their weekly
+    revenue and capacity use are worked out again.
     """
     fresh = _venue_days(facts)
-    across_days = _across_days()
-    outcome = f"struct({', '.join(across_days)})"
-    others = project(without(stored, touched, VENUE_DAY), *fresh.columns, stored_outcome=outcome)
-    days = project(others.unionByName(fresh, allowMissingColumns=True), "*", **across_days)
-    return days.where(f"stored_outcome IS DISTINCT FROM {outcome}").drop("stored_outcome")
+    return project(without(stored, touched, VENUE_DAY).select(*fresh.columns).union(fresh), "*", **_across_days())
 
 
 def _at_venues(facts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from foyer.operators.dimensions.passes import with_current_plan
 from foyer.operators.facts.bookings import pass_rows
 from foyer.operators.facts.subscriptions import HOLDING, PASS_BENEFITS
 from foyer.operators.frames import Distinct, aggregate, project, summarize
-from foyer.operators.joins import KeySet, lookup
+from foyer.operators.joins import lookup, matching
 from foyer.operators.ordering import leading_rows, number_by_date
 from foyer.operators.records import SENT_FIELDS
 from foyer.sources.scratch import materialize
@@ -73,11 +73,11 @@ def current_version_violations(history: DataFrame) -> DataFrame:
 def booking_key_violations(bookings: DataFrame) -> DataFrame:
     """Blank and repeated booking ids, telling rows that were merely resent from rows that disagree.
 
-    Only the rows of such ids, which a narrow pass finds first, are shuffled and compared across all their fields.
+    Only the rows of such ids, which a narrow pass finds first, are compared across all their fields.
     """
     rows = project(bookings, "*", key="trim(booking_id)")
     suspects = aggregate(rows, ["key"], size="count(*)").where("size > 1 OR key = ''")
-    rows = KeySet.of(materialize(suspects.select("key"))).pick(rows)
+    rows = matching(rows, materialize(suspects.select("key")), ["key"])
     content = ", ".join(name for name in SENT_FIELDS if name != "booking_id")
     keys = summarize(
         project(rows, "*", content=f"struct({content})"),

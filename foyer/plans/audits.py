@@ -10,20 +10,22 @@ from foyer.functions.conditions import holds
 from foyer.functions.dates import day
 from foyer.functions.numbers import as_total, sum_or_zero
 from foyer.functions.text import quoted
-from foyer.operators.frames import aggregate, project
+from foyer.operators.frames import aggregate, assign, project
 from foyer.operators.marts.movies import IS_SCREENING
 from foyer.plans import names
-from foyer.plans.tables import SERVED_TABLES
 from foyer.sources.warehouse import Snapshot
 
 # A table is totalled by the first of these columns that it has.
 CONTROL_COLUMNS = ("total_amount", "total_revenue", "lifetime_revenue", "total_discounts_given", "discount_amount")
 
-# The columns that are each meant to identify a row, which Parquet cannot enforce. Resent bookings and shared passes
-# break those of the facts; only a hash collision could break a surrogate key of a dimension.
+# The keys that are each meant to identify a row, which Parquet cannot enforce. Resent bookings and shared passes break
+# those of the facts; only a hash collision could break a surrogate key of a dimension.
 DECLARED_KEYS = {
-    names.CALENDAR: ["date_key"],
-    names.CUSTOMERS: ["customer_key", "customer_id"],
+    names.RAW: ["row_id", "booking_id"],
+    names.CALENDAR: ["date_key", "full_date"],
+    names.PLANS: ["pass_plan_key"],
+    names.BENEFIT_TYPES: ["benefit_type_key", "benefit_type_id"],
+    names.CUSTOMERS: ["customer_key", "customer_id", "customer_id, version_number"],
     names.MOVIES: ["movie_key", "movie_id"],
     names.VENUES: ["venue_key", "venue_id"],
     names.FACTS: ["booking_id"],
@@ -32,9 +34,9 @@ DECLARED_KEYS = {
 }
 
 
-def control_totals(snapshot: Snapshot) -> DataFrame:
-    """The row count and the sum of the main amount of every table."""
-    return _stack(_totals(snapshot, name) for name in (names.RAW, names.QUARANTINE, names.CALENDAR, *SERVED_TABLES))
+def control_totals(snapshot: Snapshot, tables: Iterable[str]) -> DataFrame:
+    """The row count and the sum of the main amount of each table."""
+    return _stack(_totals(snapshot, name) for name in tables)
 
 
 def reconciliation(snapshot: Snapshot, as_of: date) -> DataFrame:
@@ -56,7 +58,7 @@ def reconciliation(snapshot: Snapshot, as_of: date) -> DataFrame:
         for name, rows in covered.items()
     )
     facts = project(snapshot.read(names.FACTS), fact_revenue=sum_or_zero("total_amount"), marts=f"array({left_out})")
-    marts = _stack(_totals(snapshot, name) for name in covered)
+    marts = control_totals(snapshot, covered)
     marts = project(marts, "row_count", mart_name="table_name", mart_revenue="coalesce(control_total, 0)")
     return project(
         marts.join(facts.selectExpr("fact_revenue", "inline(marts)"), "mart_name"),
@@ -69,7 +71,7 @@ def key_report(snapshot: Snapshot) -> DataFrame:
     """Per declared key of the stored tables, how many of its values occur more than once, and in how many rows."""
     return _stack(
         project(
-            aggregate(snapshot.read(name), [column], size="count(*)"),
+            aggregate(snapshot.read(name), column.split(", "), size="count(*)"),
             table_name=quoted(name),
             key_column=quoted(column),
             row_count=sum_or_zero("size"),
@@ -82,6 +84,15 @@ def key_report(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def customer_report(snapshot: Snapshot) -> DataFrame:
+    """The customer dimension, with each current version's `fact_rows` and the `lifetime_revenue` that the mart has."""
+    counts = aggregate(snapshot.read(names.FACTS), ["customer_id"], fact_rows="count(*)")
+    revenues = snapshot.read(names.CUSTOMER_METRICS).select("customer_id", "lifetime_revenue")
+    rows = snapshot.read(names.CUSTOMERS).join(counts, "customer_id", "left").join(revenues, "customer_id", "left")
+    figures = {"fact_rows": "coalesce(fact_rows, 0)", "lifetime_revenue": "lifetime_revenue"}
+    return assign(rows, **{name: f"if(is_current, {sql}, NULL)" for name, sql in figures.items()})
+
+
 def _totals(snapshot: Snapshot, name: str) -> DataFrame:
     rows = snapshot.read(name)
     total = next((f"sum({column})" for column in CONTROL_COLUMNS if column in rows.columns), "NULL")

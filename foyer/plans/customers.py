@@ -6,15 +6,21 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from foyer.functions.dates import in_utc
-from foyer.operators.dimensions.customers import dim_customer
+from foyer.operators.dimensions.customers import customer_rows, dim_customer
 from foyer.operators.dimensions.history import HOME_CITY, customer_history
 from foyer.operators.frames import assign
 from foyer.operators.quality import current_version_violations, require_none
-from foyer.plans.names import CUSTOMER_HISTORY, CUSTOMER_VERSIONS
-from foyer.sources.warehouse import Warehouse, stamped
+from foyer.plans.names import CUSTOMER_BOOKINGS, CUSTOMER_HISTORY, CUSTOMER_VERSIONS, CUSTOMERS
+from foyer.plans.parallel import together
+from foyer.plans.refresh import build_tables, maintained
+from foyer.plans.tables import VERSIONED
+from foyer.sources.warehouse import Transaction, Warehouse, stamped
 
 logger = logging.getLogger(__name__)
 
+# What is kept of each booking to tell a customer's tier and pass flag when a version is merged in.
+BOOKED_COLUMNS = ("row_id", "customer_id", "booking_id", "shows_pass")
+
 
 def audited(versions: DataFrame) -> DataFrame:
     """Stamp rows that are about to be written with `updated_at`, and new ones with `created_at` too."""
@@ -26,11 +32,25 @@ def audited(versions: DataFrame) -> DataFrame:
 def load_customers(warehouse: Warehouse, bookings: DataFrame) -> int:
     """Start the versioned dimension with version 1 of every customer, and return the number of rows inserted."""
     with warehouse.transaction() as transaction:
-        inserted = transaction.replace(CUSTOMER_VERSIONS, audited(dim_customer(bookings))).count()
+        booked = customer_rows(bookings).select(*BOOKED_COLUMNS)
+        versions, _ = together(
+            warehouse.spark,
+            lambda: transaction.replace(CUSTOMER_VERSIONS, audited(dim_customer(bookings)), ["customer_id"]),
+            lambda: transaction.replace(CUSTOMER_BOOKINGS, booked, ["row_id", "customer_id"]),
+        )
+    inserted = versions.count()
     logger.info("Inserted %d customers", inserted)
     return inserted
 
 
+def version_customers(transaction: Transaction) -> None:
+    """Give the star schema's customer dimension a version per move, for good. Facts and marts use the current ones."""
+    if not transaction.marks.get(VERSIONED):
+        transaction.marks[VERSIONED] = True
+        if as_of := maintained(transaction).get(CUSTOMERS):
+            build_tables(transaction, as_of, [CUSTOMERS])
+
+
 def backfill_history(warehouse: Warehouse, bookings: DataFrame, tracked: Mapping[str, str] = HOME_CITY) -> DataFrame:
     """Rebuild the full history. It is published only if every customer has exactly one current version."""
     with warehouse.transaction() as transaction:

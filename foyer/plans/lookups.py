@@ -1,6 +1,6 @@
 """The dimensions that do not come from bookings: calendar, pass plans and benefit catalogue.
 
-Storing one of them anew makes the next refresh rebuild the tables that depend on it.
+After storing one of them anew, the tables that depend on it have to be rebuilt.
 """
 
 from collections.abc import Collection

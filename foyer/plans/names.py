@@ -21,6 +21,8 @@ DIMENSIONS = (CALENDAR, PLANS, BENEFIT_TYPES, CUSTOMERS, CUSTOMER_VERSIONS, CUST
 FACTS = "fact_bookings"
 SUBSCRIPTIONS = "fact_pass_subscription"
 REDEMPTIONS = "fact_benefit_redemption"
+# The booking facts without dimension keys, which are a projection of the raw table and not stored.
+BOOKING_ROWS = "booking_rows"
 
 # Marts. The two live ones are kept by streams of their own, without the star schema.
 CUSTOMER_METRICS = "customer_metrics"
@@ -51,12 +53,13 @@ MARTS = (
 # What the jobs have done.
 LOAD_HISTORY = "load_history"
 REMEDIATION = "last_remediation"
+RELOADS = "quarantine_reloads"
 CUSTOMER_LOADS = "customer_loads"
 REFRESH_LOG = "refresh_log"
 RECONCILIATION = "reconciliation"
 
 # Steps on the way to other tables.
-CHANGE_LOG = "booking_change_log"
+CUSTOMER_BOOKINGS = "customer_bookings"
 CUSTOMER_DAYS = "customer_days"
 REVENUE_DAY_TOTALS = "revenue_day_totals"
 PASS_DAY_TOTALS = "pass_day_totals"

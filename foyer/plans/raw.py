@@ -1,107 +1,57 @@
-"""Every way of changing the raw booking table.
-
-Once derived tables exist, each change also leaves the old and new images of its rows, cut down to a few columns, in
-a change log. Derived tables read the log from where they left off, each at its own pace.
-"""
-
-from collections.abc import Sequence
-from datetime import datetime
-from typing import NamedTuple
+"""Every way of changing the raw booking table. The derived tables follow in the same transaction."""
 
 from pyspark.sql import DataFrame
 
-from foyer.functions.dates import month_start, utc_now
-from foyer.functions.text import clean_id
-from foyer.operators.changes import IS_INSERT, last_changes
-from foyer.operators.frames import project
-from foyer.operators.joins import KeySet
-from foyer.plans.names import CHANGE_LOG, RAW
-from foyer.sources.schemas import BOOKINGS, RAW_COLUMNS
+from foyer.operators.changes import IS_INSERT, Delta, last_changes
+from foyer.plans.extracts import EXTRACTS
+from foyer.plans.names import LOAD_HISTORY, QUARANTINE, RAW
+from foyer.plans.refresh import MAINTAINED, Refresh, apply_delta
+from foyer.sources.schemas import BOOKINGS, QUARANTINED_ROWS, RAW_COLUMNS
 from foyer.sources.warehouse import Snapshot, Transaction
 
-# Marks: the changes that are still in the log, each derived table's last refresh, and the rows loaded so far.
-CHANGES, REFRESHES, ROWS_LOADED = "changes", "refreshes", "rows_loaded"
+# The mark that holds the last id given out. It is dropped whenever ids come in from outside.
+LAST_ID = "last_row_id"
 
-# What the log keeps of a row, in the form that the facts have it.
-IMAGE = {
-    "row_id": "row_id",
-    "booking_id": clean_id("booking_id"),
-    "customer_id": clean_id("user_id"),
-    "stored_venue_id": "venue_id",
-    "booked_venue_id": clean_id("venue_id"),
-    "movie_title": clean_id("event_name"),
-    "subscription_id": clean_id("pass_subscription_id"),
-    "booking_date": "booking_date",
-    "booking_month": month_start("booking_date"),
-    "booking_category": "trim(booking_category)",
-    "quantity": "quantity",
-    "total_amount": "total_amount",
-}
 
+def adopt_bookings(transaction: Transaction, path: str) -> None:
+    """Start the raw table from existing Parquet data. Derived tables have to be built anew."""
+    transaction.adopt(RAW, path, BOOKINGS, ["row_id"])
+    for mark in (MAINTAINED, LAST_ID):
+        transaction.marks.pop(mark, None)
+    for extract in EXTRACTS:
+        transaction.tables.pop(extract.name, None)
 
-class LoggedChange(NamedTuple):
-    """A change to at most `rows` rows of the raw table, with its commit and its time in ISO form."""
 
-    version: int
-    changed_at: str
-    rows: int
+def adopt_quarantine(transaction: Transaction, path: str) -> None:
+    """Start the quarantine from existing Parquet data."""
+    transaction.adopt(QUARANTINE, path, QUARANTINED_ROWS, ["quarantine_id"])
+    transaction.marks.pop(LAST_ID, None)
 
 
-def adopt_bookings(transaction: Transaction, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Start the raw table from existing Parquet data. Derived tables are rebuilt at their next refresh."""
-    adopted = transaction.adopt(RAW, path, BOOKINGS, partition_by)
-    transaction.marks.update({CHANGES: [], REFRESHES: {}, ROWS_LOADED: adopted.count()})
+def last_id(snapshot: Snapshot) -> int:
+    """The id after which new rows and quarantine entries are numbered, in one sequence."""
+    if LAST_ID in snapshot.marks:
+        return snapshot.marks[LAST_ID]
+    columns = {RAW: "row_id", QUARANTINE: "quarantine_id", LOAD_HISTORY: "last_row_id"}
+    held = columns.keys() & snapshot.tables.keys()
+    return max([0, *(snapshot.read(table).selectExpr(f"max({columns[table]})").first()[0] or 0 for table in held)])
 
 
-def append_bookings(transaction: Transaction, rows: DataFrame, changed_at: datetime | None = None) -> int:
-    """Add rows whose row ids are new, and return their number."""
-    appended = transaction.append(RAW, rows.selectExpr(*RAW_COLUMNS))
-    count = appended.count()
-    transaction.marks[ROWS_LOADED] = transaction.marks.get(ROWS_LOADED, 0) + count
-    _log(transaction, _images(appended, is_new=True), count, changed_at)
+def append_bookings(transaction: Transaction, rows: DataFrame) -> int:
+    """Add rows whose row ids are new, and return their number. They are read several times."""
+    count = rows.count()
+    if RAW not in transaction.tables and MAINTAINED not in transaction.marks:
+        transaction.replace(RAW, rows.selectExpr(*RAW_COLUMNS), ["row_id"])
+    elif count:
+        apply_delta(transaction, Delta(rows.select("row_id"), rows))
     return count
 
 
-def apply_changes(transaction: Transaction, changes: DataFrame, changed_at: datetime | None = None) -> None:
+def apply_changes(transaction: Transaction, changes: DataFrame) -> list[Refresh]:
     """Set every changed row to its last change, or remove it if that is no insert.
 
-    Old images are taken from the table rather than from the feed, which need not have the ones that were stored.
+    Old images are taken from the warehouse rather than from the feed, which need not have the ones that were stored.
     """
-    count, oldest = changes.selectExpr("count(*)", "min(row_id)").first()
-    if not count:
-        return
-    changed = KeySet(changes.select("row_id"), count)
-    # Row ids rise with time, so the bound lets the scan skip all files that are older than every changed row.
-    old = transaction.read(RAW, only=lambda rows: changed.pick(rows.where(f"row_id >= {oldest}")))
-    remaining = last_changes(changes).where(IS_INSERT).selectExpr(*RAW_COLUMNS)
-    new = transaction.merge(RAW, remaining, ["row_id"], clear=changes.where(f"NOT {IS_INSERT}"))
-    _log(transaction, _images(old, is_new=False).union(_images(new, is_new=True)), count, changed_at)
-
-
-def changes_since(snapshot: Snapshot, version: int) -> list[LoggedChange]:
-    """The changes of the commits after `version`, oldest first."""
-    logged = map(LoggedChange._make, snapshot.marks.get(CHANGES, []))
-    return [change for change in logged if change.version > version]
-
-
-def images_since(snapshot: Snapshot, version: int) -> DataFrame:
-    """The images that the commits after `version` have logged, told apart by `is_new`."""
-    return snapshot.read(CHANGE_LOG, since=version).where(f"commit_no > {version}")
-
-
-def _images(rows: DataFrame, is_new: bool) -> DataFrame:
-    return project(rows, **IMAGE, is_new=str(is_new))
-
-
-def _log(transaction: Transaction, images: DataFrame, rows: int, changed_at: datetime | None) -> None:
-    positions = [refresh["version"] for refresh in transaction.marks.get(REFRESHES, {}).values()]
-    if not positions or not rows:
-        return
-    if max(positions) == transaction.version:
-        raise ValueError("Change the raw table before refreshing derived tables in the same transaction")
-    unread = changes_since(transaction, min(positions))
-    # A log that every table has read is started afresh.
-    write = transaction.append if unread else transaction.replace
-    write(CHANGE_LOG, project(images, "*", commit_no=str(transaction.version)))
-    change = LoggedChange(transaction.version, (changed_at or utc_now()).isoformat(), rows)
-    transaction.marks[CHANGES] = [*unread, change]
+    transaction.marks.pop(LAST_ID, None)
+    last = transaction.hold(last_changes(changes))
+    return apply_delta(transaction, Delta(last.select("row_id"), last.where(IS_INSERT)))

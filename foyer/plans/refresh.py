@@ -1,153 +1,128 @@
-"""Bring derived tables up to date with the raw table, the lookup tables and the reporting date."""
+"""Build derived tables, and keep those that were built in step with every change to the raw table.
 
-import logging
-from collections.abc import Collection, Iterable
+A change and all its effects are one commit, so no table is ever behind another and nothing needs to track staleness.
+"""
+
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack
-from datetime import date
-from enum import StrEnum
+from dataclasses import replace
+from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
 
+from foyer.functions.dates import utc_now
+from foyer.operators.changes import Delta
 from foyer.operators.frames import assign
-from foyer.plans.context import OPTIONAL_INPUTS, Changes, Inputs
-from foyer.plans.lookups import LOOKUPS
-from foyer.plans.raw import REFRESHES, ROWS_LOADED, LoggedChange, changes_since
+from foyer.plans.extracts import EXTRACTS, Extract
+from foyer.plans.names import RAW
+from foyer.plans.parallel import together
 from foyer.plans.tables import AS_OF, TABLES
-from foyer.sources.warehouse import Snapshot, Transaction, stamped
+from foyer.plans.updates import Changes
+from foyer.sources.schemas import RAW_COLUMNS
+from foyer.sources.warehouse import REFRESHED_AT, Snapshot, Transaction, stamped
 
-logger = logging.getLogger(__name__)
+# The mark that lists the built tables, each with its reporting date.
+MAINTAINED = "maintained"
 
-# Changes to this share of the raw rows touch the customers, venues and days of most others, so a rebuild costs less.
-REBUILD_SHARE = 0.05
 
+class Refresh(NamedTuple):
+    """When a table was being written, in UTC."""
 
-class Mode(StrEnum):
-    """How to refresh a table: always anew, from the changes wherever possible, or by the size of the changes."""
+    table: str
+    started_at: datetime
+    finished_at: datetime
 
-    FULL = "FULL"
-    INCREMENTAL = "INCREMENTAL"
-    AUTO = "AUTO"
 
+def maintained(snapshot: Snapshot) -> dict[str, date]:
+    """The derived tables that follow the raw table, with their reporting dates."""
+    return {name: date.fromisoformat(as_of) for name, as_of in snapshot.marks.get(MAINTAINED, {}).items()}
 
-class Staleness(NamedTuple):
-    """Why a table is out of date."""
 
-    needs_rebuild: bool
-    changes: list[LoggedChange]
-    date_changed: bool
+def with_inputs(names: Iterable[str]) -> list[str]:
+    """The named tables and all derived tables that they are made from, in dependency order."""
+    wanted = set(names)
+    if unknown := wanted - TABLES.keys():
+        raise ValueError(f"Unknown tables: {sorted(unknown)}")
+    for name in reversed(TABLES):
+        if name in wanted:
+            wanted.update(TABLES[name].arguments)
+    return [name for name in TABLES if name in wanted]
 
 
-class Refresh(NamedTuple):
-    """A refresh that took place, with the rows it wrote."""
+def build_tables(transaction: Transaction, as_of: date, names: Collection[str]) -> None:
+    """Write the named tables anew. Those that they are made from must be among them or be maintained already."""
 
-    table: str
-    mode: Mode
-    written: DataFrame
+    def build(name: str) -> None:
+        transaction.replace(name, stamped(TABLES[name].build(transaction, as_of, {})), TABLES[name].partition_by)
+
+    _in_dependency_order(transaction, names, build)
+    _note_date(transaction, as_of, names)
+
+
+def maintain_tables(transaction: Transaction, as_of: date, names: Iterable[str] = ()) -> None:
+    """Move all maintained tables to the reporting date, and build those of `names` that are not maintained yet."""
+
+    def restate(name: str) -> None:
+        table = TABLES[name]
+        if table.dated_columns:
+            rows = assign(transaction.read(name).drop(REFRESHED_AT), **table.dated_columns(as_of))
+            transaction.rewrite(name, list(transaction.tables[name].folders), stamped(rows))
+        elif AS_OF in table.arguments:
+            transaction.replace(name, stamped(table.build(transaction, as_of, {})))
 
+    dates = maintained(transaction)
+    _in_dependency_order(transaction, [name for name in dates if dates[name] != as_of], restate)
+    _note_date(transaction, as_of, dates)
+    build_tables(transaction, as_of, [name for name in with_inputs(names) if name not in dates])
 
-def refresh_tables(
-    transaction: Transaction, as_of: date, names: Iterable[str] = TABLES, mode: Mode = Mode.AUTO
-) -> list[Refresh]:
-    """Refresh the named tables and those they are made from. Unless `mode` is FULL, current ones are skipped.
 
-    A table starts as soon as its inputs are written, so independent ones share the cluster.
-    """
-    wanted = with_inputs(transaction, names)
-    started: dict[str, Future[Refresh | None]] = {}
+def create_extracts(transaction: Transaction, names: Iterable[str]) -> None:
+    """Write, from the raw table, the extracts that these tables' updates read and the warehouse lacks."""
+    lacking = {extract for name in names for extract in TABLES[name].extracts} - set(stored_extracts(transaction))
+    together(transaction.spark, *(partial(extract.create, transaction, transaction.read(RAW)) for extract in lacking))
 
-    def refresh_in_turn(name: str) -> Refresh | None:
-        for source in _derived_inputs(name, wanted):
-            started[source].result()
-        return _refresh(transaction, name, as_of, mode)
+
+def stored_extracts(snapshot: Snapshot) -> list[Extract]:
+    """The extracts that the warehouse keeps."""
+    return [extract for extract in EXTRACTS if extract.name in snapshot.tables]
+
+
+def apply_delta(transaction: Transaction, delta: Delta) -> list[Refresh]:
+    """Change the raw table, if the warehouse keeps one, and update every maintained table by what has changed."""
+    dates = maintained(transaction)
+    create_extracts(transaction, dates)
+    before, extracts = replace(transaction, tables=dict(transaction.tables)), stored_extracts(transaction)
+    jobs = [partial(extract.update, transaction, delta) for extract in extracts]
+    if RAW in transaction.tables:
+        jobs.append(partial(transaction.upsert, RAW, delta.rows.selectExpr(*RAW_COLUMNS), delta.row_ids))
+    changes = Changes(delta, before, transaction, dict(zip(extracts, together(transaction.spark, *jobs))))
+
+    def update(name: str) -> None:
+        TABLES[name].update(changes, name, partial(TABLES[name].build, transaction, dates[name]))
+
+    return _in_dependency_order(transaction, dates, update)
+
+
+def _in_dependency_order(snapshot: Snapshot, names: Collection[str], write: Callable[[str], None]) -> list[Refresh]:
+    """A table starts as soon as its inputs are written, so independent ones share the cluster."""
+    started: dict[str, Future[Refresh]] = {}
+
+    def write_in_turn(name: str) -> Refresh:
+        for source in TABLES[name].arguments:
+            if source in names:
+                started[source].result()
+        began = utc_now()
+        write(name)
+        return Refresh(name, began, utc_now())
 
     with ThreadPoolExecutor(len(TABLES)) as pool:
-        for name in wanted:
-            started[name] = pool.submit(inheritable_thread_target(transaction.spark)(refresh_in_turn), name)
-    return [refresh for refresh in map(Future.result, started.values()) if refresh]
+        for name in sorted(names, key=list(TABLES).index):
+            started[name] = pool.submit(inheritable_thread_target(snapshot.spark)(write_in_turn), name)
+    return [refresh.result() for refresh in started.values()]
 
 
-def with_inputs(snapshot: Snapshot, names: Iterable[str]) -> list[str]:
-    """The named tables and all derived tables that they are made from, in dependency order."""
-    wanted = set(names)
-    if not wanted <= TABLES.keys():
-        raise ValueError(f"Unknown tables: {sorted(wanted - TABLES.keys())}")
-    while True:
-        kept = wanted | snapshot.tables.keys()
-        missing = {source for name in wanted for source in _derived_inputs(name, kept)} - wanted
-        if not missing:
-            return [name for name in TABLES if name in wanted]
-        wanted |= missing
-
-
-def lookups_of(names: Iterable[str]) -> set[str]:
-    """The lookup tables that go into the named tables, directly or through others."""
-    found: set[str] = set()
+def _note_date(transaction: Transaction, as_of: date, names: Iterable[str]) -> None:
     for name in names:
-        found |= LOOKUPS.intersection(TABLES[name].arguments) | lookups_of(_derived_inputs(name, kept=()))
-    return found
-
-
-def staleness(snapshot: Snapshot, name: str, as_of: date) -> Staleness:
-    """What has changed for a table since its last refresh.
-
-    It needs a rebuild if it has had no refresh, or if another job has since written it or one of its lookup tables.
-    """
-    last = snapshot.marks.get(REFRESHES, {}).get(name)
-    if last is None:
-        return Staleness(needs_rebuild=True, changes=[], date_changed=False)
-    return Staleness(
-        needs_rebuild=any(snapshot.tables[table].version > last["version"] for table in {name, *lookups_of([name])}),
-        changes=changes_since(snapshot, last["version"]),
-        date_changed=AS_OF in TABLES[name].arguments and last["as_of"] != as_of.isoformat(),
-    )
-
-
-def folders_in_use(snapshot: Snapshot) -> set[str]:
-    """The folders that hold the tables now, and those that the next refreshes will compare them with."""
-    refreshed_in = {last["version"] for last in snapshot.marks.get(REFRESHES, {}).values()}
-    return snapshot.folders().union(*(snapshot.earlier(version).folders() for version in refreshed_in))
-
-
-def _derived_inputs(name: str, kept: Collection[str]) -> list[str]:
-    """The derived tables that one is made from: those it needs, and those it prefers if they are `kept`."""
-    arguments = TABLES[name].arguments
-    preferred = [table for argument, (table, _) in OPTIONAL_INPUTS.items() if argument in arguments and table in kept]
-    return [*(argument for argument in arguments if argument in TABLES), *preferred]
-
-
-def _refresh(transaction: Transaction, name: str, as_of: date, mode: Mode) -> Refresh | None:
-    table, inputs, stale = TABLES[name], Inputs(transaction, as_of), staleness(transaction, name, as_of)
-    if mode is not Mode.FULL and not any(stale):
-        return None
-    if stale.needs_rebuild or table.update is None:
-        mode = Mode.FULL
-    elif mode is Mode.AUTO:
-        changed_rows = sum(change.rows for change in stale.changes)
-        mode = Mode.FULL if changed_rows > REBUILD_SHARE * transaction.marks[ROWS_LOADED] else Mode.INCREMENTAL
-
-    if mode is Mode.FULL:
-        written = transaction.replace(name, stamped(table.build(inputs)), table.partition_by)
-    else:
-        written = _catch_up(transaction, name, inputs, stale)
-    transaction.marks.setdefault(REFRESHES, {})[name] = {"version": transaction.version, "as_of": as_of.isoformat()}
-    logger.info("Refreshed %s (%s)", name, mode.lower())
-    return Refresh(name, mode, written)
-
-
-def _catch_up(transaction: Transaction, name: str, inputs: Inputs, stale: Staleness) -> DataFrame:
-    table = TABLES[name]
-    if stale.changes:
-        with ExitStack() as resources:
-            changes = Changes(name, inputs, transaction.marks[REFRESHES][name]["version"], resources)
-            update = table.update(changes, table.build)
-            if update.key:
-                written = transaction.merge(name, stamped(update.rows), update.key, update.clear)
-            else:
-                written = transaction.replace(name, stamped(update.rows))
-    if stale.date_changed:
-        restated = assign(inputs[name], **table.dated_columns(inputs.as_of))
-        written = transaction.replace(name, stamped(restated))
-    return written
+        transaction.marks.setdefault(MAINTAINED, {})[name] = as_of.isoformat()

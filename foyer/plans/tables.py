@@ -1,65 +1,112 @@
-"""The derived tables of the warehouse: what each is made from, how it is updated, and how stale it may become."""
+"""The derived tables of the warehouse: what each is made from, how it is updated, and how fresh it must be."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from foyer.operators.dimensions.customers import dim_customer
+from foyer.operators.dimensions.history import VERSION_KEY, versioned_customers
 from foyer.operators.dimensions.movies import dim_movie
 from foyer.operators.dimensions.venues import dim_venue
-from foyer.operators.facts.bookings import PARTITION_COLUMNS, fact_bookings
+from foyer.operators.facts.bookings import clean_bookings, fact_bookings
 from foyer.operators.facts.redemptions import fact_benefit_redemption
 from foyer.operators.facts.subscriptions import HOLDING, fact_pass_subscription, status_columns
 from foyer.operators.marts import cohorts, customers, daily, movies, passes, trends, venues
 from foyer.plans import names, updates
-from foyer.plans.context import BOOKING_ROWS, CUSTOMER_KEYS, VENUE_KEYS, Changes, Inputs
+from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_DAY, BY_PASS, BY_TITLE, BY_VENUE, Extract
+from foyer.plans.names import BOOKING_ROWS
+from foyer.sources.warehouse import REFRESHED_AT, Snapshot
 
-# Stands for the reporting date among the arguments of an operator.
-AS_OF = "as_of"
+# Among the arguments of an operator: the reporting date, and the warehouse's mark that customers have versions.
+AS_OF, VERSIONED = "as_of", "versioned_customers"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A derived table: `operator` applied to the tables named in `arguments`.
+    """A derived table: `operator` applied to the tables named in `arguments`, and kept current by `update`.
 
-    Without an `update` it is rebuilt at every refresh. `dated_columns` gives the columns that depend on the reporting
-    date, in terms of the table's other columns, so that a new date needs no pass over the facts.
+    `extracts` are those that the update reads. `dated_columns` gives the columns that depend on the reporting date,
+    in terms of the table's other columns, so that a new date needs no pass over the facts.
     """
 
     operator: Callable[..., DataFrame]
     arguments: Sequence[str]
     key: Sequence[str]
-    lag_minutes: int
-    update: Callable[[Changes, updates.Build], updates.Update] | None = None
-    dated_columns: Callable[[date], dict[str, str]] | None = None
+    lag_minutes: float
+    update: Callable[[updates.Changes, str, updates.Build], None]
+    extracts: Sequence[Extract] = ()
     partition_by: Sequence[str] = ()
+    dated_columns: Callable[[date], dict[str, str]] | None = None
+
+    def build(self, snapshot: Snapshot, as_of: date, given: Mapping[str, DataFrame]) -> DataFrame:
+        """The table's rows, from the `given` inputs and otherwise from the warehouse's tables."""
+        inputs = {AS_OF: as_of, VERSIONED: snapshot.marks.get(VERSIONED, False), **given}
+        for name in set(self.arguments) - inputs.keys():
+            stored = clean_bookings(snapshot.read(names.RAW)) if name == BOOKING_ROWS else snapshot.read(name)
+            inputs[name] = stored.drop(REFRESHED_AT)
+        return self.operator(*(inputs[name] for name in self.arguments))
+
+
+def _customers(bookings: DataFrame, versioned: bool) -> DataFrame:
+    return versioned_customers(bookings) if versioned else dim_customer(bookings)
+
 
-    def build(self, inputs: Inputs) -> DataFrame:
-        """The table's rows for the given inputs."""
-        return self.operator(*[inputs.as_of if name == AS_OF else inputs[name] for name in self.arguments])
+def _day_totals(operator: Callable[..., DataFrame], lag_minutes: int) -> Table:
+    return Table(operator, [BOOKING_ROWS], ["booking_date"], lag_minutes, updates.day_totals, [BY_DAY])
+
+
+def _daily_series(operator: Callable[..., DataFrame], totals: str, lag_minutes: int) -> Table:
+    return Table(operator, [totals, names.CALENDAR, AS_OF], ["booking_date"], lag_minutes, updates.daily_series)
 
 
 # Every table comes after those it is made from.
 TABLES = {
-    names.CUSTOMERS: Table(dim_customer, [names.RAW], key=["customer_id"], lag_minutes=5, update=updates.by_customer),
-    names.MOVIES: Table(dim_movie, [names.RAW], key=["movie_id"], lag_minutes=5, update=updates.by_title),
-    names.VENUES: Table(dim_venue, [names.RAW], key=["venue_id"], lag_minutes=5, update=updates.by_venue),
+    names.CUSTOMERS: Table(
+        _customers,
+        [names.RAW, VERSIONED],
+        key=VERSION_KEY,
+        lag_minutes=5,
+        update=updates.customers,
+        extracts=[BY_CUSTOMER],
+        partition_by=["customer_id"],
+    ),
+    names.MOVIES: Table(
+        dim_movie,
+        [names.RAW],
+        key=["movie_id"],
+        lag_minutes=5,
+        update=updates.titles,
+        extracts=[BY_TITLE],
+        partition_by=["movie_title"],
+    ),
+    names.VENUES: Table(
+        dim_venue,
+        [names.RAW],
+        key=["venue_id"],
+        lag_minutes=5,
+        update=updates.venues,
+        extracts=[BY_VENUE],
+        partition_by=["venue_id"],
+    ),
     names.FACTS: Table(
         fact_bookings,
-        [names.RAW, CUSTOMER_KEYS, VENUE_KEYS, names.CALENDAR],
+        [names.RAW, names.CUSTOMERS, names.VENUES, names.CALENDAR],
         key=["row_id"],
         lag_minutes=5,
         update=updates.booking_facts,
-        partition_by=PARTITION_COLUMNS,
+        extracts=[BY_VENUE],
+        partition_by=["row_id", "booking_date"],
     ),
     names.SUBSCRIPTIONS: Table(
         fact_pass_subscription,
         [BOOKING_ROWS, names.PLANS, names.CALENDAR, AS_OF],
         key=HOLDING,
         lag_minutes=5,
-        update=updates.by_pass,
+        update=updates.subscriptions,
+        extracts=[BY_PASS],
+        partition_by=["subscription_id"],
         dated_columns=status_columns,
     ),
     names.REDEMPTIONS: Table(
@@ -67,63 +114,78 @@ TABLES = {
         [names.FACTS, names.SUBSCRIPTIONS, names.BENEFIT_TYPES],
         key=["row_id", "holder_id"],
         lag_minutes=10,
-        update=updates.by_redeemed_pass,
+        update=updates.redemptions,
+        extracts=[BY_PASS, BY_CUSTOMER, BY_VENUE],
+        partition_by=["subscription_id"],
     ),
     names.CUSTOMER_METRICS: Table(
         customers.customer_metrics,
         [names.CUSTOMERS, BOOKING_ROWS, AS_OF],
         key=["customer_id"],
         lag_minutes=25,
-        update=updates.by_customer,
+        update=updates.customer_metrics,
+        extracts=[BY_CUSTOMER],
+        partition_by=["customer_id"],
         dated_columns=customers.recency_columns,
     ),
-    names.REVENUE_DAY_TOTALS: Table(
-        daily.revenue_day_totals, [BOOKING_ROWS], key=["booking_date"], lag_minutes=25, update=updates.by_day
-    ),
-    names.REVENUE_DAILY: Table(
-        daily.revenue_daily, [names.REVENUE_DAY_TOTALS, names.CALENDAR, AS_OF], key=["booking_date"], lag_minutes=25
-    ),
+    names.REVENUE_DAY_TOTALS: _day_totals(daily.revenue_day_totals, lag_minutes=25),
+    names.REVENUE_DAILY: _daily_series(daily.revenue_daily, names.REVENUE_DAY_TOTALS, lag_minutes=25),
     names.VENUE_PERFORMANCE: Table(
         venues.venue_performance,
         [names.VENUES, BOOKING_ROWS, AS_OF],
         key=["venue_id"],
         lag_minutes=25,
-        update=updates.by_venue,
+        update=updates.venues,
+        extracts=[BY_VENUE],
+        partition_by=["venue_id"],
         dated_columns=venues.recency_columns,
     ),
     names.VENUE_DAYS: Table(
-        venues.venue_daily_metrics, [BOOKING_ROWS], key=venues.VENUE_DAY, lag_minutes=25, update=updates.venue_days
+        venues.venue_daily_metrics,
+        [BOOKING_ROWS],
+        key=venues.VENUE_DAY,
+        lag_minutes=25,
+        update=updates.venue_days,
+        extracts=[BY_DAY],
+        partition_by=["venue_id"],
     ),
     names.MOVIE_ANALYTICS: Table(
         movies.movie_analytics,
         [names.MOVIES, BOOKING_ROWS, names.CUSTOMERS],
         key=["movie_title"],
         lag_minutes=25,
-        update=updates.by_title_and_audience,
+        update=updates.movie_analytics,
+        extracts=[BY_TITLE, BY_CUSTOMER],
+        partition_by=["movie_title"],
     ),
     names.COHORTS: Table(
-        cohorts.customer_cohorts, [BOOKING_ROWS], key=cohorts.CELL, lag_minutes=25, update=updates.cohort_cells
+        cohorts.customer_cohorts,
+        [BOOKING_ROWS],
+        key=cohorts.CELL,
+        lag_minutes=25,
+        update=updates.cohort_cells,
+        extracts=[BY_CUSTOMER, BY_BOOKING],
     ),
     names.PASS_PERFORMANCE: Table(
         passes.pass_performance,
         [names.SUBSCRIPTIONS, BOOKING_ROWS, names.CUSTOMERS, names.BENEFIT_TYPES, AS_OF],
         key=HOLDING,
         lag_minutes=30,
-        update=updates.by_subscriber,
+        update=updates.pass_performance,
+        extracts=[BY_PASS, BY_CUSTOMER],
+        partition_by=["subscription_id"],
         dated_columns=passes.reporting_date_columns,
     ),
-    names.PASS_DAY_TOTALS: Table(
-        daily.pass_day_totals, [BOOKING_ROWS], key=["booking_date"], lag_minutes=30, update=updates.by_day
-    ),
-    names.PASS_DAILY: Table(
-        daily.pass_daily_kpis, [names.PASS_DAY_TOTALS, names.CALENDAR, AS_OF], key=["booking_date"], lag_minutes=30
-    ),
+    names.PASS_DAY_TOTALS: _day_totals(daily.pass_day_totals, lag_minutes=30),
+    names.PASS_DAILY: _daily_series(daily.pass_daily_kpis, names.PASS_DAY_TOTALS, lag_minutes=30),
     names.BOOKING_TRENDS: Table(
         trends.booking_trends,
         [BOOKING_ROWS, names.CUSTOMERS, names.CALENDAR],
         key=trends.TOTALS.key,
         lag_minutes=60,
         update=updates.trend_cells,
+        extracts=[BY_CUSTOMER, BY_BOOKING],
+        partition_by=["booking_date"],
     ),
 }
 

@@ -1,154 +1,206 @@
-"""How each derived table catches up with changes to the raw table, short of being rebuilt.
+"""How each derived table takes in a change to the raw table, short of being rebuilt.
 
 Most tables recompute the keys that a changed row had before or has now, with the very function that builds them.
-That keeps maxima, lists and distinct counts exact when rows go away. The raw and fact tables are scanned for those
-keys' rows, and only these are shuffled and written.
+That keeps maxima, lists and distinct counts exact when rows go away. Only the partitions of those keys are read and
+rewritten.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from foyer.operators.days import Days
+from foyer.functions.text import clean_id
+from foyer.operators.changes import Delta
+from foyer.operators.dimensions.history import VERSION_KEY
 from foyer.operators.facts.bookings import clean_bookings, with_dimension_keys, with_venue_key
-from foyer.operators.frames import aggregate, project
-from foyer.operators.joins import KeySet, without
+from foyer.operators.frames import aggregate, assign
+from foyer.operators.joins import matching, without
 from foyer.operators.marts import cohorts, movies, trends
 from foyer.operators.marts.corrections import corrected, difference
-from foyer.operators.marts.venues import VENUE_DAY, changed_venue_days
-from foyer.plans.context import BOOKING_ROWS, CUSTOMER_KEYS, VENUE_KEYS, Changes, Inputs
-from foyer.plans.names import CALENDAR, CUSTOMERS, FACTS, MOVIES, RAW, SUBSCRIPTIONS, VENUES
+from foyer.operators.marts.venues import VENUE_DAY, revised_venue_days
+from foyer.operators.quality import key_violations, require_none
+from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_DAY, BY_PASS, BY_TITLE, BY_VENUE, Extract
+from foyer.plans.names import BOOKING_ROWS, CALENDAR, CUSTOMERS, FACTS, MOVIES, RAW, SUBSCRIPTIONS, VENUES
+from foyer.sources.warehouse import REFRESHED_AT, Snapshot, Transaction, stamped
 
-Build = Callable[[Inputs], DataFrame]
+# Gives a table's rows from the inputs passed by name; it takes all others whole from the warehouse.
+Build = Callable[[Mapping[str, DataFrame]], DataFrame]
 
-# The columns of the facts that the marts grouped by customer properties read.
-CORRECTION_INPUTS = "customer_id booking_id booking_date booking_month booking_category quantity total_amount".split()
+# The venue dimension keeps ids as they were sent, and bookings find their venue by the trimmed id.
+_ANY_PADDING = {"venue_id": "trim(venue_id)"}
 
 
-class Update(NamedTuple):
-    """New `rows` for their keys, and the keys to `clear` of stored rows. Without a key, the whole new table."""
+class Changes(NamedTuple):
+    """A change, the warehouse before it and with it, and the keys that it touches in each extract."""
 
-    rows: DataFrame
-    key: Sequence[str] = ()
-    clear: DataFrame | None = None
+    delta: Delta
+    before: Snapshot
+    now: Transaction
+    touched: Mapping[Extract, DataFrame]
 
+    def bookings(self, extract: Extract, keys: DataFrame | None = None) -> DataFrame:
+        """The raw rows of these keys, by default of the touched ones."""
+        return extract.rows_of(self.now, self.touched[extract] if keys is None else keys)
 
-def by_customer(changes: Changes, build: Build) -> Update:
-    """Recompute the customers that a changed row belonged or belongs to."""
-    return _recompute(changes, build, changes.touched("customer_id"), [RAW, BOOKING_ROWS, CUSTOMERS])
+    def facts(self, extract: Extract, keys: DataFrame | None = None) -> DataFrame:
+        """The same as facts without dimension keys."""
+        return clean_bookings(self.bookings(extract, keys))
+
+    def widened(self, extract: Extract, *facts: DataFrame) -> DataFrame:
+        """The touched keys together with those of more facts."""
+        keys = self.touched[extract]
+        for more in facts:
+            keys = keys.union(more.select(extract.key))
+        return self.now.hold(keys.dropna().distinct())
 
 
-def by_venue(changes: Changes, build: Build) -> Update:
-    """Recompute the venues of the changed rows, however their ids are padded."""
-    inputs = changes.now.narrowed(changes.touched("booked_venue_id"), RAW, BOOKING_ROWS, VENUES)
-    return Update(build(inputs), ["venue_id"], project(changes.images, venue_id="stored_venue_id"))
+def customers(changes: Changes, table: str, build: Build) -> None:
+    """Insert the new customers and describe the changed ones anew, with all their versions in one write."""
+    rows = changes.now.hold(stamped(build({RAW: changes.bookings(BY_CUSTOMER)})))
+    require_none(key_violations(rows, VERSION_KEY), "A customer has a version number twice")
+    changes.now.upsert(table, rows, changes.touched[BY_CUSTOMER])
 
 
-def by_title(changes: Changes, build: Build) -> Update:
+def titles(changes: Changes, table: str, build: Build) -> None:
     """Recompute the titles of the changed rows."""
-    return _recompute(changes, build, changes.touched("movie_title"), [RAW])
+    changes.now.upsert(table, stamped(build({RAW: changes.bookings(BY_TITLE)})), changes.touched[BY_TITLE])
 
 
-def by_title_and_audience(changes: Changes, build: Build) -> Update:
-    """Recompute the titles of the changed rows, and those seen by customers whose gender, age group or city changed."""
-    profiles = changes.before_and_after(CUSTOMERS, changes.touched("customer_id"))
-    reprofiled = _in_only_one(*profiles, ["customer_id", *movies.AUDIENCE]).select("customer_id")
-    seen = changes.now.rows_of(BOOKING_ROWS, KeySet.of(reprofiled, 2 * changes.most_images))
-    return _recompute(changes, build, _touched_or_in(changes, seen, "movie_title"), [BOOKING_ROWS, MOVIES])
+def venues(changes: Changes, table: str, build: Build) -> None:
+    """Recompute the venues of the changed rows, however their ids are padded, for the dimension or a mart."""
+    ids, rows = changes.touched[BY_VENUE].toDF("venue_id"), changes.bookings(BY_VENUE)
+    inputs = {RAW: rows, BOOKING_ROWS: clean_bookings(rows), VENUES: changes.now.rows_of(VENUES, ids, **_ANY_PADDING)}
+    changes.now.upsert(table, stamped(build(inputs)), ids, **_ANY_PADDING)
+
+
+def booking_facts(changes: Changes, table: str, _: Build) -> None:
+    """Replace the changed rows, and resolve the venue anew for other rows whose venue has appeared or vanished."""
+    now, changed = changes.now, changes.delta.row_ids
+    now.upsert(table, stamped(_with_keys(now, clean_bookings(changes.delta.rows))), changed)
+
+    flipped = _flipped_venues(changes)
+    stranded = now.hold(without(changes.facts(BY_VENUE, flipped).select("row_id"), changed, ["row_id"]))
+    if not stranded.isEmpty():
+        unresolved = now.rows_of(table, stranded).drop("venue_id", "venue_key", REFRESHED_AT)
+        now.upsert(table, stamped(with_venue_key(unresolved, now.rows_of(VENUES, flipped.toDF("venue_id")))), stranded)
 
 
-def by_pass(changes: Changes, build: Build) -> Update:
+def subscriptions(changes: Changes, table: str, build: Build) -> None:
     """Recompute the passes that a changed row showed or shows."""
-    return _recompute(changes, build, changes.touched("subscription_id"), [BOOKING_ROWS])
+    rows = build({BOOKING_ROWS: changes.facts(BY_PASS)})
+    changes.now.upsert(table, stamped(rows), changes.touched[BY_PASS].toDF("subscription_id"))
 
 
-def by_redeemed_pass(changes: Changes, build: Build) -> Update:
-    """Recompute all passes of the changed customers. Their purchases are counted over all subscriptions."""
-    return _recompute(changes, build, _passes_of_changed_customers(changes), [FACTS])
+def redemptions(changes: Changes, table: str, build: Build) -> None:
+    """Recompute all passes of the changed customers, and those used at a venue that has appeared or vanished."""
+    now = changes.now
+    passes = changes.widened(BY_PASS, changes.facts(BY_CUSTOMER), changes.facts(BY_VENUE, _flipped_venues(changes)))
+    facts = changes.facts(BY_PASS, passes)
+    # A holder's purchases are counted over all their passes.
+    held = changes.facts(BY_CUSTOMER, _customers_of(now, facts)).select(BY_PASS.key).union(passes)
+    bought = now.rows_of(SUBSCRIPTIONS, now.hold(held.dropna().distinct().toDF("subscription_id")))
+    rows = build({FACTS: _with_keys(now, facts), SUBSCRIPTIONS: bought})
+    now.upsert(table, stamped(rows), passes.toDF("subscription_id"))
 
 
-def by_subscriber(changes: Changes, build: Build) -> Update:
-    """Recompute all passes of the changed customers, whose name or city may be new."""
-    return _recompute(changes, build, _passes_of_changed_customers(changes), [BOOKING_ROWS, SUBSCRIPTIONS])
+def customer_metrics(changes: Changes, table: str, build: Build) -> None:
+    """Recompute the customers that a changed row belonged or belongs to."""
+    ids = changes.touched[BY_CUSTOMER]
+    rows = build({BOOKING_ROWS: changes.facts(BY_CUSTOMER), CUSTOMERS: changes.now.rows_of(CUSTOMERS, ids)})
+    changes.now.upsert(table, stamped(rows), ids)
 
 
-def by_day(changes: Changes, build: Build) -> Update:
-    """Recompute the days of the changed rows. The table has one row per day, and so is written whole."""
-    days = Days.of(changes.images)
-    return Update(days.overwrite(changes.now[changes.table], build(changes.now.narrowed(days, BOOKING_ROWS))))
+def day_totals(changes: Changes, table: str, build: Build) -> None:
+    """Recompute the days of the changed rows."""
+    changes.now.upsert(table, stamped(build({BOOKING_ROWS: changes.facts(BY_DAY)})), changes.touched[BY_DAY])
 
 
-def booking_facts(changes: Changes, _: Build) -> Update:
-    """Replace the changed rows, and resolve the venue anew for other rows whose venue has appeared or vanished."""
-    changed = changes.touched("row_id")
-    customers = changes.now.rows_of(CUSTOMER_KEYS, changes.touched("customer_id"))
-    earlier_venues, venues = changes.before_and_after(VENUE_KEYS, changes.touched("booked_venue_id"))
-    written = changes.now.snapshot.read(RAW, only=changed.pick, since=changes.since)
-    rows = with_dimension_keys(clean_bookings(written), customers, venues, changes.now[CALENDAR])
-
-    flipped = project(_in_only_one(earlier_venues, venues, ["venue_id"]), booked_venue_id="venue_id")
-    stranded = without(changes.now.rows_of(FACTS, KeySet.of(flipped, changes.most_images)), changed.keys, ["row_id"])
-    # Such rows are rare. A pass over three columns finds their days, and only those are read in full.
-    days = Days.of(stranded)
-    if days.dates:
-        rows = rows.unionByName(with_venue_key(days.pick(stranded).drop("venue_id", "venue_key"), venues))
-    return Update(rows, ["row_id"], changed.keys)
-
-
-def venue_days(changes: Changes, _: Build) -> Update:
-    """Recompute the venue days of the changed rows, and the weekly revenue and capacity use that follow from them."""
-    stored = changes.now.rows_of(changes.table, changes.touched("booked_venue_id"))
-    touched = changes.touched("booked_venue_id", "booking_date")
-    facts = Days.of(changes.images).pick(changes.now.rows_of(BOOKING_ROWS, touched))
-    keys = touched.keys.toDF(*VENUE_DAY)
-    return Update(changed_venue_days(stored, facts, keys), VENUE_DAY, keys)
-
-
-def cohort_cells(changes: Changes, _: Build) -> Update:
-    """Correct the retention mart by the difference that the affected customers make. It is small, and written whole."""
-    before, after = _facts_before_and_after(changes, _affected_customers(changes))
-    moved = difference(cohorts.cell_totals(before), cohorts.cell_totals(after), cohorts.TOTALS)
-    return Update(cohorts.with_rates(corrected(changes.now[changes.table], moved, cohorts.TOTALS)))
+def daily_series(changes: Changes, table: str, build: Build) -> None:
+    """Lay the day totals over the calendar again. Both have one row per day."""
+    changes.now.replace(table, stamped(build({})))
 
 
-def trend_cells(changes: Changes, _: Build) -> Update:
-    """Correct the cells of the marketing mart to which the affected customers make a difference."""
+def venue_days(changes: Changes, table: str, _: Build) -> None:
+    """Total the venue days of the changed rows again, and roll the venues' other days up from their stored totals."""
+    old = changes.before.rows_of(BY_DAY.name, changes.delta.row_ids)
+    images = old.select(*VENUE_DAY).union(changes.delta.rows.select(*VENUE_DAY))
+    touched = changes.now.hold(assign(images, venue_id=clean_id("venue_id")).distinct())
+    revise_venue_days(changes.now, table, changes.facts(BY_DAY), touched)
+
+
+def revise_venue_days(transaction: Transaction, table: str, facts: DataFrame, touched: DataFrame) -> None:
+    """Update a stored venue time series for the `touched` venue days, all of whose rows must be among `facts`."""
+    ids = touched.select("venue_id")
+    their_facts = matching(facts, touched, VENUE_DAY, venue_id="booked_venue_id")
+    transaction.upsert(table, stamped(revised_venue_days(transaction.rows_of(table, ids), their_facts, touched)), ids)
+
+
+def movie_analytics(changes: Changes, table: str, build: Build) -> None:
+    """Recompute the titles of the changed rows, and those seen by customers whose gender, age group or city changed."""
+    now, ids = changes.now, changes.touched[BY_CUSTOMER]
+    profiles = [side.rows_of(CUSTOMERS, ids).where("is_current") for side in (changes.before, now)]
+    reprofiled = _customers_of(now, _in_only_one(*profiles, ["customer_id", *movies.AUDIENCE]))
+    shown = changes.widened(BY_TITLE, changes.facts(BY_CUSTOMER, reprofiled))
+    facts = changes.facts(BY_TITLE, shown)
+    viewers = now.rows_of(CUSTOMERS, _customers_of(now, facts))
+    rows = build({BOOKING_ROWS: facts, MOVIES: now.rows_of(MOVIES, shown), CUSTOMERS: viewers})
+    now.upsert(table, stamped(rows), shown)
+
+
+def pass_performance(changes: Changes, table: str, build: Build) -> None:
+    """Recompute all passes of the changed customers, whose name or city may be new."""
+    now, passes = changes.now, changes.widened(BY_PASS, changes.facts(BY_CUSTOMER))
+    facts, ids = changes.facts(BY_PASS, passes), passes.toDF("subscription_id")
+    holders = now.rows_of(CUSTOMERS, _customers_of(now, facts))
+    rows = build({BOOKING_ROWS: facts, SUBSCRIPTIONS: now.rows_of(SUBSCRIPTIONS, ids), CUSTOMERS: holders})
+    now.upsert(table, stamped(rows), ids)
+
+
+def cohort_cells(changes: Changes, table: str, _: Build) -> None:
+    """Correct the retention mart by the difference that the affected customers make. It is small, and written whole."""
     affected = _affected_customers(changes)
-    facts, profiles = _facts_before_and_after(changes, affected), changes.before_and_after(CUSTOMERS, affected)
-    before, after = map(trends.trend_totals, facts, profiles)
-    moved = changes.kept(difference(before, after, trends.TOTALS))
-    cells = KeySet.of(moved.select(*trends.TOTALS.key))
-    totals = corrected(changes.now.rows_of(changes.table, cells), moved, trends.TOTALS)
-    return Update(trends.with_periods(totals, changes.now[CALENDAR]), trends.TOTALS.key, cells.keys)
+    before, after = (cohorts.cell_totals(_facts_of(side, affected)) for side in (changes.before, changes.now))
+    totals = corrected(changes.now.read(table), difference(before, after, cohorts.TOTALS), cohorts.TOTALS)
+    changes.now.replace(table, stamped(cohorts.with_rates(totals)))
 
 
-def _recompute(changes: Changes, build: Build, wanted: KeySet, narrowed_inputs: Sequence[str]) -> Update:
-    return Update(build(changes.now.narrowed(wanted, *narrowed_inputs)), wanted.keys.columns, wanted.keys)
+def trend_cells(changes: Changes, table: str, _: Build) -> None:
+    """Correct the cells of the marketing mart to which the affected customers make a difference."""
+    now, affected = changes.now, _affected_customers(changes)
+    sides = (changes.before, now)
+    before, after = (trends.trend_totals(_facts_of(side, affected), side.rows_of(CUSTOMERS, affected)) for side in sides)
+    moved = now.hold(difference(before, after, trends.TOTALS))
+    cells = moved.select(*trends.TOTALS.key)
+    totals = corrected(now.rows_of(table, cells), moved, trends.TOTALS)
+    now.upsert(table, stamped(trends.with_periods(totals, now.read(CALENDAR))), cells)
 
 
-def _touched_or_in(changes: Changes, rows: DataFrame, key: str) -> KeySet:
-    return changes.counted(changes.images.select(key).union(rows.select(key)))
+def _with_keys(snapshot: Snapshot, facts: DataFrame) -> DataFrame:
+    their_customers = snapshot.read(CUSTOMERS, snapshot.partitions_of(CUSTOMERS, facts))
+    their_venues = snapshot.read(VENUES, snapshot.partitions_of(VENUES, facts.selectExpr("booked_venue_id venue_id")))
+    return with_dimension_keys(facts, their_customers, their_venues, snapshot.read(CALENDAR))
 
 
-def _passes_of_changed_customers(changes: Changes) -> KeySet:
-    held = changes.now.rows_of(SUBSCRIPTIONS, changes.touched("customer_id"))
-    return _touched_or_in(changes, held, "subscription_id")
+def _flipped_venues(changes: Changes) -> DataFrame:
+    """The trimmed ids that the venue dimension has gained or lost."""
+    ids = changes.touched[BY_VENUE].toDF("venue_id")
+    sides = [side.rows_of(VENUES, ids) for side in (changes.before, changes.now)]
+    return changes.now.hold(_in_only_one(*sides, ["venue_id"]).toDF(BY_VENUE.key))
 
 
-def _affected_customers(changes: Changes) -> KeySet:
+def _affected_customers(changes: Changes) -> DataFrame:
     """The changed customers and all who share a booking id with one."""
-    booked = changes.now.rows_of(BOOKING_ROWS, changes.touched("customer_id"))
-    sharing = changes.now.rows_of(BOOKING_ROWS, _touched_or_in(changes, booked, "booking_id"))
-    return _touched_or_in(changes, sharing, "customer_id")
+    booked = changes.widened(BY_BOOKING, changes.facts(BY_CUSTOMER))
+    return changes.widened(BY_CUSTOMER, changes.facts(BY_BOOKING, booked))
+
+
+def _customers_of(transaction: Transaction, rows: DataFrame) -> DataFrame:
+    return transaction.hold(rows.select("customer_id").dropna().distinct())
 
 
-def _facts_before_and_after(changes: Changes, customers: KeySet) -> tuple[DataFrame, DataFrame]:
-    """The facts of `customers`, who must include the changed ones. The earlier state comes from undoing the log."""
-    after = changes.kept(changes.now.rows_of(BOOKING_ROWS, customers).select(*CORRECTION_INPUTS))
-    images = changes.images.where("booking_id IS NOT NULL AND customer_id IS NOT NULL")
-    removed, added = (images.where(side).select(*CORRECTION_INPUTS) for side in ("NOT is_new", "is_new"))
-    return changes.kept(after.union(removed).exceptAll(added)), after
+def _facts_of(snapshot: Snapshot, customer_ids: DataFrame) -> DataFrame:
+    return clean_bookings(BY_CUSTOMER.rows_of(snapshot, customer_ids))
 
 
 def _in_only_one(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:

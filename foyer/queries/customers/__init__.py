@@ -50,7 +50,7 @@ def customer_history_backfill(spark: SparkSession, data_dir: str, warehouse_dir:
 
 def customer_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history in which a change of segment starts a version too, to see when customers were upgraded."""
-    return history.customer_history(read_input(spark, data_dir, "bookings"), history.CITY_AND_SEGMENT)
+    return history.segment_history(read_input(spark, data_dir, "bookings"))
 
 
 def customer_point_in_time(spark: SparkSession, data_dir: str, target: date = PASS_LAUNCH) -> DataFrame:

@@ -4,10 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foyer.operators.dimensions.customers import customer_keys
+from foyer.operators.dimensions.venues import venue_keys
 from foyer.operators.facts import redemptions, subscriptions
-from foyer.operators.facts.bookings import PARTITION_COLUMNS
+from foyer.operators.facts.bookings import with_dimension_keys
 from foyer.plans.names import FACTS, REDEMPTIONS, SUBSCRIPTIONS
+from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE, Star, open_warehouse, pick
+from foyer.sources.scratch import materialize
 
 BOOKING_COLUMNS = """
     row_id booking_id customer_key customer_id venue_key venue_id movie_id booking_date_key booking_category
@@ -46,9 +50,9 @@ BENEFIT_DETAIL_COLUMNS = """
 
 
 def fact_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build the booking facts, partitioned by month: cleaned rows with dimension keys and derived amounts."""
-    stored = open_warehouse(spark, warehouse_dir).publish(FACTS, Star(spark, data_dir).keyed_facts, PARTITION_COLUMNS)
-    return pick(stored, BOOKING_COLUMNS)
+    """Build the booking facts, partitioned by date: cleaned rows with dimension keys and derived amounts."""
+    rows = Star(spark, data_dir).keyed_facts
+    return pick(open_warehouse(spark, warehouse_dir).publish(FACTS, rows, TABLES[FACTS].partition_by), BOOKING_COLUMNS)
 
 
 def fact_pass_subscription(
@@ -76,8 +80,10 @@ def pass_subscription_engagement(spark: SparkSession, data_dir: str) -> DataFram
 def fact_benefit_redemption(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the redemption facts, and return each use of a benefit with its sequence, validity and amounts."""
     star = Star(spark, data_dir)
-    holdings = subscriptions.subscriptions(star.facts, star.plans, REPORTING_DATE)
-    rows = redemptions.fact_benefit_redemption(star.keyed_facts, holdings, star.benefit_types)
+    with_pass = star.facts.where("has_pass_benefit")
+    keyed = materialize(with_dimension_keys(with_pass, customer_keys(with_pass), venue_keys(star.bookings), star.days))
+    holdings = subscriptions.subscriptions(keyed, star.plans, REPORTING_DATE)
+    rows = redemptions.fact_benefit_redemption(keyed, holdings, star.benefit_types)
     return pick(open_warehouse(spark, warehouse_dir).publish(REDEMPTIONS, rows), REDEMPTION_COLUMNS)
 
 

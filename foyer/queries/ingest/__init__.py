@@ -10,10 +10,9 @@ from foyer.operators.frames import aggregate, project
 from foyer.operators.records import list_errors
 from foyer.plans.loading import load_lines, remediate
 from foyer.plans.names import LOAD_HISTORY, QUARANTINE, RAW
-from foyer.plans.raw import adopt_bookings
+from foyer.plans.raw import adopt_bookings, adopt_quarantine
 from foyer.queries.base import REPORTING_DATE, open_warehouse
 from foyer.sources.inputs import input_path, read_input
-from foyer.sources.schemas import QUARANTINED_ROWS
 from foyer.sources.warehouse import Snapshot
 
 
@@ -53,7 +52,7 @@ def quarantine_remediation(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Apply the submitted fixes, reload the lines that now pass, and return the outcome for each open entry."""
     with open_warehouse(spark, warehouse_dir).transaction() as transaction:
         if QUARANTINE not in transaction.tables:
-            transaction.adopt(QUARANTINE, input_path(data_dir, "quarantined_rows"), QUARANTINED_ROWS)
+            adopt_quarantine(transaction, input_path(data_dir, "quarantined_rows"))
         outcome = remediate(transaction, read_input(spark, data_dir, "quarantine_fixes"))
     shown = ["booking_id", "user_id", "venue_id", "booking_date", "quantity", "total_amount", "rating"]
     values = {name: f"if(resolved, {name}, NULL)" for name in shown}

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foyer.operators.changes import net_delta
 from foyer.plans.audits import DECLARED_KEYS, key_report
-from foyer.plans.builds import build_from_bookings, rebuild_and_reconcile
+from foyer.plans.builds import build_from_bookings, catch_up, rebuild_and_reconcile
+from foyer.plans.names import CUSTOMERS, QUARANTINE
+from foyer.plans.raw import adopt_quarantine
+from foyer.plans.refresh import maintained
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE, open_warehouse
-from foyer.sources.inputs import read_input
+from foyer.sources.inputs import input_path, read_input
 
 
 def warehouse_rebuild_and_reconcile(
@@ -19,6 +22,22 @@ def warehouse_rebuild_and_reconcile(
     return rebuild_and_reconcile(open_warehouse(spark, warehouse_dir), data_dir, as_of)
 
 
+def warehouse_catch_up(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Carry repaired quarantine lines and missed files through to all marts, and total each table before and after.
+
+    Tables that the warehouse does not have yet are first built from the inputs.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    build_from_bookings(warehouse, data_dir, as_of, TABLES.keys() - maintained(warehouse.snapshot()).keys())
+    with warehouse.transaction() as transaction:
+        if QUARANTINE not in transaction.tables:
+            adopt_quarantine(transaction, input_path(data_dir, "quarantined_rows"))
+    fixes, lines = (read_input(spark, data_dir, table) for table in ("quarantine_fixes", "landing_lines"))
+    return catch_up(warehouse, fixes, lines).replace({CUSTOMERS: "dim_customer_initial_load"}, subset=["table_name"])
+
+
 def star_schema_key_check(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:

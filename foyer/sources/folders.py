@@ -1,10 +1,18 @@
 """Small file operations on whatever file system Spark is configured for."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The path in a form that Hadoop takes literally."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store, reached through Hadoop's file system API."""
 
@@ -26,6 +34,11 @@ class Folder:
         """Whether the folder holds an entry of this name."""
         return self._files.exists(self._new_path(self._root, name))
 
+    def descendants(self, pattern: str) -> list[str]:
+        """The relative paths of the entries that match a glob pattern."""
+        found = self._files.globStatus(self._new_path(f"{escape_glob(self.uri())}/{pattern}")) or []
+        return [entry.getPath().toString().removeprefix(f"{self.uri()}/") for entry in found]
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._root, name))
@@ -51,3 +64,13 @@ class Folder:
         self._files.mkdirs(made)
         self._files.deleteOnExit(made)
         return made.toString()
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Like `make_temporary`, but the new subfolder is removed at the end of the block."""
+        made = self._new_path(self.make_temporary(prefix))
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+            self._files.cancelDeleteOnExit(made)

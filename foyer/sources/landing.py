@@ -7,7 +7,7 @@ An upload is one file, or a folder of that name whose `part-*` files form the co
 whole, for instance by being renamed from `.csv.tmp` once it is complete.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +16,11 @@ from foyer.functions.dates import in_utc
 from foyer.operators.frames import RowFilter, aggregate, all_rows, project
 from foyer.operators.joins import lookup
 from foyer.operators.ordering import total_before
-from foyer.sources.folders import Folder
+from foyer.sources.folders import Folder, escape_glob
 from foyer.sources.inputs import FILE_STREAM_OPTIONS
 from foyer.sources.scratch import cached
 
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 TEXT_COLUMNS = {
     "part_name": "_metadata.file_name",
@@ -34,15 +35,16 @@ def list_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
     return project(files, **_origin(spark, landing_dir))
 
 
-def read_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The text of all files below `landing_dir`, to be passed to `numbered_lines`."""
-    return project(spark.read.options(**TEXT_OPTIONS).text(landing_dir), **_origin(spark, landing_dir), **TEXT_COLUMNS)
+def watch_uploads(spark: SparkSession, landing_dir: str, max_bytes: int) -> DataFrame:
+    """Like `list_uploads`, as a stream that names each file once, and about `max_bytes` of files per micro-batch."""
+    reader = spark.readStream.options(**FILE_STREAM_OPTIONS, maxBytesPerTrigger=max_bytes)
+    return project(reader.load(landing_dir, "binaryFile", LISTING_SCHEMA), **_origin(spark, landing_dir))
 
 
-def stream_uploads(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Like `read_uploads`, as a stream that delivers each file once."""
-    text = spark.readStream.options(**FILE_STREAM_OPTIONS | TEXT_OPTIONS).text(landing_dir)
-    return project(text, **_origin(spark, landing_dir), **TEXT_COLUMNS)
+def read_uploads(spark: SparkSession, landing_dir: str, names: Sequence[str] = ()) -> DataFrame:
+    """The text of the named uploads, or of all below `landing_dir`, to be passed to `numbered_lines`."""
+    paths = [f"{landing_dir.rstrip('/')}/{escape_glob(name)}" for name in names] or [landing_dir]
+    return project(spark.read.options(**TEXT_OPTIONS).text(paths), **_origin(spark, landing_dir), **TEXT_COLUMNS)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,11 +27,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary("foyer")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of `rows` by writing them to shared storage and reading them back."""
+def materialize(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Cut the lineage of `rows` by writing them to shared storage, below `folder` if given, and reading them back."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,32 +1,34 @@
-"""Named Parquet tables in one folder, published together.
+"""Named, partitioned Parquet tables in one folder, published together.
 
-Plain Parquet has neither MERGE nor an atomic overwrite. So every write goes to a new folder, and a numbered
-commit file lists the folders that make up each table. Readers see all writes of a transaction or none, and a
-job that dies leaves nothing visible. Nothing is overwritten or deleted. One job writes at a time.
+Plain Parquet has neither MERGE nor an atomic overwrite. So a change writes the partitions that it touches to a new
+folder, and one small pointer file, created atomically, says where every partition now lies. Reading a table is a
+plain scan. Readers see all writes of a transaction or none. No table file is overwritten or deleted, and one job
+writes at a time.
 """
 
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from dataclasses import asdict, dataclass, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foyer.functions.dates import in_utc
-from foyer.operators.frames import RowFilter, aggregate, all_rows, project
-from foyer.operators.joins import drop_matches
+from foyer.operators.frames import project
+from foyer.operators.joins import matching, without
 from foyer.sources.folders import Folder
-
-# Patches are applied when a table is read. Beyond this many, the table is rewritten as one folder.
-MAX_PATCHES = 100
+from foyer.sources.scratch import materialize, shared_folder
 
 REFRESHED_AT = "refreshed_at"
 
-# Rows outside the base folder say which write they came with, and whether they only stand for a removed key.
-WRITE_NO, REMOVED = "_write_no", "_removed"
+# Column type: how it partitions a table, and the session setting that sizes this for new tables, with its default.
+PARTITIONING = {
+    "bigint": ("{column} DIV {size}", "spark.foyer.idsPerPartition", 2**24),
+    "date": ("unix_date({column}) DIV {size}", "spark.foyer.daysPerPartition", 128),
+    "string": ("pmod(xxhash64(trim({column})), {size})", "spark.foyer.keyBuckets", 4),
+}
 
 
 def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
@@ -34,151 +36,126 @@ def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
     return project(rows, "*", **{column: in_utc("current_timestamp()")})
 
 
-class Write(NamedTuple):
-    """A folder of a table and the commit that added it.
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's column types, the expression by which each of some columns partitions it, and its partitions' folders.
 
-    `patch_rows` is the size of a patch, whose keys outdate the earlier rows with those keys, and 0 for other folders.
+    A partition is named by its values, as in '0/3'. The one named '' may hold any row.
     """
 
-    folder: str
-    version: int
-    patch_rows: int = 0
-
-
-@dataclass
-class StoredTable:
-    """A table: its base folder followed by those appended or patched in since, and the key that patches go by."""
-
     columns: dict[str, str]
-    writes: list[Write]
-    partition_by: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        self.writes = [Write(*write) for write in self.writes]
-
-    @property
-    def version(self) -> int:
-        """The commit that last changed the table."""
-        return self.writes[-1].version
+    layout: dict[str, str]
+    folders: dict[str, str]
 
 
+@dataclass(frozen=True)
 class Snapshot:
     """The tables as of one commit, and the `marks` in which jobs note how far they have come."""
 
-    def __init__(self, spark: SparkSession, root: str, version: int, state: dict[str, Any]) -> None:
-        self.spark = spark
-        self.root = root
-        self.version = version
-        self.tables = {name: StoredTable(**table) for name, table in state["tables"].items()}
-        self.marks: dict[str, Any] = state["marks"]
-
-    def read(self, name: str, only: RowFilter = all_rows, since: int = 0) -> DataFrame:
-        """The rows of a table, or just those in folders written after the commit `since`.
+    spark: SparkSession
+    root: str
+    version: int
+    tables: dict[str, StoredTable]
+    marks: dict[str, Any]
 
-        `only` filters the rows before patches are applied, which keeps that join small.
-        """
+    def read(self, name: str, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions."""
         if name not in self.tables:
             raise KeyError(f"The warehouse in {self.root} has no table {name}")
         table = self.tables[name]
-        writes = [write for write in table.writes if write.version > since]
-        rows = only(self._scan(table, writes).where(f"{REMOVED} IS NOT TRUE"))
-        if patches := [write for write in writes if write.patch_rows]:
-            patched = aggregate(self._scan(table, patches), table.key, last_patch=f"max({WRITE_NO})")
-            most_keys = sum(patch.patch_rows for patch in patches)
-            rows = drop_matches(rows, patched, table.key, most_keys, where=f"coalesce({WRITE_NO}, 0) < last_patch")
-        return rows.drop(WRITE_NO, REMOVED)
-
-    def earlier(self, version: int) -> "Snapshot":
-        """The tables as of an earlier commit."""
-        return Warehouse(self.spark, self.root).snapshot(version)
+        folders = [self._location(table.folders[part]) for part in (table.folders if partitions is None else partitions)]
+        schema = ", ".join(f"{column} {sql_type}" for column, sql_type in table.columns.items())
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    def partitions_of(self, name: str, keys: DataFrame) -> list[str]:
+        """The partitions that can hold rows with these keys, judging by the partition columns among them."""
+        table = self.tables[name]
+        levels = {level: sql for level, (column, sql) in enumerate(table.layout.items()) if column in keys.columns}
+        if not levels or not any(table.folders):
+            return list(table.folders)
+        wanted = set(map(tuple, keys.selectExpr(*levels.values()).distinct().collect()))
+        return [p for p in table.folders if not p or tuple(int(p.split("/")[level]) for level in levels) in wanted]
+
+    def rows_of(self, name: str, keys: DataFrame, /, **forms: str) -> DataFrame:
+        """The rows with one of `keys`, read from their partitions only. `forms` are as in `matching`."""
+        return matching(self.read(name, self.partitions_of(name, keys)), keys, keys.columns, **forms)
 
     def folders(self) -> set[str]:
         """Every folder that this snapshot reads."""
-        return {self._location(write.folder) for table in self.tables.values() for write in table.writes}
+        return {self._location(folder) for table in self.tables.values() for folder in table.folders.values()}
+
+    def serialize(self) -> str:
+        """The content of the pointer file."""
+        return json.dumps({"tables": {name: asdict(table) for name, table in self.tables.items()}, "marks": self.marks})
 
     def _location(self, folder: str) -> str:
         # An adopted folder is given by its URI, all others relative to the warehouse, so that it can be copied.
         return folder if ":" in folder else f"{self.root}/{folder}"
 
-    def _scan(self, table: StoredTable, writes: Sequence[Write]) -> DataFrame:
-        columns = {**table.columns, WRITE_NO: "int", REMOVED: "boolean"}
-        reader = self.spark.read.schema(", ".join(f"{column} {sql_type}" for column, sql_type in columns.items()))
-        folders = [self._location(write.folder) for write in writes]
-        if table.partition_by and len(folders) > 1:
-            # Only the base folder has partitions, and one scan cannot mix the two layouts.
-            return reader.parquet(folders[0]).unionByName(reader.parquet(*folders[1:]))
-        return reader.parquet(*folders)
-
 
+@dataclass(frozen=True)
 class Transaction(Snapshot):
-    """The next commit in the making. It reads its own writes, and each write returns the rows as written."""
+    """The next commit in the making. It reads its own writes, and threads may write different tables at once."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Create the table or replace all of its rows."""
-        base = Write(self._write(name, rows, partition_by), self.version)
-        self.tables[name] = StoredTable(dict(rows.dtypes), [base], list(partition_by))
-        return self.read(name)
+    scratch: str
 
-    def adopt(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Start a table as a copy of existing Parquet data without copying the files.
+    def hold(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute `rows` once, and keep them on shared storage until the transaction ends."""
+        return materialize(rows, self.scratch, partition_by)
 
-        They are never written to, and nobody else may change them until `compact` has given the table its own.
-        """
-        columns = dict(self.spark.read.schema(schema).parquet(path).dtypes)
-        base = Write(Folder(self.spark, path).uri(), self.version)
-        self.tables[name] = StoredTable(columns, [base], list(partition_by))
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Create the table or replace all of its rows, and return them as stored."""
+        table = self._new_table(rows, partition_by)
+        self.tables[name] = replace(table, folders=self._write(name, table, rows))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if need be."""
-        if name not in self.tables:
-            return self.replace(name, rows)
-        return self._add(name, rows, is_patch=False)
-
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str], clear: DataFrame | None = None) -> DataFrame:
-        """Let `rows` take the place of all stored rows with their keys, and drop the stored rows with a key in `clear`.
+    def adopt(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        """Start a table from existing Parquet files, which are read in place until the first change partitions it."""
+        table = self._new_table(self.spark.read.schema(schema).parquet(path), partition_by)
+        self.tables[name] = replace(table, folders={"": Folder(self.spark, path).uri()})
 
-        Only the change is written, so the cost does not depend on the size of the table.
-        """
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add `rows`, which are read twice, creating the table with that partitioning if need be."""
         if name not in self.tables:
-            return self.replace(name, rows)
-        patches = sum(write.patch_rows > 0 for write in self.tables[name].writes)
-        if patches >= MAX_PATCHES or (patches and self.tables[name].key != list(key)):
-            self.compact(name)
-        self.tables[name].key = list(key)
-        return self._add(name, rows, is_patch=True, removed=None if clear is None else clear.select(*key).distinct())
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one folder. Its rows, and so its version, stay the same.
-
-        Each file holds a range of the key, or else of the first column, so that scans can go on skipping files.
-        """
-        table, rows = self.tables[name], self.read(name)
-        # The hash lets the range of a hot key be split.
-        ranges = rows.repartitionByRange(*table.partition_by, *(table.key or rows.columns[:1]), F.hash(*rows.columns))
-        table.writes = [Write(self._write(name, ranges, table.partition_by), table.version)]
-
-    def serialize(self) -> str:
-        """The content of the commit file."""
-        tables = {name: asdict(table) for name, table in self.tables.items()}
-        return json.dumps({"tables": tables, "marks": self.marks})
-
-    def _add(self, name: str, rows: DataFrame, is_patch: bool, removed: DataFrame | None = None) -> DataFrame:
-        table = self.tables[name]
+            self.replace(name, rows, partition_by)
+            return
+        touched = self.partitions_of(name, rows)
+        self.rewrite(name, touched, self.read(name, touched).unionByName(rows))
+
+    def upsert(self, name: str, rows: DataFrame, keys: DataFrame, /, **forms: str) -> None:
+        """Put `rows` in the place of all stored rows with one of `keys`, which must include their own."""
+        touched = self.partitions_of(name, keys)
+        self.rewrite(name, touched, without(self.read(name, touched), keys, keys.columns, **forms).unionByName(rows))
+
+    def rewrite(self, name: str, partitions: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some partitions. All others keep their files."""
+        table, dropped = self.tables[name], set(partitions)
         if mismatch := table.columns.items() ^ set(rows.dtypes):
             raise ValueError(f"The rows do not match the columns of {name}: {sorted(mismatch)}")
-        if removed is not None:
-            rows = rows.unionByName(removed.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
-        write = Write(self._write(name, rows.withColumn(WRITE_NO, F.lit(len(table.writes)))), self.version)
-        written = self._scan(table, [write])
-        table.writes.append(write._replace(patch_rows=written.count()) if is_patch else write)
-        return written.where(f"{REMOVED} IS NOT TRUE").drop(WRITE_NO, REMOVED)
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        kept = {partition: folder for partition, folder in table.folders.items() if partition not in dropped}
+        written = self._write(name, table, rows)
+        if stray := kept.keys() & written.keys():
+            raise ValueError(f"The rows reach into other partitions of {name}: {sorted(stray)}")
+        self.tables[name] = replace(table, folders=kept | written)
+
+    def _new_table(self, rows: DataFrame, partition_by: Sequence[str]) -> StoredTable:
+        columns, layout = dict(rows.dtypes), {}
+        for column in partition_by:
+            template, setting, default = PARTITIONING[columns[column]]
+            layout[column] = template.format(column=column, size=int(self.spark.conf.get(setting, str(default))))
+        return StoredTable(columns, layout, {})
+
+    def _write(self, name: str, table: StoredTable, rows: DataFrame) -> dict[str, str]:
         folder = f"{name}/{self.version:010d}-{uuid4().hex[:12]}"
-        rows.write.parquet(self._location(folder), partitionBy=list(partition_by) or None)
-        return folder
+        levels = {f"part{level}": sql for level, sql in enumerate(table.layout.values())}
+        if not levels:
+            rows.write.parquet(self._location(folder))
+            return {"": folder}
+        # Rebalancing gives a small partition one file, and splits a large one among many tasks.
+        dealt = project(rows, "*", **levels).hint("rebalance", *levels)
+        dealt.write.parquet(self._location(folder), partitionBy=list(levels))
+        paths = Folder(self.spark, self._location(folder)).descendants("/".join(f"{level}=*" for level in levels))
+        return {"/".join(step.partition("=")[2] for step in path.split("/")): f"{folder}/{path}" for path in paths}
 
 
 class Warehouse:
@@ -194,17 +171,19 @@ class Warehouse:
         """The number of the last commit, 0 for an empty warehouse. Found by probing, not by listing them all."""
         version, step = self._last_seen, 1
         while step:
-            if self._commits.has(_commit_file(version + step)):
+            if self._commits.has(_pointer_file(version + step)):
                 version, step = version + step, step * 2
             else:
                 step //= 2
         self._last_seen = version
         return version
 
-    def snapshot(self, version: int | None = None) -> Snapshot:
-        """The tables as of a commit, by default the last."""
-        version = self.latest_version() if version is None else version
-        return Snapshot(self.spark, self.root, version, self._state(version))
+    def snapshot(self) -> Snapshot:
+        """The tables as of the last commit."""
+        version = self.latest_version()
+        state = json.loads(self._commits.read_text(_pointer_file(version))) if version else {"tables": {}, "marks": {}}
+        tables = {name: StoredTable(**table) for name, table in state["tables"].items()}
+        return Snapshot(self.spark, self.root, version, tables, state["marks"])
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table."""
@@ -216,21 +195,19 @@ class Warehouse:
 
         Raises FileExistsError if another job has committed in the meantime.
         """
-        version = self.latest_version()
-        transaction = Transaction(self.spark, self.root, version + 1, self._state(version))
-        unchanged = transaction.serialize()
-        yield transaction
+        last = self.snapshot()
+        unchanged = last.serialize()
+        with Folder(self.spark, shared_folder(self.spark)).temporary("foyer") as scratch:
+            transaction = Transaction(self.spark, self.root, last.version + 1, last.tables, last.marks, scratch)
+            yield transaction
         if transaction.serialize() != unchanged:
-            self._commits.publish_text(_commit_file(transaction.version), transaction.serialize())
+            self._commits.publish_text(_pointer_file(transaction.version), transaction.serialize())
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace one table, stamped with the refresh time, and return its stored rows."""
         with self.transaction() as transaction:
             return transaction.replace(name, stamped(rows), partition_by)
 
-    def _state(self, version: int) -> dict[str, Any]:
-        return json.loads(self._commits.read_text(_commit_file(version))) if version else {"tables": {}, "marks": {}}
-
 
-def _commit_file(version: int) -> str:
+def _pointer_file(version: int) -> str:
     return f"{version:010d}.json"

@@ -7,27 +7,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foyer.functions.dates import utc_now
 from foyer.operators.changes import booking_versions, latest_versions
-from foyer.operators.days import Days
 from foyer.operators.facts.bookings import clean_bookings
 from foyer.operators.frames import project
-from foyer.operators.joins import KeySet
 from foyer.operators.marts import daily, venues
 from foyer.plans.names import CALENDAR, LATEST_BOOKINGS, LIVE_REVENUE_DAILY, LIVE_VENUE_DAYS
+from foyer.plans.parallel import together
+from foyer.plans.updates import revise_venue_days
 from foyer.sources.inputs import stream_input
 from foyer.sources.warehouse import Transaction, Warehouse, stamped
 from foyer.streaming.runner import start_stream
 
+# The rows that a daily mart keeps, for the sake of exact distinct counts, are found by day and appended by id.
+_BY_ID_AND_DAY = ("row_id", "booking_date")
+
 
 def keep_latest_bookings(warehouse: Warehouse, bookings_dir: str, every: str | None = None) -> StreamingQuery:
-    """Enforce the booking key: keep the last loaded row of each booking, in whatever order rows arrive."""
+    """Enforce the booking key: keep the last loaded row of each booking, in whatever order rows arrive.
+
+    A table of two columns tells the row ids that a booking has had, so only their partitions of the wide table are read.
+    """
+    ids_table = f"{LATEST_BOOKINGS}_ids"
 
     def upsert(transaction: Transaction, versions: DataFrame) -> None:
+        transaction.append(ids_table, versions.select("row_id", "booking_id"), ["row_id", "booking_id"])
         if LATEST_BOOKINGS in transaction.tables:
-            count, least = versions.selectExpr("count(*)", "min(booking_id)").first()
-            stored = transaction.read(LATEST_BOOKINGS, only=KeySet(versions.select("booking_id"), count).pick)
-            # Where ids rise with time, the bound lets the scan skip all files of older bookings.
-            versions = versions.unionByName(stored.where(stored["booking_id"] >= least))
-        transaction.merge(LATEST_BOOKINGS, latest_versions(versions), ["booking_id"])
+            row_ids = transaction.hold(transaction.rows_of(ids_table, versions.select("booking_id")).select("row_id"))
+            competing = versions.unionByName(transaction.rows_of(LATEST_BOOKINGS, row_ids))
+            transaction.upsert(LATEST_BOOKINGS, latest_versions(competing), row_ids)
+        else:
+            transaction.replace(LATEST_BOOKINGS, latest_versions(versions), ["row_id"])
 
     versions = booking_versions(stream_input(warehouse.spark, bookings_dir, "bookings"))
     return start_stream(versions, warehouse, LATEST_BOOKINGS, upsert, every)
@@ -44,19 +52,22 @@ def keep_revenue_daily(
     rows_table, totals_table = f"{LIVE_REVENUE_DAILY}_rows", f"{LIVE_REVENUE_DAILY}_totals"
 
     def update(transaction: Transaction, facts: DataFrame) -> None:
-        arrived = transaction.append(rows_table, facts.sortWithinPartitions("booking_date"))
-        if totals_table in transaction.tables:
-            days = Days.of(arrived)
-            fresh = daily.revenue_day_totals(transaction.read(rows_table, only=days.pick))
-            totals = days.overwrite(transaction.read(totals_table), fresh)
-        else:
-            totals = daily.revenue_day_totals(arrived)
-        totals = transaction.replace(totals_table, totals)
-        mart = daily.revenue_daily(totals, transaction.read(CALENDAR), as_of or utc_now().date())
-        transaction.replace(LIVE_REVENUE_DAILY, stamped(mart))
+        days, is_first = facts.select("booking_date").distinct(), totals_table not in transaction.tables
+        totals = daily.revenue_day_totals(facts if is_first else facts.union(transaction.rows_of(rows_table, days)))
+
+        def update_mart() -> None:
+            if is_first:
+                transaction.replace(totals_table, totals)
+            else:
+                transaction.upsert(totals_table, totals, days)
+            stored, calendar = transaction.read(totals_table), transaction.read(CALENDAR)
+            mart = daily.revenue_daily(stored, calendar, as_of or utc_now().date())
+            transaction.replace(LIVE_REVENUE_DAILY, stamped(mart))
+
+        together(warehouse.spark, update_mart, lambda: transaction.append(rows_table, facts, _BY_ID_AND_DAY))
 
     facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings"))
-    return start_stream(facts.select(*daily.REVENUE_INPUTS), warehouse, LIVE_REVENUE_DAILY, update, every)
+    return start_stream(facts.select("row_id", *daily.REVENUE_INPUTS), warehouse, LIVE_REVENUE_DAILY, update, every)
 
 
 def keep_venue_daily_metrics(warehouse: Warehouse, bookings_dir: str, every: str | None = None) -> StreamingQuery:
@@ -64,18 +75,13 @@ def keep_venue_daily_metrics(warehouse: Warehouse, bookings_dir: str, every: str
     rows_table = f"{LIVE_VENUE_DAYS}_rows"
 
     def upsert(transaction: Transaction, facts: DataFrame) -> None:
-        arrived = transaction.append(rows_table, facts.sortWithinPartitions("booking_date"))
+        transaction.append(rows_table, facts, _BY_ID_AND_DAY)
         if LIVE_VENUE_DAYS in transaction.tables:
-            touched = KeySet.of(project(arrived, "booking_date", venue_id="booked_venue_id"))
-            their_venues = KeySet.of(touched.keys.select("venue_id"), touched.at_most)
-            changed = venues.changed_venue_days(
-                transaction.read(LIVE_VENUE_DAYS, only=their_venues.pick),
-                touched.pick(transaction.read(rows_table, only=Days.of(arrived).pick), venue_id="booked_venue_id"),
-                touched.keys,
-            )
+            touched = transaction.hold(project(facts, "booking_date", venue_id="booked_venue_id").distinct())
+            their_days = transaction.read(rows_table, transaction.partitions_of(rows_table, touched))
+            revise_venue_days(transaction, LIVE_VENUE_DAYS, their_days, touched)
         else:
-            changed = venues.venue_daily_metrics(arrived)
-        transaction.merge(LIVE_VENUE_DAYS, stamped(changed), venues.VENUE_DAY)
+            transaction.replace(LIVE_VENUE_DAYS, stamped(venues.venue_daily_metrics(facts)), ["venue_id"])
 
     facts = clean_bookings(stream_input(warehouse.spark, bookings_dir, "bookings"))
-    return start_stream(facts.select(*venues.VENUE_DAY_INPUTS), warehouse, LIVE_VENUE_DAYS, upsert, every)
+    return start_stream(facts.select("row_id", *venues.VENUE_DAY_INPUTS), warehouse, LIVE_VENUE_DAYS, upsert, every)

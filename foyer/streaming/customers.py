@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from foyer.operators.changes import IS_INSERT
 from foyer.operators.dimensions import history
-from foyer.operators.dimensions.customers import SOURCE_COLUMNS, new_customers, stage_customers
+from foyer.operators.dimensions.customers import SOURCE_COLUMNS, customer_rows, new_customers, stage_customers
 from foyer.operators.frames import project
-from foyer.operators.joins import KeySet
-from foyer.plans.customers import audited
-from foyer.plans.names import CUSTOMER_DAYS, CUSTOMER_HISTORY, CUSTOMER_LOADS, CUSTOMER_VERSIONS
+from foyer.operators.joins import matching, without
+from foyer.plans.customers import BOOKED_COLUMNS, audited
+from foyer.plans.names import CUSTOMER_BOOKINGS, CUSTOMER_DAYS, CUSTOMER_HISTORY, CUSTOMER_LOADS, CUSTOMER_VERSIONS
+from foyer.plans.parallel import together
 from foyer.sources.inputs import stream_input
 from foyer.sources.warehouse import Transaction, Warehouse, stamped
 from foyer.streaming.runner import start_feed_stream, start_stream
@@ -24,8 +26,9 @@ def insert_new_customers(warehouse: Warehouse, feed_dir: str, every: str | None
     """
 
     def insert(transaction: Transaction, changes: DataFrame) -> None:
-        unseen = new_customers(_stored_versions(transaction, changes), stage_customers(changes))
-        inserted = transaction.append(CUSTOMER_VERSIONS, audited(unseen))
+        known = transaction.rows_of(CUSTOMER_VERSIONS, _customer_ids(changes))
+        inserted = transaction.hold(audited(new_customers(known, stage_customers(changes))))
+        transaction.append(CUSTOMER_VERSIONS, inserted)
         run = project(inserted, commit_no=str(transaction.version), rows_inserted="count(*)")
         transaction.append(CUSTOMER_LOADS, stamped(run, "loaded_at"))
 
@@ -42,9 +45,19 @@ def merge_customer_versions(
     """
 
     def merge(transaction: Transaction, changes: DataFrame) -> None:
-        current = _stored_versions(transaction, changes).where("is_current")
-        merged = history.merge_versions(current, stage_customers(changes), tracked)
-        transaction.merge(CUSTOMER_VERSIONS, audited(merged), history.VERSION_KEY)
+        ids, booked = _customer_ids(changes), customer_rows(changes.where(IS_INSERT), "batch_no")
+        touched = transaction.partitions_of(CUSTOMER_VERSIONS, ids)
+        stored = transaction.read(CUSTOMER_VERSIONS, touched)
+        earlier = project(transaction.rows_of(CUSTOMER_BOOKINGS, ids), "*", batch_no="int(NULL)")
+        current, key = project(ids, "*", is_current="true"), ["customer_id", "is_current"]
+        so_far = earlier.union(booked.select(*earlier.columns))
+        merged = history.merge_versions(matching(stored, current, key), stage_customers(changes), so_far, tracked)
+        versions = without(stored, current, key).unionByName(audited(merged))
+        together(
+            warehouse.spark,
+            lambda: transaction.rewrite(CUSTOMER_VERSIONS, touched, versions),
+            lambda: transaction.append(CUSTOMER_BOOKINGS, booked.select(*BOOKED_COLUMNS)),
+        )
 
     return start_feed_stream(_customer_changes(warehouse, feed_dir), warehouse, "customer_versions", merge, every)
 
@@ -59,10 +72,14 @@ def keep_customer_history(
     """
 
     def repair(transaction: Transaction, statements: DataFrame) -> None:
-        arrived = transaction.append(CUSTOMER_DAYS, history.settle_days(statements))
-        days = transaction.read(CUSTOMER_DAYS, only=KeySet.of(arrived.select("customer_id")).pick)
-        versions = history.version_history(history.settle_days(days), tracked)
-        transaction.merge(CUSTOMER_HISTORY, stamped(versions), ["customer_id"])
+        transaction.append(CUSTOMER_DAYS, history.settle_days(statements), ["row_id", "customer_id"])
+        ids = transaction.hold(statements.select("customer_id").distinct())
+        days = history.settle_days(transaction.rows_of(CUSTOMER_DAYS, ids))
+        versions = stamped(history.version_history(days, tracked))
+        if CUSTOMER_HISTORY in transaction.tables:
+            transaction.upsert(CUSTOMER_HISTORY, versions, ids)
+        else:
+            transaction.replace(CUSTOMER_HISTORY, versions, ["customer_id"])
 
     statements = history.statements(stream_input(warehouse.spark, bookings_dir, "bookings"), tracked)
     return start_stream(statements, warehouse, CUSTOMER_HISTORY, repair, every)
@@ -74,6 +91,5 @@ def _customer_changes(warehouse: Warehouse, feed_dir: str) -> DataFrame:
     return changes.select("batch_no", "change_id", "change_action", *SOURCE_COLUMNS)
 
 
-def _stored_versions(transaction: Transaction, changes: DataFrame) -> DataFrame:
-    customers = KeySet.of(project(changes, customer_id="trim(user_id)"))
-    return transaction.read(CUSTOMER_VERSIONS, only=customers.pick)
+def _customer_ids(changes: DataFrame) -> DataFrame:
+    return project(changes.where(IS_INSERT), customer_id="trim(user_id)")

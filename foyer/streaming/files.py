@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from foyer.functions.dates import utc_now
-from foyer.operators.records import CSV_SUFFIXES
+from foyer.operators.records import CSV_SUFFIXES, csv_files
+from foyer.plans.customers import version_customers
 from foyer.plans.loading import load_uploads
-from foyer.plans.refresh import Mode, refresh_tables
+from foyer.plans.refresh import maintain_tables
 from foyer.plans.tables import TABLES
-from foyer.sources.landing import stream_uploads
+from foyer.sources.landing import read_uploads, watch_uploads
 from foyer.sources.warehouse import Transaction, Warehouse
 from foyer.streaming.runner import start_stream
 
+# A backlog is worked off in micro-batches of about this size.
+MAX_BATCH_BYTES = 64 << 30
+
 
 def ingest_files(
     warehouse: Warehouse, landing_dir: str, suffixes: Sequence[str] = CSV_SUFFIXES, every: str | None = None
@@ -28,18 +32,28 @@ def files_to_marts(
     landing_dir: str,
     as_of: date | None = None,
     tables: Collection[str] = TABLES,
-    mode: Mode = Mode.AUTO,
+    versioned: bool = False,
     suffixes: Sequence[str] = CSV_SUFFIXES,
     every: str | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> StreamingQuery:
     """Load every arriving CSV file once, and carry it through dimensions and facts into the marts in one commit.
 
-    New customers, venues and titles enter their dimensions before the facts look up their keys. The warehouse must
-    hold the lookup tables. Without `as_of`, each delivery reports on the day it is processed.
+    The first delivery builds `tables`, and later ones update them: new customers, venues and titles enter their
+    dimensions before the facts look up their keys. With `versioned`, the customer dimension keeps a version per move
+    from then on. The warehouse must hold the lookup tables. Without `as_of`, each delivery reports on the day it is
+    processed.
     """
 
-    def load_and_refresh(transaction: Transaction, uploads: DataFrame) -> None:
-        load_uploads(transaction, uploads, suffixes)
-        refresh_tables(transaction, as_of or utc_now().date(), tables, mode)
-
-    return start_stream(stream_uploads(warehouse.spark, landing_dir), warehouse, "landing", load_and_refresh, every)
+    def load_and_refresh(transaction: Transaction, arrivals: DataFrame) -> None:
+        if versioned:
+            version_customers(transaction)
+        # Uploads are read by name, so that one in parts is loaded whole even if the micro-batch ends among them.
+        uploads = [row.source_file for row in csv_files(arrivals, suffixes).select("source_file").distinct().collect()]
+        text = read_uploads(warehouse.spark, landing_dir, uploads)
+        load_uploads(transaction, text if uploads else text.limit(0), suffixes)
+        if tables:
+            maintain_tables(transaction, as_of or utc_now().date(), tables)
+
+    arriving = watch_uploads(warehouse.spark, landing_dir, max_batch_bytes)
+    return start_stream(arriving, warehouse, "landing", load_and_refresh, every)

@@ -1,15 +1,15 @@
 """Apply every micro-batch of a stream to a warehouse exactly once."""
 
-import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from foyer.operators.changes import unseen_changes
+from foyer.plans.parallel import together
 from foyer.sources.warehouse import Transaction, Warehouse
 
-logger = logging.getLogger(__name__)
-
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
 
@@ -40,20 +40,20 @@ def start_stream(
 def start_feed_stream(
     changes: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None
 ) -> StreamingQuery:
-    """Like `start_stream` for the change feed, whose batches must appear whole and in ascending `batch_no`.
+    """Like `start_stream` for the change feed, passing on every change once, in whatever file it comes.
 
-    A micro-batch holds one or more of them. Batches that were applied before are skipped, even if they come again in
-    new files, and `apply` is not called when nothing is left.
+    Changes are known by `change_id`, so a batch may be split over micro-batches or be sent again. `apply` gets the
+    unseen ones, if there are any, and the column `superseded` marks those whose row has had a later change applied.
     """
-
-    def apply_new_batches(transaction: Transaction, batch: DataFrame) -> None:
-        consumed = transaction.marks.setdefault("feed_batches", {})
-        is_new = f"batch_no > {consumed[name]}" if name in consumed else "true"
-        newest, repeated = batch.selectExpr(f"max(batch_no) FILTER (WHERE {is_new})", f"count_if(NOT {is_new})").first()
-        if repeated:
-            logger.warning("Skipped %d changes of batches up to %d, which were applied", repeated, consumed[name])
-        if newest is not None:
-            apply(transaction, batch.where(is_new))
-            consumed[name] = newest
-
-    return start_stream(changes, warehouse, name, apply_new_batches, every)
+    ledger = f"{name}_applied"
+
+    def apply_unseen(transaction: Transaction, batch: DataFrame) -> None:
+        ids = batch.select("row_id", "batch_no", "change_id")
+        is_first = ledger not in transaction.tables
+        applied = ids.limit(0) if is_first else transaction.read(ledger, transaction.partitions_of(ledger, ids))
+        unseen = transaction.hold(unseen_changes(batch, applied))
+        if not unseen.isEmpty():
+            record = partial(transaction.append, ledger, unseen.select(*ids.columns), ["row_id"])
+            together(warehouse.spark, partial(apply, transaction, unseen), record)
+
+    return start_stream(changes, warehouse, name, apply_unseen, every)

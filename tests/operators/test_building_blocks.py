@@ -4,10 +4,10 @@ from random import Random
 
 import pytest
 
-from foyer.operators import joins, ordering
+from foyer.operators import ordering
 from foyer.operators.components import connected_components
 from foyer.operators.frames import Distinct, aggregate, project, summarize, update_where
-from foyer.operators.joins import KeySet, drop_matches, lookup, without
+from foyer.operators.joins import lookup, matching, without
 from foyer.operators.ordering import Ranking, first_row, number_by_date, top, with_ranks
 from tests.support.checks import assert_same_rows, plan_of, settings, values
 from tests.support.rows import frame
@@ -106,17 +106,11 @@ def test_a_hot_key_is_split_across_tasks(spark):
     assert "skew=true" in plan_of(totals)
 
 
-@pytest.mark.parametrize("sieve_words", [1, joins.SIEVE_WORDS], ids=["saturated", "sparse"])
-@pytest.mark.parametrize("at_most", [100, joins.MAX_BROADCAST_KEYS + 1], ids=["few", "many"])
-def test_rows_are_picked_and_dropped_exactly(rows, monkeypatch, at_most, sieve_words):
-    monkeypatch.setattr(joins, "SIEVE_WORDS", sieve_words)
+def test_rows_are_picked_and_dropped_by_a_key_in_another_form(rows):
     wanted = rows.where("row_id % 4 = 0")
-    keys = KeySet(project(wanted, "team", doubled="2 * row_id"), at_most)
-    assert_same_rows(keys.pick(rows, doubled="2 * row_id"), wanted)
-
-    bars = project(wanted, "team", "row_id", bar="0")
-    remaining = drop_matches(rows, bars, ["team", "row_id"], at_most, where="score > bar")
-    assert_same_rows(remaining, rows.exceptAll(wanted.where("score > 0")))
+    keys = project(wanted, "team", doubled="2 * row_id")
+    assert_same_rows(matching(rows, keys, keys.columns, doubled="2 * row_id"), wanted)
+    assert_same_rows(without(rows, keys, keys.columns, doubled="2 * row_id"), rows.exceptAll(wanted))
 
 
 def test_update_keeps_types_and_other_rows(rows):

@@ -4,7 +4,7 @@ from datetime import date
 from random import Random
 
 from foyer.operators.dimensions import history
-from foyer.operators.dimensions.customers import dim_customer, stage_customers
+from foyer.operators.dimensions.customers import customer_rows, dim_customer, stage_customers
 from foyer.sources.schemas import BOOKING_CHANGES
 from tests.support.checks import values
 from tests.support.rows import bookings, change, frame, raw_row
@@ -34,13 +34,28 @@ def test_moving_away_and_back_makes_three_versions():
     ]
 
 
-def test_other_attributes_can_be_tracked_too():
-    versions = history.customer_history(away_and_back(), history.CITY_AND_SEGMENT)
-    assert values(versions, "version_number", "change_reason") == [
-        (1, "INITIAL_LOAD"),
-        (2, "SEGMENT_CHANGED"),
-        (3, "CITY_CHANGED"),
-        (4, "CITY_CHANGED"),
+def test_upgrades_are_told_from_downgrades_also_on_the_day_of_a_move():
+    steps = [("Arden", "New"), ("Brill", "VIP"), ("Brill", "Regular"), ("Arden", "Regular"), ("Arden", None)]
+    stays = [stay(f"2025-01-0{day}", city, user_segment=segment) for day, (city, segment) in enumerate(steps, start=1)]
+    shown = ("version_number", "previous_segment", "city_changed", "change_reason")
+    assert values(history.segment_history(bookings(*stays)), *shown) == [
+        (1, None, False, "INITIAL_LOAD"),
+        (2, "New", True, "SEGMENT_UPGRADED"),
+        (3, "VIP", False, "SEGMENT_DOWNGRADED"),
+        (4, "Regular", True, "CITY_CHANGED"),
+        (5, "Regular", False, "SEGMENT_CHANGED"),
+    ]
+
+
+def test_a_version_describes_the_customer_by_all_rows_before_it_expires():
+    at_home = [stay("2025-01-01", "Arden", age="30")] * 3 + [stay("2025-02-01", "Arden", pass_subscription_id=" ")]
+    same_day = [stay("2025-03-01", "Brill", age="31", source_file="b.csv"), stay("2025-03-01", "Éze", source_file="a.csv")]
+    versions = history.versioned_customers(bookings(*at_home, *same_day))
+
+    assert versions.dtypes == dim_customer(bookings()).dtypes
+    assert values(versions, *VERSION, "age", "loyalty_tier", "has_pass_subscription") == [
+        (1, "Arden", "2025-01-01", "2025-03-01", False, "INITIAL_LOAD", None, "Bronze", True),
+        (2, "Brill", "2025-03-01", "9999-12-31", True, "CITY_CHANGED", 31, "Silver", True),
     ]
 
 
@@ -84,5 +99,7 @@ def test_merging_many_batches_at_once_equals_walking_through_them():
     ]
 
     feed = [change(batch, number, "INSERT", raw_row(number, **row)) for number, (batch, row) in enumerate(staged)]
-    merged = history.merge_versions(dim_customer(bookings(*stored)), stage_customers(frame(BOOKING_CHANGES, feed)))
+    changes = frame(BOOKING_CHANGES, feed)
+    booked = customer_rows(changes, "batch_no")
+    merged = history.merge_versions(dim_customer(bookings(*stored)), stage_customers(changes), booked)
     assert values(merged, "customer_id", *VERSION) == expected

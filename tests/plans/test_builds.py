@@ -9,7 +9,6 @@ from foyer.operators.frames import assign
 from foyer.operators.governance import ANALYST, ENGINEER, SUPPORT
 from foyer.operators.quality import DataQualityError
 from foyer.plans import builds, customers, names
-from foyer.plans.context import Inputs
 from foyer.plans.tables import SERVED_TABLES, TABLES
 from foyer.plans.views import register_views
 from foyer.queries.base import REPORTING_DATE
@@ -72,7 +71,7 @@ def test_stored_keys_lead_to_their_rows(built, table, dimension, key):
 
 @pytest.mark.parametrize("table", TABLES)
 def test_plan_stays_in_the_jvm_and_spread_over_the_cluster(built, table):
-    plan = plan_of(TABLES[table].build(Inputs(built.snapshot(), REPORTING_DATE)))
+    plan = plan_of(TABLES[table].build(built.snapshot(), REPORTING_DATE, {}))
     assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas"))
     # Only the moving averages, over one row per day, meet in one task.
     assert ("SinglePartition" in plan) == (table in (names.REVENUE_DAILY, names.PASS_DAILY))
@@ -103,9 +102,11 @@ def test_a_history_without_a_current_version_is_not_published(warehouse, monkeyp
 def test_only_engineers_see_contacts_amounts_and_facts(spark, built, role):
     in_the_clear = """
         SELECT (SELECT bool_or(customer_email NOT LIKE '%****%') FROM dim_customer) AS contacts,
-               (SELECT count(total_amount) > 0 FROM bookings) AS amounts"""
+               (SELECT count(total_amount) > 0 FROM bookings) AS amounts,
+               (SELECT count(coalesce(max_booking_value, min_booking_value, avg_booking_value, lifetime_revenue)) > 0
+                FROM customer_metrics) AS amounts_per_customer"""
     for viewer in (ENGINEER, role):
         register_views(built.snapshot(), viewer)
-        assert values(spark.sql(in_the_clear), "*") == [(viewer == ENGINEER,) * 2]
+        assert values(spark.sql(in_the_clear), "*") == [(viewer == ENGINEER,) * 3]
         assert spark.catalog.tableExists(names.FACTS) == (viewer == ENGINEER)
         assert spark.catalog.tableExists(names.REVENUE_DAILY)

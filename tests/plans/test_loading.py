@@ -8,7 +8,7 @@ from foyer.operators.quality import DataQualityError
 from foyer.operators.quarantine import listing
 from foyer.plans.loading import file_report, load_folder, load_lines, remediate
 from foyer.plans.lookups import store_benefit_types
-from foyer.plans.names import QUARANTINE, RAW
+from foyer.plans.names import QUARANTINE, RAW, RELOADS
 from foyer.plans.raw import append_bookings
 from foyer.sources.schemas import LANDING_LINES, QUARANTINE_FIXES, RAW_COLUMNS
 from foyer.sources.warehouse import Warehouse
@@ -84,9 +84,10 @@ def test_a_line_is_reloaded_once_when_all_its_fields_are_fixed(warehouse):
     assert outcomes == [[(2, 2, True), (3, 1, False), (4, 1, False)], [(3, 1, False), (4, 1, False)]]
     assert tuple(warehouse.read(RAW).columns) == RAW_COLUMNS
     assert values(warehouse.read(RAW), "row_id", "user_id", "quantity", "genre") == [
-        (2, "U7", 2, "Drama"),
         (5, "U1", None, None),
+        (6, "U7", 2, "Drama"),
     ]
+    assert values(warehouse.read(RELOADS), "quarantine_id", "row_id") == [(2, 6)]
     assert values(warehouse.read(QUARANTINE), "quarantine_id", "review_state", "resolved_at IS NOT NULL") == [
         (2, "RESOLVED", True),
         (3, "PENDING", False),

@@ -1,41 +1,42 @@
-"""Tables that catch up with changes must equal tables built anew."""
+"""Tables that take in changes must equal tables built anew, and leave untouched partitions alone."""
 
 import shutil
-from datetime import date, datetime, timedelta
+from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from foyer.operators import joins
-from foyer.plans import freshness, names
-from foyer.plans.builds import build_from_bookings
-from foyer.plans.lookups import store_calendar, store_plans, update_plan_prices
+from foyer.plans import names
+from foyer.plans.builds import build_from_bookings, reload_lookups
+from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER
+from foyer.plans.lookups import store_benefit_types, store_calendar, store_plans
 from foyer.plans.raw import append_bookings, apply_changes
-from foyer.plans.refresh import Mode, folders_in_use, refresh_tables
+from foyer.plans.refresh import create_extracts, maintain_tables
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.queries.statements import expected_sql
 from foyer.sources.inputs import read_input
-from foyer.sources.schemas import BOOKING_CHANGES, HOLIDAYS, PLAN_PRICE_UPDATES
+from foyer.sources.schemas import BOOKING_CHANGES, HOLIDAYS, INPUT_SCHEMAS
 from foyer.sources.warehouse import Snapshot, Warehouse
-from tests.support.checks import assert_same_rows, run_sql, values
-from tests.support.rows import bookings, change, frame, plans, raw_row
+from tests.support.checks import assert_same_rows, run_sql, settings, unreadable, values
+from tests.support.rows import PLAN, bookings, catalogue, change, frame, plans, raw_row, write_parquet
 
 LATER = date(2026, 5, 31)
+WITH_PASS = {"pass_subscription_id": "P1", "pass_ticket_discount": 50, "booking_category": "Movies", "event_name": "Up"}
 
 
 @pytest.fixture(scope="module")
 def caught_up_and_rebuilt(spark, messy_dir, tmp_path_factory) -> tuple[Snapshot, Snapshot]:
-    """The facts and their dimensions follow the feed in three steps, and all other tables take it in at once."""
+    """All tables follow the feed in two steps, with the reporting date moving in between."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("refreshed")))
-    build_from_bookings(warehouse, messy_dir, REPORTING_DATE)
     feed = read_input(spark, messy_dir, "booking_changes")
-    for batches, tables in (("= 1", [names.FACTS]), ("IN (2, 3)", [names.FACTS]), ("= 4", TABLES)):
-        with warehouse.transaction() as transaction:
-            apply_changes(transaction, feed.where(f"batch_no {batches}"))
-            refreshes = refresh_tables(transaction, LATER, tables, Mode.INCREMENTAL)
-    rebuilt = {refresh.table for refresh in refreshes if refresh.mode is Mode.FULL}
-    assert rebuilt == {names.REVENUE_DAILY, names.PASS_DAILY}
+    with settings({"spark.foyer.idsPerPartition": "400"}):
+        build_from_bookings(warehouse, messy_dir, REPORTING_DATE)
+        for batches in ("batch_no < 4", "batch_no = 4"):
+            with warehouse.transaction() as transaction:
+                apply_changes(transaction, feed.where(batches))
+                maintain_tables(transaction, LATER)
 
     caught_up = warehouse.snapshot()
     build_from_bookings(warehouse, messy_dir, LATER)
@@ -49,7 +50,7 @@ def test_raw_table_ends_in_the_state_that_the_feed_describes(caught_up_and_rebui
 @pytest.mark.parametrize("table", TABLES)
 def test_table_that_caught_up_equals_its_rebuild(caught_up_and_rebuilt, table):
     caught_up, rebuilt = (snapshot.read(table).drop("refreshed_at") for snapshot in caught_up_and_rebuilt)
-    assert dict(caught_up.dtypes) == dict(rebuilt.dtypes)
+    assert caught_up.dtypes == rebuilt.dtypes
     assert_same_rows(caught_up, rebuilt)
 
 
@@ -58,82 +59,69 @@ def start(warehouse: Warehouse, rows: list[dict], tables: list[str]) -> None:
         append_bookings(transaction, bookings(*rows).coalesce(1))
         store_calendar(transaction, frame(HOLIDAYS, []))
         store_plans(transaction, plans())
-        refresh_tables(transaction, REPORTING_DATE, tables)
+        store_benefit_types(transaction, catalogue())
+        maintain_tables(transaction, REPORTING_DATE, tables)
 
 
-def refresh(warehouse: Warehouse, table: str) -> list[Mode]:
+def apply(warehouse: Warehouse, action: str, row: dict) -> None:
     with warehouse.transaction() as transaction:
-        return [done.mode for done in refresh_tables(transaction, REPORTING_DATE, [table])]
+        apply_changes(transaction, frame(BOOKING_CHANGES, [change(1, 1, action, row)]))
 
 
-def test_unchanged_facts_gain_and_lose_their_venue_even_when_keys_are_too_many_to_broadcast(warehouse, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
-    start(warehouse, [{"venue_id": " V1 "}], [names.FACTS])
+def test_unchanged_facts_and_redemptions_gain_and_lose_their_venue(warehouse):
+    start(warehouse, [{"venue_id": " V1 ", **WITH_PASS}], [names.REDEMPTIONS])
     for action, venues in (("INSERT", ["V1", "V1"]), ("DELETE", [None])):
-        with warehouse.transaction() as transaction:
-            apply_changes(transaction, frame(BOOKING_CHANGES, [change(1, 1, action, raw_row(2))]))
-            refresh_tables(transaction, REPORTING_DATE, [names.FACTS], Mode.INCREMENTAL)
+        apply(warehouse, action, raw_row(2, user_id="U2"))
         assert values(warehouse.read(names.FACTS), "venue_id") == venues
+        assert values(warehouse.read(names.REDEMPTIONS), "venue_key IS NOT NULL") == [action == "INSERT"]
 
 
-def test_a_small_change_writes_only_its_keys_and_a_large_one_rebuilds(warehouse):
-    start(warehouse, [{"user_id": f"U{number}"} for number in range(40)], [names.CUSTOMERS])
-    assert refresh(warehouse, names.CUSTOMERS) == []
-    for new_ids, mode, written in (([50], Mode.INCREMENTAL, 1), (range(60, 70), Mode.FULL, 40)):
+def test_a_small_change_neither_reads_nor_rewrites_the_partitions_of_other_keys(warehouse):
+    with settings({"spark.foyer.idsPerPartition": "100", "spark.foyer.keyBuckets": "1000"}):
+        start(warehouse, [WITH_PASS], list(TABLES))
         with warehouse.transaction() as transaction:
-            append_bookings(transaction, bookings(*[{"row_id": row_id} for row_id in new_ids]).coalesce(1))
-            (done,) = refresh_tables(transaction, REPORTING_DATE, [names.CUSTOMERS])
-        assert (done.mode, done.written.count()) == (mode, written)
-
-
-def test_a_new_price_or_an_outside_write_leads_to_a_rebuild(warehouse):
-    start(warehouse, [{"pass_subscription_id": "P1"}], [names.SUBSCRIPTIONS])
-    with warehouse.transaction() as transaction:
-        new_price = {"update_id": 1, "pass_plan_id": "QUARTERLY", "plan_price": 150}
-        update_plan_prices(transaction, frame(PLAN_PRICE_UPDATES, [new_price]))
-    assert refresh(warehouse, names.SUBSCRIPTIONS) == [Mode.FULL]
+            create_extracts(transaction, TABLES)
+    others = {folder for folder in warehouse.snapshot().folders() if "part0=" in folder}
+    unrelated = {"user_id": "U2", "venue_id": "V2", "booking_date": "2026-01-01", "event_name": "Heat"}
 
-    warehouse.publish(names.SUBSCRIPTIONS, plans())
-    assert refresh(warehouse, names.SUBSCRIPTIONS) == [Mode.FULL]
-    assert values(warehouse.read(names.SUBSCRIPTIONS), "pass_revenue") == ["150.00"]
+    with unreadable(others):
+        apply(warehouse, "INSERT", raw_row(500, **WITH_PASS | unrelated | {"pass_subscription_id": "P2"}))
+    assert len(others) == 19 and others < warehouse.snapshot().folders()
+    assert {warehouse.read(name).count() for name, table in TABLES.items() if table.partition_by} == {2}
 
 
-def test_a_refresh_stays_incremental_after_compaction_and_expiry(warehouse):
-    start(warehouse, [{"venue_id": " V2"}], [names.FACTS])
-    with warehouse.transaction() as transaction:
-        append_bookings(transaction, bookings({"row_id": 2, "venue_id": "V2"}))
-        transaction.compact(names.RAW)
-        transaction.compact(names.FACTS)
-    expired = set(map(str, Path(warehouse.root).glob("[!_]*/*"))) - folders_in_use(warehouse.snapshot())
+def test_updates_go_on_after_the_folders_out_of_use_have_expired(warehouse):
+    start(warehouse, [{"user_id": f"U{number}"} for number in range(20)], [names.CUSTOMERS])
+    apply(warehouse, "DELETE", raw_row(1))
+    expired = set(str(file.parent) for file in Path(warehouse.root).rglob("*.parquet")) - warehouse.snapshot().folders()
     assert expired
     for folder in expired:
         shutil.rmtree(folder)
 
+    apply(warehouse, "DELETE", raw_row(2))
+    assert warehouse.read(names.CUSTOMERS).count() == 18
+
+
+def test_a_column_that_an_extract_lacks_is_an_error_and_not_null(warehouse):
     with warehouse.transaction() as transaction:
-        (done,) = refresh_tables(transaction, REPORTING_DATE, [names.FACTS], Mode.INCREMENTAL)
-    assert done.mode is Mode.INCREMENTAL
-    assert values(warehouse.read(names.FACTS), "venue_id") == ["V2", "V2"]
+        BY_BOOKING.create(transaction, bookings({}))
+    rows = BY_BOOKING.rows_of(warehouse.snapshot(), bookings({}).select("booking_id"))
+    assert values(rows, BY_CUSTOMER.key_sql) == ["U1"]
+    with pytest.raises(SparkRuntimeException, match="lacks genre"):
+        values(rows, "genre")
 
 
-def test_an_unknown_table_is_named(warehouse):
-    with pytest.raises(ValueError, match="dim_unicorn"):
-        refresh(warehouse, "dim_unicorn")
+def test_new_lookups_reach_the_tables_that_depend_on_them(warehouse, tmp_path):
+    start(warehouse, [WITH_PASS], [names.SUBSCRIPTIONS, names.MOVIES])
+    untouched = warehouse.snapshot().tables[names.MOVIES]
+    for table, rows in {"pass_plans": [PLAN | {"plan_price": 150}], "holidays": [], "benefit_types": []}.items():
+        write_parquet(tmp_path / f"{table}.parquet", INPUT_SCHEMAS[table], rows)
+    reload_lookups(warehouse, str(tmp_path), REPORTING_DATE)
 
+    assert values(warehouse.read(names.SUBSCRIPTIONS), "pass_revenue") == ["150.00"]
+    assert warehouse.snapshot().tables[names.MOVIES] == untouched
 
-def test_each_table_is_refreshed_as_late_as_its_target_lag_allows(warehouse, monkeypatch):
-    tables = [names.MOVIES, names.REVENUE_DAY_TOTALS, names.REVENUE_DAILY]
-    monkeypatch.setattr(freshness, "TABLES", {name: TABLES[name] for name in tables})
-    start(warehouse, [{}] * 40, tables)
-    noon = datetime(2026, 4, 15, 12)
-    with warehouse.transaction() as transaction:
-        append_bookings(transaction, bookings({"row_id": 50}), changed_at=noon + timedelta(minutes=2))
-    for minute in range(5, 65, 5):
-        with warehouse.transaction() as transaction:
-            freshness.refresh_due(transaction, noon + timedelta(minutes=minute))
-
-    log = warehouse.read(names.REFRESH_LOG)
-    assert values(log, "minute(checked_at)", "step", "table_name", "lag_minutes", "target_lag_minutes") == [
-        (5, 1, names.MOVIES, 3, 5),
-        (25, 1, names.REVENUE_DAY_TOTALS, 23, 25),
-        (25, 2, names.REVENUE_DAILY, 23, 25),
-    ]
+
+def test_an_unknown_table_is_named(warehouse):
+    with pytest.raises(ValueError, match="dim_unicorn"), warehouse.transaction() as transaction:
+        maintain_tables(transaction, REPORTING_DATE, ["dim_unicorn"])

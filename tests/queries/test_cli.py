@@ -5,6 +5,7 @@ import gzip
 import pytest
 
 from foyer.cli import STREAMS, main
+from foyer.operators.governance import ENGINEER
 from foyer.plans import names
 from foyer.queries.catalog import JOBS
 from foyer.sources.schemas import QUARANTINE_FIXES
@@ -46,14 +47,10 @@ def test_from_uploads_to_sql(foyer, warehouse, messy_dir, tmp_path):
     fix = {"fix_id": 1, "quarantine_id": 3, "column_name": "total_amount", "new_value": "20"}
     write_parquet(tmp_path / "quarantine_fixes.parquet", QUARANTINE_FIXES, [fix | {"submitted_at": "2025-04-01"}])
     foyer("remediate", "--inputs", tmp_path, *at)
-    foyer("load-lookups", "--inputs", messy_dir, *at)
-    # Of three folders and the compacted one, that and the folder that the build read are still in use.
-    assert foyer("compact", names.RAW, *at).count(f"/{names.RAW}/") == 2
-    assert len(warehouse.snapshot().tables[names.RAW].writes) == 1
-
-    statement = "SELECT concat_ws(' ', lifetime_revenue, total_bookings, loyalty_tier(0, 5)) FROM customer_metrics"
-    # The mart may lag by 25 minutes, so only a refresh on demand takes in the new rows at once.
-    foyer("keep-fresh", *at, *today)
-    assert "100.00 1 Silver" in foyer("sql", statement, *at)
-    foyer("refresh", *at, *today, "--tables", names.CUSTOMER_METRICS)
-    assert "123.00 3 Silver" in foyer("sql", statement, *at)
+    assert foyer("folders", *at).count(f"/{names.RAW}/") == 1
+
+    figures = "concat_ws(' ', lifetime_revenue, total_bookings, customer_status, loyalty_tier(0, 5))"
+    statement = f"SELECT {figures} FROM customer_metrics"
+    assert "123.00 3 Active Silver" in foyer("sql", statement, *at, "--role", ENGINEER)
+    foyer("refresh", *at, "--as-of", "2025-04-30")
+    assert " 3 At Risk Silver" in foyer("sql", statement, *at) and "123.00" not in foyer("sql", statement, *at)

@@ -1,12 +1,17 @@
 """Jobs that run a second time on the same warehouse."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from foyer.plans import names
 from foyer.queries.catalog import JOBS
 from foyer.queries.ingest import quarantine_remediation
+from foyer.queries.statements import expected_sql
+from foyer.queries.warehouse import warehouse_catch_up
 from foyer.sources.inputs import read_input
-from tests.support.checks import assert_same_rows, values
+from tests.support.checks import RESULT_SCHEMAS, assert_same_rows, run_sql, schema_of, values
 
 
 @pytest.mark.parametrize(
@@ -22,7 +27,28 @@ def test_remediation_reloads_nothing_twice_and_leaves_other_entries_alone(spark,
     assert not resolved.isEmpty()
     assert quarantine_remediation(spark, messy_dir, warehouse.root).where("resolved").isEmpty()
 
-    assert values(warehouse.read(names.RAW), "row_id") == values(resolved, "quarantine_id")
+    reloaded = warehouse.read(names.RAW).join(warehouse.read(names.RELOADS), "row_id", "left")
+    assert_same_rows(reloaded, resolved.select("quarantine_id", "booking_id", "total_amount"))
     stored, given = warehouse.read(names.QUARANTINE), read_input(spark, messy_dir, "quarantined_rows")
     assert_same_rows(stored.join(resolved, "quarantine_id", "anti"), given.join(resolved, "quarantine_id", "anti"))
     assert set(values(stored.join(resolved, "quarantine_id", "semi"), "review_state")) == {"RESOLVED"}
+
+
+def test_catching_up_loses_no_booking_and_equals_a_rebuild(spark, messy_dir, warehouse, tmp_path):
+    report = warehouse_catch_up(spark, messy_dir, warehouse.root)
+    raw, original = warehouse.read(names.RAW), read_input(spark, messy_dir, "bookings")
+    missed = sum(run_sql(expected_sql("bronze_load_missed_files"), messy_dir)["row_count"].to_pylist())
+    repaired = sum(run_sql(expected_sql("quarantine_remediation"), messy_dir)["resolved"].to_pylist())
+
+    assert values(raw, "count(*)", "count(DISTINCT row_id)") == [(missed + repaired,) * 2]
+    assert_same_rows(raw.sort("row_id").limit(original.count()), original)
+    assert schema_of(report) == RESULT_SCHEMAS["warehouse_catch_up"]
+
+    enlarged = shutil.copytree(messy_dir, tmp_path / "enlarged")
+    pq.write_table(raw.toArrow(), enlarged / "bookings.parquet")
+    for side, data_dir in {"before": messy_dir, "after": str(enlarged)}.items():
+        totals = report.selectExpr("table_name", f"rows_{side} AS row_count", f"total_{side} AS control_total")
+        assert_same_rows(totals, run_sql(expected_sql("control_totals"), data_dir))
+
+    again = warehouse_catch_up(spark, messy_dir, warehouse.root)
+    assert again.where("rows_before != rows_after").isEmpty()

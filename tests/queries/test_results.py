@@ -1,10 +1,11 @@
 """Every ready-made job against the plain SQL statement of its result."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from foyer.queries.catalog import JOBS
 from foyer.queries.statements import expected_sql
-from tests.support.checks import assert_same_rows, run_sql
+from tests.support.checks import RESULT_SCHEMAS, assert_same_rows, plan_of, run_sql, schema_of
 
 # No statement can give these. test_estimates and test_models check their accuracy instead.
 INEXACT_JOBS = {
@@ -15,6 +16,8 @@ INEXACT_JOBS = {
     "customer_rfm_clusters",
     "revenue_forecast",
 }
+# test_reruns compares these with a statement before and after their work.
+TWO_STATE_JOBS = {"warehouse_catch_up"}
 STATEMENT_NAMES = {
     "dim_customer_initial_load": "dim_customer",
     "customer_history_backfill": "customer_history",
@@ -23,11 +26,30 @@ STATEMENT_NAMES = {
 SURROGATE_KEYS = {"customer_key", "venue_key", "movie_key"}
 
 
-@pytest.mark.parametrize("job", [name for name in JOBS if name not in INEXACT_JOBS])
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in INEXACT_JOBS | TWO_STATE_JOBS])
 def test_job_returns_what_its_statement_says(spark, messy_dir, job):
     expected = run_sql(expected_sql(STATEMENT_NAMES.get(job, job)), messy_dir)
     result = JOBS[job](spark, messy_dir)
 
     assert expected.num_rows > 0
     assert set(result.columns) - SURROGATE_KEYS == set(expected.column_names)
+    assert schema_of(result) == RESULT_SCHEMAS.get(job, schema_of(result))
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("job", sorted(INEXACT_JOBS))
+def test_inexact_job_keeps_its_columns(spark, messy_dir, job):
+    assert schema_of(JOBS[job](spark, messy_dir)) == RESULT_SCHEMAS[job]
+
+
+@pytest.mark.parametrize(("job", "most_scans"), [("fact_benefit_redemption", 3), ("venue_performance", 5)])
+def test_job_scans_the_raw_table_only_so_often(spark, messy_dir, monkeypatch, job, most_scans):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    JOBS[job](spark, messy_dir)
+    assert 0 < "".join(plans).count("/bookings.parquet]") <= most_scans

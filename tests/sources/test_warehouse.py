@@ -1,4 +1,4 @@
-"""Publishing tables together, and changing them without rewriting them."""
+"""Publishing tables together, and changing them a partition at a time."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from foyer.sources.scratch import materialize, shared_folder
-from foyer.sources.warehouse import Warehouse
-from tests.support.checks import values
+from foyer.sources.warehouse import Warehouse, stamped
+from tests.support.checks import plan_of, settings, unreadable, values
 from tests.support.rows import frame, write_parquet
 
 SCHEMA = "team string, score int"
@@ -17,6 +17,10 @@ def scores(*pairs):
     return frame(SCHEMA, [{"team": team, "score": score} for team, score in pairs]).coalesce(1)
 
 
+def teams(*names):
+    return scores(*[(name, 0) for name in names]).select("team")
+
+
 def stored(warehouse: Warehouse):
     return values(warehouse.read("scores"), "team", "score")
 
@@ -27,7 +31,6 @@ def test_publishing_again_replaces_the_rows_and_keeps_the_old_ones_readable(spar
 
     assert stored(Warehouse(spark, warehouse.root)) == [("b", 2)]
     assert values(first, "team", "refreshed_at IS NOT NULL") == [("a", True)]
-    assert values(warehouse.snapshot(1).read("scores"), "team") == ["a"]
 
 
 def test_a_failed_transaction_shows_none_of_its_writes(warehouse):
@@ -56,29 +59,44 @@ def test_only_a_change_makes_a_commit(spark, warehouse):
         assert Warehouse(spark, warehouse.root).latest_version() == number
 
 
-@pytest.mark.parametrize(("partition_by", "broadcast_limit"), [([], 100), (["score"], 100), ([], 0)])
-def test_merges_replace_and_remove_by_key(warehouse, monkeypatch, partition_by, broadcast_limit):
-    monkeypatch.setattr("foyer.operators.joins.MAX_BROADCAST_KEYS", broadcast_limit)
+@pytest.mark.parametrize("partition_by", [[], ["team"]])
+def test_upserts_replace_and_remove_by_key(warehouse, partition_by):
     with warehouse.transaction() as transaction:
         transaction.replace("scores", scores(("a", 1), ("a", 2), ("b", 1), ("c", 1), (None, 1)), partition_by)
-        transaction.merge("scores", scores(("a", 3), (None, 3)), ["team"], clear=scores(("a", 0), ("b", 0)))
+        transaction.upsert("scores", scores(("a", 3), (None, 3)), teams("a", "b", None))
     assert stored(warehouse) == [(None, 3), ("a", 3), ("c", 1)]
+    assert "Join" not in plan_of(warehouse.read("scores"))
+
+    with warehouse.transaction() as transaction:
+        transaction.upsert("scores", scores(), teams("a", "c", None))
+    assert stored(warehouse) == []
 
     with warehouse.transaction() as transaction:
-        transaction.append("scores", scores(("b", 4)))
-        transaction.merge("scores", scores(), ["team"], clear=scores(("a", 0)))
-    assert stored(warehouse) == [(None, 3), ("b", 4), ("c", 1)]
-    assert values(warehouse.snapshot().read("scores", since=1), "team") == ["b"]
+        for score in range(3):
+            transaction.append("scores", scores(("b", score)))
+    assert stored(warehouse) == [("b", 0), ("b", 1), ("b", 2)]
+    assert len(warehouse.snapshot().folders()) == 1
+
+
+def test_other_partitions_are_not_read_and_keep_their_files(warehouse):
+    with settings({"spark.foyer.keyBuckets": "1000"}):
+        warehouse.publish("scores", scores(("a", 1)), ["team"])
+    untouched = warehouse.snapshot().folders()
+    with unreadable(untouched), warehouse.transaction() as transaction:
+        transaction.upsert("scores", stamped(scores(("b", 2))), teams("b"))
+        assert values(transaction.rows_of("scores", teams("b")), "score") == [2]
+        with pytest.raises(ValueError, match="other partitions"):
+            transaction.upsert("scores", stamped(scores(("a", 3))), teams("b"))
+
+    assert stored(warehouse) == [("a", 1), ("b", 2)]
+    assert untouched < warehouse.snapshot().folders()
 
 
-def test_many_patches_or_a_new_key_compact_the_table(warehouse, monkeypatch):
-    monkeypatch.setattr("foyer.sources.warehouse.MAX_PATCHES", 2)
+def test_held_rows_last_as_long_as_their_transaction(warehouse):
     with warehouse.transaction() as transaction:
-        for score in range(4):
-            transaction.merge("scores", scores(("a", score), (f"team {score}", score)), ["team"])
-        assert len(transaction.folders()) == 2
-        transaction.merge("scores", scores(("b", 3)), ["score"])
-    assert stored(warehouse) == [("b", 3), ("team 0", 0), ("team 1", 1), ("team 2", 2)]
+        (file,) = transaction.hold(scores(("a", 1))).inputFiles()
+        assert Path.from_uri(file).exists()
+    assert not Path.from_uri(file).exists()
 
 
 def test_rows_of_another_shape_are_refused(warehouse):
@@ -92,9 +110,8 @@ def test_adopted_files_stay_untouched(warehouse, tmp_path):
     write_parquet(original, SCHEMA, [{"team": "a", "score": 1}, {"team": "b", "score": 1}])
     content = original.read_bytes()
     with warehouse.transaction() as transaction:
-        transaction.adopt("scores", str(original), SCHEMA)
-        transaction.merge("scores", scores(("a", 2)), ["team"])
-        transaction.compact("scores")
+        transaction.adopt("scores", str(original), SCHEMA, ["team"])
+        transaction.upsert("scores", scores(("a", 2)), teams("a"))
 
     assert stored(warehouse) == [("a", 2), ("b", 1)]
     assert list(original.parent.iterdir()) == [original]

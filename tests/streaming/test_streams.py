@@ -1,5 +1,7 @@
 """Every stream is stopped after each delivery, and started again on its checkpoint for the next."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -7,20 +9,23 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from foyer.functions.dates import utc_now
 from foyer.operators.dimensions.history import customer_history
 from foyer.operators.facts.bookings import clean_bookings
 from foyer.operators.marts import daily, venues
 from foyer.plans import names
+from foyer.plans.audits import customer_report
 from foyer.plans.customers import load_customers
 from foyer.plans.loading import file_report
 from foyer.plans.lookups import store_calendar
 from foyer.plans.raw import append_bookings
+from foyer.plans.refresh import maintain_tables
 from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS, HOLIDAYS
 from foyer.sources.warehouse import Warehouse
 from foyer.streaming.bookings import keep_latest_bookings, keep_revenue_daily, keep_venue_daily_metrics
 from foyer.streaming.customers import insert_new_customers, keep_customer_history, merge_customer_versions
-from foyer.streaming.feed import follow_changes
+from foyer.streaming.feed import follow_changes, follow_within_targets, refresh_log, target_interval
 from foyer.streaming.files import files_to_marts, ingest_files
 from tests.support.checks import assert_same_rows, values
 from tests.support.messy import messy_row
@@ -104,14 +109,86 @@ def test_a_delivery_reaches_raw_table_and_marts_together_or_not_at_all(warehouse
     ]
 
 
-def test_a_feed_batch_that_comes_again_does_not_undo_later_ones(warehouse, deliver, caplog):
+def test_a_backlog_is_loaded_in_bounded_batches_and_an_upload_in_parts_stays_whole(warehouse, watched):
+    upload(watched / "[odd] {name}*.csv", [line()])
+    upload(watched / "large.csv/part-0", [line()])
+    (watched / "large.csv/part-1").write_text(f"{line()}\n{line()}\n")
+    query = files_to_marts(warehouse, str(watched), tables=(), max_batch_bytes=1)
+    query.awaitTermination()
+
+    assert len(query.recentProgress) == 3
+    assert values(warehouse.read(names.RAW), "source_file") == ["[odd] {name}*.csv", *["large.csv"] * 3]
+
+
+def test_two_uploads_make_two_customer_versions_and_only_their_partitions_are_written(warehouse, watched):
+    store_plain_calendar(warehouse)
+    tables = [names.CUSTOMER_METRICS, names.BOOKING_TRENDS, names.FACTS]
+    others = [line(booking_id=f"B{number}", user_id=f"U{number}") for number in range(10, 30)]
+    move = line(booking_id="B2", booking_date="2025-06-01", customer_city="Brill", total_amount="5")
+    folders = []
+    for name, lines in {"a.csv": [line(customer_city="Arden", total_amount="10"), *others], "b.csv": [move]}.items():
+        upload(watched / name, lines)
+        files_to_marts(warehouse, str(watched), REPORTING_DATE, tables, versioned=True).awaitTermination()
+        folders.append(set(warehouse.snapshot().tables[names.CUSTOMERS].folders.values()))
+
+    report = customer_report(warehouse.snapshot()).where("customer_id = 'U1'")
+    assert values(report, "version_number", "customer_city", "expiry_date", "fact_rows", "lifetime_revenue") == [
+        (1, "Arden", "2025-06-01", None, None),
+        (2, "Brill", "9999-12-31", 2, "15.00"),
+    ]
+    assert values(warehouse.read(names.BOOKING_TRENDS), "sum(total_bookings)") == [22]
+    assert (len(folders[0]), len(folders[1] - folders[0])) == (4, 1)
+
+
+def start_venues(warehouse: Warehouse) -> None:
     with warehouse.transaction() as transaction:
         append_bookings(transaction, bookings({"venue_capacity": 10}))
-    larger = raw_row(2, venue_capacity=99)
-    for batch_no, action, capacity in ((1, "INSERT", 99), (2, "DELETE", 10), (1, "INSERT", 10)):
-        deliver(follow_changes, BOOKING_CHANGES, [change(batch_no, batch_no, action, larger)], tables=[names.VENUES])
+        maintain_tables(transaction, REPORTING_DATE, [names.VENUES, names.VENUE_DAYS])
+
+
+def test_a_split_batch_loses_nothing_and_a_replay_undoes_nothing(warehouse, deliver):
+    start_venues(warehouse)
+    first, second, outdated = (change(1, n, "INSERT", raw_row(n, venue_capacity=10 * n)) for n in (2, 3, 4))
+    steps = [([first, change(2, 9, "DELETE", raw_row(4))], 20), ([second, outdated], 30)]
+    for changes, capacity in steps:
+        deliver(follow_changes, BOOKING_CHANGES, changes)
         assert values(warehouse.read(names.VENUES), "venue_capacity") == [capacity]
-    assert "Skipped 1 changes" in caplog.text
+
+    settled = warehouse.snapshot().folders()
+    deliver(follow_changes, BOOKING_CHANGES, [first, second, outdated])
+    assert warehouse.snapshot().folders() == settled
+
+
+def test_refreshes_are_logged_with_their_real_times_and_an_overrun_is_a_miss(warehouse, watched, caplog):
+    start_venues(warehouse)
+    unwritten, began = refresh_log(warehouse), utc_now()
+    write_parquet(watched / "waiting.parquet", BOOKING_CHANGES, [change(7, 1, "INSERT", raw_row(2))])
+    os.utime(watched / "waiting.parquet", (0, time.time() - 10 * 60))
+    query = follow_within_targets(warehouse, str(watched), every=target_interval(warehouse))
+    try:
+        while query.isActive and not query.lastProgress:
+            time.sleep(0.1)
+    finally:
+        query.stop()
+
+    log = refresh_log(warehouse)
+    assert log.dtypes == unwritten.dtypes and target_interval(warehouse) == "150 seconds"
+    assert values(log, "table_name", "last_batch_no", "target_lag_minutes", "within_target") == [
+        (names.VENUES, 7, 5, False),
+        (names.VENUE_DAYS, 7, 25, True),
+    ]
+    assert all(began < row.started_at < row.finished_at <= row.ready_at < utc_now() for row in log.collect())
+    assert f"missed their freshness target: {names.VENUES}" in caplog.text
+
+
+def test_a_move_costs_neither_the_tier_nor_the_pass_flag(warehouse, deliver):
+    load_customers(warehouse, bookings({"pass_subscription_id": "P1"}, *[{}] * 17))
+    # The 9th booking is sent again with the first move, and the third move brings the 20th.
+    for batch_no, (city, booking_id) in enumerate([("Arden", "B9"), ("Brill", "B19"), ("Éze", "B20")]):
+        move = moved(batch_no, "U1", "2025-05-01", city) | {"booking_id": booking_id}
+        deliver(merge_customer_versions, BOOKING_CHANGES, [move])
+    versions = values(warehouse.read(names.CUSTOMER_VERSIONS), "version_number", "loyalty_tier", "has_pass_subscription")
+    assert versions == [(1, "Gold", True), (2, "Gold", True), (3, "Gold", True), (4, "Platinum", True)]
 
 
 def test_the_first_batch_that_names_a_new_customer_decides(warehouse, deliver):

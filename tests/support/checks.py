@@ -2,10 +2,12 @@
 
 import io
 import math
-from collections.abc import Iterator, Mapping
+import tomllib
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -15,6 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from foyer.sources.inputs import input_path
 from foyer.sources.schemas import INPUT_SCHEMAS
 
+# The columns and types that the users of each job rely on.
+RESULT_SCHEMAS = {
+    job: " ".join(schema.split())
+    for job, schema in tomllib.loads(Path(__file__).with_name("result_schemas.toml").read_text()).items()
+}
+
+
+def schema_of(rows: DataFrame) -> str:
+    """The columns and their types, in order."""
+    return ", ".join(map(" ".join, rows.dtypes))
+
 
 def values(rows: DataFrame, *columns: str) -> list[Any]:
     """The given columns in sorted order, with dates and decimals as text; tuples unless it is a single column."""
@@ -58,14 +71,31 @@ def plan_of(rows: DataFrame) -> str:
 def settings(changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     conf = SparkSession.active().conf
-    before = {key: conf.get(key) for key in changed}
+    before = {key: conf.get(key, None) for key in changed}
     try:
         for key, value in changed.items():
             conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            conf.set(key, value)
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
+
+
+@contextmanager
+def unreadable(folders: Iterable[str]) -> Iterator[None]:
+    """Spoil the Parquet files in these folders for the length of a block, so that any scan of them fails."""
+    contents = {file: file.read_bytes() for folder in folders for file in Path(folder).glob("*.parquet")}
+    assert contents
+    try:
+        for file, content in contents.items():
+            file.write_bytes(bytes(len(content)))
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
 
 
 def _agree(value: Any, wanted: Any) -> bool:

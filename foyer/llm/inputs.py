@@ -13,5 +13,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.schema(SCHEMAS[table]).parquet(input_path(data_dir, table))
+    """Those of a corpus table's columns that SCHEMAS declares, cast to their declared types."""
+    stored = spark.read.parquet(input_path(data_dir, table))
+    declared = (column.split() for column in SCHEMAS[table].split(", "))
+    return stored.select(*(stored[name].cast(sql_type) for name, sql_type in declared if name in stored.columns))

@@ -19,7 +19,12 @@ from foyer.llm.url_filter import ALLOW, BLOCK, filter_urls
 
 SHARDS = 16
 # (host, path, verdict)
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +112,20 @@ def codeword_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
+JOBS = (
+    minhash_near_duplicates,
+    benchmark_contamination,
+    secret_scan,
+    best_fit_shards,
+    pairwise_quality,
+    url_verdicts,
+    repeated_passages,
+    weak_quality_rules,
+    source_mix,
+    codeword_languages,
+)
+
+
 def trained_ranker(spark: SparkSession, docs: DataFrame, data_dir: str) -> Ranker:
     """The quality ranker of these documents, learned from the labels that are not held out."""
     return fit_ranker(docs, read_table(spark, data_dir, "labels").where(~_held_out_of_ranking()))

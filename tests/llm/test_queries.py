@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from foyer.llm import queries, statements
+from foyer.llm.__main__ import main
 from foyer.llm.inputs import SCHEMAS, read_table
 from foyer.sources.inputs import input_path
 from tests.llm import test_mixing, test_quality_rules
@@ -15,6 +16,7 @@ from tests.llm.corpora import split_words
 from tests.llm.test_secrets import known_shapes
 from tests.llm.test_sharding import shard_sizes
 from tests.support.checks import assert_same_rows, values
+from tests.support.rows import write_parquet
 
 
 @pytest.fixture
@@ -54,6 +56,13 @@ def test_documents_with_a_benchmark_item_are_contaminated_and_few_others(spark,
     assert sum(row.contaminated for row in rows) < 2 * len(verbatim)
 
 
+def test_the_command_line_writes_a_result_from_tables_with_other_types_and_columns(spark, tmp_path):
+    page = {"page_id": 1, "url": "http://a.net/", "verdict": True}
+    write_parquet(tmp_path / "pages.parquet", "page_id int, url string, verdict boolean", [page])
+    main(["url_verdicts", "--inputs", str(tmp_path), "--output", str(tmp_path / "verdicts")])
+    assert values(spark.read.parquet(str(tmp_path / "verdicts")), "*") == [(1, "a.net", "/", "net/", "block")]
+
+
 def test_secret_digests(run):
     for row in run(queries.secret_scan):
         found = known_shapes(row.text)

@@ -3,7 +3,8 @@
 Suffixes are split by variable-length prefixes (Mansour, Allam, Skiadopoulos and Kalnis, 2011): a prefix that too many
 suffixes begin with is extended word by word, and the resulting subtrees are dealt into groups. A subtree is held as
 its leaves in order and the depth of the internal node between each two neighbours. It is truncated at the shortest
-repeat of interest, since a longer repeat shows as deep nodes for consecutive suffixes.
+repeat of interest, since a longer repeat shows as deep nodes for consecutive suffixes. A path spells each word as one
+16-bit letter, and ends in a 64-bit hash of all its words, which parts the rare paths whose letters collide.
 
 `passages` is always (passage_id, doc_id, symbols): the first document that has the passage, and its words as 64-bit
 hashes, in binary.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from foyer.llm.arrays import bounds_of, is_among, mix, ranges, run_bounds
 from foyer.llm.exchange import exchange, make_records
 from foyer.llm.suffix_sieve import SPANS, chain_windows
-from foyer.llm.words import slices
+from foyer.llm.words import slices, window_hashes
 
 GROUP_SUFFIXES = 200_000
 # The plan, which is broadcast, lists at most this many prefixes, of 16 bytes each. Beyond that the groups grow.
@@ -40,6 +41,13 @@ class Suffixes:
     starts: np.ndarray
     passage_ids: np.ndarray
     doc_ids: np.ndarray
+    depth: int
+
+    def paths(self) -> np.ndarray:
+        """One row of letters per suffix."""
+        letters = np.lib.stride_tricks.sliding_window_view(self.symbols.astype(np.uint16), self.depth)[self.firsts]
+        endings = window_hashes(self.symbols, range(self.depth))[self.firsts]
+        return np.hstack([letters, endings.view(np.uint16).reshape(-1, 4)])
 
     def descend(self, split: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Follow the prefixes that are split at each length: each suffix's last prefix, and those that passed all."""
@@ -60,7 +68,7 @@ def later_repeats(passages: DataFrame, depth: int, group_suffixes: int = GROUP_S
     groups = max(1, ceil(total / group_suffixes))
     most_per_prefix = max(group_suffixes // 2, ceil(total * depth / MAX_SPLIT_PREFIXES))
     plan = passages.sparkSession.sparkContext.broadcast(plan_prefixes(passages, depth, most_per_prefix))
-    leaf = np.dtype([("path", "u8", (depth,)), *_REPEAT.descr, ("doc_id", "i8"), ("first_doc_id", "i8")])
+    leaf = np.dtype([("path", "u2", (depth + 4,)), *_REPEAT.descr, ("doc_id", "i8"), ("first_doc_id", "i8")])
 
     def send_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (_leaves(suffixes, *plan.value, leaf, groups) for suffixes in _suffixes(batches, depth))
@@ -122,6 +130,7 @@ def _suffixes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Suffixe
                 starts=ranges(np.zeros_like(counts), counts),
                 passage_ids=np.repeat(rows["passage_id"].to_numpy(), counts),
                 doc_ids=np.repeat(rows["doc_id"].to_numpy(), counts),
+                depth=depth,
             )
 
 
@@ -153,7 +162,7 @@ def _leaves(
     prefixes[crowded] = mix(mix(suffixes.passage_ids[crowded]) + suffixes.starts[crowded].astype(np.uint64))
     return make_records(
         leaf,
-        path=np.lib.stride_tricks.sliding_window_view(suffixes.symbols, leaf["path"].shape)[suffixes.firsts],
+        path=suffixes.paths(),
         bucket=prefixes % np.uint64(groups),
         start=suffixes.starts,
         passage_id=suffixes.passage_ids,

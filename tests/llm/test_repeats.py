@@ -70,7 +70,7 @@ def test_the_sieve_keeps_every_shared_window_across_many_buckets(texts):
 
 
 def test_a_subtree_has_its_internal_nodes_at_the_common_prefixes():
-    paths = np.array([[1, 2, 3], [4, 0, 0], [1, 2, 4], [1, 2, 3], [1, 5, 3]], np.uint64)
+    paths = np.array([[1, 2, 3], [4, 0, 0], [1, 2, 4], [1, 2, 3], [1, 5, 3]], np.uint16)
     leaves, depths = build_subtrees(paths)
     assert paths[leaves].tolist() == sorted(paths.tolist())
     assert depths.tolist() == [3, 2, 1, 0]
@@ -81,7 +81,7 @@ def test_prefixes_grow_until_each_subtree_fits(spark):
     symbols = mix(np.array(Random(3).choices(range(5), [20, 4, 2, 1, 1], k=3000)))
     passages = spark.createDataFrame([(0, 0, symbols.tobytes())], "passage_id long, doc_id long, symbols binary")
     split, _ = plan_prefixes(passages, depth=13, most_per_prefix=600)
-    prefixes, crowded = Suffixes(symbols, *[np.arange(3000 - 12)] * 4).descend(split)
+    prefixes, crowded = Suffixes(symbols, *[np.arange(3000 - 12)] * 4, depth=13).descend(split)
 
     assert 3 < len(split) < 13 and not len(crowded)
     assert max(Counter(prefixes.tolist()).values()) <= 600

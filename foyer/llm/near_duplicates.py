@@ -41,7 +41,7 @@ def near_duplicate_groups(
     members = settle(_bucket_members(distinct))
     wanted = distinct.join(narrow(members.select("doc_id").distinct()), "doc_id").select("doc_id", "text_hash")
     wanted_texts = _first_rows(texts.join(narrow(wanted), wanted.columns), wanted.columns, "doc_id")
-    sets = settle(wanted_texts.select("doc_id", shingle_set("text", shingle_words).alias("shingles")))
+    sets = settle(with_fields(wanted_texts, shingle_set("text", shingle_words)).drop("text", "text_hash"))
 
     links = verify_pairs(_likeliest_heads(members), sets, min_percent)
     groups = merge_groups(sets.selectExpr("doc_id", "doc_id AS group"), links)

@@ -1,6 +1,6 @@
 """Link similar shingle sets into groups, exactly and without pairing everything that has something in common.
 
-`sets` is always (doc_id, shingles), and `groups` is (doc_id, group), where a group is named by any of its members.
+`sets` is always (doc_id, shingles, parity), and `groups` is (doc_id, group), where any member names its group.
 """
 
 from itertools import count
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foyer.llm.frames import narrow, settle, uniform_draw
+from foyer.llm.shingles import PARITY_WORDS
 from foyer.operators.components import connected_components
 
 # Each step takes this many times as many of a shingle's holders as pivots as the step before.
@@ -36,17 +37,19 @@ def link_remaining(groups: DataFrame, sets: DataFrame, doc_ids: DataFrame, min_p
     """Unite all groups between which any two of `doc_ids` are similar.
 
     Similar sets must share one of their rarest shingles (Xiao, Wang, Lin and Yu, 2008), so documents that merely hold
-    a common passage are never paired. The holders of such a shingle take turns as pivots, a few at first, and a pivot
-    meets only holders from other groups. A large set of near copies thus falls into one group with the first pivots,
-    and later ones find no partners left.
+    a common passage are never paired. The holders of such a shingle take turns as pivots, at first the most typical
+    one and a few at random, and a pivot meets only holders from other groups. A large set of near copies thus falls
+    into one group with the first pivots, and later ones find no partners left.
     """
     entries = settle(_rarest_shingles(sets.join(narrow(doc_ids), "doc_id"), min_percent))
     for step in count():
         if entries.isEmpty():
             return groups
         entries = settle(_contested(entries.join(narrow(groups), "doc_id")))
-        has_turn = F.col("waiting") & (uniform_draw("doc_id", F.lit(step)) * F.col("n_waiting") < _turns(step))
-        pairs = _meetings(entries.where(has_turn), entries, min_percent)
+        is_drawn = uniform_draw("doc_id", F.lit(step)) * F.col("n_waiting") < _turns(step)
+        has_turn = F.col("waiting") & (is_drawn | F.expr("doc_id = typical"))
+        holders = entries.join(narrow(sets.select("doc_id", "parity")), "doc_id")
+        pairs = _meetings(holders.where(has_turn), holders, min_percent)
         groups = merge_groups(groups, verify_pairs(pairs, sets, min_percent))
         unfinished = entries.where(~has_turn & (F.col("n_waiting") > _turns(step)))
         entries = unfinished.select("shingle", "doc_id", "size", "rest", "waiting")
@@ -74,19 +77,21 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
 def _contested(entries: DataFrame) -> DataFrame:
     """The entries of shingles that several groups hold and that still have a pivot to offer.
 
-    `in_main` marks the group of a random holder, which is most likely the largest.
+    `in_main` marks the group of a random holder, which is most likely the largest. The `typical` pivot has the least
+    share of rarer shingles, as the original of many edited copies does.
     """
     by_shingle = entries.groupBy("shingle").agg(
         F.expr("min(group) < max(group) AS mixed"),
         F.expr("count_if(waiting) AS n_waiting"),
         F.expr("min_by(group, xxhash64(doc_id)) AS main"),
+        F.expr("max(struct(rest / size, doc_id)) FILTER (WHERE waiting).doc_id AS typical"),
     )
     contested = entries.join(narrow(by_shingle.where("mixed AND n_waiting > 0")), "shingle")
     return contested.withColumn("in_main", F.expr("group = main")).drop("mixed", "main")
 
 
 def _meetings(pivots: DataFrame, entries: DataFrame, min_percent: int) -> DataFrame:
-    """Pair pivots with the holders from other groups whose sizes and rests allow a link.
+    """Pair pivots with the holders from other groups whose sizes, rests and parities allow a link.
 
     `in_main` is part of the join key, so that members of the main group do not even meet to be filtered out.
     """
@@ -97,7 +102,14 @@ def _meetings(pivots: DataFrame, entries: DataFrame, min_percent: int) -> DataFr
         "group AS pivot_group",
         "size AS pivot_size",
         "rest AS pivot_rest",
+        "parity AS pivot_parity",
+    )
+    sizes = "(size + pivot_size)"
+    differing = " + ".join(f"bit_count(parity[{word}] ^ pivot_parity[{word}])" for word in range(PARITY_WORDS))
+    met = (
+        entries.join(narrow(seeking), ["shingle", "in_main"])
+        .where("group != pivot_group")
+        .where(f"{100 + min_percent} * least(rest, pivot_rest) >= {min_percent} * {sizes}")
+        .where(f"{100 + min_percent} * ({differing}) <= {100 - min_percent} * {sizes}")
     )
-    possible = f"{100 + min_percent} * least(rest, pivot_rest) >= {min_percent} * (size + pivot_size)"
-    met = entries.join(narrow(seeking), ["shingle", "in_main"]).where(f"group != pivot_group AND {possible}")
     return met.select("doc_id", "group", "pivot", "pivot_group").distinct()

@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from foyer.llm.arrays import as_lists, as_structs, bounds_of, mix, odd_multipliers, ranges
 from foyer.llm.words import Words, per_text, window_hashes
 
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class TensoredBanding:
@@ -29,13 +31,21 @@ class TensoredBanding:
 
 
 def shingle_set(text: str, width: int) -> Column:
-    """The 64-bit hashes of the text's distinct shingles, with A-Z in lower case. Fewer words are one shingle."""
+    """The 64-bit hashes of the text's distinct `shingles`, with A-Z in lower case. Fewer words are one shingle.
+
+    Each shingle also flips one bit of `parity`, so two sets differ in at least as many shingles as their parities do
+    in bits (Sandes, Teodoro and Melo, 2020).
+    """
 
     def as_arrays(texts: pa.Array) -> pa.Array:
         shingles, bounds = _shingle_sets(texts, width)
-        return as_lists(bounds, shingles.view(np.int64))
+        bits = 64 * PARITY_WORDS
+        cells = np.repeat(np.arange(len(texts)) * bits, np.diff(bounds)) + shingles.view(np.int64) % bits
+        flipped = np.packbits(np.bincount(cells, minlength=len(texts) * bits) % 2).view(np.int64)
+        parity = as_lists(np.arange(len(texts) + 1) * PARITY_WORDS, flipped)
+        return as_structs(shingles=as_lists(bounds, shingles.view(np.int64)), parity=parity)
 
-    return per_text(as_arrays, "array<long>")(text)
+    return per_text(as_arrays, "shingles array<long>, parity array<long>")(text)
 
 
 def sketch(text: str, width: int, banding: TensoredBanding) -> Column:

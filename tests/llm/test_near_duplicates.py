@@ -5,6 +5,8 @@ from random import Random
 
 import pytest
 
+from foyer.llm import set_links
+from foyer.llm.frames import settle, with_fields
 from foyer.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from foyer.llm.set_links import link_remaining
 from foyer.llm.shingles import TensoredBanding, shingle_set, sketch
@@ -57,12 +59,28 @@ def test_groups_equal_those_of_all_pairs(texts):
 
 def test_the_exact_step_alone_finds_every_link(texts):
     docs = documents(texts)
-    sets = docs.select("doc_id", shingle_set("text", 5).alias("shingles"))
+    sets = settle(with_fields(docs, shingle_set("text", 5)))
     groups = link_remaining(docs.selectExpr("doc_id", "doc_id AS group"), sets, docs.select("doc_id"), 80)
     expected = [(doc_id, label) for doc_id, _, label in brute_force(texts, 5)]
     assert values(groups, "doc_id", "min(doc_id) OVER (PARTITION BY group)") == expected
 
 
+@pytest.mark.parametrize("with_original", [True, False])
+def test_many_edits_of_one_text_that_are_unlike_each_other_are_not_all_paired(monkeypatch, with_original):
+    random, verified, verify = Random(4), [], set_links.verify_pairs
+    original = [f"w{number}" for number in range(300)]
+    texts = [" ".join(edited(random, original, 30)) for _ in range(400)] + [" ".join(original)] * with_original
+
+    def count_pairs(pairs, *arguments):
+        verified.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(set_links, "verify_pairs", count_pairs)
+    groups = near_duplicate_groups(documents(texts), shingle_words=1)
+    assert values(groups, "doc_id", "n_shingles", "component_id") == brute_force(texts, 1)
+    assert sum(verified) < 2 * len(texts)
+
+
 def test_half_keys_agree_as_often_as_the_banding_assumes():
     words = [[f"{pair}-{place}" for place in range(100)] for pair in range(300)]
     docs = documents(" ".join(part) for whole in words for part in (whole, whole[:80]))

@@ -28,6 +28,15 @@ def narrow(rows: DataFrame) -> DataFrame:
     return rows.hint("shuffle_hash")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Inner join `rows` with an aggregate by their integer `key`, of which one value may hold a large share.
+
+    Adaptive execution splits a hot key only in a join that shares its partitioning with no aggregation. Joining on
+    the key's complement gives it a partitioning of its own.
+    """
+    return rows.join(narrow(totals.withColumnRenamed(key, "_key")), F.expr(f"~{key} = ~_key")).drop("_key")
+
+
 def free_name(rows: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -11,7 +11,7 @@ No step pairs all members of a bucket or brings a bucket into one task, and no b
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foyer.llm.frames import narrow, settle, with_fields
+from foyer.llm.frames import join_totals, narrow, settle, with_fields
 from foyer.llm.set_links import link_remaining, merge_groups, verify_pairs
 from foyer.llm.shingles import TensoredBanding, shingle_set, sketch
 
@@ -68,12 +68,12 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     """(bucket, doc_id, head) for the table keys that several sets have; `head` is the bucket's least id."""
     halves = distinct.select("doc_id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1")
-    own = halves.join(narrow(shared), "half").groupBy("doc_id").agg(F.expr("sort_array(collect_list(half)) AS halves"))
+    own = join_totals(halves, shared, "half").groupBy("doc_id").agg(F.expr("sort_array(collect_list(half)) AS halves"))
     firsts = settle(own.where("size(halves) > 1")).select("*", F.posexplode("halves").alias("place", "first"))
     pairs = firsts.selectExpr("doc_id", "first", "explode(slice(halves, place + 2, size(halves))) AS second")
     keys = pairs.select(F.xxhash64("first", "second").alias("bucket"), "doc_id")
     heads = keys.groupBy("bucket").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last"))
-    return keys.join(narrow(heads.where("head < last").drop("last")), "bucket")
+    return join_totals(keys, heads.where("head < last").drop("last"), "bucket")
 
 
 def _likeliest_heads(members: DataFrame) -> DataFrame:
@@ -88,11 +88,11 @@ def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ids that share a bucket with a member of another group."""
     by_bucket = members.join(narrow(groups), "doc_id").groupBy("bucket")
     mixed = by_bucket.agg(F.expr("min(group) < max(group) AS mixed")).where("mixed")
-    return members.join(narrow(mixed), "bucket").select("doc_id").distinct()
+    return join_totals(members, mixed, "bucket").select("doc_id").distinct()
 
 
 def _label_documents(sketches: DataFrame, distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    least = groups.join(groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
+    least = join_totals(groups, groups.groupBy("group").agg(F.min("doc_id").alias("least")), "group")
     by_set = distinct.join(least, "doc_id", "left").selectExpr(*_SET, "nvl(least, doc_id) AS least")
     linkable = sketches.where("n_shingles > 0").join(narrow(by_set), _SET)
     labelled = linkable.unionByName(sketches.where("n_shingles = 0").withColumn("least", F.col("doc_id")))

@@ -8,7 +8,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foyer.llm.frames import narrow, settle, uniform_draw
+from foyer.llm.frames import join_totals, narrow, settle, uniform_draw
 from foyer.llm.shingles import PARITY_WORDS
 from foyer.operators.components import connected_components
 
@@ -69,7 +69,7 @@ def _rarest_shingles(sets: DataFrame, min_percent: int) -> DataFrame:
     held = held.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     shared = held.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
-    ranked = held.join(narrow(shared), "shingle").withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+    ranked = join_totals(held, shared, "shingle").withColumn("rest", F.row_number().over(commonest_first).cast("long"))
     waiting = f"{100 + min_percent} * rest >= {2 * min_percent} * size AS waiting"
     return ranked.where(f"100 * rest >= {min_percent} * size").selectExpr("shingle", "doc_id", "size", "rest", waiting)
 
@@ -86,7 +86,7 @@ def _contested(entries: DataFrame) -> DataFrame:
         F.expr("min_by(group, xxhash64(doc_id)) AS main"),
         F.expr("max(struct(rest / size, doc_id)) FILTER (WHERE waiting).doc_id AS typical"),
     )
-    contested = entries.join(narrow(by_shingle.where("mixed AND n_waiting > 0")), "shingle")
+    contested = join_totals(entries, by_shingle.where("mixed AND n_waiting > 0"), "shingle")
     return contested.withColumn("in_main", F.expr("group = main")).drop("mixed", "main")
 
 

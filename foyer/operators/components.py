@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each step every node joins the neighbour, or itself, with the least hash, and the merged nodes form the next,
     smaller graph. A new hash per step removes a constant share of the nodes whatever the graph's shape, so even a
     long chain needs only logarithmically many steps. The first step goes by the ids themselves, which finishes the
-    common star around a least id at once. Hubs are reduced on the map side, and every step is written to shared storage.
+    common star around a least id at once. Hubs are reduced on the map side, and every step is written to shared
+    storage.
     """
     edges = materialize(edges.where("a != b").selectExpr("a", "b"))
     merges = []

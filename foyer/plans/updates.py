@@ -168,8 +168,10 @@ def cohort_cells(changes: Changes, table: str, _: Build) -> None:
 def trend_cells(changes: Changes, table: str, _: Build) -> None:
     """Correct the cells of the marketing mart to which the affected customers make a difference."""
     now, affected = changes.now, _affected_customers(changes)
-    sides = (changes.before, now)
-    before, after = (trends.trend_totals(_facts_of(side, affected), side.rows_of(CUSTOMERS, affected)) for side in sides)
+    before, after = (
+        trends.trend_totals(_facts_of(side, affected), side.rows_of(CUSTOMERS, affected))
+        for side in (changes.before, now)
+    )
     moved = now.hold(difference(before, after, trends.TOTALS))
     cells = moved.select(*trends.TOTALS.key)
     totals = corrected(now.rows_of(table, cells), moved, trends.TOTALS)

@@ -80,8 +80,9 @@ def pass_subscription_engagement(spark: SparkSession, data_dir: str) -> DataFram
 def fact_benefit_redemption(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the redemption facts, and return each use of a benefit with its sequence, validity and amounts."""
     star = Star(spark, data_dir)
+    holders = customer_keys(star.bookings.where("pass_subscription_id IS NOT NULL"))
     with_pass = star.facts.where("has_pass_benefit")
-    keyed = materialize(with_dimension_keys(with_pass, customer_keys(with_pass), venue_keys(star.bookings), star.days))
+    keyed = materialize(with_dimension_keys(with_pass, holders, venue_keys(star.bookings), star.days))
     holdings = subscriptions.subscriptions(keyed, star.plans, REPORTING_DATE)
     rows = redemptions.fact_benefit_redemption(keyed, holdings, star.benefit_types)
     return pick(open_warehouse(spark, warehouse_dir).publish(REDEMPTIONS, rows), REDEMPTION_COLUMNS)

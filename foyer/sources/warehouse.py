@@ -63,7 +63,8 @@ class Snapshot:
         if name not in self.tables:
             raise KeyError(f"The warehouse in {self.root} has no table {name}")
         table = self.tables[name]
-        folders = [self._location(table.folders[part]) for part in (table.folders if partitions is None else partitions)]
+        wanted = table.folders if partitions is None else partitions
+        folders = [self._location(table.folders[partition]) for partition in wanted]
         schema = ", ".join(f"{column} {sql_type}" for column, sql_type in table.columns.items())
         return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 

@@ -24,7 +24,7 @@ _BY_ID_AND_DAY = ("row_id", "booking_date")
 def keep_latest_bookings(warehouse: Warehouse, bookings_dir: str, every: str | None = None) -> StreamingQuery:
     """Enforce the booking key: keep the last loaded row of each booking, in whatever order rows arrive.
 
-    A table of two columns tells the row ids that a booking has had, so only their partitions of the wide table are read.
+    A narrow table tells the row ids that a booking has had, so only their partitions of the wide one are read.
     """
     ids_table = f"{LATEST_BOOKINGS}_ids"
 

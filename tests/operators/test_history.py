@@ -49,7 +49,10 @@ def test_upgrades_are_told_from_downgrades_also_on_the_day_of_a_move():
 
 def test_a_version_describes_the_customer_by_all_rows_before_it_expires():
     at_home = [stay("2025-01-01", "Arden", age="30")] * 3 + [stay("2025-02-01", "Arden", pass_subscription_id=" ")]
-    same_day = [stay("2025-03-01", "Brill", age="31", source_file="b.csv"), stay("2025-03-01", "Éze", source_file="a.csv")]
+    same_day = [
+        stay("2025-03-01", "Brill", age="31", source_file="b.csv"),
+        stay("2025-03-01", "Éze", source_file="a.csv"),
+    ]
     versions = history.versioned_customers(bookings(*at_home, *same_day))
 
     assert versions.dtypes == dim_customer(bookings()).dtypes

@@ -82,7 +82,7 @@ def test_a_mart_that_does_not_balance_keeps_the_earlier_tables_in_place(built, s
     sound = TABLES[names.COHORTS]
     losing_rows = replace(sound, operator=lambda facts: sound.operator(facts.where("NOT is_cancelled")))
     monkeypatch.setitem(TABLES, names.COHORTS, losing_rows)
-    monkeypatch.setattr(builds, "TABLES", [names.COHORTS])
+    monkeypatch.setattr(builds, "TABLES", {names.COHORTS: losing_rows})
     published = built.snapshot().folders()
 
     with pytest.raises(DataQualityError, match=names.COHORTS):

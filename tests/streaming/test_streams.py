@@ -187,7 +187,8 @@ def test_a_move_costs_neither_the_tier_nor_the_pass_flag(warehouse, deliver):
     for batch_no, (city, booking_id) in enumerate([("Arden", "B9"), ("Brill", "B19"), ("Éze", "B20")]):
         move = moved(batch_no, "U1", "2025-05-01", city) | {"booking_id": booking_id}
         deliver(merge_customer_versions, BOOKING_CHANGES, [move])
-    versions = values(warehouse.read(names.CUSTOMER_VERSIONS), "version_number", "loyalty_tier", "has_pass_subscription")
+    stored = warehouse.read(names.CUSTOMER_VERSIONS)
+    versions = values(stored, "version_number", "loyalty_tier", "has_pass_subscription")
     assert versions == [(1, "Gold", True), (2, "Gold", True), (3, "Gold", True), (4, "Platinum", True)]
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame
 from foyer.operators.changes import IS_INSERT, Delta, last_changes
 from foyer.plans.extracts import EXTRACTS
 from foyer.plans.names import LOAD_HISTORY, QUARANTINE, RAW
-from foyer.plans.refresh import MAINTAINED, Refresh, apply_delta
+from foyer.plans.refresh import Refresh, apply_delta
 from foyer.sources.schemas import BOOKINGS, QUARANTINED_ROWS, RAW_COLUMNS
-from foyer.sources.warehouse import Snapshot, Transaction
+from foyer.sources.warehouse import MAINTAINED, Snapshot, Transaction
 
 # The mark that holds the last id given out. It is dropped whenever ids come in from outside.
 LAST_ID = "last_row_id"
@@ -40,7 +40,9 @@ def last_id(snapshot: Snapshot) -> int:
 def append_bookings(transaction: Transaction, rows: DataFrame) -> int:
     """Add rows whose row ids are new, and return their number. They are read several times."""
     count = rows.count()
-    if RAW not in transaction.tables and MAINTAINED not in transaction.marks:
+    if RAW not in transaction.tables:
+        if MAINTAINED in transaction.marks:
+            raise ValueError("The warehouse keeps no raw table and only follows the change feed")
         transaction.replace(RAW, rows.selectExpr(*RAW_COLUMNS), ["row_id"])
     elif count:
         apply_delta(transaction, Delta(rows.select("row_id"), rows))

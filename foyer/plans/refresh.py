@@ -21,10 +21,7 @@ from foyer.plans.parallel import together
 from foyer.plans.tables import AS_OF, TABLES
 from foyer.plans.updates import Changes
 from foyer.sources.schemas import RAW_COLUMNS
-from foyer.sources.warehouse import REFRESHED_AT, Snapshot, Transaction, stamped
-
-# The mark that lists the built tables, each with its reporting date.
-MAINTAINED = "maintained"
+from foyer.sources.warehouse import MAINTAINED, REFRESHED_AT, Snapshot, Transaction, stamped
 
 
 class Refresh(NamedTuple):

@@ -23,6 +23,9 @@ from foyer.sources.scratch import materialize, shared_folder
 
 REFRESHED_AT = "refreshed_at"
 
+# The mark that lists the tables which are kept in step with the raw table, each with its reporting date.
+MAINTAINED = "maintained"
+
 # Column type: how it partitions a table, and the session setting that sizes this for new tables, with its default.
 PARTITIONING = {
     "bigint": ("{column} DIV {size}", "spark.foyer.idsPerPartition", 2**24),
@@ -207,6 +210,8 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace one table, stamped with the refresh time, and return its stored rows."""
         with self.transaction() as transaction:
+            if name in transaction.marks.get(MAINTAINED, {}):
+                raise ValueError(f"{name} follows this warehouse's raw table; rebuild it instead")
             return transaction.replace(name, stamped(rows), partition_by)
 
 

@@ -23,7 +23,10 @@ MAX_BATCH_BYTES = 64 << 30
 def ingest_files(
     warehouse: Warehouse, landing_dir: str, suffixes: Sequence[str] = CSV_SUFFIXES, every: str | None = None
 ) -> StreamingQuery:
-    """Load every CSV file that arrives in the landing folder once, into the raw table and the quarantine."""
+    """Load every CSV file that arrives in the landing folder once, into the raw table and the quarantine.
+
+    Derived tables that the warehouse already has are updated with them.
+    """
     return files_to_marts(warehouse, landing_dir, tables=(), suffixes=suffixes, every=every)
 
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from foyer.plans import names
-from foyer.plans.builds import build_from_bookings, reload_lookups
-from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER
+from foyer.plans.builds import build_from_bookings, prepare_for_feed, reload_lookups
+from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_TITLE
 from foyer.plans.lookups import store_benefit_types, store_calendar, store_plans
 from foyer.plans.raw import append_bookings, apply_changes
 from foyer.plans.refresh import create_extracts, maintain_tables
@@ -122,6 +122,19 @@ def test_new_lookups_reach_the_tables_that_depend_on_them(warehouse, tmp_path):
     assert warehouse.snapshot().tables[names.MOVIES] == untouched
 
 
+def test_a_table_follows_the_feed_from_its_extract_alone_and_refuses_other_writes(spark, warehouse, messy_dir):
+    prepare_for_feed(warehouse, messy_dir, REPORTING_DATE, [names.MOVIES])
+    with warehouse.transaction() as transaction:
+        apply_changes(transaction, read_input(spark, messy_dir, "booking_changes"))
+    assert warehouse.snapshot().tables.keys() == {names.MOVIES, BY_TITLE.name}
+    assert_same_rows(warehouse.read(names.MOVIES), run_sql(expected_sql("dim_movie", "changed_bookings"), messy_dir))
+
+    with pytest.raises(ValueError, match="no raw table"), warehouse.transaction() as transaction:
+        append_bookings(transaction, bookings({}))
+    with pytest.raises(ValueError, match="rebuild it"):
+        warehouse.publish(names.MOVIES, plans())
+
+
 def test_an_unknown_table_is_named(warehouse):
     with pytest.raises(ValueError, match="dim_unicorn"), warehouse.transaction() as transaction:
         maintain_tables(transaction, REPORTING_DATE, ["dim_unicorn"])

@@ -107,7 +107,7 @@ def _normal_words(texts: pa.Array) -> Words:
 
 
 def _index_seeds(items: Words, seeds: SpacedSeeds) -> Index:
-    """The items' words, their seeds in order with the word at which each begins, and a table that rejects most others."""
+    """The items' words, their sorted seeds with the word at which each begins, and a table that rejects others."""
     places, hashes = map(np.concatenate, zip(*map(items.windows, seeds.offsets())))
     order = np.argsort(hashes)
     taken = np.zeros(1 << (8 * len(hashes) | 1 << 19).bit_length(), bool)

@@ -31,6 +31,7 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float, step
 
 def collect_examples(sample: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The `features` and `label` of a bounded sample as arrays, in the order of its column `draw`."""
-    table = sample.select("draw", "label", "features").toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
+    table = sample.select("draw", "label", "features").toArrow()
+    table = table.sort_by([("draw", "ascending"), ("label", "ascending")])
     features = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, width)
     return features, table["label"].to_numpy()

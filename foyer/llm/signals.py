@@ -3,7 +3,6 @@
 import string
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foyer.llm.arrays import as_structs, covered, mix, run_bounds

@@ -15,12 +15,16 @@ shingles AS (
     FROM words WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM words LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * common.n >= 80 * (x.n + y.n - common.n)
 ),
-reachable(doc_id, other) AS (SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reachable JOIN links ON other = a)
+reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, b FROM reachable JOIN links ON other = a
+)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reachable JOIN sizes USING (doc_id) GROUP BY doc_id, n
 """
@@ -55,6 +59,7 @@ kept AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS text
     FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed, sha256(coalesce(text, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
 FROM texts LEFT JOIN kept USING (doc_id)
 """

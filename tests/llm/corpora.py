@@ -21,8 +21,8 @@ FUNCTION_WORDS = {"en": "the of and a to".split(), "de": "der die und im".split(
 
 # Names that the operators use for working columns or results, and some that need quoting.
 CLASHING_NAMES = """
-    row n rank count size shard group item piece rate target found span hit codes spans text_hash shingles half_keys draw
-    label score kept overlaps _fields _group _PIECE _place _rate _overlaps _repeats _possible a.b
+    row n rank count size shard group item piece rate target found span hit codes spans text_hash shingles half_keys
+    draw label score kept overlaps _fields _group _PIECE _place _rate _overlaps _repeats _possible a.b
 """.split()
 
 

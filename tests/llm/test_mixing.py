@@ -26,7 +26,7 @@ def brute_force(sizes, weights, budget_share=1.0):
 
 
 def sources(sizes, weights):
-    rows = [{"source": n, "source_size": size, "weight": weight} for n, (size, weight) in enumerate(zip(sizes, weights))]
+    rows = [{"source": n, "source_size": size, "weight": weights[n]} for n, size in enumerate(sizes)]
     return frame("source string, source_size long, weight double", rows)
 
 
@@ -67,7 +67,8 @@ def test_odd_and_repeated_rows_of_a_single_source_are_each_taken_once():
     texts = [*ODD_TEXTS, "long " * 300_000]
     sized = with_sizes(documents(texts, [{"doc_id": None, "text": "one"}] * 2))
     rows = with_copies(sized, cycling_rates(sized)).collect()
-    assert Counter((row.size, row.copies) for row in rows) == Counter((len(split_words(t)), 1) for t in [*texts, "a", "a"])
+    expected = Counter((len(split_words(text)), 1) for text in [*texts, "one", "one"])
+    assert Counter((row.size, row.copies) for row in rows) == expected
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])

@@ -49,10 +49,12 @@ def test_signals_equal_those_of_plain_python(texts):
 
 def test_accuracies_are_learned_without_labels_and_outweigh_a_majority():
     random, accuracies = Random(1), {"a": 0.97, "b": 0.95, "c": 0.6, "d": 0.6, "e": 0.55}
-    rows = [
-        {name: None if random.random() < 0.2 else good == (random.random() < right) for name, right in accuracies.items()}
-        for good in (random.random() < 0.7 for _ in range(8000))
-    ]
+
+    def vote(good, accuracy):
+        return None if random.random() < 0.2 else good == (random.random() < accuracy)
+
+    classes = (random.random() < 0.7 for _ in range(8000))
+    rows = [{name: vote(good, accuracy) for name, accuracy in accuracies.items()} for good in classes]
     votes = frame(", ".join(f"{name} boolean" for name in accuracies), rows)
     model = fit_label_model(votes, [Rule(name, f"NOT {name}", name) for name in accuracies])
 

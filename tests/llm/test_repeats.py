@@ -65,7 +65,7 @@ def test_the_sieve_keeps_every_shared_window_across_many_buckets(texts):
     holders = Counter(window for own in windows for window in set(own))
     found = possible_repeats(documents(texts), 13, bucket_text_bytes=1000).collect()
     kept = {(row.doc_id, start) for row in found for span in row.spans for start in range(span.start, span.end - 12)}
-    shared = {(doc_id, at) for doc_id, own in enumerate(windows) for at, window in enumerate(own) if holders[window] > 1}
+    shared = {(doc, at) for doc, own in enumerate(windows) for at, window in enumerate(own) if holders[window] > 1}
     assert shared <= kept and len(kept) < 1.01 * len(shared)
 
 

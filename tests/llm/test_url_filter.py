@@ -23,7 +23,8 @@ def pages(urls):
 
 
 def rules(listed):
-    return frame("host string, path string, verdict string", [dict(zip(("host", "path", "verdict"), r)) for r in listed])
+    rows = [{"host": host, "path": path, "verdict": verdict} for host, path, verdict in listed]
+    return frame("host string, path string, verdict string", rows)
 
 
 def brute_force(url, listed):

@@ -1,6 +1,8 @@
 """Shuffle records of a few bytes each in compressed blocks; as Spark rows they would take several times their size."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,39 +15,57 @@ from foyer.llm.arrays import run_bounds
 BUFFER_BYTES = 16 << 20
 FAN_OUT = 1024
 
-_BLOCKS = "address long, block binary"
+BLOCKS = "address long, block binary"
 
+Send = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
 
-def exchange(
-    rows: DataFrame,
-    send: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
-    receive: Callable[[np.ndarray], pa.Table],
-    schema: str,
-    record: np.dtype,
-    buckets: int,
-    fan_out: int = FAN_OUT,
-) -> DataFrame:
-    """Call `receive` on all records of each bucket, in any order, and return its rows.
 
-    `send` turns a partition's batches into arrays of the type `record`, whose field `bucket` is below `buckets`. The
-    caller sees to it that a bucket fits a task's memory.
+@dataclass(frozen=True)
+class Exchange:
+    """A shuffle of NumPy records of the type `record`, whose field `bucket` is below `buckets`.
+
+    The sender sees to it that a bucket fits a task's memory.
     """
-    width = 1
-    while width * fan_out < buckets:
-        width *= fan_out
-    blocks = _as_blocks(rows, send, width)
 
-    def forward(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        return (_unpack(block, record) for batch in batches for block in batch["block"])
+    record: np.dtype
+    buckets: int
+    fan_out: int = FAN_OUT
+
+    def send(self, rows: DataFrame, send: Send, hop: int = 0) -> DataFrame:
+        """The blocks of the records that `send` makes of each partition's batches."""
+
+        def pack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (self.pack(records, hop) for records in _buffered(send(batches)))
+
+        return rows.mapInArrow(pack_all, BLOCKS)
+
+    def pack(self, records: np.ndarray, hop: int = 0) -> pa.RecordBatch:
+        """One block for each range of buckets that this hop tells apart."""
+        keys = np.sort((records["bucket"] // self._widths()[hop]).astype(np.int64) << 32 | np.arange(len(records)))
+        addresses, records = keys >> 32, records.take(keys & 0xFFFFFFFF)
+        bounds = run_bounds(addresses)
+        blocks = pa.array([_compress(records[start:end]) for start, end in pairwise(bounds)], pa.binary())
+        return pa.record_batch({"address": addresses[bounds[:-1]], "block": blocks})
+
+    def deliver(self, blocks: DataFrame, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+        """Call `receive` on all records of each bucket, in any order, and return its rows."""
 
-    while width > 1:
-        width //= fan_out
-        blocks = _as_blocks(blocks.hint("rebalance", "address").sortWithinPartitions("address"), forward, width)
+        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (_decompress(block, self.record) for batch in batches for block in batch["block"])
 
-    def deliver(bucket: pa.Table) -> pa.Table:
-        return receive(join_records([_unpack(block, record) for block in bucket["block"]]))
+        def receive_bucket(bucket: pa.Table) -> pa.Table:
+            return pa.table(receive(_concatenate(list(unpack(bucket.to_batches())))))
 
-    return blocks.groupBy("address").applyInArrow(deliver, schema)
+        for hop in range(1, len(self._widths())):
+            blocks = self.send(blocks.hint("rebalance", "address").sortWithinPartitions("address"), unpack, hop)
+        return blocks.groupBy("address").applyInArrow(receive_bucket, schema)
+
+    def _widths(self) -> list[int]:
+        """How many buckets share an address in each hop."""
+        widths = [1]
+        while widths[0] * self.fan_out < self.buckets:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
 
 
 def make_records(record: np.dtype, **fields: np.ndarray) -> np.ndarray:
@@ -56,44 +76,30 @@ def make_records(record: np.dtype, **fields: np.ndarray) -> np.ndarray:
     return records
 
 
-def join_records(parts: list[np.ndarray]) -> np.ndarray:
+def _concatenate(parts: list[np.ndarray]) -> np.ndarray:
     """Concatenate arrays of records as plain bytes, which NumPy copies much faster than field by field."""
     return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
 
 
-def _as_blocks(rows: DataFrame, send: Callable, width: int) -> DataFrame:
-    """Blocks of the records that go to the same range of `width` buckets."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in _buffered(send(batches)):
-            keys = np.sort((records["bucket"] // width).astype(np.int64) << 32 | np.arange(len(records)))
-            addresses, records = keys >> 32, records.take(keys & 0xFFFFFFFF)
-            bounds = run_bounds(addresses)
-            packed = pa.array(map(_pack, np.split(records, bounds[1:-1])), pa.binary())
-            yield pa.record_batch({"address": addresses[bounds[:-1]], "block": packed})
-
-    return rows.mapInArrow(pack, _BLOCKS)
-
-
 def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, size = [], 0
     for part in parts:
         held.append(part)
         size += part.nbytes
         if size >= BUFFER_BYTES:
-            yield join_records(held)
+            yield _concatenate(held)
             held, size = [], 0
     if size:
-        yield join_records(held)
+        yield _concatenate(held)
 
 
-def _pack(records: np.ndarray) -> bytes:
+def _compress(records: np.ndarray) -> bytes:
     """Store all first bytes, then all second bytes and so on, which compresses small and slowly changing numbers."""
     planes = records.view(np.uint8).reshape(len(records), -1).T.tobytes()
     return len(planes).to_bytes(4) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def _unpack(block: pa.BinaryScalar, record: np.dtype) -> np.ndarray:
+def _decompress(block: pa.BinaryScalar, record: np.dtype) -> np.ndarray:
     stored = block.as_py()
     planes = np.frombuffer(pa.decompress(stored[4:], int.from_bytes(stored[:4]), "zstd"), np.uint8)
     return planes.reshape(record.itemsize, -1).T.copy().view(record).ravel()

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from foyer.llm.arrays import as_lists, as_structs, is_among, mix, run_bounds
-from foyer.llm.exchange import exchange, make_records
+from foyer.llm.arrays import is_among, mix, run_bounds
+from foyer.llm.exchange import Exchange, make_records
+from foyer.llm.spans import chosen_spans
 from foyer.llm.words import Words, slices
 
 # A bucket takes the suffixes of this much text.
@@ -20,10 +21,7 @@ BUCKET_TEXT_BYTES = 6 << 20
 # A hash that a slice of texts holds more often is kept unasked, so that a common passage cannot flood its bucket.
 _COMMON = 16
 
-SPANS = "array<struct<start: int, end: int>>"
-
 _PROBE = np.dtype([("bucket", "u4"), ("check", "u4"), ("doc_id", "i8"), ("start", "i4"), ("common", "u4")])
-_SUFFIX = np.dtype([("bucket", "u4"), ("start", "i4"), ("doc_id", "i8")])
 
 
 def possible_repeats(texts: DataFrame, depth: int, bucket_text_bytes: int = BUCKET_TEXT_BYTES) -> DataFrame:
@@ -35,29 +33,9 @@ def possible_repeats(texts: DataFrame, depth: int, bucket_text_bytes: int = BUCK
             for part in slices(batch["text"]):
                 yield _probes(batch["doc_id"][part].to_numpy(), Words(batch["text"][part]), depth, buckets)
 
-    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            for row in range(len(batch)):
-                doc_ids, starts = (column[row].values.to_numpy() for column in batch.columns)
-                yield make_records(_SUFFIX, bucket=mix(doc_ids) % np.uint64(buckets), start=starts, doc_id=doc_ids)
-
-    def as_spans(suffixes: np.ndarray) -> pa.Table:
-        doc_ids, spans = chain_windows(suffixes["doc_id"], suffixes["start"], depth)
-        return pa.table({"doc_id": doc_ids, "spans": spans})
-
-    probed = texts.select("doc_id", "text")
-    kept = exchange(probed, send_probes, _shared, "doc_ids array<long>, starts array<int>", _PROBE, buckets)
-    return exchange(kept, send_home, as_spans, f"doc_id long, spans {SPANS}", _SUFFIX, buckets)
-
-
-def chain_windows(owners: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, pa.Array]:
-    """Join windows of `depth` words with consecutive starts into spans: the owners, and a list of spans for each."""
-    order = np.lexsort((starts, owners))
-    owners, starts = owners[order], starts[order]
-    chains = run_bounds(owners, np.cumsum(np.diff(starts, prepend=0) > 1))
-    by_owner = run_bounds(owners[chains[:-1]])
-    spans = as_structs(start=starts[chains[:-1]], end=starts[chains[1:] - 1] + depth)
-    return owners[chains[by_owner[:-1]]], as_lists(by_owner, spans)
+    probes = Exchange(_PROBE, buckets)
+    sent = probes.send(texts.select("doc_id", "text"), send_probes)
+    return chosen_spans(probes, sent, _shared, depth).toDF("doc_id", "spans")
 
 
 def _probes(doc_ids: np.ndarray, words: Words, depth: int, buckets: int) -> np.ndarray:
@@ -79,8 +57,8 @@ def _probes(doc_ids: np.ndarray, words: Words, depth: int, buckets: int) -> np.n
     )
 
 
-def _shared(probes: np.ndarray) -> pa.Table:
-    """One row that lists the probes which are common or whose hash several documents have."""
+def _shared(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and start of the probes that are common or whose hash several documents have."""
     keys = np.sort(probes["check"].astype(np.uint64) << np.uint64(32) | np.arange(len(probes), dtype=np.uint64))
     order, bounds = keys.astype(np.uint32), run_bounds(keys >> np.uint64(32))
     doc_ids, firsts = probes["doc_id"][order], bounds[:-1]
@@ -88,5 +66,4 @@ def _shared(probes: np.ndarray) -> pa.Table:
     kept = np.zeros(len(probes), bool)
     kept[order] = np.repeat(shared, np.diff(bounds))
     kept |= probes["common"] > 0
-    whole = np.array([0, kept.sum()])
-    return pa.table({f"{name}s": as_lists(whole, probes[name][kept]) for name in ("doc_id", "start")})
+    return probes["doc_id"][kept], probes["start"][kept]

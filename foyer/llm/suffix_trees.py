@@ -21,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foyer.llm.arrays import bounds_of, is_among, mix, ranges, run_bounds
-from foyer.llm.exchange import exchange, make_records
-from foyer.llm.suffix_sieve import SPANS, chain_windows
+from foyer.llm.exchange import Exchange, make_records
+from foyer.llm.spans import chosen_spans
 from foyer.llm.words import slices, window_hashes
 
 GROUP_SUFFIXES = 200_000
 # The plan, which is broadcast, lists at most this many prefixes, of 16 bytes each. Beyond that the groups grow.
 MAX_SPLIT_PREFIXES = 1 << 24
 
-_REPEAT = np.dtype([("bucket", "u4"), ("start", "i4"), ("passage_id", "i8")])
+_LEAF_FIELDS = [("bucket", "u4"), ("start", "i4"), ("passage_id", "i8"), ("doc_id", "i8"), ("first_doc_id", "i8")]
 
 
 @dataclass(frozen=True)
@@ -68,22 +68,13 @@ def later_repeats(passages: DataFrame, depth: int, group_suffixes: int = GROUP_S
     groups = max(1, ceil(total / group_suffixes))
     most_per_prefix = max(group_suffixes // 2, ceil(total * depth / MAX_SPLIT_PREFIXES))
     plan = passages.sparkSession.sparkContext.broadcast(plan_prefixes(passages, depth, most_per_prefix))
-    leaf = np.dtype([("path", "u2", (depth + 4,)), *_REPEAT.descr, ("doc_id", "i8"), ("first_doc_id", "i8")])
+    leaf = np.dtype([("path", "u2", (depth + 4,)), *_LEAF_FIELDS])
 
     def send_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         return (_leaves(suffixes, *plan.value, leaf, groups) for suffixes in _suffixes(batches, depth))
 
-    def send_home(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in batches:
-            ids, starts = (column.to_numpy() for column in batch.columns)
-            yield make_records(_REPEAT, bucket=mix(ids) % np.uint64(groups), start=starts, passage_id=ids)
-
-    def as_spans(repeats: np.ndarray) -> pa.Table:
-        passage_ids, spans = chain_windows(repeats["passage_id"], repeats["start"], depth)
-        return pa.table({"passage_id": passage_ids, "spans": spans})
-
-    repeated = exchange(passages, send_leaves, _later_leaves, "passage_id long, start int", leaf, groups)
-    return exchange(repeated, send_home, as_spans, f"passage_id long, spans {SPANS}", _REPEAT, groups)
+    leaves = Exchange(leaf, groups)
+    return chosen_spans(leaves, leaves.send(passages, send_leaves), _later_leaves, depth).toDF("passage_id", "spans")
 
 
 def plan_prefixes(passages: DataFrame, depth: int, most_per_prefix: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -171,10 +162,10 @@ def _leaves(
     )
 
 
-def _later_leaves(group: np.ndarray) -> pa.Table:
-    """The leaves that share a deep node with a leaf of an earlier document."""
+def _later_leaves(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The passage and start of the leaves that share a deep node with a leaf of an earlier document."""
     leaves, depths = build_subtrees(group["path"])
     nodes = deep_nodes(depths, group["path"].shape[1])
     first = np.minimum.reduceat(group["first_doc_id"][leaves], nodes[:-1])
     later = leaves[group["doc_id"][leaves] > np.repeat(first, np.diff(nodes))]
-    return pa.table({"passage_id": group["passage_id"][later], "start": group["start"][later]})
+    return group["passage_id"][later], group["start"][later]

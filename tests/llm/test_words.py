@@ -5,7 +5,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from foyer.llm.exchange import exchange, make_records
+from foyer.llm.exchange import Exchange, make_records
 from foyer.llm.words import SLICE_BYTES, SLICE_ROWS, Words, slices
 from tests.llm.corpora import split_words
 
@@ -40,7 +40,8 @@ def test_records_reach_their_bucket_over_several_hops(spark):
         return (make_records(record, bucket=batch[0].to_numpy() % 20, value=batch[0].to_numpy()) for batch in batches)
 
     def receive(records):
-        return pa.table({"values": [sorted(records["value"].tolist())]})
+        return pa.record_batch({"values": [sorted(records["value"].tolist())]})
 
-    received = exchange(spark.range(1000, numPartitions=3), send, receive, "values array<long>", record, 20, fan_out=3)
+    exchange = Exchange(record, buckets=20, fan_out=3)
+    received = exchange.deliver(exchange.send(spark.range(1000, numPartitions=3), send), receive, "values array<long>")
     assert sorted(row[0] for row in received.collect()) == [list(range(first, 1000, 20)) for first in range(20)]

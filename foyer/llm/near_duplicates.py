@@ -29,7 +29,7 @@ def near_duplicate_groups(
     A text shorter than a shingle is one shingle; a null or blank one has none and is linked with nothing.
 
     Rows that share an id are one document, with the text whose hash `text_hash` is least. Rows without an id have no
-    result, and other columns are ignored.
+    result, and other columns are ignored. Texts of any length count whole, and no rows give no rows.
     """
     if not 0 < min_percent <= 100 or shingle_words < 1:
         raise ValueError("min_percent must lie between 1 and 100, and a shingle needs a word")

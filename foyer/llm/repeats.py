@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, group_suffixes: int = G
     """Cut the words of `repeated_spans`, each with the whitespace after it, out of `text`.
 
     Adds `n_words`, the count before, and `n_removed`. Every row is returned, also if nothing is left of its text. A
-    null text stays null, and repeated rows are treated alike.
+    null text stays null, a text of any length counts whole, repeated rows are treated alike, and no rows give no rows.
     """
     held = free_name(docs, "_repeats")
     by_text = repeated_spans(docs, min_words, group_suffixes).groupBy("doc_id", "text_hash")

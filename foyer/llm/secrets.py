@@ -61,7 +61,7 @@ def scan_secrets(
       pattern of `allow_list` is found in it. The allow-list never suppresses the other kinds.
 
     Findings of different kinds may overlap. Null and empty texts have none. Every row is scanned on its own, so
-    repeated rows get equal results and no other column matters.
+    repeated rows get equal results and no other column matters. No rows give no rows.
     """
     assigned = f"length(regexp_extract(hit.value, {_literal(_ASSIGNMENT)}, 2)) >= {_MIN_ASSIGNED_LENGTH}"
     found = [_spans("assign", _ASSIGNMENT, assigned), _spans("access", _ACCESS_KEY), _spans("hex", _HEX_STRING)]

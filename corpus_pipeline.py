@@ -1,7 +1,8 @@
 """From raw documents to training shards: filter by quality, deduplicate, decontaminate, mix and pack.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables, and works on all that the
-stage before it kept.
+stage before it kept. Every stage reads whole texts of any length, passes extra columns through, and gives no rows for
+no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +18,39 @@ from foyer.llm.sharding import pack_shards
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the pairwise ranker puts below its quantile."""
+    """Drop the documents that the pairwise ranker puts below its quantile.
+
+    A null text scores like an empty one, and ties at the cut stay. Without both good and bad labels, all rows stay.
+    """
     return drop_low_quality(docs, trained_ranker(spark, docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the first document of each group of near copies.
+
+    Of rows that share an id, one stays. Documents without words and rows without an id are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage."""
+    """Drop the documents that hold a benchmark passage. Each row is judged on its text, and null holds none."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until each source has its share of the words."""
+    """Repeat and thin the documents until each source has its share of the words.
+
+    Null is a source of its own, a source without words is left out, and repeated rows are taken equally often.
+    """
     return mix_sources(docs, cycling_rates(with_sizes(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row its `size`, `shard` and `slot`, in shards of nearly equal bytes."""
+    """Give each row its `size`, `shard` and `slot`, in shards of nearly equal bytes.
+
+    Equal texts, null among them, share a shard, and every repeat gets a slot. Columns of these names are replaced.
+    """
     return pack_shards(docs, shards=SHARDS)
 
 

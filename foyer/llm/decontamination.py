@@ -7,7 +7,8 @@ documents are hash-joined with those of the benchmark inside each task, and the
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, islice
 from math import ceil
 
 import numpy as np
@@ -34,7 +35,8 @@ Index = dict[str, np.ndarray]
 class SpacedSeeds:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
 
-    The masks must be lossless: wherever the substitutions fall, some mask at some offset avoids them all.
+    The masks must be lossless: wherever the substitutions fall, some mask at some offset avoids them all. An item
+    shorter than a window must occur whole, with no more substitutions than the masks tolerate at its length.
     """
 
     masks: tuple[str, ...] = ("11110111", "1110110011", "11010010111")
@@ -42,10 +44,16 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self) -> None:
-        placed = [{shift + at for at in mask} for mask in self.offsets() for shift in range(self.window - mask[-1])]
-        for replaced in combinations(range(self.window), self.substitutions):
-            if not any(seed.isdisjoint(replaced) for seed in placed):
-                raise ValueError(f"The masks miss overlaps with substitutions at {replaced}")
+        if self.tolerance(self.window) < self.substitutions:
+            raise ValueError(f"The masks miss overlaps of {self.window} words with {self.substitutions} substitutions")
+
+    def tolerance(self, width: int) -> int:
+        """How many substitutions, up to `substitutions`, can never hide `width` words; -1 if no mask fits into them."""
+        placed = [{shift + at for at in mask} for mask in self.offsets() for shift in range(width - mask[-1])]
+        for count in range(self.substitutions + 1):
+            if not all(any(map(set(replaced).isdisjoint, placed)) for replaced in combinations(range(width), count)):
+                return count - 1
+        return self.substitutions
 
     def offsets(self) -> list[list[int]]:
         """For each mask, the positions that it hashes."""
@@ -58,19 +66,23 @@ def find_overlaps(
     """Add `overlaps`: every maximal run of overlapping windows that a text shares with an (item_id, text).
 
     An overlap is (start, n_words, n_substituted, item_id), counted in words. Words are compared in lower case and
-    split at punctuation as well as at whitespace. Texts and items that are null or shorter than a window overlap with
-    nothing. Repeated items count once; repeated documents get equal results, and no documents give no rows.
+    split at punctuation as well as at whitespace. Texts of any length count whole. Texts and items that are null or
+    shorter than every mask, by default 8 words, overlap with nothing. Repeated items count once; repeated documents
+    get equal results, and no documents give no rows.
 
-    The documents are never shuffled. The benchmark is broadcast in blocks of about `block_bytes` of text, and each
-    block takes one pass over the documents.
+    The benchmark is broadcast in blocks of about `block_bytes` of text, and each block takes one scan of the texts.
+    Of all blocks but the first only the overlaps are stored, and joined to the documents once. So with a single block
+    the documents are never shuffled, and with many they are not copied for each.
     """
-    found = free_name(docs, "_overlaps")
-    docs = docs.withColumn(found, F.array().cast(_OVERLAPS))
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # Finishing a pass before the next one starts keeps a single block in memory.
-        docs = settle(docs) if number else docs
-        docs = docs.withColumn(found, F.concat(found, _overlaps_with(docs.sparkSession, block, seeds)))
-    return docs.withColumn("overlaps", F.sort_array(found)).drop(found)
+    searches = (_overlaps_with(docs.sparkSession, block, seeds) for block in _blocks(benchmark, block_bytes))
+    nothing, held = F.array().cast(_OVERLAPS), free_name(docs, "_overlaps")
+    found = [nothing, *islice(searches, 1)]
+    digest = F.unhex(F.sha2("text", 256))
+    if hits := [settle(docs.select(digest.alias("digest"), F.explode(each).alias("overlap"))) for each in searches]:
+        by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("overlap").alias("overlaps"))
+        docs = docs.join(settle(by_text).select(F.struct("*").alias(held)), digest == F.col(held)["digest"], "left")
+        found.append(F.coalesce(F.col(held)["overlaps"], nothing))
+    return docs.withColumn("overlaps", F.sort_array(F.concat(*found))).drop(held)
 
 
 def decontaminate(
@@ -107,13 +119,18 @@ def _normal_words(texts: pa.Array) -> Words:
 
 
 def _index_seeds(items: Words, seeds: SpacedSeeds) -> Index:
-    """The items' words, their sorted seeds with the word at which each begins, and a table that rejects others."""
+    """The items' words, their sorted seeds with the word at which each begins, and a table that rejects others.
+
+    `widths` and `tolerances` give each item's window and the substitutions allowed in it.
+    """
     places, hashes = map(np.concatenate, zip(*map(items.windows, seeds.offsets())))
     order = np.argsort(hashes)
     taken = np.zeros(1 << (8 * len(hashes) | 1 << 19).bit_length(), bool)
     taken[hashes.view(np.int64) & len(taken) - 1] = True
     words = {"hashes": items.hashes, "owners": items.owners.astype(np.int32), "room": items.room.astype(np.int32)}
-    return words | {"seeds": hashes[order], "places": places[order].astype(np.int32), "taken": taken}
+    widths = np.minimum(items.counts, seeds.window)
+    limits = {"widths": widths, "tolerances": np.array([*map(seeds.tolerance, range(seeds.window + 1))])[widths]}
+    return words | limits | {"seeds": hashes[order], "places": places[order].astype(np.int32), "taken": taken}
 
 
 def _seed_hits(words: Words, items: Index, seeds: SpacedSeeds) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -136,11 +153,14 @@ def _verify(
     shifts = np.arange(seeds.window - mask_length + 1)[:, None]
     in_text, in_item = (in_text - shifts).ravel(), (in_item - shifts).ravel()
     room = np.minimum(words.room.take(in_text, mode="clip"), items["room"].take(in_item, mode="clip"))
-    fits = (np.minimum(in_text, in_item) >= 0) & (room >= seeds.window)
+    fits = (np.minimum(in_text, in_item) >= 0) & (room >= items["widths"][items["owners"].take(in_item, mode="clip")])
     windows = np.unique((in_text - in_item)[fits] * len(items["hashes"]) + in_item[fits])
 
     in_text, in_item = (starts[:, None] + np.arange(seeds.window) for starts in _unpack(windows, items))
-    return windows[(words.hashes[in_text] != items["hashes"][in_item]).sum(axis=1) <= seeds.substitutions]
+    owners = items["owners"][in_item[:, 0]]
+    inside = np.arange(seeds.window) < items["widths"][owners, None]
+    differing = words.hashes.take(in_text, mode="clip") != items["hashes"].take(in_item, mode="clip")
+    return windows[(differing & inside).sum(axis=1) <= items["tolerances"][owners]]
 
 
 def _unpack(windows: np.ndarray, items: Index) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +177,8 @@ def _merge_windows(
     runs = run_bounds(in_text - in_item, words.owners[in_text], items["owners"][in_item], gaps)
     order = np.argsort(in_text[runs[:-1]])
     firsts, lasts = runs[:-1][order], runs[1:][order] - 1
-    starts, item_starts, lengths = in_text[firsts], in_item[firsts], in_text[lasts] - in_text[firsts] + window
+    starts, item_starts = in_text[firsts], in_item[firsts]
+    lengths = in_text[lasts] - starts + items["widths"][items["owners"][item_starts]]
 
     differing = words.hashes[ranges(starts, lengths)] != items["hashes"][ranges(item_starts, lengths)]
     overlaps = as_structs(

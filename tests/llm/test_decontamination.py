@@ -4,6 +4,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from foyer.llm.decontamination import SpacedSeeds, decontaminate, find_overlaps
 from foyer.llm.inputs import SCHEMAS
@@ -12,6 +13,8 @@ from tests.support.checks import plan_of, values
 from tests.support.rows import frame
 
 ITEM = [f"word{number}" for number in range(20)]
+# Words in a window: the substitutions that the default masks tolerate in it.
+TOLERANCES = {8: 0, 9: 0, 10: 0, 11: 1, 12: 1, 13: 2}
 
 
 def benchmark(*texts):
@@ -19,17 +22,26 @@ def benchmark(*texts):
 
 
 def brute_force(words, items):
-    """(item, word of the document) for all words in a window with at most two substitutions."""
+    """(item, word of the document) for all words in a window, or a whole shorter item, with few substitutions."""
     return {
         (item_id, start + offset)
         for item_id, item in enumerate(items)
-        for start in range(len(words) - 12)
-        for item_start in range(len(item) - 12)
-        if sum(a != b for a, b in zip(words[start : start + 13], item[item_start:])) <= 2
-        for offset in range(13)
+        if (width := min(len(item), 13)) in TOLERANCES
+        for start in range(len(words) - width + 1)
+        for item_start in range(len(item) - width + 1)
+        if sum(a != b for a, b in zip(words[start : start + width], item[item_start:])) <= TOLERANCES[width]
+        for offset in range(width)
     }
 
 
+def assert_equal_to_brute_force(texts, items, **options):
+    checked = find_overlaps(documents(map(" ".join, texts)), benchmark(*map(" ".join, items)), **options).collect()
+    assert len(checked) == len(texts)
+    for row in checked:
+        found = {(hit.item_id, hit.start + offset) for hit in row.overlaps for offset in range(hit.n_words)}
+        assert found == brute_force(texts[row.doc_id], items)
+
+
 @pytest.mark.parametrize("block_bytes", [10**6, 300])
 def test_overlaps_equal_those_of_all_windows(block_bytes):
     random = Random(1)
@@ -38,10 +50,33 @@ def test_overlaps_equal_those_of_all_windows(block_bytes):
         prose(random, random.randint(0, 9)) + edited(random, item, random.randint(0, 8)) + random.choice([[], item])
         for item in items * 12
     ]
-    checked = find_overlaps(documents(map(" ".join, texts)), benchmark(*map(" ".join, items)), block_bytes=block_bytes)
-    for row in checked.collect():
-        found = {(hit.item_id, hit.start + offset) for hit in row.overlaps for offset in range(hit.n_words)}
-        assert found == brute_force(texts[row.doc_id], items)
+    assert_equal_to_brute_force(texts, items, block_bytes=block_bytes)
+
+
+def test_items_shorter_than_a_window_are_found_whole():
+    random = Random(2)
+    items = [prose(random, length) for length in (3, 8, 1, 9, 10, 7, 11, 14, 12)]
+    texts = [
+        prose(random, random.randint(0, 2)) + edited(random, item, edits)[cut:] + prose(random, random.randint(0, 2))
+        for item in items * 4
+        for edits in range(min(len(item), 3))
+        for cut in (0, 1)
+    ]
+    assert {item_id for text in texts for item_id, _ in brute_force(text, items)} == {1, 3, 4, 6, 7, 8}
+    assert_equal_to_brute_force([*texts, sum(items, [])], items)
+
+
+def test_a_benchmark_in_many_blocks_gives_the_same_rows_as_in_one():
+    random = Random(3)
+    items = [" ".join(prose(random, 20)) for _ in range(8)]
+    repeated = [{"doc_id": None, "text": " ".join(items * 2)}] * 2
+    docs = with_clashing_columns(documents([*ODD_TEXTS, *items, *items], repeated)).withColumn("digest", F.lit(1))
+    whole, in_blocks = (find_overlaps(docs, benchmark(*items), block_bytes=size) for size in (10**6, 300))
+
+    assert in_blocks.columns == docs.columns
+    assert values(in_blocks, "doc_id", "overlaps") == values(whole, "doc_id", "overlaps")
+    assert values(in_blocks.where("doc_id IS NULL"), "size(overlaps)") == [16, 16]
+    assert values(decontaminate(docs, benchmark(*items), block_bytes=300), "doc_id") == list(range(len(ODD_TEXTS)))
 
 
 def test_two_substitutions_are_found_wherever_they_fall_and_three_are_not():

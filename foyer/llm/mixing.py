@@ -17,9 +17,19 @@ def source_sizes(sized: DataFrame) -> DataFrame:
 
 
 def with_cycling_weights(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
-    """Add `weight`: the given weights, over and over, to the sources in code point order with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit(list(map(float, weights)))[place % len(weights)])
+    """Add `weight`: the given weights, over and over, to the sources in code point order with null last.
+
+    There may be as many sources as web hosts. They are numbered within ranges, in parallel, and only one count per
+    range is accumulated in order. The ranges are written down first, as Spark would draw other bounds for each use.
+    """
+    part, start = free_name(sources, "_range"), free_name(sources, "_start")
+    in_order = F.asc_nulls_last("source")
+    ranged = settle(sources.repartitionByRange(in_order).withColumn(part, F.spark_partition_id()))
+    earlier = F.sum("count").over(Window.orderBy(part)) - F.col("count")
+    starts = ranged.groupBy(part).count().select(part, earlier.alias(start))
+    place = F.col(start) + F.row_number().over(Window.partitionBy(part).orderBy(in_order)) - 1
+    weight = F.lit(list(map(float, weights)))[(place % len(weights)).cast("int")]
+    return ranged.join(starts, part).withColumn("weight", weight).drop(part, start)
 
 
 def repetition_rates(sources: DataFrame, budget_share: float = 1.0, max_rate: float = 3.0) -> DataFrame:
@@ -28,22 +38,13 @@ def repetition_rates(sources: DataFrame, budget_share: float = 1.0, max_rate: fl
     The sources share `budget_share` times all their tokens by weight. No target exceeds `max_rate` times its source's
     size; the excess is shared among the others, by weight, until none is above. A source without tokens or without a
     positive weight has target and rate 0.
-
-    Sources reach their limits in the order of limit per weight. Supposing that just those before a given source are
-    full gives a lower bound of the tokens per weight that the others get, and the largest of these bounds is exact.
     """
     weight, limit = F.greatest(F.col("weight"), F.lit(0.0)), F.col("source_size") * float(max_rate)
-    in_order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source")
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tokens_left = F.sum("source_size").over(everyone) * float(budget_share) - F.sum(limit).over(so_far) + limit
-    weight_left = F.sum(weight).over(everyone) - F.sum(weight).over(so_far) + weight
-    bounded = sources.withColumn("bound", F.when(weight > 0, tokens_left / weight_left))
-
-    share = weight * F.coalesce(F.max("bound").over(everyone), F.lit(0.0))
+    limited = settle(sources.select("source", "source_size", weight.alias("weight"), limit.alias("limit")))
+    share = F.col("weight") * _tokens_per_weight(limited, budget_share)
     rate = F.when(F.col("source_size") > 0, F.least(share / F.col("source_size"), F.lit(float(max_rate))))
-    target = F.least(share, limit)
-    return settle(bounded.select("source", "source_size", target.alias("target"), rate.otherwise(0.0).alias("rate")))
+    target = F.least(share, "limit")
+    return limited.select("source", "source_size", target.alias("target"), rate.otherwise(0.0).alias("rate"))
 
 
 def with_copies(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
@@ -69,3 +70,20 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     row = F.struct("*").alias("row")
     counted = with_copies(docs.select("doc_id", "source", "text", row), rates, seed)
     return counted.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+
+
+def _tokens_per_weight(limited: DataFrame, budget_share: float) -> float:
+    """What a unit of weight earns the sources that stay below their limits.
+
+    Each step is one aggregation, which shares what the full sources leave among the others. This is Newton's method
+    on a concave, piecewise linear function: it never overshoots, and ends exactly once no further source fills up.
+    """
+    level, filled = 0.0, -1
+    while True:
+        full = F.col("limit") < F.col("weight") * level
+        tokens_left = F.sum("source_size") * float(budget_share) - F.sum(F.when(full, F.col("limit")).otherwise(0.0))
+        next_level = F.try_divide(tokens_left, F.sum(F.when(~full, F.col("weight"))))
+        count, raised = limited.select(F.count_if(full), next_level).first()
+        if count <= filled or raised is None:
+            return level
+        level, filled = raised, count

@@ -9,7 +9,7 @@ import pytest
 from foyer.llm.mixing import mix_sources, repetition_rates, source_sizes, with_copies, with_cycling_weights, with_sizes
 from foyer.llm.queries import cycling_rates
 from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents, split_words, with_clashing_columns
-from tests.support.checks import plan_of, values
+from tests.support.checks import plan_of, settings, values
 from tests.support.rows import frame
 
 
@@ -47,6 +47,19 @@ def test_weights_cycle_in_code_point_order_with_null_last():
     assert values(weighted, "source", "weight") == [(None, 2), ("", 1), ("B", 2), ("a", 3), ("é", 1)]
 
 
+def test_many_sources_are_weighed_and_limited_in_parallel(spark):
+    count = 30_000
+    many = spark.range(count).selectExpr("format_string('host%05d', id) AS source", "id * id % 1009 AS source_size")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weighted = with_cycling_weights(with_clashing_columns(many))
+        rates = repetition_rates(weighted, budget_share=2.0)
+    sizes, weights = [n * n % 1009 for n in range(count)], [n % 3 + 1 for n in range(count)]
+
+    assert len(weighted.inputFiles()) > 1
+    assert [weight for _, weight in values(weighted, "source", "weight")] == weights
+    assert [target for _, target in values(rates, "source", "target")] == pytest.approx(brute_force(sizes, weights, 2))
+
+
 def test_the_mix_takes_each_document_floor_or_ceiling_times_and_meets_the_targets():
     rows = [{"doc_id": n, "text": "a b c", "source": None if n % 4 == 0 else "hot"} for n in range(8000)]
     docs = with_clashing_columns(documents(rows=rows))

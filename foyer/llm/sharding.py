@@ -36,7 +36,7 @@ def pack_shards(
 
     Rows with equal `group`, by default equal text, share a shard and have consecutive slots; null is a group of its
     own. A group above the capacity gets a shard to itself. Repeated rows and rows without `doc_id` each get a slot.
-    Ties go by group and `doc_id`, so reruns agree. No rows give no rows.
+    Ties go by group and `doc_id`, so reruns agree, though rows equal in both may trade slots. No rows give no rows.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1 or lot_items < 4:
         raise ValueError("Give either a positive capacity or a positive number of shards, and lots of 4 items or more")
@@ -49,8 +49,10 @@ def pack_shards(
             "size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1,
         }
     )
-    by_piece = rows.select(F.col(key).alias("item"), F.col(piece).alias("piece"), "size").groupBy("item", "piece")
-    pieces = settle(by_piece.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
+    pieces = _piece_totals(rows, key, piece)
+    if not pieces.where(F.col("rows") > lot_items).isEmpty():
+        rows = _spread_ties(rows, key, piece, lot_items)
+        pieces = _piece_totals(rows, key, piece)
     groups = _place_groups(settle(_totals(pieces, "item")), capacity, shards, lot_items)
 
     earlier_pieces = F.sum("rows").over(Window.partitionBy("item").orderBy("piece")) - F.col("rows")
@@ -71,6 +73,25 @@ def write_shards(packed: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _piece_totals(rows: DataFrame, key: str, piece: str) -> DataFrame:
+    by_piece = rows.select(F.col(key).alias("item"), F.col(piece).alias("piece"), "size").groupBy("item", "piece")
+    return settle(by_piece.agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")))
+
+
+def _spread_ties(rows: DataFrame, key: str, piece: str, most_rows: int) -> DataFrame:
+    """Where over `most_rows` rows of a group share one id, or have none, deal them into further pieces of about that.
+
+    Nothing in such rows tells them apart, so they are dealt by position, and written down to keep the deal fixed.
+    """
+    tie = free_name(rows, "_tie")
+    crowds = settle(rows.groupBy(key, "doc_id").count().where(F.col("count") > most_rows))
+    listed = crowds.select(F.struct("*").alias(tie))
+    is_tied = (F.col(key) == F.col(tie)[key]) & F.col("doc_id").eqNullSafe(F.col(tie)["doc_id"])
+    turn = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col(tie)["count"] / most_rows))
+    dealt = rows.join(listed, is_tied).withColumn(piece, F.shiftleft(F.col(piece) + 1, 32) + turn).drop(tie)
+    return rows.join(listed, is_tied, "anti").union(settle(dealt))
+
+
 def _place_groups(items: DataFrame, capacity: int | None, shards: int | None, lot_items: int) -> DataFrame:
     """(item, shard, offset): where the rows of each (item, bytes, rows) begin."""
     count, total = items.selectExpr("count(*)", "nvl(sum(bytes), 1)").first()

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from foyer.llm import sharding
 from foyer.llm.bin_packing import best_fit_decreasing, tightest_capacity
 from foyer.llm.sharding import pack_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents, with_clashing_columns
@@ -72,6 +73,25 @@ def test_shards_of_fixed_capacity_are_nearly_as_few_as_possible(lot_items):
     assert len(sizes) <= sum(sizes) // 30_000 + 2
 
 
+def test_rows_equal_in_text_and_id_are_numbered_in_small_pieces(monkeypatch):
+    counted, count_pieces = [], sharding._piece_totals
+
+    def note_pieces(*arguments):
+        counted.append(count_pieces(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(sharding, "_piece_totals", note_pieces)
+    ties = [{"doc_id": None}, {"doc_id": None, "text": "hot"}, {"doc_id": 1, "text": "hot"}] * 1000
+    docs = with_clashing_columns(documents([*["hot"] * 20, *varied_texts(200)], ties))
+    packed = pack_shards(docs, shards=4, lot_items=100)
+    rows, places = packed.collect(), ("doc_id", "text", "shard", "slot")
+
+    assert (len(rows), len(shard_sizes(rows))) == (3220, 4)
+    assert max(values(counted[-1], "rows")) < 200
+    assert_columns_untouched(rows, but=["size", "shard"])
+    assert values(pack_shards(docs.repartition(5), shards=4, lot_items=100), *places) == values(packed, *places)
+
+
 def test_written_shards_hold_whole_groups_in_slot_order(spark, tmp_path):
     docs = documents([*varied_texts(50), "long " * 200_000])
     write_shards(pack_shards(docs, shards=3, group=F.col("doc_id") % 5), str(tmp_path / "shards"))

@@ -1,12 +1,15 @@
 """The movie dimension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from foyer.functions.categories import CINEMA_CATEGORIES
 from foyer.functions.keys import surrogate_key
 from foyer.functions.numbers import as_total, ratio
 from foyer.functions.text import is_filled, one_of
-from foyer.operators.frames import Distinct, aggregate, project, with_distinct_counts
+from foyer.operators.frames import Distinct, aggregate, project
+from foyer.operators.summaries import Summary
 
 # Text attribute: the raw column it comes from.
 TEXT_ATTRIBUTES = {
@@ -19,30 +22,44 @@ TEXT_ATTRIBUTES = {
     "ticket_type_sample": "ticket_type",
 }
 
+COUNTS = {"total_bookings": Distinct("booking_id")}
+
 
 def dim_movie(bookings: DataFrame) -> DataFrame:
     """One row per title sold at the cinema. Where a title's rows disagree on an attribute, the greatest value wins."""
+    return MOVIE_SUMMARY.of(bookings)
+
+
+def _screenings(bookings: DataFrame) -> DataFrame:
     screenings = bookings.where(f"{one_of('trim(booking_category)', CINEMA_CATEGORIES)} AND {is_filled('event_name')}")
-    rows, title = project(screenings, "*", movie_title="trim(event_name)"), ["movie_title"]
-    # Spark can aggregate text only by sorting, so rows that describe a title in the same words are merged first.
-    descriptions = aggregate(
+    return project(screenings, "*", movie_title="trim(event_name)")
+
+
+def _descriptions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the rows that describe a title in the same words, as Spark can aggregate text only by sorting."""
+    return aggregate(
         rows,
-        [*title, *TEXT_ATTRIBUTES.values()],
+        [*keys, *TEXT_ATTRIBUTES.values()],
         duration_minutes="max(duration_minutes)",
         first_booking_date="min(booking_date)",
         last_booking_date="max(booking_date)",
         revenue="sum(total_amount)",
     )
-    described = aggregate(
+
+
+def _merge_descriptions(descriptions: DataFrame) -> DataFrame:
+    return aggregate(
         descriptions,
-        title,
+        ["movie_title"],
         **{name: f"max(trim({source}))" for name, source in TEXT_ATTRIBUTES.items()},
         duration_minutes="max(duration_minutes)",
         first_booking_date="min(first_booking_date)",
         last_booking_date="max(last_booking_date)",
         total_revenue=as_total("sum(revenue)"),
     )
-    movies = with_distinct_counts(described, rows, title, total_bookings=Distinct("booking_id"))
+
+
+def _with_key_and_mean(movies: DataFrame) -> DataFrame:
     return project(
         movies,
         f"{surrogate_key('movie_title')} AS movie_key",
@@ -50,3 +67,6 @@ def dim_movie(bookings: DataFrame) -> DataFrame:
         "*",
         avg_revenue_per_booking=ratio("total_revenue", "total_bookings"),
     )
+
+
+MOVIE_SUMMARY = Summary("movie_title", _screenings, _descriptions, _merge_descriptions, COUNTS, _with_key_and_mean)

@@ -1,11 +1,14 @@
 """The venue dimension."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from foyer.functions.keys import surrogate_key
 from foyer.functions.numbers import MONEY, RATING, as_total, ratio
 from foyer.functions.text import is_filled
-from foyer.operators.frames import Distinct, aggregate, project, with_distinct_counts
+from foyer.operators.frames import Distinct, aggregate, project
+from foyer.operators.summaries import Summary
 
 COORDINATE = "decimal(10,6)"
 
@@ -37,15 +40,33 @@ PASS_SUPPORT = {
     "supports_pass_snacks": "pass_snack_discount",
 }
 
+COUNTS = {
+    "total_reviews": Distinct("booking_id", "rating IS NOT NULL"),
+    "total_bookings": Distinct("booking_id"),
+    "unique_customers": Distinct("user_id"),
+}
+
 
 def dim_venue(bookings: DataFrame) -> DataFrame:
     """One row per venue id exactly as stored, so a padded id is a venue of its own.
 
     Where a venue's rows disagree on an attribute, the greatest value wins.
     """
-    rows = bookings.where(is_filled("venue_id"))
-    described = aggregate(
-        _descriptions(rows),
+    return VENUE_SUMMARY.of(bookings)
+
+
+def venue_keys(bookings: DataFrame) -> DataFrame:
+    """Just the ids and keys of `dim_venue`."""
+    return project(_at_venues(bookings).select("venue_id").distinct(), "venue_id", venue_key=surrogate_key("venue_id"))
+
+
+def _at_venues(bookings: DataFrame) -> DataFrame:
+    return bookings.where(is_filled("venue_id"))
+
+
+def _merge_descriptions(descriptions: DataFrame) -> DataFrame:
+    return aggregate(
+        descriptions,
         ["venue_id"],
         **{name: f"max(trim({column}))" for name, column in TEXT_ATTRIBUTES.items()},
         # Each set is no larger than the text it becomes.
@@ -61,31 +82,23 @@ def dim_venue(bookings: DataFrame) -> DataFrame:
         total_revenue=as_total("sum(total_amount_sum)"),
         total_screens="count(DISTINCT screen_number)",
     )
-    venues = with_distinct_counts(
-        described,
-        rows,
-        ["venue_id"],
-        total_reviews=Distinct("booking_id", "rating IS NOT NULL"),
-        total_bookings=Distinct("booking_id"),
-        unique_customers=Distinct("user_id"),
-    )
-    return venues.selectExpr(f"{surrogate_key('venue_id')} AS venue_key", "*")
-
-
-def venue_keys(bookings: DataFrame) -> DataFrame:
-    """Just the ids and keys of `dim_venue`."""
-    ids = bookings.where(is_filled("venue_id")).select("venue_id").distinct()
-    return project(ids, "venue_id", venue_key=surrogate_key("venue_id"))
 
 
-def _descriptions(rows: DataFrame) -> DataFrame:
+def _descriptions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge the rows that describe a venue in the same words, as Spark can aggregate text only by sorting."""
     return aggregate(
         rows,
-        ["venue_id", "screen_number", *TEXT_ATTRIBUTES.values(), *LISTS.values()],
+        [*keys, "screen_number", *TEXT_ATTRIBUTES.values(), *LISTS.values()],
         **{f"{column}_{total}": f"{total}({column})" for column, _ in MEANS.values() for total in ("sum", "count")},
         **{name: f"count_if({discount} > 0) > 0" for name, discount in PASS_SUPPORT.items()},
         venue_capacity="max(venue_capacity)",
         first_booking_date="min(booking_date)",
         last_booking_date="max(booking_date)",
     )
+
+
+def _with_key(venues: DataFrame) -> DataFrame:
+    return venues.selectExpr(f"{surrogate_key('venue_id')} AS venue_key", "*")
+
+
+VENUE_SUMMARY = Summary("venue_id", _at_venues, _descriptions, _merge_descriptions, COUNTS, _with_key)

@@ -1,16 +1,18 @@
 """The venue mart and the venue time series."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from foyer.functions.conditions import first_label
 from foyer.functions.dates import day
-from foyer.functions.numbers import FINE_RATING, SHARE, as_total, capped_percent, mean, percent, ratio
-from foyer.operators.frames import Distinct, assign, project, summarize
+from foyer.functions.numbers import FINE_RATING, MONEY, SHARE, as_total, capped_percent, mean, percent, ratio
+from foyer.operators.frames import Distinct, aggregate, assign, project, summarize
 from foyer.operators.joins import without
 from foyer.operators.marts import measures
 from foyer.operators.ordering import over
+from foyer.operators.summaries import Summary
 
 # Status: the most days since the last booking.
 ACTIVITY_LIMITS = {"Active": 30, "Low Activity": 90}
@@ -20,19 +22,19 @@ ATTRIBUTES = """
     seating_sections venue_categories latitude longitude venue_rating
 """.split()
 
-# The measures that are 0, not null, for a venue without bookings.
-COUNTED = {
+COUNTS = {
     "total_bookings": measures.BOOKINGS,
     "unique_customers": measures.CUSTOMERS,
-    "days_with_bookings": measures.BOOKING_DAYS,
     **measures.CATEGORY_BOOKINGS,
-    **measures.CATEGORY_REVENUES,
     "bookings_with_ratings": measures.RATED_BOOKINGS,
     "highly_rated_bookings": measures.HIGHLY_RATED_BOOKINGS,
     "cancelled_bookings": measures.CANCELLED_BOOKINGS,
     "pass_bookings": Distinct("booking_id", "has_pass_benefit"),
-    "pass_revenue": measures.revenue_where("has_pass_benefit"),
 }
+REVENUES = {**measures.CATEGORY_REVENUES, "pass_revenue": measures.revenue_where("has_pass_benefit")}
+
+# The measures that are 0, not null, for a venue without bookings.
+COUNTED = ("days_with_bookings", *COUNTS, *REVENUES)
 
 VENUE_DAY = ("venue_id", "booking_date")
 VENUE_DAY_INPUTS = """
@@ -42,16 +44,11 @@ VENUE_DAY_INPUTS = """
 
 def venue_performance(venues: DataFrame, facts: DataFrame, as_of: date) -> DataFrame:
     """One row per venue, with or without bookings: volume, revenue, capacity use, satisfaction and status."""
-    activity = summarize(
-        _at_venues(facts),
-        ["venue_id"],
-        **COUNTED,
-        **measures.BOOKING_PERIOD,
-        total_revenue="sum(total_amount)",
-        avg_booking_value=mean("total_amount"),
-        total_tickets_sold="sum(quantity)",
-        avg_customer_rating=mean("rating", FINE_RATING),
-    )
+    return with_activity(venues, ACTIVITY.of(facts), as_of)
+
+
+def with_activity(venues: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
+    """The same from the venues' `ACTIVITY`, which has one row per trimmed id that was booked."""
     rows = project(venues, *ATTRIBUTES, venue_total_reviews="total_reviews").join(activity, "venue_id", "left")
     return project(
         assign(rows, **{name: f"if(last_booking_date IS NULL, 0, {name})" for name in COUNTED}),
@@ -95,6 +92,32 @@ def _at_venues(facts: DataFrame) -> DataFrame:
     return assign(facts.where("booked_venue_id IS NOT NULL"), venue_id="booked_venue_id")
 
 
+def _daily_activity(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return aggregate(
+        facts,
+        [*keys, "booking_date"],
+        **REVENUES,
+        total_revenue="sum(total_amount)",
+        amounts="count(total_amount)",
+        tickets="sum(quantity)",
+        rating_points="sum(rating)",
+        ratings="count(rating)",
+    )
+
+
+def _merge_days(days: DataFrame) -> DataFrame:
+    return aggregate(
+        days,
+        ["venue_id"],
+        **{name: as_total(f"sum({name})") for name in (*REVENUES, "total_revenue")},
+        **measures.BOOKING_PERIOD,
+        days_with_bookings=measures.BOOKING_DAYS,
+        avg_booking_value=ratio(as_total("sum(total_revenue)"), "sum(amounts)", MONEY),
+        total_tickets_sold="sum(tickets)",
+        avg_customer_rating=ratio(as_total("sum(rating_points)"), "sum(ratings)", FINE_RATING),
+    )
+
+
 def _venue_days(facts: DataFrame) -> DataFrame:
     return summarize(
         _at_venues(facts),
@@ -120,3 +143,6 @@ def _across_days() -> dict[str, str]:
 
 def _capacity_use(tickets: str, seats: str) -> str:
     return capped_percent(tickets, f"greatest({seats}, 0)")
+
+
+ACTIVITY = Summary("venue_id", _at_venues, _daily_activity, _merge_days, COUNTS)

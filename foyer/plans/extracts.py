@@ -4,6 +4,7 @@ An extract is partitioned by row id as well. So a change rewrites only the id ra
 of a customer, venue, title, pass or day are found without scanning those of all others.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,12 +54,19 @@ class Extract(NamedTuple):
 
     def rows_of(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
         """The rows with one of `keys`, shaped like the raw table. Using a column that is not kept is an error."""
+        return self._as_raw(snapshot.rows_of(self.name, keys))
+
+    def read(self, snapshot: Snapshot, partitions: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, in the same shape."""
+        return self._as_raw(snapshot.read(self.name, partitions))
+
+    def _as_raw(self, entries: DataFrame) -> DataFrame:
         lacking = {
             field.name: f"cast(raise_error('{self.name} lacks {field.name}') AS {field.dataType.simpleString()})"
             for field in StructType.fromDDL(BOOKINGS)
             if field.name not in self.kept
         }
-        return project(snapshot.rows_of(self.name, keys), *self.kept, **lacking)
+        return project(entries, *self.kept, **lacking)
 
     def _entries(self, bookings: DataFrame) -> DataFrame:
         others = [column for column in self.kept if column != self.key]

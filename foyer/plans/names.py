@@ -61,5 +61,6 @@ RECONCILIATION = "reconciliation"
 # Steps on the way to other tables.
 CUSTOMER_BOOKINGS = "customer_bookings"
 CUSTOMER_DAYS = "customer_days"
+VENUE_ACTIVITY = "venue_activity"
 REVENUE_DAY_TOTALS = "revenue_day_totals"
 PASS_DAY_TOTALS = "pass_day_totals"

@@ -18,6 +18,7 @@ from foyer.operators.frames import assign
 from foyer.plans.extracts import EXTRACTS, Extract
 from foyer.plans.names import RAW
 from foyer.plans.parallel import together
+from foyer.plans.subtotals import FromSubtotals, subtotal_tables
 from foyer.plans.tables import AS_OF, TABLES
 from foyer.plans.updates import Changes
 from foyer.sources.schemas import RAW_COLUMNS
@@ -53,6 +54,9 @@ def build_tables(transaction: Transaction, as_of: date, names: Collection[str])
 
     def build(name: str) -> None:
         transaction.replace(name, stamped(TABLES[name].build(transaction, as_of, {})), TABLES[name].partition_by)
+        # The rules may have changed, so the next update starts from new subtotals.
+        for outdated in subtotal_tables(name):
+            transaction.tables.pop(outdated, None)
 
     _in_dependency_order(transaction, names, build)
     _note_date(transaction, as_of, names)
@@ -81,6 +85,12 @@ def create_extracts(transaction: Transaction, names: Iterable[str]) -> None:
     together(transaction.spark, *(partial(extract.create, transaction, transaction.read(RAW)) for extract in lacking))
 
 
+def create_subtotals(transaction: Transaction, names: Iterable[str]) -> None:
+    """Write, from the extracts, the subtotals that these tables' updates read and the warehouse lacks."""
+    summaries = [name for name in names if isinstance(TABLES[name].update, FromSubtotals)]
+    together(transaction.spark, *(partial(TABLES[name].update.create, transaction, name) for name in summaries))
+
+
 def stored_extracts(snapshot: Snapshot) -> list[Extract]:
     """The extracts that the warehouse keeps."""
     return [extract for extract in EXTRACTS if extract.name in snapshot.tables]
@@ -90,6 +100,7 @@ def apply_delta(transaction: Transaction, delta: Delta) -> list[Refresh]:
     """Change the raw table, if the warehouse keeps one, and update every maintained table by what has changed."""
     dates = maintained(transaction)
     create_extracts(transaction, dates)
+    create_subtotals(transaction, dates)
     before, extracts = replace(transaction, tables=dict(transaction.tables)), stored_extracts(transaction)
     jobs = [partial(extract.update, transaction, delta) for extract in extracts]
     if RAW in transaction.tables:

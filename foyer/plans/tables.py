@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from foyer.operators.dimensions.customers import dim_customer
 from foyer.operators.dimensions.history import VERSION_KEY, versioned_customers
-from foyer.operators.dimensions.movies import dim_movie
-from foyer.operators.dimensions.venues import dim_venue
+from foyer.operators.dimensions.movies import MOVIE_SUMMARY, dim_movie
+from foyer.operators.dimensions.venues import VENUE_SUMMARY, dim_venue
 from foyer.operators.facts.bookings import clean_bookings, fact_bookings
 from foyer.operators.facts.redemptions import fact_benefit_redemption
 from foyer.operators.facts.subscriptions import HOLDING, fact_pass_subscription, status_columns
@@ -17,6 +17,7 @@ from foyer.operators.marts import cohorts, customers, daily, movies, passes, tre
 from foyer.plans import names, updates
 from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_DAY, BY_PASS, BY_TITLE, BY_VENUE, Extract
 from foyer.plans.names import BOOKING_ROWS
+from foyer.plans.subtotals import FromSubtotals
 from foyer.sources.warehouse import REFRESHED_AT, Snapshot
 
 # Among the arguments of an operator: the reporting date, and the warehouse's mark that customers have versions.
@@ -77,7 +78,7 @@ TABLES = {
         [names.RAW],
         key=["movie_id"],
         lag_minutes=5,
-        update=updates.titles,
+        update=FromSubtotals(MOVIE_SUMMARY, BY_TITLE),
         extracts=[BY_TITLE],
         partition_by=["movie_title"],
     ),
@@ -86,7 +87,7 @@ TABLES = {
         [names.RAW],
         key=["venue_id"],
         lag_minutes=5,
-        update=updates.venues,
+        update=FromSubtotals(VENUE_SUMMARY, BY_VENUE),
         extracts=[BY_VENUE],
         partition_by=["venue_id"],
     ),
@@ -130,12 +131,21 @@ TABLES = {
     ),
     names.REVENUE_DAY_TOTALS: _day_totals(daily.revenue_day_totals, lag_minutes=25),
     names.REVENUE_DAILY: _daily_series(daily.revenue_daily, names.REVENUE_DAY_TOTALS, lag_minutes=25),
+    names.VENUE_ACTIVITY: Table(
+        venues.ACTIVITY.of,
+        [BOOKING_ROWS],
+        key=["venue_id"],
+        lag_minutes=25,
+        update=FromSubtotals(venues.ACTIVITY, BY_VENUE, clean_bookings),
+        extracts=[BY_VENUE],
+        partition_by=["venue_id"],
+    ),
     names.VENUE_PERFORMANCE: Table(
-        venues.venue_performance,
-        [names.VENUES, BOOKING_ROWS, AS_OF],
+        venues.with_activity,
+        [names.VENUES, names.VENUE_ACTIVITY, AS_OF],
         key=["venue_id"],
         lag_minutes=25,
-        update=updates.venues,
+        update=updates.venue_performance,
         extracts=[BY_VENUE],
         partition_by=["venue_id"],
         dated_columns=venues.recency_columns,
@@ -189,5 +199,6 @@ TABLES = {
     ),
 }
 
-# The derived tables that users read; day totals are only a step on the way to their marts.
-SERVED_TABLES = tuple(name for name in TABLES if name not in (names.REVENUE_DAY_TOTALS, names.PASS_DAY_TOTALS))
+# These are only a step on the way to their marts; users read the others.
+_STEPS = (names.REVENUE_DAY_TOTALS, names.PASS_DAY_TOTALS, names.VENUE_ACTIVITY)
+SERVED_TABLES = tuple(name for name in TABLES if name not in _STEPS)

@@ -2,7 +2,7 @@
 
 Most tables recompute the keys that a changed row had before or has now, with the very function that builds them.
 That keeps maxima, lists and distinct counts exact when rows go away. Only the partitions of those keys are read and
-rewritten.
+rewritten. The totals of venues and titles, which nearly every batch touches, are updated in `subtotals` instead.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,7 +21,17 @@ from foyer.operators.marts.corrections import corrected, difference
 from foyer.operators.marts.venues import VENUE_DAY, revised_venue_days
 from foyer.operators.quality import key_violations, require_none
 from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_DAY, BY_PASS, BY_TITLE, BY_VENUE, Extract
-from foyer.plans.names import BOOKING_ROWS, CALENDAR, CUSTOMERS, FACTS, MOVIES, RAW, SUBSCRIPTIONS, VENUES
+from foyer.plans.names import (
+    BOOKING_ROWS,
+    CALENDAR,
+    CUSTOMERS,
+    FACTS,
+    MOVIES,
+    RAW,
+    SUBSCRIPTIONS,
+    VENUE_ACTIVITY,
+    VENUES,
+)
 from foyer.sources.warehouse import REFRESHED_AT, Snapshot, Transaction, stamped
 
 # Gives a table's rows from the inputs passed by name; it takes all others whole from the warehouse.
@@ -62,16 +72,11 @@ def customers(changes: Changes, table: str, build: Build) -> None:
     changes.now.upsert(table, rows, changes.touched[BY_CUSTOMER])
 
 
-def titles(changes: Changes, table: str, build: Build) -> None:
-    """Recompute the titles of the changed rows."""
-    changes.now.upsert(table, stamped(build({RAW: changes.bookings(BY_TITLE)})), changes.touched[BY_TITLE])
-
-
-def venues(changes: Changes, table: str, build: Build) -> None:
-    """Recompute the venues of the changed rows, however their ids are padded, for the dimension or a mart."""
-    ids, rows = changes.touched[BY_VENUE].toDF("venue_id"), changes.bookings(BY_VENUE)
-    inputs = {RAW: rows, BOOKING_ROWS: clean_bookings(rows), VENUES: changes.now.rows_of(VENUES, ids, **_ANY_PADDING)}
-    changes.now.upsert(table, stamped(build(inputs)), ids, **_ANY_PADDING)
+def venue_performance(changes: Changes, table: str, build: Build) -> None:
+    """Set the venues of the changed rows, however their ids are padded, beside their activity again."""
+    now, ids = changes.now, changes.touched[BY_VENUE].toDF("venue_id")
+    inputs = {name: now.rows_of(name, ids, **_ANY_PADDING).drop(REFRESHED_AT) for name in (VENUES, VENUE_ACTIVITY)}
+    now.upsert(table, stamped(build(inputs)), ids, **_ANY_PADDING)
 
 
 def booking_facts(changes: Changes, table: str, _: Build) -> None:

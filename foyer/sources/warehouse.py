@@ -32,6 +32,8 @@ PARTITIONING = {
     "date": ("unix_date({column}) DIV {size}", "spark.foyer.daysPerPartition", 128),
     "string": ("pmod(xxhash64(trim({column})), {size})", "spark.foyer.keyBuckets", 4),
 }
+# A column of this name numbers the id ranges of another table, and partitions its own as it is.
+ID_RANGE = "id_range"
 
 
 def stamped(rows: DataFrame, column: str = REFRESHED_AT) -> DataFrame:
@@ -146,7 +148,8 @@ class Transaction(Snapshot):
         columns, layout = dict(rows.dtypes), {}
         for column in partition_by:
             template, setting, default = PARTITIONING[columns[column]]
-            layout[column] = template.format(column=column, size=int(self.spark.conf.get(setting, str(default))))
+            size = 1 if column == ID_RANGE else int(self.spark.conf.get(setting, str(default)))
+            layout[column] = template.format(column=column, size=size)
         return StoredTable(columns, layout, {})
 
     def _write(self, name: str, table: StoredTable, rows: DataFrame) -> dict[str, str]:

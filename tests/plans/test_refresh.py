@@ -9,10 +9,11 @@ from pyspark.errors import SparkRuntimeException
 
 from foyer.plans import names
 from foyer.plans.builds import build_from_bookings, prepare_for_feed, reload_lookups
-from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_TITLE
+from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_TITLE, BY_VENUE
 from foyer.plans.lookups import store_benefit_types, store_calendar, store_plans
 from foyer.plans.raw import append_bookings, apply_changes
-from foyer.plans.refresh import create_extracts, maintain_tables
+from foyer.plans.refresh import build_tables, create_extracts, create_subtotals, maintain_tables, with_inputs
+from foyer.plans.subtotals import subtotal_tables
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.queries.statements import expected_sql
@@ -81,15 +82,38 @@ def test_a_small_change_neither_reads_nor_rewrites_the_partitions_of_other_keys(
         start(warehouse, [WITH_PASS], list(TABLES))
         with warehouse.transaction() as transaction:
             create_extracts(transaction, TABLES)
+            create_subtotals(transaction, TABLES)
     others = {folder for folder in warehouse.snapshot().folders() if "part0=" in folder}
     unrelated = {"user_id": "U2", "venue_id": "V2", "booking_date": "2026-01-01", "event_name": "Heat"}
 
     with unreadable(others):
         apply(warehouse, "INSERT", raw_row(500, **WITH_PASS | unrelated | {"pass_subscription_id": "P2"}))
-    assert len(others) == 19 and others < warehouse.snapshot().folders()
+    assert len(others) == 28 and others < warehouse.snapshot().folders()
     assert {warehouse.read(name).count() for name, table in TABLES.items() if table.partition_by} == {2}
 
 
+def test_a_busy_venue_and_title_take_in_changes_without_their_older_rows(warehouse):
+    tables, film = with_inputs([names.MOVIES, names.VENUE_PERFORMANCE]), WITH_PASS | {"venue_capacity": 100}
+    with settings({"spark.foyer.idsPerPartition": "100"}):
+        start(warehouse, [film | {"booking_id": "B1"}, film | {"booking_id": "B2"}], tables)
+        with warehouse.transaction() as transaction:
+            create_extracts(transaction, tables)
+            create_subtotals(transaction, tables)
+    with_rows = tuple(f"{warehouse.root}/{name}/" for name in (names.RAW, BY_VENUE.name, BY_TITLE.name))
+    resent = raw_row(500, **film | {"booking_id": "B1", "user_id": "U2", "venue_capacity": 900})
+
+    with unreadable(folder for folder in warehouse.snapshot().folders() if folder.startswith(with_rows)):
+        for action, expected in (("INSERT", (2, 2, 900)), ("DELETE", (2, 1, 100))):
+            apply(warehouse, action, resent)
+            for venues in map(warehouse.read, (names.VENUES, names.VENUE_PERFORMANCE)):
+                assert values(venues, "total_bookings", "unique_customers", "venue_capacity") == [expected]
+            assert values(warehouse.read(names.MOVIES), "total_bookings") == [2]
+
+    with warehouse.transaction() as transaction:
+        build_tables(transaction, REPORTING_DATE, [names.MOVIES])
+    assert warehouse.snapshot().tables.keys().isdisjoint(subtotal_tables(names.MOVIES))
+
+
 def test_updates_go_on_after_the_folders_out_of_use_have_expired(warehouse):
     start(warehouse, [{"user_id": f"U{number}"} for number in range(20)], [names.CUSTOMERS])
     apply(warehouse, "DELETE", raw_row(1))
@@ -126,7 +150,7 @@ def test_a_table_follows_the_feed_from_its_extract_alone_and_refuses_other_write
     prepare_for_feed(warehouse, messy_dir, REPORTING_DATE, [names.MOVIES])
     with warehouse.transaction() as transaction:
         apply_changes(transaction, read_input(spark, messy_dir, "booking_changes"))
-    assert warehouse.snapshot().tables.keys() == {names.MOVIES, BY_TITLE.name}
+    assert warehouse.snapshot().tables.keys() == {names.MOVIES, BY_TITLE.name, *subtotal_tables(names.MOVIES)}
     assert_same_rows(warehouse.read(names.MOVIES), run_sql(expected_sql("dim_movie", "changed_bookings"), messy_dir))
 
     with pytest.raises(ValueError, match="no raw table"), warehouse.transaction() as transaction:

@@ -1,6 +1,7 @@
 """Loading, quarantining and reloading. The faulty lines are made up."""
 
 import os
+from itertools import accumulate
 
 import pytest
 
@@ -8,7 +9,7 @@ from foyer.operators.quality import DataQualityError
 from foyer.operators.quarantine import listing
 from foyer.plans.loading import file_report, load_folder, load_lines, remediate
 from foyer.plans.lookups import store_benefit_types
-from foyer.plans.names import QUARANTINE, RAW, RELOADS
+from foyer.plans.names import LOAD_HISTORY, QUARANTINE, RAW, RELOADS
 from foyer.plans.raw import append_bookings
 from foyer.sources.schemas import LANDING_LINES, QUARANTINE_FIXES, RAW_COLUMNS
 from foyer.sources.warehouse import Warehouse
@@ -46,6 +47,18 @@ def test_every_record_of_a_new_file_is_loaded_or_quarantined_once(warehouse):
     ]
 
 
+def test_many_files_get_consecutive_row_ids_in_the_order_of_their_names(warehouse):
+    files = {f"{number * 37 % 101:03d}.csv": [GOOD] * (number % 3) for number in range(101)}
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        load(warehouse, files)
+    load(warehouse, {"000-later.csv": [GOOD]})
+
+    last_ids = list(accumulate(len(files[name]) + 1 for name in sorted(files)))
+    expected = [*zip(last_ids, sorted(files)), (last_ids[-1] + 2, "000-later.csv")]
+    assert values(warehouse.read(LOAD_HISTORY), "last_row_id", "source_file") == expected
+    assert values(warehouse.read(RAW), "count(*)", "count(DISTINCT row_id)") == [(101, 101)]
+
+
 def test_line_numbers_survive_a_load_history_too_large_to_broadcast(warehouse, tmp_path):
     load(warehouse, {"a.csv": [GOOD]})
     upload(tmp_path / "landing" / "b.csv", [f"line {number}" for number in range(2, 500)])

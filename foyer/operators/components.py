@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from foyer.operators.frames import aggregate, project
 from foyer.operators.joins import lookup
-from foyer.sources.scratch import materialize
+from foyer.sources.scratch import materialize, working_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,23 +16,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smaller graph. A new hash per step removes a constant share of the nodes whatever the graph's shape, so even a
     long chain needs only logarithmically many steps. The first step goes by the ids themselves, which finishes the
     common star around a least id at once. Hubs are reduced on the map side, and every step is written to shared
-    storage.
+    storage, where only the result stays.
     """
-    edges = materialize(edges.where("a != b").selectExpr("a", "b"))
+    with working_tables(edges.sparkSession) as results:
+        merges = _merges(materialize(edges.where("a != b").selectExpr("a", "b")))
+        # Resolving from the smallest graph back to the first touches every step's nodes only once.
+        components = merges.pop()
+        for merged in reversed(merges):
+            later = project(components, leader="node", final="leader")
+            components = project(lookup(merged, later, ["leader"]), "node", leader="coalesce(final, leader)")
+        return materialize(project(components, "node", component="leader"), results)
+
+
+def _merges(edges: DataFrame) -> list[DataFrame]:
+    """Each step's (node, leader), until no edge is left."""
     merges = []
     for step in count():
         merged = materialize(_choose_leaders(edges, seed=step))
         merges.append(merged)
         edges = materialize(_contract(edges, merged))
         if edges.isEmpty():
-            break
-
-    # Resolving from the smallest graph back to the first touches every step's nodes only once.
-    components = merges.pop()
-    for merged in reversed(merges):
-        later = project(components, leader="node", final="leader")
-        components = project(lookup(merged, later, ["leader"]), "node", leader="coalesce(final, leader)")
-    return materialize(project(components, "node", component="leader"))
+            return merges
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,12 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foyer.sources.folders import Folder
 
+_WORKING_FOLDER: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -30,11 +33,27 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Cut the lineage of `rows` by writing them to shared storage, below `folder` if given, and reading them back."""
     spark = rows.sparkSession
-    path = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
+    path = f"{folder or _current_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[str]:
+    """Let the tables that this thread materializes within the block go to a new folder, and remove it at the end.
+
+    Yields the folder in which to materialize the block's result, which lasts as long as the enclosing block or else
+    the application.
+    """
+    results = _current_folder(spark)
+    with Folder(spark, shared_folder(spark)).temporary("foyer") as working:
+        outer = _WORKING_FOLDER.set(working)
+        try:
+            yield results
+        finally:
+            _WORKING_FOLDER.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. Lost partitions are recomputed from lineage."""
@@ -43,3 +62,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _WORKING_FOLDER.get() or scratch_folder(spark)

@@ -9,8 +9,8 @@ from foyer.sources.scratch import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared checkpoint folder and let Spark drop the shuffle files that led to them.
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write `rows` to shared storage, below `folder` if given, and let Spark drop the shuffle files that led to them.
 
     Later steps read the written table, so a lost executor costs them only its running tasks.
     """
@@ -18,7 +18,7 @@ def settle(rows: DataFrame) -> DataFrame:
     before = conf.get(_SHUFFLE_CLEANUP)
     conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, folder)
     finally:
         conf.set(_SHUFFLE_CLEANUP, before)
 

@@ -15,6 +15,7 @@ from foyer.llm.near_duplicates import drop_near_duplicates
 from foyer.llm.quality_ranking import drop_low_quality
 from foyer.llm.queries import SHARDS, cycling_rates, trained_ranker
 from foyer.llm.sharding import pack_shards
+from foyer.sources.scratch import working_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared checkpoint folder and read again."""
+    """Apply the stages to `documents`.
+
+    Each result is written to the shared checkpoint folder and read again, and the stage's working tables are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        with working_tables(spark) as results:
+            docs = settle(stage(spark, docs, sf_dir), results)
     return docs

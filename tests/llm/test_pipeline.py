@@ -1,6 +1,7 @@
 """The pipeline on a made-up corpus with planted junk, copies and benchmark passages."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 import corpus_pipeline
 from foyer.llm.frames import settle
 from foyer.llm.inputs import SCHEMAS, read_table
+from foyer.sources.scratch import shared_folder
 from tests.llm.corpora import ODD_TEXTS, assert_columns_untouched, documents, edited, junk, prose, with_clashing_columns
 from tests.support.checks import values
 from tests.support.rows import write_parquet
@@ -65,5 +67,15 @@ def test_odd_rows_that_are_all_labelled_good_pass_the_quality_stage(spark, data_
     assert corpus_pipeline.filter_quality(spark, documents(ODD_TEXTS * 2, [{"doc_id": None}]), data_dir).count() == 17
 
 
+def test_a_run_leaves_one_table_per_stage(spark, data_dir):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/*/_SUCCESS"))
+    shards = corpus_pipeline.run(spark, data_dir)
+
+    assert len(set(shared.glob("*/*/_SUCCESS")) - before) == len(corpus_pipeline.STAGES)
+    assert set(values(shards, "doc_id")) <= set(CLEAN)
+    assert set(values(shards, "shard")) == set(range(16))
+
+
 def test_empty_tables_give_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path)).isEmpty()

@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 import tomllib
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -9,10 +10,11 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from foyer.sources.inputs import input_path
 from foyer.sources.schemas import INPUT_SCHEMAS
@@ -67,6 +69,36 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def steps_below(plan: str, operator: str) -> str:
+    """The details of all steps of this name in a plan, and of all steps that feed them."""
+    tree, *details = plan.split("\n\n")
+    numbers, depth = set(), None
+    for branch, name, number in re.findall(r"^([ :+*-]*)(\w+).*\((\d+)\)$", tree, re.MULTILINE):
+        if depth is None or len(branch) <= depth:
+            depth = len(branch) if name == operator else None
+        if depth is not None:
+            numbers.add(f"({number})")
+    return "\n\n".join(step for step in details if step.strip().partition(" ")[0] in numbers)
+
+
+def shuffled_columns(plan: str) -> list[set[str]]:
+    """The names of the columns that go into each shuffle of a plan."""
+    return [set(re.findall(r"(\w+)#", row)) for row in re.findall(r"^\(\d+\) Exchange\n(Input .*)", plan, re.MULTILINE)]
+
+
+@contextmanager
+def noted_writes() -> Iterator[dict[str, str]]:
+    """Gives the plan of every Parquet write within a block, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def note_plan(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        plans[path] = writer._spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_plan):
+        yield plans
+
+
 @contextmanager
 def settings(changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,12 +1,14 @@
 """What builds and refreshes shuffle, broadcast and write."""
 
+import re
+
 from foyer.operators.frames import project
 from foyer.operators.joins import BitSet
 from foyer.plans import names
-from foyer.plans.raw import apply_changes
+from foyer.plans.raw import append_bookings, apply_changes
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
-from foyer.sources.schemas import BOOKING_CHANGES
+from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
 from foyer.sources.warehouse import Warehouse
 from tests.plans.test_refresh import start
 from tests.support.checks import assert_same_rows, noted_writes, plan_of, steps_below, values
@@ -57,3 +59,30 @@ def test_trends_stay_exact_when_customers_share_a_booking_and_move(warehouse, mo
     monkeypatch.setattr("foyer.sources.warehouse.SIEVE_SLOTS", 2)
     take_in(warehouse, ("DELETE", raw_row(2)), ("DELETE", raw_row(5)))
     assert_equals_rebuild(warehouse, names.BOOKING_TRENDS)
+
+
+def test_tables_that_grow_are_not_broadcast_however_small_their_files(warehouse):
+    with noted_writes() as plans:
+        start(warehouse, [{}], [names.FACTS, names.BOOKING_TRENDS, names.CUSTOMER_METRICS])
+        with warehouse.transaction() as transaction:
+            append_bookings(transaction, frame(BOOKINGS, [raw_row(2)]))
+
+    broadcast = "".join(steps_below(plan, "BroadcastExchange") for plan in plans.values())
+    assert {name for name in warehouse.snapshot().tables if f"/{name}/" in broadcast} == {names.CALENDAR}
+
+
+def test_many_keys_are_shuffled_and_few_are_broadcast(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("foyer.sources.warehouse.MAX_BROADCAST_VALUES", 5)
+    with warehouse.transaction() as transaction:
+        transaction.replace("ids", spark.range(10))
+        for count in (5, 6):
+            found = transaction.rows_of("ids", transaction.hold_keys(spark.range(count)))
+            assert ("Broadcast" in plan_of(found), found.count()) == (count == 5, count)
+
+
+def test_text_keys_are_joined_by_their_hash_alone_and_then_compared(warehouse):
+    teams = frame("team string", [{"team": team} for team in ("a", " a", "b", None)])
+    warehouse.publish("teams", teams, ["team"])
+    found = warehouse.snapshot().rows_of("teams", teams.where("team = 'a' OR team IS NULL"))
+    assert re.search(r"Left keys \[1\]: \[xxhash64.*\n.*\n.*\nJoin condition: .*<=>", plan_of(found))
+    assert values(found, "team") == [None, "a"]

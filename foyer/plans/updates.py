@@ -15,6 +15,7 @@ from foyer.functions.text import clean_id
 from foyer.operators.changes import Delta
 from foyer.operators.dimensions.history import VERSION_KEY
 from foyer.operators.facts.bookings import clean_bookings, with_dimension_keys, with_venue_key
+from foyer.operators.facts.subscriptions import HOLDING
 from foyer.operators.frames import aggregate, assign
 from foyer.operators.joins import lookup, matching, without
 from foyer.operators.marts import cohorts, movies, trends
@@ -104,9 +105,11 @@ def subscriptions(changes: Changes, table: str, build: Build) -> None:
 
 
 def redemptions(changes: Changes, table: str, build: Build) -> None:
-    """Recompute all passes of the changed customers, and those used at a venue that has appeared or vanished."""
-    now = changes.now
-    passes = changes.widened(BY_PASS, changes.facts(BY_CUSTOMER), changes.facts(BY_VENUE, _flipped_venues(changes)))
+    """Recompute the changed passes, all passes of whoever gained or lost one, and those used at a flipped venue."""
+    now, changed = changes.now, changes.touched[BY_PASS].toDF("subscription_id")
+    holdings = [side.rows_of(SUBSCRIPTIONS, changed) for side in (changes.before, now)]
+    recounted = changes.facts(BY_CUSTOMER, _customers_of(now, _in_only_one(*holdings, HOLDING)))
+    passes = changes.widened(BY_PASS, recounted, changes.facts(BY_VENUE, _flipped_venues(changes)))
     facts = changes.facts(BY_PASS, passes)
     # A holder's purchases are counted over all their passes.
     held = changes.facts(BY_CUSTOMER, _customers_of(now, facts)).select(BY_PASS.key).union(passes)

@@ -238,7 +238,7 @@ class Transaction(Snapshot):
         """The table with just these rows."""
         folder = f"{name}/{self.version:010d}-{uuid4().hex[:12]}"
         # A row group is never split among tasks.
-        writer = labelled.write.option("parquet.block.size", TASK_BYTES)
+        writer = labelled.write.option("parquet.block.size", TASK_BYTES).option("compression", "zstd")
         if not table.layout:
             writer.parquet(self._location(folder))
             return replace(table, folders={"": folder})

@@ -10,7 +10,7 @@ from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
 from foyer.sources.warehouse import Warehouse
-from tests.plans.test_refresh import start
+from tests.plans.test_refresh import WITH_PASS, start
 from tests.support.checks import assert_same_rows, noted_writes, plan_of, steps_below, values
 from tests.support.rows import change, frame, raw_row
 
@@ -86,3 +86,13 @@ def test_text_keys_are_joined_by_their_hash_alone_and_then_compared(warehouse):
     found = warehouse.snapshot().rows_of("teams", teams.where("team = 'a' OR team IS NULL"))
     assert re.search(r"Left keys \[1\]: \[xxhash64.*\n.*\n.*\nJoin condition: .*<=>", plan_of(found))
     assert values(found, "team") == [None, "a"]
+
+
+def test_redemptions_are_only_recomputed_when_their_customer_gains_or_loses_a_pass(warehouse):
+    start(warehouse, [WITH_PASS], [names.REDEMPTIONS])
+    stored = warehouse.snapshot().tables[names.REDEMPTIONS]
+    take_in(warehouse, ("INSERT", raw_row(2)))
+    assert warehouse.snapshot().tables[names.REDEMPTIONS] == stored
+
+    take_in(warehouse, ("INSERT", raw_row(2, pass_subscription_id="P2")))
+    assert values(warehouse.read(names.REDEMPTIONS), "subscription_id", "customer_pass_purchase_count") == [("P1", 2)]

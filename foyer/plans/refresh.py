@@ -53,7 +53,8 @@ def build_tables(transaction: Transaction, as_of: date, names: Collection[str])
     """Write the named tables anew. Those that they are made from must be among them or be maintained already."""
 
     def build(name: str) -> None:
-        transaction.replace(name, stamped(TABLES[name].build(transaction, as_of, {})), TABLES[name].partition_by)
+        table = TABLES[name]
+        transaction.replace(name, stamped(table.build(transaction, as_of, {})), table.partition_by, table.scanned)
         # The rules may have changed, so the next update starts from new subtotals.
         for outdated in subtotal_tables(name):
             transaction.tables.pop(outdated, None)

@@ -29,7 +29,8 @@ class Table:
     """A derived table: `operator` applied to the tables named in `arguments`, and kept current by `update`.
 
     `extracts` are those that the update reads. `dated_columns` gives the columns that depend on the reporting date,
-    in terms of the table's other columns, so that a new date needs no pass over the facts.
+    in terms of the table's other columns, so that a new date needs no pass over the facts. The operator of a `scanned`
+    table leaves the raw rows in the tasks that read them.
     """
 
     operator: Callable[..., DataFrame]
@@ -40,6 +41,7 @@ class Table:
     extracts: Sequence[Extract] = ()
     partition_by: Sequence[str] = ()
     dated_columns: Callable[[date], dict[str, str]] | None = None
+    scanned: bool = False
 
     def build(self, snapshot: Snapshot, as_of: date, given: Mapping[str, DataFrame]) -> DataFrame:
         """The table's rows, from the `given` inputs and otherwise from the warehouse's tables.
@@ -107,6 +109,7 @@ TABLES = {
         update=updates.booking_facts,
         extracts=[BY_VENUE],
         partition_by=["row_id", "booking_date"],
+        scanned=True,
     ),
     names.SUBSCRIPTIONS: Table(
         fact_pass_subscription,

@@ -17,7 +17,7 @@ from foyer.operators.dimensions.history import VERSION_KEY
 from foyer.operators.facts.bookings import clean_bookings, with_dimension_keys, with_venue_key
 from foyer.operators.facts.subscriptions import HOLDING
 from foyer.operators.frames import aggregate, assign
-from foyer.operators.joins import lookup, matching, without
+from foyer.operators.joins import lookup, matching
 from foyer.operators.marts import cohorts, movies, trends
 from foyer.operators.marts.corrections import corrected, difference
 from foyer.operators.marts.venues import VENUE_DAY, revised_venue_days
@@ -88,14 +88,15 @@ def venue_performance(changes: Changes, table: str, build: Build) -> None:
 
 def booking_facts(changes: Changes, table: str, _: Build) -> None:
     """Replace the changed rows, and resolve the venue anew for other rows whose venue has appeared or vanished."""
-    now, changed = changes.now, changes.delta.row_ids
-    now.apply(table, changes.delta._replace(rows=stamped(_with_keys(now, clean_bookings(changes.delta.rows)))))
-
-    flipped = _flipped_venues(changes)
-    stranded = now.hold(without(changes.facts(BY_VENUE, flipped).select("row_id"), changed, ["row_id"]))
+    now, delta, flipped = changes.now, changes.delta, _flipped_venues(changes)
+    rows = _with_keys(now, clean_bookings(delta.rows))
+    stranded = now.hold_keys(delta.replaced.others(BY_VENUE.rows_of(changes.before, flipped)).select("row_id"))
     if not stranded.isEmpty():
         unresolved = now.rows_of(table, stranded).drop("venue_id", "venue_key", REFRESHED_AT)
-        now.upsert(table, stamped(with_venue_key(unresolved, now.rows_of(VENUES, flipped.toDF("venue_id")))), stranded)
+        their_venues = now.rows_of(VENUES, flipped.toDF("venue_id")).hint("merge")
+        rows, row_ids = rows.unionByName(with_venue_key(unresolved, their_venues)), delta.row_ids.union(stranded)
+        delta = Delta(row_ids, rows, now.hold_bits(row_ids, "row_id"))
+    now.apply(table, delta._replace(rows=stamped(rows)))
 
 
 def subscriptions(changes: Changes, table: str, build: Build) -> None:

@@ -11,7 +11,7 @@ from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
 from foyer.sources.warehouse import Warehouse
 from tests.plans.test_refresh import WITH_PASS, start
-from tests.support.checks import assert_same_rows, noted_writes, plan_of, steps_below, values
+from tests.support.checks import assert_same_rows, noted_writes, plan_of, shuffled_columns, steps_below, values
 from tests.support.rows import change, frame, raw_row
 
 
@@ -96,3 +96,12 @@ def test_redemptions_are_only_recomputed_when_their_customer_gains_or_loses_a_pa
 
     take_in(warehouse, ("INSERT", raw_row(2, pass_subscription_id="P2")))
     assert values(warehouse.read(names.REDEMPTIONS), "subscription_id", "customer_pass_purchase_count") == [("P1", 2)]
+
+
+def test_facts_are_built_without_a_shuffle_and_written_once_per_change(warehouse):
+    with noted_writes() as plans:
+        start(warehouse, [{"venue_id": " V1 "}], [names.FACTS])
+    assert [shuffled_columns(plan) for path, plan in plans.items() if f"/{names.FACTS}/" in path] == [[]]
+
+    assert sum(f"/{names.FACTS}/" in path for path in take_in(warehouse, ("INSERT", raw_row(2)))) == 1
+    assert values(warehouse.read(names.FACTS), "row_id", "venue_id") == [(1, "V1"), (2, "V1")]

@@ -42,17 +42,22 @@ class FromSubtotals(NamedTuple):
             lambda: now.hold_keys(old.select(*self._cell).union(new.select(*self._cell))),
             lambda: now.hold(self._add_up(self._pairs(old, weight=-1).union(self._pairs(new, weight=1)))),
         )
+        # There are several pairs to a row. Those that pass the sieve without having moved add up to what they were.
+        changed = moved.select(*self._pair)
+        sieve = now.hold_sieve(changed)
 
         def update_pairs() -> None:
-            changed = moved.drop("row_count")
-            now.upsert(pairs, self._add_up(before.rows_of(pairs, changed).union(moved)), changed)
+            partitions = before.partitions_of(pairs, moved)
+            counted = self._add_up(sieve.members(before.read(pairs, partitions)).union(moved))
+            now.amend(pairs, partitions, counted, keep=sieve.others)
 
         def update_summary() -> None:
             their_ranges = self._rows(now, self.extract.read(now, now.partitions_of(self.extract.name, row_ids)))
             their_cells = filter_by_hash(their_ranges, cells, "left_semi")
             now.upsert(subtotals, summary.subtotal(their_cells, self._cell), cells)
             keys = cells.select(summary.key)
-            counts = self._counts(before.rows_of(table, keys), before.rows_of(pairs, moved.select(*self._pair)), moved)
+            known = sieve.members(before.read(pairs, before.partitions_of(pairs, changed)))
+            counts = self._counts(before.rows_of(table, keys), known, moved).hint("merge")
             totals = summary.roll_up(now.rows_of(subtotals, keys)).join(counts, summary.key, "left")
             now.upsert(table, stamped(summary.finish(totals.fillna(0, list(summary.counts)))), keys)
 

@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from foyer.operators.frames import project
 from foyer.operators.joins import BitSet
 from foyer.plans import names
@@ -9,7 +11,7 @@ from foyer.plans.raw import append_bookings, apply_changes
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
-from foyer.sources.warehouse import Warehouse
+from foyer.sources.warehouse import SIEVE_SLOTS, Warehouse
 from tests.plans.test_refresh import WITH_PASS, start
 from tests.support.checks import assert_same_rows, noted_writes, plan_of, shuffled_columns, steps_below, values
 from tests.support.rows import change, frame, raw_row
@@ -105,3 +107,14 @@ def test_facts_are_built_without_a_shuffle_and_written_once_per_change(warehouse
 
     assert sum(f"/{names.FACTS}/" in path for path in take_in(warehouse, ("INSERT", raw_row(2)))) == 1
     assert values(warehouse.read(names.FACTS), "row_id", "venue_id") == [(1, "V1"), (2, "V1")]
+
+
+@pytest.mark.parametrize("slots", [2, SIEVE_SLOTS])
+def test_distinct_counts_are_corrected_without_broadcasting_their_pairs(warehouse, monkeypatch, slots):
+    monkeypatch.setattr("foyer.sources.warehouse.SIEVE_SLOTS", slots)
+    rows = [{"user_id": f"U{number % 5}", "venue_id": f"V{number % 2}"} for number in range(12)]
+    start(warehouse, rows, [names.VENUES])
+    plans = take_in(warehouse, ("DELETE", raw_row(1)), ("DELETE", raw_row(4)), ("INSERT", raw_row(20, booking_id="B2")))
+
+    assert not any("measure#" in steps_below(plan, "BroadcastExchange") for plan in plans.values())
+    assert_equals_rebuild(warehouse, names.VENUES)

@@ -20,7 +20,7 @@ from foyer.operators.frames import aggregate, assign
 from foyer.operators.joins import lookup, matching
 from foyer.operators.marts import cohorts, movies, trends
 from foyer.operators.marts.corrections import corrected, difference
-from foyer.operators.marts.venues import VENUE_DAY, revised_venue_days
+from foyer.operators.marts.venues import VENUE_DAY, VENUE_DAY_INPUTS, revised_venue_days
 from foyer.operators.quality import key_violations, require_none
 from foyer.plans.extracts import BY_BOOKING, BY_CUSTOMER, BY_DAY, BY_PASS, BY_TITLE, BY_VENUE, Extract
 from foyer.plans.names import (
@@ -145,8 +145,12 @@ def venue_days(changes: Changes, table: str, _: Build) -> None:
 
 def revise_venue_days(transaction: Transaction, table: str, facts: DataFrame, touched: DataFrame) -> None:
     """Update a stored venue time series for the `touched` venue days, all of whose rows must be among `facts`."""
-    ids = touched.select("venue_id")
-    their_facts = matching(facts, touched, VENUE_DAY, venue_id="booked_venue_id")
+    # There are about as many venue days as rows, so only a sieve of them is broadcast.
+    ids = transaction.hold_keys(touched.select("venue_id"))
+    sieve = transaction.hold_sieve(touched.selectExpr("venue_id AS booked_venue_id", "booking_date"))
+    touched = touched.hint("shuffle_hash")
+    their_facts = matching(sieve.members(facts), touched, VENUE_DAY, venue_id="booked_venue_id")
+    their_facts = transaction.hold(their_facts.select(*VENUE_DAY_INPUTS))
     transaction.upsert(table, stamped(revised_venue_days(transaction.rows_of(table, ids), their_facts, touched)), ids)
 
 
@@ -155,7 +159,7 @@ def movie_analytics(changes: Changes, table: str, build: Build) -> None:
     now, reprofiled = changes.now, _reprofiled(changes, movies.AUDIENCE)
     shown = changes.widened(BY_TITLE, changes.facts(BY_CUSTOMER, reprofiled))
     facts = changes.facts(BY_TITLE, shown)
-    viewers = now.rows_of(CUSTOMERS, _customers_of(now, facts))
+    viewers = now.read(CUSTOMERS, now.partitions_of(CUSTOMERS, facts))
     rows = build({BOOKING_ROWS: facts, MOVIES: now.rows_of(MOVIES, shown), CUSTOMERS: viewers})
     now.upsert(table, stamped(rows), shown)
 
@@ -232,7 +236,8 @@ def _affected_days(changes: Changes) -> DataFrame:
 
 def _affected_customers(changes: Changes) -> DataFrame:
     """The changed customers and all who share a booking id with one."""
-    booked = changes.widened(BY_BOOKING, changes.facts(BY_CUSTOMER))
+    ids = changes.facts(BY_CUSTOMER).select(BY_BOOKING.key).union(changes.touched[BY_BOOKING])
+    booked = changes.now.hold(ids.distinct()).hint("shuffle_hash")
     return changes.widened(BY_CUSTOMER, changes.facts(BY_BOOKING, booked))
 
 
@@ -241,7 +246,7 @@ def _customers_of(transaction: Transaction, rows: DataFrame) -> DataFrame:
 
 
 def _facts_of(snapshot: Snapshot, customer_ids: DataFrame) -> DataFrame:
-    return clean_bookings(BY_CUSTOMER.rows_of(snapshot, customer_ids))
+    return clean_bookings(BY_CUSTOMER.rows_of(snapshot, customer_ids)).hint("merge")
 
 
 def _in_only_one(first: DataFrame, second: DataFrame, columns: Sequence[str]) -> DataFrame:

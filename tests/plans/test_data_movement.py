@@ -118,3 +118,15 @@ def test_distinct_counts_are_corrected_without_broadcasting_their_pairs(warehous
 
     assert not any("measure#" in steps_below(plan, "BroadcastExchange") for plan in plans.values())
     assert_equals_rebuild(warehouse, names.VENUES)
+
+
+def test_marts_take_in_rows_without_broadcasting_an_entry_for_each(warehouse):
+    tables = [names.VENUE_DAYS, names.COHORTS]
+    start(warehouse, [{}, {"user_id": "U2", "booking_id": "B1"}], tables)
+    plans = take_in(warehouse, ("INSERT", raw_row(3, booking_date="2025-02-27")))
+
+    for columns in re.findall(r"BroadcastExchange\n(Input .*)", "".join(plans.values())):
+        assert "booking_id" not in columns and "cohort_month" not in columns
+        assert not ("venue_id" in columns and "booking_date" in columns)
+    for table in tables:
+        assert_equals_rebuild(warehouse, table)

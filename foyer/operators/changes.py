@@ -63,6 +63,13 @@ def booking_versions(bookings: DataFrame) -> DataFrame:
     return assign(bookings.where(is_filled("booking_id")), booking_id="trim(booking_id)", versions="1L")
 
 
+def rival_row_ids(seen: DataFrame, arrived: DataFrame) -> DataFrame:
+    """All row ids of the `arrived` bookings that have several rows in `seen`, which includes the arrivals."""
+    entries = project(seen, "booking_id", is_new="false").union(project(arrived, "booking_id", is_new="true"))
+    bookings = aggregate(entries, ["booking_id"], is_contested="bool_or(is_new) AND count_if(NOT is_new) > 1")
+    return matching(seen, bookings.where("is_contested").hint("shuffle_hash"), ["booking_id"]).select("row_id")
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Keep the last loaded row of each booking and add up `versions`. Its own results can be fed in again."""
     latest = f"max_by(struct({', '.join(RAW_COLUMNS)}), struct(loaded_at, row_id))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from foyer.functions.dates import utc_now
-from foyer.operators.changes import booking_versions, latest_versions
+from foyer.operators.changes import Delta, booking_versions, latest_versions, rival_row_ids
 from foyer.operators.facts.bookings import clean_bookings
 from foyer.operators.frames import project
 from foyer.operators.marts import daily, venues
@@ -24,18 +24,24 @@ _BY_ID_AND_DAY = ("row_id", "booking_date")
 def keep_latest_bookings(warehouse: Warehouse, bookings_dir: str, every: str | None = None) -> StreamingQuery:
     """Enforce the booking key: keep the last loaded row of each booking, in whatever order rows arrive.
 
-    A narrow table tells the row ids that a booking has had, so only their partitions of the wide one are read.
+    A narrow table tells the row ids that a booking has had, so only their partitions of the wide one are read, and
+    whole rows are only compared for bookings that have had several.
     """
     ids_table = f"{LATEST_BOOKINGS}_ids"
 
     def upsert(transaction: Transaction, versions: DataFrame) -> None:
-        transaction.append(ids_table, versions.select("row_id", "booking_id"), ["row_id", "booking_id"])
+        ids = transaction.hold(versions.select("row_id", "booking_id"))
+        transaction.append(ids_table, ids, ["row_id", "booking_id"])
+        seen = transaction.read(ids_table, transaction.partitions_of(ids_table, ids.select("booking_id")))
+        rivals = transaction.hold(rival_row_ids(seen, ids))
+        contested = transaction.hold_bits(rivals, "row_id")
+        sole, competing = contested.others(versions), contested.members(versions)
         if LATEST_BOOKINGS in transaction.tables:
-            row_ids = transaction.hold(transaction.rows_of(ids_table, versions.select("booking_id")).select("row_id"))
-            competing = versions.unionByName(transaction.rows_of(LATEST_BOOKINGS, row_ids))
-            transaction.upsert(LATEST_BOOKINGS, latest_versions(competing), row_ids)
+            stored = transaction.read(LATEST_BOOKINGS, transaction.partitions_of(LATEST_BOOKINGS, rivals))
+            latest = latest_versions(competing.unionByName(contested.members(stored))).unionByName(sole)
+            transaction.apply(LATEST_BOOKINGS, Delta(ids.select("row_id").union(rivals), latest, contested))
         else:
-            transaction.replace(LATEST_BOOKINGS, latest_versions(versions), ["row_id"])
+            transaction.replace(LATEST_BOOKINGS, latest_versions(competing).unionByName(sole), ["row_id"])
 
     versions = booking_versions(stream_input(warehouse.spark, bookings_dir, "bookings"))
     return start_stream(versions, warehouse, LATEST_BOOKINGS, upsert, every)

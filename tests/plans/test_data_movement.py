@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foyer.operators.changes import latest_versions
 from foyer.operators.frames import project
 from foyer.operators.joins import BitSet
 from foyer.plans import names
@@ -12,9 +13,10 @@ from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
 from foyer.sources.warehouse import SIEVE_SLOTS, Warehouse
+from foyer.streaming import bookings as streams
 from tests.plans.test_refresh import WITH_PASS, start
 from tests.support.checks import assert_same_rows, noted_writes, plan_of, shuffled_columns, steps_below, values
-from tests.support.rows import change, frame, raw_row
+from tests.support.rows import change, frame, raw_row, write_parquet
 
 
 def take_in(warehouse: Warehouse, *changes: tuple[str, dict]) -> dict[str, str]:
@@ -130,3 +132,20 @@ def test_marts_take_in_rows_without_broadcasting_an_entry_for_each(warehouse):
         assert not ("venue_id" in columns and "booking_date" in columns)
     for table in tables:
         assert_equals_rebuild(warehouse, table)
+
+
+def test_whole_rows_are_only_compared_for_bookings_that_have_several(warehouse, tmp_path, monkeypatch):
+    compared = []
+
+    def note_rows(versions):
+        compared.append(values(versions, "row_id"))
+        return latest_versions(versions)
+
+    monkeypatch.setattr(streams, "latest_versions", note_rows)
+    for number, rows in enumerate([[raw_row(1), raw_row(2), raw_row(2)], [raw_row(3, booking_id="B1"), raw_row(4)]]):
+        write_parquet(tmp_path / "watched" / f"{number}.parquet", BOOKINGS, rows)
+        streams.keep_latest_bookings(warehouse, str(tmp_path / "watched")).awaitTermination()
+
+    assert compared == [[2, 2], [1, 3]]
+    latest = warehouse.read(names.LATEST_BOOKINGS)
+    assert values(latest, "booking_id", "row_id", "versions") == [("B1", 3, 2), ("B2", 2, 2), ("B4", 4, 1)]

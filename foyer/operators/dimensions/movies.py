@@ -35,11 +35,11 @@ def _screenings(bookings: DataFrame) -> DataFrame:
     return project(screenings, "*", movie_title="trim(event_name)")
 
 
-def _descriptions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the rows that describe a title in the same words, as Spark can aggregate text only by sorting."""
+def _subtotals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
         rows,
-        [*keys, *TEXT_ATTRIBUTES.values()],
+        keys,
+        **{name: f"max(trim({source}))" for name, source in TEXT_ATTRIBUTES.items()},
         duration_minutes="max(duration_minutes)",
         first_booking_date="min(booking_date)",
         last_booking_date="max(booking_date)",
@@ -47,11 +47,11 @@ def _descriptions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _merge_descriptions(descriptions: DataFrame) -> DataFrame:
+def _merge_subtotals(subtotals: DataFrame) -> DataFrame:
     return aggregate(
-        descriptions,
+        subtotals,
         ["movie_title"],
-        **{name: f"max(trim({source}))" for name, source in TEXT_ATTRIBUTES.items()},
+        **{name: f"max({name})" for name in TEXT_ATTRIBUTES},
         duration_minutes="max(duration_minutes)",
         first_booking_date="min(first_booking_date)",
         last_booking_date="max(last_booking_date)",
@@ -69,4 +69,4 @@ def _with_key_and_mean(movies: DataFrame) -> DataFrame:
     )
 
 
-MOVIE_SUMMARY = Summary("movie_title", _screenings, _descriptions, _merge_descriptions, COUNTS, _with_key_and_mean)
+MOVIE_SUMMARY = Summary("movie_title", _screenings, _subtotals, _merge_subtotals, COUNTS, _with_key_and_mean)

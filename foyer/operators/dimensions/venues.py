@@ -8,7 +8,7 @@ from foyer.functions.keys import surrogate_key
 from foyer.functions.numbers import MONEY, RATING, as_total, ratio
 from foyer.functions.text import is_filled
 from foyer.operators.frames import Distinct, aggregate, project
-from foyer.operators.summaries import Summary
+from foyer.operators.summaries import Summary, united
 
 COORDINATE = "decimal(10,6)"
 
@@ -64,13 +64,28 @@ def _at_venues(bookings: DataFrame) -> DataFrame:
     return bookings.where(is_filled("venue_id"))
 
 
-def _merge_descriptions(descriptions: DataFrame) -> DataFrame:
+def _subtotals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key. A set is no larger than the text it becomes, or than the venue's screens."""
     return aggregate(
-        descriptions,
-        ["venue_id"],
+        rows,
+        keys,
         **{name: f"max(trim({column}))" for name, column in TEXT_ATTRIBUTES.items()},
-        # Each set is no larger than the text it becomes.
-        **{name: f"array_join(sort_array(collect_set(trim({column}))), ', ')" for name, column in LISTS.items()},
+        **{name: f"collect_set(trim({column}))" for name, column in LISTS.items()},
+        **{f"{column}_{total}": f"{total}({column})" for column, _ in MEANS.values() for total in ("sum", "count")},
+        **{name: f"count_if({discount} > 0) > 0" for name, discount in PASS_SUPPORT.items()},
+        venue_capacity="max(venue_capacity)",
+        first_booking_date="min(booking_date)",
+        last_booking_date="max(booking_date)",
+        screens="collect_set(screen_number)",
+    )
+
+
+def _merge_subtotals(subtotals: DataFrame) -> DataFrame:
+    return aggregate(
+        subtotals,
+        ["venue_id"],
+        **{name: f"max({name})" for name in TEXT_ATTRIBUTES},
+        **{name: f"array_join(sort_array({united(name)}), ', ')" for name in LISTS},
         **{
             name: ratio(f"cast(sum({column}_sum) AS decimal(24,6))", f"sum({column}_count)", result)
             for name, (column, result) in MEANS.items()
@@ -80,20 +95,7 @@ def _merge_descriptions(descriptions: DataFrame) -> DataFrame:
         first_booking_date="min(first_booking_date)",
         last_booking_date="max(last_booking_date)",
         total_revenue=as_total("sum(total_amount_sum)"),
-        total_screens="count(DISTINCT screen_number)",
-    )
-
-
-def _descriptions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the rows that describe a venue in the same words, as Spark can aggregate text only by sorting."""
-    return aggregate(
-        rows,
-        [*keys, "screen_number", *TEXT_ATTRIBUTES.values(), *LISTS.values()],
-        **{f"{column}_{total}": f"{total}({column})" for column, _ in MEANS.values() for total in ("sum", "count")},
-        **{name: f"count_if({discount} > 0) > 0" for name, discount in PASS_SUPPORT.items()},
-        venue_capacity="max(venue_capacity)",
-        first_booking_date="min(booking_date)",
-        last_booking_date="max(booking_date)",
+        total_screens=f"bigint(size({united('screens')}))",
     )
 
 
@@ -101,4 +103,4 @@ def _with_key(venues: DataFrame) -> DataFrame:
     return venues.selectExpr(f"{surrogate_key('venue_id')} AS venue_key", "*")
 
 
-VENUE_SUMMARY = Summary("venue_id", _at_venues, _descriptions, _merge_descriptions, COUNTS, _with_key)
+VENUE_SUMMARY = Summary("venue_id", _at_venues, _subtotals, _merge_subtotals, COUNTS, _with_key)

@@ -12,7 +12,7 @@ from foyer.operators.frames import Distinct, aggregate, assign, project, summari
 from foyer.operators.joins import without
 from foyer.operators.marts import measures
 from foyer.operators.ordering import over
-from foyer.operators.summaries import Summary
+from foyer.operators.summaries import Summary, united
 
 # Status: the most days since the last booking.
 ACTIVITY_LIMITS = {"Active": 30, "Low Activity": 90}
@@ -92,26 +92,28 @@ def _at_venues(facts: DataFrame) -> DataFrame:
     return assign(facts.where("booked_venue_id IS NOT NULL"), venue_id="booked_venue_id")
 
 
-def _daily_activity(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _subtotals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(
         facts,
-        [*keys, "booking_date"],
+        keys,
         **REVENUES,
         total_revenue="sum(total_amount)",
         amounts="count(total_amount)",
         tickets="sum(quantity)",
         rating_points="sum(rating)",
         ratings="count(rating)",
+        days="collect_set(booking_date)",
     )
 
 
-def _merge_days(days: DataFrame) -> DataFrame:
+def _merge_subtotals(subtotals: DataFrame) -> DataFrame:
     return aggregate(
-        days,
+        subtotals,
         ["venue_id"],
         **{name: as_total(f"sum({name})") for name in (*REVENUES, "total_revenue")},
-        **measures.BOOKING_PERIOD,
-        days_with_bookings=measures.BOOKING_DAYS,
+        first_booking_date="min(array_min(days))",
+        last_booking_date="max(array_max(days))",
+        days_with_bookings=f"bigint(size({united('days')}))",
         avg_booking_value=ratio(as_total("sum(total_revenue)"), "sum(amounts)", MONEY),
         total_tickets_sold="sum(tickets)",
         avg_customer_rating=ratio(as_total("sum(rating_points)"), "sum(ratings)", FINE_RATING),
@@ -145,4 +147,4 @@ def _capacity_use(tickets: str, seats: str) -> str:
     return capped_percent(tickets, f"greatest({seats}, 0)")
 
 
-ACTIVITY = Summary("venue_id", _at_venues, _daily_activity, _merge_days, COUNTS)
+ACTIVITY = Summary("venue_id", _at_venues, _subtotals, _merge_subtotals, COUNTS)

@@ -27,3 +27,8 @@ class Summary(NamedTuple):
         """The whole table."""
         rows, key = self.relevant(rows), [self.key]
         return self.finish(with_distinct_counts(self.roll_up(self.subtotal(rows, key)), rows, key, **self.counts))
+
+
+def united(sets: str) -> str:
+    """Aggregate: the union of the sets that a key's subtotals hold."""
+    return f"array_distinct(flatten(collect_list({sets})))"

@@ -64,16 +64,18 @@ class FromSubtotals(NamedTuple):
         together(now.spark, update_pairs, update_summary)
 
     def create(self, transaction: Transaction, table: str) -> None:
-        """Write the table's subtotals and pairs from the stored extract, unless the warehouse has them."""
+        """Write the table's subtotals and pairs from the stored extract, unless the warehouse has them in this form."""
         subtotals, pairs = subtotal_tables(table)
-        if subtotals not in transaction.tables:
+        shape = self.summary.subtotal(self._rows(transaction, self.extract.read(transaction, [])), self._cell)
+        if subtotals not in transaction.tables or transaction.tables[subtotals].columns != dict(shape.dtypes):
             rows = self._rows(transaction, self.extract.read(transaction))
-            transaction.replace(subtotals, self.summary.subtotal(rows, self._cell), self._cell)
+            transaction.replace(subtotals, self.summary.subtotal(rows, self._cell), [ID_RANGE, self.summary.key])
             transaction.replace(pairs, self._add_up(self._pairs(rows, weight=1)), [ID_RANGE, "value"])
 
     @property
     def _cell(self) -> list[str]:
-        return [ID_RANGE, self.summary.key]
+        # Text is aggregated by sorting, which is quickest if the first column tells rows apart.
+        return [self.summary.key, ID_RANGE]
 
     @property
     def _pair(self) -> list[str]:

@@ -5,8 +5,11 @@ import re
 import pytest
 
 from foyer.operators.changes import latest_versions
+from foyer.operators.dimensions.movies import MOVIE_SUMMARY
+from foyer.operators.dimensions.venues import VENUE_SUMMARY
 from foyer.operators.frames import project
 from foyer.operators.joins import BitSet
+from foyer.operators.marts.venues import ACTIVITY
 from foyer.plans import names
 from foyer.plans.raw import append_bookings, apply_changes
 from foyer.plans.tables import TABLES
@@ -16,7 +19,7 @@ from foyer.sources.warehouse import SIEVE_SLOTS, Warehouse
 from foyer.streaming import bookings as streams
 from tests.plans.test_refresh import WITH_PASS, start
 from tests.support.checks import assert_same_rows, noted_writes, plan_of, shuffled_columns, steps_below, values
-from tests.support.rows import change, frame, raw_row, write_parquet
+from tests.support.rows import bookings, change, facts, frame, raw_row, write_parquet
 
 
 def take_in(warehouse: Warehouse, *changes: tuple[str, dict]) -> dict[str, str]:
@@ -149,3 +152,12 @@ def test_whole_rows_are_only_compared_for_bookings_that_have_several(warehouse,
     assert compared == [[2, 2], [1, 3]]
     latest = warehouse.read(names.LATEST_BOOKINGS)
     assert values(latest, "booking_id", "row_id", "versions") == [("B1", 3, 2), ("B2", 2, 2), ("B4", 4, 1)]
+
+
+@pytest.mark.parametrize(("summary", "make"), [(VENUE_SUMMARY, bookings), (MOVIE_SUMMARY, bookings), (ACTIVITY, facts)])
+def test_rows_that_differ_in_details_make_one_subtotal(summary, make):
+    details = [{"screen_number": n, "ticket_type": f"T{n}", "booking_date": f"2025-03-0{n}"} for n in (1, 2, 3)]
+    rows = summary.relevant(make(*(WITH_PASS | row for row in details)))
+    assert summary.subtotal(rows, [summary.key]).count() == 1
+    whole, apart = (summary.roll_up(summary.subtotal(rows, [summary.key, *more])) for more in ([], ["row_id"]))
+    assert_same_rows(whole, apart)

@@ -11,7 +11,9 @@ from foyer.operators.frames import project
 from foyer.operators.joins import BitSet
 from foyer.operators.marts.venues import ACTIVITY
 from foyer.plans import names
+from foyer.plans.extracts import BY_CUSTOMER
 from foyer.plans.raw import append_bookings, apply_changes
+from foyer.plans.refresh import maintain_tables
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
@@ -161,3 +163,15 @@ def test_rows_that_differ_in_details_make_one_subtotal(summary, make):
     assert summary.subtotal(rows, [summary.key]).count() == 1
     whole, apart = (summary.roll_up(summary.subtotal(rows, [summary.key, *more])) for more in ([], ["row_id"]))
     assert_same_rows(whole, apart)
+
+
+def test_an_extract_keeps_only_the_columns_in_use_and_widens_for_a_new_table(warehouse):
+    start(warehouse, [{"user_email": "first", "booking_date": "2025-06-01"}], [names.COHORTS])
+    take_in(warehouse, ("INSERT", raw_row(2)))
+    assert "user_email" not in warehouse.read(BY_CUSTOMER.name).columns
+
+    with warehouse.transaction() as transaction:
+        maintain_tables(transaction, REPORTING_DATE, [names.CUSTOMERS])
+    take_in(warehouse, ("DELETE", raw_row(2)))
+    assert values(warehouse.read(names.CUSTOMERS), "customer_email") == ["first"]
+    assert_equals_rebuild(warehouse, names.COHORTS)

@@ -3,7 +3,8 @@
 Two tables are kept beside the summary, both split by the id ranges of the extract that they come from. One holds
 each key's subtotals per range: a change recomputes those that it falls into, so maxima and lists stay exact when rows
 go away. The other counts the rows behind each pair of a key and a counted value: a distinct count moves only when a
-pair gains its first row or loses its last.
+pair gains its first row or loses its last. A pair starts with one entry per row, which takes no shuffle. Only its sum
+over all ranges counts, so the corrections to a range `r` are added up apart, under `~r`, and leave those entries alone.
 """
 
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from foyer.functions.text import quoted
-from foyer.operators.frames import RowFilter, aggregate, all_rows, project
+from foyer.operators.frames import RowFilter, aggregate, all_rows, assign, project
 from foyer.operators.joins import filter_by_hash
 from foyer.operators.summaries import Summary
 from foyer.plans.extracts import Extract
@@ -37,10 +38,11 @@ class FromSubtotals(NamedTuple):
         before, now, row_ids = changes.before, changes.now, changes.delta.row_ids
         summary, (subtotals, pairs) = self.summary, subtotal_tables(table)
         old, new = (self._rows(now, images) for images in (changes.replaced(self.extract), changes.delta.rows))
+        steps = self._pairs(old, weight=-1).union(self._pairs(new, weight=1))
         cells, moved = together(
             now.spark,
             lambda: now.hold_keys(old.select(*self._cell).union(new.select(*self._cell))),
-            lambda: now.hold(self._add_up(self._pairs(old, weight=-1).union(self._pairs(new, weight=1)))),
+            lambda: now.hold(self._add_up(assign(steps, **{ID_RANGE: f"~{ID_RANGE}"}))),
         )
         # There are several pairs to a row. Those that pass the sieve without having moved add up to what they were.
         changed = moved.select(*self._pair)
@@ -70,7 +72,7 @@ class FromSubtotals(NamedTuple):
         if subtotals not in transaction.tables or transaction.tables[subtotals].columns != dict(shape.dtypes):
             rows = self._rows(transaction, self.extract.read(transaction))
             transaction.replace(subtotals, self.summary.subtotal(rows, self._cell), [ID_RANGE, self.summary.key])
-            transaction.replace(pairs, self._add_up(self._pairs(rows, weight=1)), [ID_RANGE, "value"])
+            transaction.replace(pairs, self._pairs(rows, weight=1), [ID_RANGE, "value"], scanned=True)
 
     @property
     def _cell(self) -> list[str]:
@@ -91,7 +93,8 @@ class FromSubtotals(NamedTuple):
             for name, count in self.summary.counts.items()
         ]
         stacked = f"stack({len(counted)}, {', '.join(counted)}) AS (measure, value)"
-        return project(rows, *self._cell, stacked, row_count=f"bigint({weight})").where("value IS NOT NULL")
+        entries = project(rows, ID_RANGE, self.summary.key, stacked, row_count=f"bigint({weight})")
+        return entries.where("value IS NOT NULL")
 
     def _add_up(self, pairs: DataFrame) -> DataFrame:
         return aggregate(pairs, [ID_RANGE, *self._pair], row_count="sum(row_count)").where("row_count != 0")

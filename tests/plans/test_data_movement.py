@@ -13,7 +13,7 @@ from foyer.operators.marts.venues import ACTIVITY
 from foyer.plans import names
 from foyer.plans.extracts import BY_CUSTOMER
 from foyer.plans.raw import append_bookings, apply_changes
-from foyer.plans.refresh import maintain_tables
+from foyer.plans.refresh import create_extracts, create_subtotals, maintain_tables
 from foyer.plans.tables import TABLES
 from foyer.queries.base import REPORTING_DATE
 from foyer.sources.schemas import BOOKING_CHANGES, BOOKINGS
@@ -175,3 +175,16 @@ def test_an_extract_keeps_only_the_columns_in_use_and_widens_for_a_new_table(war
     take_in(warehouse, ("DELETE", raw_row(2)))
     assert values(warehouse.read(names.CUSTOMERS), "customer_email") == ["first"]
     assert_equals_rebuild(warehouse, names.COHORTS)
+
+
+def test_counted_pairs_are_stored_once_without_a_shuffle_and_a_repeated_one_counts_once(warehouse):
+    start(warehouse, [{"booking_id": "B1"}] * 3, [names.VENUES])
+    with noted_writes() as plans, warehouse.transaction() as transaction:
+        create_extracts(transaction, [names.VENUES])
+        create_subtotals(transaction, [names.VENUES])
+    assert [shuffled_columns(plan) for path, plan in plans.items() if f"/{names.VENUES}_pairs/" in path] == [[]]
+
+    first_entries = {folder for folder in warehouse.snapshot().folders() if "_pairs/" in folder}
+    take_in(warehouse, ("DELETE", raw_row(1)), ("INSERT", raw_row(2, user_id="U2")))
+    assert first_entries and first_entries < warehouse.snapshot().folders()
+    assert values(warehouse.read(names.VENUES), "total_bookings", "unique_customers") == [(2, 2)]

@@ -11,8 +11,8 @@ CANCELLED_BOOKINGS = Distinct("booking_id", "is_cancelled")
 RATED_BOOKINGS = Distinct("booking_id", "rating IS NOT NULL")
 HIGHLY_RATED_BOOKINGS = Distinct("booking_id", f"rating >= {HIGH_RATING}")
 CUSTOMERS = Distinct("customer_id")
-# A key has few days, so they are counted in the same pass as its totals.
-BOOKING_DAYS = "count(DISTINCT booking_date)"
+# A key has few days, so they are gathered in a set beside its totals, which then leave each task once per key.
+BOOKING_DAYS = "bigint(size(collect_set(booking_date)))"
 
 BOOKING_PERIOD = {"first_booking_date": "min(booking_date)", "last_booking_date": "max(booking_date)"}
 DAYS_SPANNED = "datediff(last_booking_date, first_booking_date)"

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from foyer.operators.changes import latest_versions
+from foyer.operators.dimensions.customers import dim_customer
 from foyer.operators.dimensions.movies import MOVIE_SUMMARY
 from foyer.operators.dimensions.venues import VENUE_SUMMARY
 from foyer.operators.frames import project
 from foyer.operators.joins import BitSet
+from foyer.operators.marts.customers import customer_metrics
 from foyer.operators.marts.venues import ACTIVITY
 from foyer.plans import names
 from foyer.plans.extracts import BY_CUSTOMER
@@ -188,3 +190,12 @@ def test_counted_pairs_are_stored_once_without_a_shuffle_and_a_repeated_one_coun
     take_in(warehouse, ("DELETE", raw_row(1)), ("INSERT", raw_row(2, user_id="U2")))
     assert first_entries and first_entries < warehouse.snapshot().folders()
     assert values(warehouse.read(names.VENUES), "total_bookings", "unique_customers") == [(2, 2)]
+
+
+def test_customer_totals_are_not_shuffled_day_by_day(warehouse):
+    rows = [{}, {}, {"booking_date": "2025-03-02"}]
+    customers = warehouse.publish(names.CUSTOMERS, dim_customer(bookings(*rows)))
+    metrics = customer_metrics(customers, facts(*rows), REPORTING_DATE)
+    shuffles = shuffled_columns(plan_of(metrics))
+    assert shuffles and not any("booking_date" in columns for columns in shuffles)
+    assert values(metrics, "total_bookings", "unique_booking_days") == [(3, 2)]
